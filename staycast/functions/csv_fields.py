@@ -1,12 +1,14 @@
 """Strict CSV fields.
 
-Spark's own CSV reader trims numbers, repairs stray quotes and accepts words such as NaN. A load
-must instead either keep a line exactly as it was sent or reject it, which these expressions do.
+Spark's own CSV parser trims numbers, repairs stray quotes and accepts words such as NaN. A load
+must either keep a line exactly as it was sent or reject it, so lines are checked first.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, StructType
+
+from staycast.schema import BIGINT, DOUBLE, INT, STRING
 
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _UNQUOTED = r'[^",]*+'
@@ -14,11 +16,11 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?,'
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
+# Integers of up to this many digits fit the type whatever the digits are.
+_SAFE_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
 
 # Each of these types can hold every value of the ones before it.
-INFERRED_TYPES = ("int", "bigint", "double", "string")
+INFERRED_TYPES = (INT, BIGINT, DOUBLE, STRING)
 
 
 def split_fields(line: Column) -> Column:
@@ -29,31 +31,50 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_text(field: Column) -> Column:
-    """The text that an element of `split_fields` stands for: a doubled quote is one quote."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+def is_plain(line: Column, schema: StructType) -> Column:
+    """Whether one pattern shows the line to be well-formed and safe for `read_plain`.
+
+    This holds for nearly all lines. The exceptions have integers long enough to overflow, or one
+    of the two characters that Spark's parser takes for the end of its input.
+    """
+    fields = []
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            fields.append(_FIELD)
+        else:
+            number = _spelling(field.dataType, _SAFE_DIGITS.get(field.dataType.simpleString()))
+            fields.append(f'(?:{number}|"(?:{number})?+")?+')
+    ends_early = line.contains("\0") | line.contains("\uffff")
+    return line.rlike(rf"\A{','.join(fields)}\z") & ~ends_early
+
+
+def read_plain(line: Column, schema: StructType) -> Column:
+    """The values of a line for which `is_plain` holds, as a struct."""
+    return F.from_csv(line, schema.toDDL(), {"escape": '"'})
+
+
+def spelled_as(field: str, data_type: DataType) -> str:
+    """SQL for whether an element of `split_fields` is a number of the type."""
+    in_range = f"isnotnull(try_cast({field} AS {data_type.simpleString()}))"
+    return rf"({field} RLIKE r'\A{_spelling(data_type)}\z' AND {in_range})"
 
 
-def field_value(field: Column, data_type: DataType) -> Column:
-    """The field as a value of the type; null if it is empty or not spelled like one."""
+def field_value(field: str, data_type: DataType) -> str:
+    """SQL for the value of a field that fits the type. Empty is null, and "" is one quote."""
     if isinstance(data_type, StringType):
-        return F.when(field != "", field_text(field))
-    if isinstance(data_type, IntegralType):
-        return F.when(field.rlike(_INTEGER), field.try_cast(data_type))
-    if isinstance(data_type, FractionalType):
-        return F.when(field.rlike(_DECIMAL), field.try_cast(data_type))
-    raise ValueError(f"CSV columns hold text or numbers, not {data_type.simpleString()}")
-
-
-def narrowest_type(field: Column) -> Column:
-    """The index of the first of `INFERRED_TYPES` that fits the field; null if it is empty."""
-    integer = (
-        F.when(field.try_cast("int").isNotNull(), INFERRED_TYPES.index("int"))
-        .when(field.try_cast("bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
-        .otherwise(INFERRED_TYPES.index("double"))
-    )
-    return (
-        F.when(field.rlike(_INTEGER), integer)
-        .when(field.rlike(_DECIMAL), INFERRED_TYPES.index("double"))
-        .when(field != "", INFERRED_TYPES.index("string"))
-    )
+        return f"""replace(nullif({field}, ''), '""', '"')"""
+    return f"try_cast(nullif({field}, '') AS {data_type.simpleString()})"
+
+
+def narrowest_type(field: str) -> str:
+    """SQL for the index of the first of `INFERRED_TYPES` that fits; null for an empty field."""
+    *numbers, _ = INFERRED_TYPES
+    cases = [f"WHEN {spelled_as(field, kind)} THEN {index}" for index, kind in enumerate(numbers)]
+    return f"CASE {' '.join(cases)} WHEN {field} <> '' THEN {len(numbers)} END"
+
+
+def _spelling(data_type: DataType, max_digits: int | None = None) -> str:
+    if not isinstance(data_type, (IntegralType, FloatType, DoubleType)):
+        raise ValueError(f"CSV columns hold text or numbers, not {data_type.simpleString()}")
+    fraction = "" if isinstance(data_type, IntegralType) else r"(?:\.[0-9]++)?+"
+    return f"[+-]?+[0-9]{{1,{max_digits or ''}}}+{fraction}"

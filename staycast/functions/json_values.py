@@ -20,26 +20,30 @@ def parse_sealed(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
 
-def sealed_member(sealed: Column, text: Column, name: str, data_type: str) -> Column:
-    """A member of the object that `parse_sealed` read; null if the text was no strict object."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(sealed, f"$[0].{name}", data_type))
-
-
-def converted(value: Column, data_type: DataType) -> Column:
-    """The variant as the given type, coerced if need be; null if that is impossible."""
-    return F.try_variant_get(value, "$", data_type.simpleString())
-
-
-def spelled_as(value: Column, data_type: DataType) -> Column:
-    """Whether the variant is a JSON literal of the type: "7", 1.0 and true are not integers."""
-    spelling = F.schema_of_variant(value)
-    if isinstance(data_type, StringType):
-        return spelling == "STRING"
-    if isinstance(data_type, BooleanType):
-        return spelling == "BOOLEAN"
-    if isinstance(data_type, IntegralType):
-        return (spelling == "BIGINT") & converted(value, data_type).isNotNull()
-    if isinstance(data_type, FractionalType):
-        return F.substring_index(spelling, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    raise ValueError(f"JSON has no literal for {data_type.simpleString()}")
+def list_of_objects(sealed: Column, text: Column, member: str) -> Column:
+    """A member of the object that `parse_sealed` read, as an array of variants.
+
+    It is null unless the text is a strict JSON object and the member a list of only objects.
+    """
+    path = f"$[0].{member}"
+    is_intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    has_other = F.exists(F.try_variant_get(sealed, path, "array<struct<>>"), F.isnull)
+    return F.when(is_intact & ~has_other, F.try_variant_get(sealed, path, "array<variant>"))
+
+
+def strictly_typed(variant: str, data_type: DataType) -> str:
+    """SQL for the variant's value, or null if it is not spelled as a literal of the type.
+
+    Nothing is coerced: "7", 1.0 and true are not integers, and 4 is not a string.
+    """
+    source = variant
+    if isinstance(data_type, (StringType, BooleanType)):
+        test = f"schema_of_variant({variant}) = '{data_type.simpleString().upper()}'"
+    elif isinstance(data_type, IntegralType):
+        # Going through the digits is about twice as fast as casting the variant.
+        test, source = f"schema_of_variant({variant}) = 'BIGINT'", f"to_json({variant})"
+    elif isinstance(data_type, FractionalType):
+        test = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    else:
+        raise ValueError(f"JSON has no literal for {data_type.simpleString()}")
+    return f"if({test}, try_cast({source} AS {data_type.simpleString()}), NULL)"

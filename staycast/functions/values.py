@@ -1,8 +1,7 @@
 """Scalar expressions. None depends on the session's time zone or ANSI mode."""
 
 import json
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,12 +11,6 @@ from staycast.schema import LABELS
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def finite(number: Column) -> Column:
-    """The number as a double, or null if it is missing: null, NaN or infinite."""
-    value = number.cast("double")
-    return F.when(F.abs(value) < math.inf, value)
-
-
 def label_of(status: Column, strict: bool = False) -> Column:
     """The class of an exactly spelled status. Any other gives null, or an error if `strict`."""
     label = F.coalesce(*[F.when(status == text, number) for text, number in LABELS.items()])
@@ -43,20 +36,6 @@ def date_or_null(year: Column, month: Column, day: Column) -> Column:
     return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
-def hash_inputs(columns: Sequence[str]) -> list[Column]:
-    """The columns and their null flags.
-
-    Spark's hash functions skip nulls, so without the flags (null, 1) and (1, null) collide.
-    """
-    values = [F.col(name) for name in columns]
-    return [*values, *[value.isNull() for value in values]]
-
-
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array that reaches the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def names_where(conditions: dict[str, Column]) -> Column:
-    """The sorted, comma-separated names whose condition holds."""
-    return F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])

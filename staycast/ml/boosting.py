@@ -28,6 +28,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from staycast.functions.sql_text import hash_arguments
 from staycast.ml.forest import Forest, Node
 from staycast.ml.kernels import (
     Bins,
@@ -41,7 +42,7 @@ from staycast.ml.kernels import (
 from staycast.ml.preprocessing import Preprocessor
 from staycast.operators.statistics import bin_edges
 from staycast.settings import Parameters
-from staycast.sources.scratch import shared_folder
+from staycast.sources.scratch import cached, enable_checkpoints
 
 BLOCK_ROWS = 50_000
 MIN_PARTITION_ROWS = 5_000
@@ -94,17 +95,16 @@ def fit_forest(
     rows: DataFrame, preprocessor: Preprocessor, parameters: Parameters
 ) -> tuple[Forest, int]:
     """Fit trees to the `label` of the rows; also return the number of rows."""
-    n_rows, share = rows.agg(F.count("*"), F.avg("label")).first()
+    n_rows, share = rows.selectExpr("count(*)", "avg(label)").first()
     if n_rows == 0:
         raise ValueError("there are no labelled rows to learn from")
     share = min(max(share, 1e-6), 1 - 1e-6)
     base_margin = math.log(share / (1 - share))
-
-    shared_folder(rows.sparkSession)
-    examples = preprocessor.with_inputs(rows).select("inputs", "label")
-    bins = _training_bins(examples, preprocessor, parameters.max_bins)
-    blocks = _blocks(examples, n_rows, bins, base_margin)
-    trees = _Grower(bins, _candidates(bins, preprocessor), parameters).grow(blocks)
+    enable_checkpoints(rows.sparkSession)
+    with cached(_shuffled_examples(rows, n_rows, preprocessor)) as examples:
+        bins = _training_bins(examples, preprocessor, parameters.max_bins)
+        blocks = _blocks(examples, bins, base_margin)
+        trees = _Grower(bins, _candidates(bins, preprocessor), parameters).grow(blocks)
     return Forest(base_margin, dict(enumerate(trees))), n_rows
 
 
@@ -190,17 +190,33 @@ class _Grower:
                 sapling.split(leaf, split, self._input_bins[self._input_of_bin[split.start]])
 
 
+def _shuffled_examples(rows: DataFrame, n_rows: int, preprocessor: Preprocessor) -> DataFrame:
+    """The distinct `inputs` with their `copies` and `positives`, in a random but fixed order.
+
+    Equal rows are combined before the shuffle, so copies cannot crowd a partition.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(
+        min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS)
+    )
+    return (
+        preprocessor.with_inputs(rows)
+        .groupBy(F.expr(f"xxhash64({hash_arguments(preprocessor.columns)}) AS draw"), "inputs")
+        .agg(F.expr("float(count(*)) AS copies"), F.expr("float(sum(label)) AS positives"))
+        .repartition(partitions, "draw")
+        .sortWithinPartitions("draw")
+        .drop("draw")
+    )
+
+
 def _training_bins(examples: DataFrame, preprocessor: Preprocessor, max_bins: int) -> Bins:
     """A bin per category, and for a number the bins between the midpoints of its quantiles."""
     cuts = [range(1, len(codes)) for codes in preprocessor.inputs.values()]
-    numeric = {
-        str(number): F.get("inputs", number)
-        for number, code in preprocessor.sources
-        if code is None
-    }
-    for row in bin_edges(examples, numeric, max_bins).collect() if numeric else []:
+    numeric = [number for number, code in preprocessor.sources if code is None]
+    observed = examples.select(F.posexplode("inputs").alias("feature", "number"))
+    for row in bin_edges(observed.where(F.col("feature").isin(numeric)), max_bins).collect():
         edges = np.unique(row.edges or [])
-        cuts[int(row.feature)] = edges[:-1] / 2 + edges[1:] / 2
+        cuts[row.feature] = edges[:-1] / 2 + edges[1:] / 2
     return Bins(cuts)
 
 
@@ -218,15 +234,8 @@ def _candidates(bins: Bins, preprocessor: Preprocessor) -> list[Split]:
     return splits
 
 
-def _blocks(examples: DataFrame, n_rows: int, bins: Bins, base_margin: float) -> RDD:
-    """The rows in blocks that are each a random share of the whole.
-
-    Equal rows become one weighted row before the shuffle, so copies cannot crowd a partition.
-    """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS)
-    )
+def _blocks(examples: DataFrame, bins: Bins, base_margin: float) -> RDD:
+    """The examples, binned and cut into blocks. Each block is a random share of the whole."""
     bin_type, block_rows = np.min_scalar_type(bins.count), BLOCK_ROWS
 
     def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -249,11 +258,5 @@ def _blocks(examples: DataFrame, n_rows: int, bins: Bins, base_margin: float) ->
         assigned = np.frombuffer(row.bins, bin_type).reshape(-1, len(copies))
         return assigned, copies, positives, np.full(len(copies), base_margin)
 
-    return (
-        examples.groupBy("inputs")
-        .agg(F.count("*").cast("float"), F.sum("label").cast("float"))
-        .repartition(partitions, "inputs")
-        .sortWithinPartitions(F.xxhash64("inputs"), "inputs")
-        .mapInArrow(pack_partition, "bins binary, copies binary, positives binary")
-        .rdd.map(unpack)
-    )
+    packed = examples.mapInArrow(pack_partition, "bins binary, copies binary, positives binary")
+    return packed.rdd.map(unpack)

@@ -7,6 +7,7 @@ need the package installed.
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +78,21 @@ class LeafFinder:
             words = self._table.take(bins[0, run], axis=0)
             for column in bins[1:, run]:
                 words &= self._table.take(column, axis=0)
-            leaves = np.bitwise_count(words - 1)
-            if len(self._first_leaf) > len(self.n_leaves):
-                in_tree = (leaves + self._first_leaf) * (words != 0)
-                leaves = np.add.reduceat(in_tree, self._first_word, axis=1)
-            yield run, leaves
+            if words.shape[1] == len(self.n_leaves):
+                yield run, np.bitwise_count(words - 1)
+                continue
+            # Some trees span several words, of which exactly one is not zero.
+            hits = np.flatnonzero(words != 0).reshape(len(words), -1)
+            word_numbers = hits - np.arange(0, words.size, words.shape[1])[:, None]
+            yield run, self._first_leaf[word_numbers] + np.bitwise_count(words.take(hits) - 1)
+
+    def all_leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf numbers of all rows (tree x row)."""
+        shape = len(self.n_leaves), bins.shape[1]
+        leaves = np.empty(shape, np.min_scalar_type(max(self.n_leaves)))
+        for run, found in self.leaves(bins):
+            leaves[:, run] = found.T
+        return leaves
 
 
 class Scorer:
@@ -161,23 +172,19 @@ def sum_derivatives(
         for n_leaves, inputs in zip(finder.n_leaves, searched)
     ]
     for bins, copies, positives, margins in blocks:
-        leaves = np.empty((len(sums), len(margins)), np.min_scalar_type(max(finder.n_leaves)))
-        for run, found in finder.leaves(bins):
-            leaves[:, run] = found.T
-        columns = bins.astype(np.intp)
         derivatives = step.derivatives(copies, positives, margins)
-        for total, leaf, inputs in zip(sums, leaves, searched):
-            leaf = leaf.astype(np.intp)
+        for total, leaves, inputs in zip(sums, finder.all_leaves(bins), searched):
+            leaves = leaves.astype(np.intp)
             if inputs is None:
                 own = np.zeros_like(total)
-                np.add.at(own, leaf, derivatives)
+                np.add.at(own, leaves, derivatives)
                 total += own
-                margins = margins + step.leaf_values(own)[leaf]
+                margins = margins + step.leaf_values(own)[leaves]
                 derivatives = step.derivatives(copies, positives, margins)
             else:
-                leaf *= n_bins
-                for number in np.flatnonzero(inputs):
-                    np.add.at(total, leaf + columns[number], derivatives)
+                leaves *= n_bins
+                for column in compress(bins, inputs):
+                    np.add.at(total, leaves + column, derivatives)
     for tree, (total, inputs) in enumerate(zip(sums, searched)):
         if inputs is not None:
             total = total.reshape(-1, n_bins).compress(inputs[input_of_bin], 1).astype(np.complex64)

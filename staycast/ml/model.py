@@ -16,7 +16,8 @@ from staycast.ml.preprocessing import Preprocessor
 from staycast.ml.signature import Signature
 from staycast.operators.columns import labelled
 from staycast.operators.features import FeatureSpec, TableByName
-from staycast.operators.metrics import CELLS, metrics_of
+from staycast.operators.metrics import pooled_aggregates
+from staycast.operators.sizing import spread
 from staycast.settings import Parameters, Settings
 
 _STAGE_SUMS = "tree_no int, tp bigint, fp bigint, fn bigint, tn bigint, loss double"
@@ -53,7 +54,7 @@ class Model:
     @property
     def columns(self) -> list[str]:
         """The columns that `score` reads."""
-        return list(dict.fromkeys(slot.feature for slot in self.preprocessor.inputs))
+        return self.preprocessor.columns
 
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add the `probability` of class 1 and the `prediction`, both named with the prefix.
@@ -69,10 +70,10 @@ class Model:
         return (
             self.preprocessor.with_inputs(rows)
             .withColumn("_margin", margin("inputs"))
-            .select(
-                *rows.columns,
-                (1 / (1 + F.exp(-F.col("_margin")))).alias(f"{prefix}probability"),
-                (F.col("_margin") > 0).cast("int").alias(f"{prefix}prediction"),
+            .selectExpr(
+                "* EXCEPT (inputs, _margin)",
+                f"1 / (1 + exp(-_margin)) AS {prefix}probability",
+                f"int(_margin > 0) AS {prefix}prediction",
             )
         )
 
@@ -99,19 +100,19 @@ class Model:
                 negatives += (~is_positive).sum()
                 for run, yields in scorer.yields(scorer.bins.assign(batch["inputs"])):
                     margins = base_margin + yields.cumsum(axis=1)
-                    of_positives, of_negatives = margins[is_positive[run]], margins[~is_positive[run]]
-                    tp += (of_positives > 0).sum(axis=0)
-                    fp += (of_negatives > 0).sum(axis=0)
-                    loss += np.logaddexp(0, np.vstack([-of_positives, of_negatives])).sum(axis=0)
+                    tp += (margins[is_positive[run]] > 0).sum(axis=0)
+                    fp += (margins[~is_positive[run]] > 0).sum(axis=0)
+                    against = margins * np.where(is_positive[run, None], -1, 1)
+                    loss += (against.clip(0) + np.log1p(np.exp(-abs(against)))).sum(axis=0)
             counts = {"tp": tp, "fp": fp, "fn": positives - tp, "tn": negatives - fp}
             yield pa.record_batch({"tree_no": tree_numbers, **counts, "loss": loss})
 
         return (
-            self.preprocessor.with_inputs(rows)
+            self.preprocessor.with_inputs(spread(rows))
             .select("inputs", "label")
             .mapInArrow(sum_stages, _STAGE_SUMS)
             .groupBy("tree_no")
-            .agg(*metrics_of(*map(F.sum, CELLS)), F.sum("loss").alias("log_loss"))
+            .agg(*pooled_aggregates(), F.sum("loss").alias("log_loss"))
             .where(F.col("test_rows") > 0)
             .withColumn("log_loss", F.col("log_loss") / F.col("test_rows"))
         )

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.values import array_literal, finite
+from staycast.functions.sql_text import finite, literal, quoted
+from staycast.functions.values import array_literal
 from staycast.operators.columns import require_columns
-from staycast.operators.joins import lookup
-from staycast.operators.statistics import category_counts, numeric_moments
+from staycast.operators.statistics import feature_statistics
 from staycast.schema import INT, SLOT, STRING, struct_of, types_of
 from staycast.sources.scratch import small_table
 
@@ -20,7 +21,7 @@ ONE_HOT, SCALED = "one_hot", "scaled"
 # A model holds its slots in memory. More than this means that an identifier was named a category.
 MAX_SLOTS = 200_000
 
-# Longer vocabularies are matched by a hash join, shorter ones by scanning a constant array.
+# Longer vocabularies are matched by a hash join, shorter ones by comparing with constants.
 MAX_INLINE_CATEGORIES = 128
 
 
@@ -60,26 +61,27 @@ class Preprocessor:
         cls, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
     ) -> "Preprocessor":
         """A slot per category, in code point order with null last, then one per number."""
-        slots = []
-        if categorical:
-            seen = category_counts(rows, categorical).take(MAX_SLOTS + 1)
-            seen.sort(key=lambda r: (categorical.index(r.feature), r.category is None, r.category))
-            slots += [Slot(row.feature, ONE_HOT, row.category) for row in seen]
-        if numeric:
-            moments = {row.feature: row for row in numeric_moments(rows, numeric).collect()}
-            slots += [Slot(f, SCALED, None, moments[f].mean, moments[f].scale) for f in numeric]
-        return cls(tuple(slots))
+        return cls._in_order(fitted_slots(rows, categorical, numeric), "place")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Preprocessor":
         """The inverse of `to_table`."""
-        rows = table.select("slot", *Slot._fields).orderBy("slot").take(MAX_SLOTS + 1)
-        return cls(tuple(Slot(*row[1:]) for row in rows))
+        return cls._in_order(table, "slot")
+
+    @classmethod
+    def _in_order(cls, slots: DataFrame, order: str) -> "Preprocessor":
+        rows = slots.select(*Slot._fields, order).take(MAX_SLOTS + 1)
+        return cls(tuple(Slot(*row[:-1]) for row in sorted(rows, key=itemgetter(order))))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         records = [{"slot": number, **slot._asdict()} for number, slot in enumerate(self.slots)]
         return small_table(spark, records, struct_of(slot=INT, **types_of(SLOT)))
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that are read."""
+        return list(dict.fromkeys(slot.feature for slot in self.inputs))
+
     @cached_property
     def inputs(self) -> dict[Slot, dict[str | None, int]]:
         """Each input, as a slot without a category, with the codes of its categories."""
@@ -100,14 +102,21 @@ class Preprocessor:
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the array `inputs`, with null for a missing number and for an unseen category."""
         require_columns(rows, [slot.feature for slot in self.inputs])
-        extended, values = rows, []
-        for number, (slot, codes) in enumerate(self.inputs.items()):
-            if slot.kind == ONE_HOT:
-                extended = _with_code(extended, f"_code_{number}", F.col(slot.feature), codes)
-                values.append(F.col(f"_code_{number}").cast("double"))
+        joined, values = [], []
+        for slot, codes in self.inputs.items():
+            column = quoted(slot.feature)
+            if slot.kind == SCALED:
+                values.append(f"({finite(column)} - {literal(slot.mean)}) / {literal(slot.scale)}")
+                continue
+            if len(codes) <= MAX_INLINE_CATEGORIES:
+                cases = " ".join(f"WHEN {literal(text)} THEN {n}" for text, n in codes.items())
+                code = f"CASE string({column}) {cases} END"
             else:
-                values.append((finite(F.col(slot.feature)) - F.lit(slot.mean)) / slot.scale)
-        return extended.select(*rows.columns, F.array(*values).alias("inputs"))
+                code = f"_code_{len(joined)}"
+                joined.append(code)
+                rows = _join_codes(rows, column, codes, code)
+            values.append(f"double(if(isnull({column}), {literal(codes.get(None))}, {code}))")
+        return rows.withColumn("inputs", F.expr(f"array({', '.join(values)})")).drop(*joined)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the array `features`, with a value per slot. A missing number stays null."""
@@ -118,17 +127,35 @@ class Preprocessor:
             return F.when(source["code"].isNull(), value).otherwise(is_hot)
 
         sources = array_literal([s._asdict() for s in self.sources], "struct<input:int, code:int>")
-        features = F.transform(sources, slot_value).alias("features")
-        return self.with_inputs(rows).select(*rows.columns, features)
-
-
-def _with_code(rows: DataFrame, name: str, value: Column, codes: dict[str | None, int]) -> DataFrame:
-    text = value.cast("string")
-    if len(codes) <= MAX_INLINE_CATEGORIES:
-        code = F.nullif(F.array_position(array_literal(codes, "string"), text), F.lit(0)) - 1
-    else:
-        records = [{"_category": category, name: code} for category, code in codes.items()]
-        table = small_table(rows.sparkSession, records, struct_of(_category=STRING, **{name: INT}))
-        rows = lookup(rows.withColumn("_category", text), table, ["_category"])
-        code = F.col(name)
-    return rows.withColumn(name, F.when(text.isNull(), codes.get(None)).otherwise(code))
+        features = F.transform(sources, slot_value)
+        return self.with_inputs(rows).withColumn("features", features).drop("inputs")
+
+
+def fitted_slots(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """The slots that the rows imply, with their `n_values`, from one aggregate of a table or stream.
+
+    They are to be ordered by `place`: by feature, then by category with null last.
+    """
+    feature_no = F.array_position(array_literal([*categorical, *numeric], "string"), F.col("feature"))
+    is_category = f"feature_no <= {len(categorical)}"
+    return (
+        feature_statistics(rows, categorical, numeric)
+        .withColumn("feature_no", feature_no)
+        .selectExpr(
+            "struct(feature_no, isnull(category), category) AS place",
+            "feature",
+            f"if({is_category}, '{ONE_HOT}', '{SCALED}') AS kind",
+            "category",
+            f"if({is_category}, n_rows, n_values) AS n_values",
+            f"if({is_category}, 0, mean) AS mean",
+            "scale",
+        )
+    )
+
+
+def _join_codes(rows: DataFrame, column: str, codes: dict, name: str) -> DataFrame:
+    """Add the code of the column's category. There are at most `MAX_SLOTS` codes to broadcast."""
+    records = [{"_category": category, name: code} for category, code in codes.items()]
+    table = small_table(rows.sparkSession, records, struct_of(_category=STRING, **{name: INT}))
+    keyed = rows.withColumn("_category", F.expr(f"string({column})"))
+    return keyed.join(F.broadcast(table), "_category", "left").drop("_category")

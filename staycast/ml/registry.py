@@ -69,6 +69,9 @@ class Registry:
         named = self.versions().where(F.col("model_key").startswith(f"{name}/"))
         return named.agg(F.max(number)).first()[0] or 0
 
+    def latest_key(self, name: str) -> str:
+        return f"{name}/{self.latest_version(name)}"
+
     def find(self, name: str, run_id: str) -> str | None:
         """The key under which the run registered a model of that name, if it did."""
         version = self._registered(name).find(run_id)

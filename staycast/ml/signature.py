@@ -4,10 +4,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staycast.functions.values import finite
+from staycast.functions.sql_text import finite, quoted
 from staycast.schema import BIGINT, INT, STRING, struct_of
 from staycast.sources.scratch import small_table
 
@@ -28,10 +27,10 @@ class Signature:
     def infer(cls, inputs: DataFrame) -> "Signature":
         """One field per column, in order and with its declared type."""
         values = [
-            finite(F.col(name)) if kind in ("float", "double") else F.col(name)
+            finite(quoted(name)) if kind in ("float", "double") else quoted(name)
             for name, kind in inputs.dtypes
         ]
-        missing = inputs.agg(*[F.count_if(value.isNull()) for value in values]).first()
+        missing = inputs.selectExpr(*[f"count_if(isnull({value}))" for value in values]).first()
         return cls(tuple(Field(*column, n) for column, n in zip(inputs.dtypes, missing)))
 
     @classmethod
@@ -43,10 +42,11 @@ class Signature:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind, _ in self.fields))
+        columns = [f"{quoted(name)} {kind}" for name, kind, _ in self.fields]
+        return StructType.fromDDL(", ".join(columns))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The fields with their `field_no`. A field is `required` if it was never missing."""
         records = [{"field_no": number, **field} for number, field in enumerate(self.to_json())]
         schema = struct_of(field_no=INT, field_name=STRING, field_type=STRING, n_missing=BIGINT)
-        return small_table(spark, records, schema).withColumn("required", F.col("n_missing") == 0)
+        return small_table(spark, records, schema).selectExpr("*", "n_missing = 0 AS required")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from staycast.functions.sql_text import quoted
 from staycast.functions.values import label_of
 from staycast.schema import types_of
 
@@ -24,15 +25,17 @@ def drop_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.drop(*names)
 
 
-def cast_columns(rows: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
+def cast_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Cast the named columns in place."""
     require_columns(rows, types)
-    return rows.withColumns({name: F.col(name).cast(to) for name, to in types.items()})
+    present = types_of(rows.schema)
+    casts = {name: F.col(name).cast(to) for name, to in types.items() if present[name] != to}
+    return rows.withColumns(casts) if casts else rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and cast to its types."""
-    return cast_columns(rows, types_of(schema)).select(*schema.names)
+    return cast_columns(rows, types_of(schema)).selectExpr(*map(quoted, schema.names))
 
 
 def stack(tag: str, **tables: DataFrame) -> DataFrame:

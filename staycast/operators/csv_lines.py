@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from staycast.functions import csv_fields
+from staycast.functions.sql_text import literal, quoted
+from staycast.functions.values import array_literal
 from staycast.operators.columns import with_costly_column
 from staycast.operators.joins import lookup
+from staycast.operators.sizing import spread
 
 
 def data_lines(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
@@ -14,7 +17,7 @@ def data_lines(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
 
     They gain the other columns of `headers`, which has one row per file.
     """
-    filled = lookup(lines.where(F.col("line") != ""), headers, [file])
+    filled = lookup(spread(lines.where(F.col("line") != "")), headers, [file])
     return filled.where(~F.col("line").eqNullSafe(F.col("header"))).drop("header")
 
 
@@ -22,26 +25,36 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns, read from `line` by position, and `reason` and `bad_column`.
 
     `reason` is null for a well-formed line, else 'quoting', 'field_count' or 'bad_number'. For
-    the last, `bad_column` names the leftmost column at fault.
+    the last, `bad_column` names the leftmost column at fault. A rejected line has no values.
     """
-    fields = F.col("_fields")
-    texts = {name: F.get(fields, position) for position, name in enumerate(schema.names)}
-    typed = with_costly_column(lines, "_fields", csv_fields.split_fields(F.col("line"))).withColumns(
-        {field.name: csv_fields.field_value(texts[field.name], field.dataType) for field in schema}
-    )
-    faults = [
-        F.when(F.col(field.name).isNull() & (texts[field.name] != ""), field.name)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    ]
-    is_complete = F.size(fields) == len(schema)
-    bad_column = F.when(is_complete, F.coalesce(*faults, F.lit(None).cast("string")))
+    values, faults = [], []
+    for position, field in enumerate(schema):
+        text = f"get(_fields, {position})"
+        values.append(f"{csv_fields.field_value(text, field.dataType)} AS {quoted(field.name)}")
+        if not isinstance(field.dataType, StringType):
+            fits = f"{text} = '' OR {csv_fields.spelled_as(text, field.dataType)}"
+            faults.append(f"if({fits}, NULL, {literal(field.name)})")
+    line, is_complete = F.col("line"), F.array_size("_fields") == len(schema)
+    first_fault = F.expr(f"string(get(array_compact(array({', '.join(faults)})), 0))")
     reason = (
-        F.when(fields.isNull(), "quoting")
+        F.when(F.col("_plain"), None)
+        .when(F.isnull("_fields"), "quoting")
         .when(~is_complete, "field_count")
-        .when(F.col("bad_column").isNotNull(), "bad_number")
+        .when(F.isnotnull("bad_column"), "bad_number")
+    )
+    row = F.when(F.col("_plain"), csv_fields.read_plain(line, schema)).when(
+        F.isnull("reason"), F.expr(f"struct({', '.join(values)})")
+    )
+    # Only the few lines that are not plain are taken apart field by field.
+    judged = with_costly_column(lines, "_plain", csv_fields.is_plain(line, schema))
+    fields = F.when(~F.col("_plain"), csv_fields.split_fields(line))
+    return (
+        with_costly_column(judged, "_fields", fields)
+        .withColumn("bad_column", F.when(is_complete, first_fault))
+        .withColumn("reason", reason)
+        .withColumn("_row", row)
+        .selectExpr("* EXCEPT (_plain, _fields, _row)", "_row.*")
     )
-    return typed.withColumn("bad_column", bad_column).withColumn("reason", reason).drop("_fields")
 
 
 def infer_types(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
@@ -60,21 +73,22 @@ def infer_types(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
         .select(file, F.posexplode("fields").alias("column_no", "field"))
         .groupBy(file, "column_no")
         .agg(
-            F.max(csv_fields.narrowest_type(F.col("field"))).alias("type_no"),
+            F.max(F.expr(csv_fields.narrowest_type("field"))).alias("type_no"),
             F.count_if(F.col("field") != "").alias("n_values"),
             F.count_if(F.col("field") == "").alias("n_nulls"),
         )
     )
+    type_names = array_literal([t.simpleString() for t in csv_fields.INFERRED_TYPES], "string")
     return (
         headers.select(file, F.posexplode(names).alias("column_no", "name"))
         .join(observed, [file, "column_no"], "left")
         .select(
             file,
             "column_no",
-            csv_fields.field_text(F.col("name")).alias("column_name"),
-            F.get(F.lit(list(csv_fields.INFERRED_TYPES)), "type_no").alias("inferred_type"),
+            F.expr(csv_fields.field_value("name", StringType())).alias("column_name"),
+            F.get(type_names, "type_no").alias("inferred_type"),
             "n_values",
             "n_nulls",
         )
-        .fillna({"inferred_type": "string", "n_values": 0, "n_nulls": 0})
+        .fillna({"column_name": "", "inferred_type": "string", "n_values": 0, "n_nulls": 0})
     )

@@ -5,30 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.operators.sizing import fits_broadcast
 from staycast.session import shuffle_partitions
-from staycast.sources.scratch import materialized
 
 # The smallest share of the rows at which Spark's frequent-items sketch can find a key.
 _SMALLEST_HOT_SHARE = 1e-4
 _MAX_SALTS = 4096
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `autoBroadcastJoinThreshold`."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def measured(summary: DataFrame) -> DataFrame:
-    """The summary with a size that `fits_broadcast` can judge.
-
-    Spark takes a filter or an aggregate to be as large as its input until it has been written.
-    """
-    return summary if fits_broadcast(summary) else materialized(summary, "summary")
-
-
 def restricted_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows whose keys are in `wanted`; the others are dropped if that needs no shuffle.
+    """The rows whose keys are in `wanted`, and the others too if dropping them needs a shuffle.
 
     This keeps a large table out of a later shuffle when only a few of its keys are of interest.
     """

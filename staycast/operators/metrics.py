@@ -20,40 +20,40 @@ _INTERVAL = struct_of(
 )
 
 
-def confusion_counts(prediction: str = "prediction", weight: str | None = None) -> list[Column]:
-    """The aggregates tp, fp, fn and tn. A row counts once, or as often as `weight` says."""
-    times = F.col(weight) if weight else F.lit(1)
-    cells = [(F.col("label") == actual) & (F.col(prediction) == said) for actual, said in CELLS.values()]
-    return [F.coalesce(F.sum(F.when(in_cell, times)), F.lit(0)) for in_cell in cells]
-
-
-def metrics_of(tp: Column, fp: Column, fn: Column, tn: Column) -> list[Column]:
+def metric_aggregates(prediction: str = "prediction", weight: str = "1") -> list[Column]:
     """The four counts, their sum `test_rows`, `accuracy` and the `precision` of class 1.
 
-    Accuracy is null without rows, and precision is 0 if class 1 is never predicted.
+    A row counts as often as the column `weight` says. Accuracy is null without rows, and
+    precision is 0 if class 1 is never predicted.
     """
-    total = tp + fp + fn + tn
-    return [
-        *[count.alias(name) for name, count in zip(CELLS, (tp, fp, fn, tn))],
-        total.alias("test_rows"),
-        F.try_divide(tp + tn, total).alias("accuracy"),
-        F.coalesce(F.try_divide(tp, tp + fp), F.lit(0.0)).alias("precision"),
-    ]
+    cells = [f"label = {actual} AND {prediction} = {said}" for actual, said in CELLS.values()]
+    return _metrics(*[f"coalesce(sum(if({in_cell}, {weight}, 0)), 0)" for in_cell in cells])
 
 
-def evaluate(scored: DataFrame, *per: str, weight: str | None = None) -> DataFrame:
-    """The columns of `metrics_of`, over all rows or per group. Also works on a stream."""
-    return scored.groupBy(*per).agg(*metrics_of(*confusion_counts(weight=weight)))
+def pooled_aggregates() -> list[Column]:
+    """`metric_aggregates` for rows that each hold the four counts of a group."""
+    return _metrics(*[f"coalesce(sum({cell}), 0)" for cell in CELLS])
 
 
-def evaluation_of(prediction: str) -> Column:
-    """`evaluate` as one aggregate struct, so that several models can share a scan."""
-    return F.struct(*metrics_of(*confusion_counts(prediction)))
+def _metrics(tp: str, fp: str, fn: str, tn: str) -> list[Column]:
+    total = f"{tp} + {fp} + {fn} + {tn}"
+    metrics = {
+        **dict(zip(CELLS, (tp, fp, fn, tn))),
+        "test_rows": total,
+        "accuracy": f"try_divide({tp} + {tn}, {total})",
+        "precision": f"coalesce(try_divide({tp}, {tp} + {fp}), 0)",
+    }
+    return [F.expr(f"{value} AS {name}") for name, value in metrics.items()]
 
 
-def pooled(evaluations: DataFrame) -> DataFrame:
-    """The evaluation of all rows, from the evaluations of their groups."""
-    return evaluations.agg(*metrics_of(*map(F.sum, CELLS)))
+def evaluate(scored: DataFrame, *per: str, weight: str = "1") -> DataFrame:
+    """The `metric_aggregates` of all rows or of each group."""
+    return scored.groupBy(*per).agg(*metric_aggregates(weight=weight))
+
+
+def evaluation_of(prediction: str) -> Column:
+    """The `metric_aggregates` as one struct, so that several models can share a scan."""
+    return F.struct(*metric_aggregates(prediction))
 
 
 def confusion_cells(evaluation: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def bootstrap_intervals(
     A resample matters only through its four counts, and drawing n rows with replacement makes
     these multinomial. So the rows are counted once and the counts are drawn directly.
     """
-    observed = np.array(scored.agg(*confusion_counts()).first())
+    observed = np.array(evaluate(scored).select(*CELLS).first())
     total = observed.sum()
     drawn = np.random.default_rng(seed).multinomial(total, observed / max(total, 1), resamples)
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]

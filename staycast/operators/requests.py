@@ -2,18 +2,18 @@
 
 A body is readable if it is a strict JSON object whose `dataframe_records` is a list of objects.
 A record conforms to a schema if it has every field, each null or spelled as the field's type.
-All of this works on streams as well as on tables.
+Apart from `once`, all of this works on streams as well as on tables.
 """
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField, StructType
 
 from staycast.functions import json_values
-from staycast.functions.values import finite, names_where
+from staycast.functions.sql_text import finite, names_where, quoted
+from staycast.functions.values import array_literal
+from staycast.operators.columns import with_costly_column
+from staycast.operators.sizing import spread
 from staycast.schema import BOOKING, KEY, REQUEST_NAMES
 
 _RECORDS_MEMBER = "dataframe_records"
@@ -24,30 +24,26 @@ def request_body(fields: StructType) -> Column:
     """The row as a one-record request. JSON has no NaN or infinity, so these are sent as null."""
     members = []
     for field in fields:
-        value = F.col(field.name)
         is_fraction = isinstance(field.dataType, FractionalType)
-        members.append((finite(value) if is_fraction else value).alias(_member_name(field)))
-    envelope = F.struct(F.array(F.struct(*members)).alias(_RECORDS_MEMBER))
+        value = finite(quoted(field.name)) if is_fraction else quoted(field.name)
+        members.append(f"{value} AS {quoted(_member_name(field))}")
+    envelope = F.expr(f"struct(array(struct({', '.join(members)})) AS {_RECORDS_MEMBER})")
     return F.to_json(envelope, {"ignoreNullFields": "false"})
 
 
 def once(log: DataFrame, *columns: str) -> DataFrame:
-    """Each request of an at-least-once log once: its `request_id` and the given columns."""
-    return log.select("request_id", *columns).distinct()
+    """Each request of an at-least-once log once: `request_id`, the given columns and `body`."""
+    return spread(log.select("request_id", *columns, "body").distinct())
 
 
 def with_records(requests: DataFrame) -> DataFrame:
     """Add `records`, the list that `body` holds, which is null if the body is unreadable."""
     json_values.accept_repeated_members(requests.sparkSession)
-    body, elements = F.col("body"), F.col("_elements")
-    as_objects = json_values.sealed_member(
-        F.col("_sealed"), body, _RECORDS_MEMBER, "array<map<string, variant>>"
-    )
+    body = F.col("body")
     return (
         requests.withColumn("_sealed", json_values.parse_sealed(body))
-        .withColumn("_elements", as_objects)
-        .withColumn("records", F.when(~F.exists(elements, F.isnull), elements))
-        .drop("_sealed", "_elements")
+        .withColumn("records", json_values.list_of_objects(F.col("_sealed"), body, _RECORDS_MEMBER))
+        .drop("_sealed")
     )
 
 
@@ -58,11 +54,11 @@ def expand(requests: DataFrame) -> DataFrame:
     keeps its `body`.
     """
     readable = F.col("records").isNotNull()
-    each_record = F.posexplode_outer("records").alias("record_no", "record")
     return (
         with_records(requests)
         .withColumns({"readable": readable, "body": F.when(~readable, F.col("body"))})
-        .select(*requests.columns, "readable", each_record)
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .drop("records")
         .fillna({"record_no": NO_RECORD})
     )
 
@@ -72,81 +68,70 @@ def records(requests: DataFrame) -> DataFrame:
     return expand(requests).where(F.col("record_no") != NO_RECORD).drop("readable", "body")
 
 
+def with_fields(expanded: DataFrame, fields: StructType) -> DataFrame:
+    """Add a column per field of `record`, null unless well typed, and the verdict on the record.
+
+    The verdict is `conforms` and the name lists `absent_fields` and `mistyped_fields`.
+    """
+    names = {field.name: _member_name(field) for field in fields}
+    members = {column: f"_members.{quoted(name)}" for column, name in names.items()}
+    layout = ", ".join(f"{quoted(name)}: variant" for name in names.values())
+    values = [
+        f"{json_values.strictly_typed(members[field.name], field.dataType)} AS {quoted(field.name)}"
+        for field in fields
+    ]
+    fits = {c: f"(isnotnull({quoted(c)}) OR is_variant_null({m}))" for c, m in members.items()}
+    absent = {names[c]: f"isnull({m})" for c, m in members.items()}
+    mistyped = {names[c]: f"isnotnull({m}) AND NOT {fits[c]}" for c, m in members.items()}
+    split = expanded.selectExpr("*", f"try_cast(record AS struct<{layout}>) AS _members")
+    conforms = F.expr(" AND ".join(fits.values()))
+    return with_costly_column(split.selectExpr("*", *values), "conforms", conforms).selectExpr(
+        "* EXCEPT (_members)",
+        f"if(conforms, '', {names_where(absent)}) AS absent_fields",
+        f"if(conforms, '', {names_where(mistyped)}) AS mistyped_fields",
+    )
+
+
+def with_key(expanded: DataFrame) -> DataFrame:
+    """Replace `record` by the key that it asks for, which is null unless that is a JSON string."""
+    member = f"try_variant_get(record, '$.{_member_name(BOOKING[KEY])}')"
+    key = json_values.strictly_typed("_member", BOOKING[KEY].dataType)
+    keyed = with_costly_column(expanded.withColumn("_member", F.expr(member)), KEY, F.expr(key))
+    return keyed.drop("record", "_member")
+
+
+def extra_fields(fields: StructType) -> Column:
+    """The sorted, comma-separated members of `record` that are none of the fields."""
+    present = F.map_keys(F.col("record").try_cast("map<string, variant>"))
+    expected = array_literal([_member_name(field) for field in fields], "string")
+    return F.array_join(F.sort_array(F.array_except(present, expected)), ",")
+
+
 def decode(requests: DataFrame, fields: StructType) -> DataFrame:
-    """`expand` with a typed column per field, which is null unless the value is well typed.
+    """`expand` with `status` and the typed fields.
 
     `status` is 'ok', 'mistyped' if any field is, 'empty' for an empty list, or 'unreadable'.
     """
-    kept = [name for name in requests.columns if name != "body"]
-    lost = [F.col(field.name).isNull() & _is_mistyped(field) for field in fields]
     status = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("record_no") == NO_RECORD, "empty")
-        .when(reduce(or_, lost), "mistyped")
+        .when(F.col("mistyped_fields") != "", "mistyped")
         .otherwise("ok")
     )
-    typed = expand(requests).withColumns({field.name: field_value(field) for field in fields})
-    return typed.select(*kept, "record_no", status.alias("status"), *fields.names)
+    return with_fields(expand(requests), fields).select(
+        *requests.drop("body").columns, "record_no", status.alias("status"), *fields.names
+    )
 
 
 def requested_keys(requests: DataFrame) -> DataFrame:
     """One row per record of a readable body, with the key that it asks for, if any."""
-    return records(requests).withColumn(KEY, requested_key()).drop("record")
+    return with_key(records(requests))
 
 
 def conforming_rows(requests: DataFrame, fields: StructType) -> DataFrame:
-    """The conforming records, with a typed column per field."""
-    return with_fields(records(requests).where(conforms(fields)), fields).drop("record")
-
-
-def with_fields(conforming: DataFrame, fields: StructType) -> DataFrame:
-    """Add a typed column per field of `record`, without checking the spelling again."""
-    return conforming.withColumns(
-        {field.name: json_values.converted(_member(field), field.dataType) for field in fields}
-    )
-
-
-def field_value(field: StructField) -> Column:
-    """The record's value for the field; null if that is absent, null or mistyped."""
-    member = _member(field)
-    typed = json_values.converted(member, field.dataType)
-    return F.when(json_values.spelled_as(member, field.dataType), typed)
-
-
-def requested_key() -> Column:
-    return field_value(BOOKING[KEY])
-
-
-def conforms(fields: StructType) -> Column:
-    return reduce(and_, [_fits(field) for field in fields])
-
-
-def absent_fields(fields: StructType) -> Column:
-    return names_where({_member_name(field): _member(field).isNull() for field in fields})
-
-
-def mistyped_fields(fields: StructType) -> Column:
-    return names_where({_member_name(field): _is_mistyped(field) for field in fields})
-
-
-def extra_fields(fields: StructType) -> Column:
-    expected = F.lit([_member_name(field) for field in fields])
-    return F.array_join(F.sort_array(F.array_except(F.map_keys("record"), expected)), ",")
-
-
-def _fits(field: StructField) -> Column:
-    """Whether the record has the field, either well typed or as an explicit null."""
-    member = _member(field)
-    well_typed = F.coalesce(json_values.spelled_as(member, field.dataType), F.lit(False))
-    return well_typed | F.is_variant_null(member)
-
-
-def _is_mistyped(field: StructField) -> Column:
-    return _member(field).isNotNull() & ~_fits(field)
-
-
-def _member(field: StructField) -> Column:
-    return F.col("record")[_member_name(field)]
+    """The conforming records, with their `record_no` and a typed column per field."""
+    conforming = with_fields(records(requests), fields).where("conforms")
+    return conforming.drop("record", "conforms", "absent_fields", "mistyped_fields")
 
 
 def _member_name(field: StructField) -> str:

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.operators.joins import fits_broadcast
+from staycast.operators.sizing import fits_broadcast
 
 _BUCKETS = 65_536
 

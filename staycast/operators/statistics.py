@@ -1,74 +1,81 @@
-"""Column statistics. Null, NaN and infinite numbers are missing and are left out."""
+"""Column statistics. Null, NaN and infinite numbers are missing and are left out.
+
+Features are first turned into rows of `feature` and `value`, so one small aggregate serves any
+number of them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.values import array_literal, finite
+from staycast.functions.sql_text import finite, literal, quoted
+from staycast.functions.values import array_literal
 from staycast.operators.columns import require_columns
 from staycast.operators.joins import lookup
 from staycast.operators.timeline import along_key, running_count
-from staycast.sources.scratch import materialized
+from staycast.sources.scratch import materialized, small_table
 
 # A sketched quantile is at most n / QUANTILE_ACCURACY positions away from the true one.
 QUANTILE_ACCURACY = 4000
 
 
-def moments_of(value: Column) -> Column:
-    """An aggregate of finite values: n_values, n_missing, mean, population std_dev and scale.
+def observations(
+    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], *kept: str
+) -> DataFrame:
+    """One row per row and feature: the kept columns, `feature` and its `category` or `number`."""
+    require_columns(rows, [*categorical, *numeric])
+    cells = [f"{literal(name)}, string({quoted(name)}), double(NULL)" for name in categorical]
+    cells += [f"{literal(name)}, string(NULL), double({quoted(name)})" for name in numeric]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, category, number)"
+    return rows.selectExpr(*kept, stacked).withColumn("number", F.expr(finite("number")))
+
 
-    `scale` is what standardization divides by: the deviation, or 1 if there is none.
+def feature_statistics(
+    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], *per: str
+) -> DataFrame:
+    """Per `feature`, and per `category` of a categorical one: `n_rows` and the moments.
+
+    These are `n_values`, `n_missing`, `mean`, the population `std_dev`, and `scale`, which is the
+    deviation or 1 if there is none. Null is a category. This also works on a stream.
     """
+    observed = observations(rows, categorical, numeric, *per).withColumn("n", F.lit(1))
+    if numeric and not per and not rows.isStreaming:
+        # Observations of no weight keep the numeric features in the result of an empty table.
+        unseen = [{"feature": name, "n": 0} for name in numeric]
+        observed = observed.union(small_table(rows.sparkSession, unseen, observed.schema))
     # Merging partial results leaves rounding noise where a constant's deviation must be 0.
-    std_dev = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
-    return F.struct(
-        F.count(value).alias("n_values"),
-        (F.count("*") - F.count(value)).alias("n_missing"),
-        F.avg(value).alias("mean"),
-        std_dev.alias("std_dev"),
-        F.when(std_dev > 0, std_dev).otherwise(1.0).alias("scale"),
+    std_dev = "if(min(number) = max(number), 0, stddev_pop(number))"
+    return observed.groupBy(*per, "feature", "category").agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("count(number) AS n_values"),
+        F.expr("sum(n) - count(number) AS n_missing"),
+        F.expr("avg(number) AS mean"),
+        F.expr(f"{std_dev} AS std_dev"),
+        F.expr(f"if({std_dev} > 0, {std_dev}, 1) AS scale"),
     )
 
 
-def by_feature(rows: DataFrame, values: dict[str, Column], *kept: str) -> DataFrame:
-    """One row per input row and named value: the kept columns, `feature` and `value`."""
-    pairs = [part for name, value in values.items() for part in (F.lit(name), value)]
-    return rows.select(*kept, F.stack(F.lit(len(values)), *pairs).alias("feature", "value"))
-
-
 def numeric_moments(rows: DataFrame, features: Sequence[str], *per: str) -> DataFrame:
-    """The fields of `moments_of` for each feature, over all rows or per group."""
-    require_columns(rows, features)
-    wide = rows.groupBy(*per).agg(*[moments_of(finite(F.col(f))).alias(f) for f in features])
-    return by_feature(wide, {f: F.col(f) for f in features}, *per).select(
-        *per, "feature", "value.*"
-    )
-
-
-def category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """`n_rows` for each `feature` and `category`. Null is a category."""
-    require_columns(rows, features)
-    values = by_feature(rows, {name: F.col(name).cast("string") for name in features})
-    return values.groupBy("feature", F.col("value").alias("category")).agg(
-        F.count("*").alias("n_rows")
-    )
+    """The moments of each numeric feature, over all rows or per group."""
+    return feature_statistics(rows, [], features, *per).drop("category", "n_rows")
 
 
 def vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """`category_counts` with `category_no`, from 0 in code point order and null last.
+    """Each feature's categories with `n_rows` and `category_no`: code point order, null last.
 
     The result stays distributed, so a feature may have any number of categories.
     """
-    counts = materialized(category_counts(rows, features), "vocabulary")
+    counts = observations(rows, features, []).groupBy("feature", "category").count()
     numbered = along_key(
-        counts.withColumn("is_null", F.col("category").isNull()),
+        materialized(counts, "vocabulary").withColumn("is_null", F.isnull("category")),
         "feature",
         ["is_null", "category"],
         position=running_count(F.lit(True)),
     )
-    category_no = (F.col("position") - 1).cast("int").alias("category_no")
-    return numbered.select("feature", category_no, "category", "n_rows")
+    return numbered.selectExpr(
+        "feature", "int(position - 1) AS category_no", "category", "count AS n_rows"
+    )
 
 
 def one_hot_blocks(
@@ -79,14 +86,12 @@ def one_hot_blocks(
     `categories` is a `vocabulary` of any size. A value outside it has no hot index.
     """
     # As a struct the key is never null, so the null category is found like any other.
-    key = F.struct("feature", F.col("value").alias("category")).alias("key")
-    numbers = materialized(
-        categories.select(F.struct("feature", "category").alias("key"), "category_no"), "categories"
-    )
+    key = F.struct("feature", "category").alias("key")
+    numbers = materialized(categories.select(key, "category_no"), "categories")
     widths = dict(numbers.groupBy("key.feature").count().collect())
     width = F.coalesce(*[F.when(F.col("feature") == f, widths.get(f, 0)) for f in features])
-    values = by_feature(rows, {name: F.col(name).cast("string") for name in features}, *kept)
-    return lookup(values.select(*kept, "feature", key), numbers, ["key"]).select(
+    values = observations(rows, features, [], *kept).select(*kept, "feature", key)
+    return lookup(values, numbers, ["key"]).select(
         *kept, "feature", width.alias("width"), F.col("category_no").alias("hot_index")
     )
 
@@ -96,13 +101,7 @@ def quantiles_of(value: Column, shares: Sequence[float]) -> Column:
     return F.percentile_approx(value, array_literal(shares, "double"), QUANTILE_ACCURACY)
 
 
-def bin_edges(rows: DataFrame, values: dict[str, Column], n_bins: int) -> DataFrame:
-    """Per `feature`, its `n_values` and the `edges` of equally filled bins, both ends included."""
-    shares = [edge / n_bins for edge in range(n_bins + 1)]
-    return (
-        by_feature(rows, {name: finite(value) for name, value in values.items()})
-        .groupBy("feature")
-        .agg(
-            F.count("value").alias("n_values"), quantiles_of(F.col("value"), shares).alias("edges")
-        )
-    )
+def bin_edges(observed: DataFrame, n_bins: int) -> DataFrame:
+    """Per `feature`, `n_values` and the `edges` of equally filled bins, both ends included."""
+    edges = quantiles_of(F.col("number"), [edge / n_bins for edge in range(n_bins + 1)])
+    return observed.groupBy("feature").agg(F.count("number").alias("n_values"), edges.alias("edges"))

@@ -29,6 +29,7 @@ class Running:
     slice_summary: Callable[[Column], Column]
     across_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column] = F.coalesce
+    ignores_copies: bool = True
 
 
 def last_before(value: Column) -> Running:
@@ -56,6 +57,7 @@ def running_count(condition: Column) -> Running:
         lambda position: F.count_if(condition),
         lambda summary, slices: F.sum(summary).over(_earlier(slices)),
         lambda within, carried: within + F.coalesce(carried, F.lit(0)),
+        ignores_copies=False,
     )
 
 
@@ -75,18 +77,20 @@ def along_key(
     position = F.struct(*order)
     sliced = _with_slices(rows, key, position)
     is_cut = "_slice" in sliced.columns
-    if drop_copies:
-        sliced = sliced.distinct()
-    in_order = Window.partitionBy([key, "_slice"] if is_cut else [key]).orderBy(*order)
-    within = sliced.withColumns({name: m.within_slice(in_order) for name, m in measures.items()})
+    distinct = sliced.distinct() if drop_copies else sliced
+    # Keys tend to begin alike, which makes them slow to sort. Their hashes do not.
+    group = [F.xxhash64(key), key, "_slice"] if is_cut else [F.xxhash64(key), key]
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    within = distinct.withColumns({name: m.within_slice(in_order) for name, m in measures.items()})
     if not is_cut:
         return within
 
     slices = Window.partitionBy(key).orderBy("_slice")
     carried = F.struct(*[m.across_slices(F.col(n), slices).alias(n) for n, m in measures.items()])
     # One row per slice of a long key: at most twice as many as there are cuts.
+    summarized = sliced if all(m.ignores_copies for m in measures.values()) else distinct
     summaries = (
-        sliced.where(F.col("_slice").isNotNull())
+        summarized.where(F.col("_slice").isNotNull())
         .groupBy(key, "_slice")
         .agg(*[m.slice_summary(position).alias(name) for name, m in measures.items()])
         .select("_slice", carried.alias("_carried"))

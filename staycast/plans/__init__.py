@@ -3,3 +3,18 @@
 The input tables are never written. A query that runs a job does so in a fresh warehouse. Beside
 a module, `<module>_sql.py` states the results again in DuckDB's SQL, for the tests to compare.
 """
+
+__all__ = [
+    "csv_export",
+    "loads",
+    "catalog",
+    "feature_store",
+    "change_feed",
+    "preprocessing",
+    "training",
+    "scoring",
+    "evaluation",
+    "serving",
+    "monitoring",
+    "streams",
+]

@@ -41,7 +41,7 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged lookup with the values that held when it was sent."""
-    log = requests.once(read_table(spark, data_dir, "lookup_requests"), "sent_at", "body")
+    log = requests.once(read_table(spark, data_dir, "lookup_requests"), "sent_at")
     keys = materialized(requests.requested_keys(log), "requested-keys")
     return _feature_log(spark, data_dir).look_up(keys, "sent_at", ["request_id", "record_no"])
 

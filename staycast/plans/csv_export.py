@@ -7,10 +7,17 @@ from staycast.jobs.preparation import screened
 from staycast.operators.csv_lines import data_lines, infer_types, parse_lines
 from staycast.plans.common import RUN_ID, export_folder, read_table
 from staycast.schema import BOOKING
-from staycast.sources.csv_files import archived_headers
+from staycast.sources.csv_files import archived_headers, infer_schema
 from staycast.warehouse import Warehouse
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files without a declared schema: names from their headers, types from all values."""
+    warehouse, lines = Warehouse.fresh(spark), export_folder(spark, data_dir).lines()
+    with screened(warehouse, lines, RUN_ID, infer_schema(lines)) as rows:
+        return warehouse.snapshot("exported_rows").replace(rows)
+
+
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed line of the CSV files as a typed booking. The rest is quarantined."""
     warehouse = Warehouse.fresh(spark)

@@ -8,7 +8,7 @@ from staycast.jobs.run_log import with_logged
 from staycast.jobs.training import evaluate_registry
 from staycast.operators import metrics
 from staycast.operators.columns import labelled
-from staycast.operators.statistics import by_feature
+from staycast.operators.statistics import observations
 from staycast.plans.common import RUN_ID, loaded_warehouse, read_table, stored_model
 from staycast.schema import BIGINT, DOUBLE, INT, STATUS
 
@@ -38,13 +38,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published model's accuracy and precision overall and in each segment."""
-    segments = {name: F.col(name).cast("string") for name in SEGMENT_DIMENSIONS}
-    rows = by_feature(
-        _published_scores(spark, data_dir), {**segments, "all": F.lit("all")}, "label", "prediction"
-    )
-    return metrics.evaluate(rows, "feature", "value").select(
+    scored = _published_scores(spark, data_dir).withColumn("all", F.lit("all"))
+    rows = observations(scored, [*SEGMENT_DIMENSIONS, "all"], [], "label", "prediction")
+    return metrics.evaluate(rows, "feature", "category").select(
         F.col("feature").alias("dimension"),
-        F.col("value").alias("segment"),
+        F.col("category").alias("segment"),
         F.col("test_rows").alias("n_rows"),
         (F.col("tp") + F.col("fn")).alias("n_canceled"),
         (F.col("tp") + F.col("fp")).alias("n_predicted"),

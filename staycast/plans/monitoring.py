@@ -9,8 +9,8 @@ from staycast.ml.preprocessing import ONE_HOT, SCALED
 from staycast.ml.registry import Registry
 from staycast.operators import requests
 from staycast.operators.columns import with_label
-from staycast.operators.metrics import confusion_counts, metrics_of
-from staycast.operators.statistics import by_feature, numeric_moments, quantiles_of
+from staycast.operators.metrics import metric_aggregates
+from staycast.operators.statistics import numeric_moments, observations, quantiles_of
 from staycast.plans.common import read_table, stored_model
 from staycast.schema import KEY, REQUEST_FIELDS, STATUS
 from staycast.settings import Settings
@@ -27,15 +27,14 @@ _SKETCH_BITS = 14
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested categories that the served model never saw and silently encodes as zeros."""
-    categories = {name: F.col(name) for name in Settings.load().cat_features}
-    sent = by_feature(_conforming_records(spark, data_dir), categories, "request_id", "sent_at")
-    known = _served_slots(spark, data_dir, ONE_HOT).withColumnRenamed("feature", "known_feature")
-    is_known = (F.col("feature") == F.col("known_feature")) & F.col("value").eqNullSafe(
-        F.col("category")
-    )
+    records, features = _conforming_records(spark, data_dir), Settings.load().cat_features
+    # As a struct the key is never null, so a slot for the null category matches too.
+    slot = F.struct("feature", "category").alias("slot")
     return (
-        sent.join(known, is_known, "anti")
-        .groupBy("feature", F.col("value").alias("category"))
+        observations(records, features, [], "request_id", "sent_at")
+        .select("*", slot)
+        .join(_served_slots(spark, data_dir, ONE_HOT).select(slot), "slot", "anti")
+        .groupBy("feature", "category")
         .agg(
             F.count("*").alias("n_records"),
             F.count_distinct("request_id").alias("n_requests"),
@@ -67,7 +66,7 @@ def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         answers.join(outcomes, KEY, "left")
         .groupBy("sent_day")
-        .agg(F.sum("count").alias("n_scored"), *metrics_of(*confusion_counts(weight="count")))
+        .agg(F.sum("count").alias("n_scored"), *metric_aggregates(weight="count"))
         .withColumnRenamed("test_rows", "n_matched")
         .select("sent_day", "n_scored", "n_matched", "accuracy", "precision")
     )
@@ -75,7 +74,7 @@ def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_requested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many bookings each endpoint is asked for, per day and so far, to size its copy."""
-    log = requests.once(Dataset(spark, data_dir).requests(), "endpoint", "sent_at", "body")
+    log = requests.once(Dataset(spark, data_dir).requests(), "endpoint", "sent_at")
     # The sketch would skip the empty string, so it is given the keys' hashes.
     sketch = F.hll_sketch_agg(F.xxhash64(KEY), _SKETCH_BITS)
     daily = (
@@ -95,7 +94,7 @@ def distinct_requested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that draw at least `HOT_KEY_SHARE` of all lookups. The counts are exact."""
-    log = requests.once(read_table(spark, data_dir, "lookup_requests"), "body")
+    log = requests.once(read_table(spark, data_dir, "lookup_requests"))
     counts = (
         requests.requested_keys(log)
         .where(F.col(KEY).isNotNull())
@@ -113,7 +112,8 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = Dataset(spark, data_dir).requests().where(F.col("elapsed_ms").isNotNull())
     quantiles = quantiles_of(F.col("elapsed_ms"), list(LATENCY_QUANTILES.values()))
     return (
-        requests.once(timed, "endpoint", "sent_at", "elapsed_ms")
+        timed.select("endpoint", "request_id", "sent_at", "elapsed_ms")
+        .distinct()
         .groupBy("endpoint", _sent_day())
         .agg(
             F.count("*").alias("n_requests"),
@@ -127,7 +127,7 @@ def _sent_day() -> Column:
 
 
 def _conforming_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = requests.once(read_table(spark, data_dir, "scoring_requests"), "sent_at", "body")
+    log = requests.once(read_table(spark, data_dir, "scoring_requests"), "sent_at")
     return requests.conforming_rows(log, REQUEST_FIELDS)
 
 

@@ -9,6 +9,7 @@ from staycast.ml.preprocessing import Preprocessor
 from staycast.ml.signature import Signature
 from staycast.operators import statistics
 from staycast.operators.columns import drop_columns, with_label
+from staycast.operators.sizing import spread
 from staycast.plans.common import read_table
 from staycast.schema import KEY, LOAD_COLUMNS, NIGHTS, STATUS
 from staycast.settings import Settings
@@ -39,9 +40,9 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cuts between equally filled bins of each numeric feature, where trees can split."""
     settings = Settings.load()
     n_bins = settings.parameters.max_bins
-    values = {name: F.col(name) for name in settings.num_features}
+    train = spread(read_table(spark, data_dir, "train_set"))
     return (
-        statistics.bin_edges(read_table(spark, data_dir, "train_set"), values, n_bins)
+        statistics.bin_edges(statistics.observations(train, [], settings.num_features), n_bins)
         .select("feature", "n_values", F.posexplode("edges").alias("cut_no", "cut_value"))
         .where(F.col("cut_no").between(1, n_bins - 1))
         .select("feature", "cut_no", "n_values", "cut_value")
@@ -74,7 +75,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = Preprocessor.fit(train, settings.cat_features, settings.num_features)
     saved = Preprocessor.from_table(warehouse.snapshot("preprocessor").replace(fitted.to_table(spark)))
     vectors = warehouse.snapshot("feature_vectors").replace(
-        saved.transform(with_label(loaded, settings.target)).select(
+        saved.transform(with_label(spread(loaded), settings.target)).select(
             "split", "row_id", KEY, "label", "features"
         ),
         "split",

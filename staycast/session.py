@@ -1,6 +1,7 @@
 """A Spark session for the command line. The library also works in any session made elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +13,25 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(conf or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of the options that the session leaves unset."""
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle, which is also how finely hot groups are worth splitting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,14 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from staycast.operators.csv_lines import data_lines, parse_lines
-from staycast.operators.joins import measured
+from staycast.functions.csv_fields import INFERRED_TYPES
+from staycast.functions.values import array_literal
+from staycast.operators.csv_lines import data_lines, infer_types, parse_lines
+from staycast.operators.sizing import measured
 from staycast.schema import STRING, struct_of
+from staycast.session import shuffle_partitions
 from staycast.sources.location import Location
 
-LINES_PER_PIECE = 1_000_000
+MIN_PIECE_LINES = 10_000
+MAX_PIECE_LINES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -23,7 +27,8 @@ class CsvFolder:
 
     def lines(self) -> DataFrame:
         """All lines, as `parse_files` takes them. Large files are split over many tasks."""
-        return _located(self.location.spark.read.options(**self._options).text(self.location.uri))
+        reader = self.location.spark.read.options(recursiveFileLookup=True, **self._options)
+        return _located(reader.text(self.location.uri))
 
     def arriving_lines(self) -> DataFrame:
         """`lines` as a stream, in which a micro-batch holds whole files."""
@@ -31,8 +36,7 @@ class CsvFolder:
 
     @property
     def _options(self) -> dict[str, str]:
-        separator = {"lineSep": self.line_separator} if self.line_separator else {}
-        return {"recursiveFileLookup": "true", **separator}
+        return {"lineSep": self.line_separator} if self.line_separator else {}
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -53,6 +57,20 @@ def parse_files(lines: DataFrame, schema: StructType) -> DataFrame:
     return parse_lines(data, schema).withColumn("line", F.when(is_rejected, F.col("line")))
 
 
+def infer_schema(lines: DataFrame) -> StructType:
+    """The columns of the most usual header, each with a type that fits all files that have it."""
+    headers = file_headers(lines)
+    usual = headers.agg(F.mode("header", deterministic=True)).first()[0]
+    types = {kind.simpleString(): kind for kind in INFERRED_TYPES}
+    width = F.array_position(array_literal(types, "string"), F.col("inferred_type"))
+    columns = (
+        infer_types(lines, headers.where(F.col("header") == usual), "path")
+        .groupBy("column_no", "column_name")
+        .agg(F.max_by("inferred_type", F.struct(F.col("n_values") > 0, width)))
+    )
+    return StructType([StructField(name, types[kind]) for _, name, kind in sorted(columns.collect())])
+
+
 def archived_headers(archive: DataFrame) -> DataFrame:
     """The `header` of each `file_name` in a table of `file_name`, `line_no` and `line`."""
     first_lines = archive.where(F.col("line_no") == 1)
@@ -65,11 +83,13 @@ def restore_files(archive: DataFrame, folder: Location, *subfolders: str) -> Csv
     A file becomes a folder of pieces, each starting with the file's header, so that no task has
     to write a large file alone. `CsvFolder` reads the pieces under the name of their file.
     """
+    balanced = archive.count() // (4 * shuffle_partitions(archive.sparkSession))
+    piece_lines = min(max(balanced, MIN_PIECE_LINES), MAX_PIECE_LINES)
     piece = [*subfolders, "archived_file", "piece"]
     placed = archive.withColumns(
         {
             "archived_file": F.concat(F.lit("x"), F.hex("file_name")),
-            "piece": F.floor(F.col("line_no") / LINES_PER_PIECE),
+            "piece": F.floor(F.col("line_no") / piece_lines),
         }
     )
     headers = (

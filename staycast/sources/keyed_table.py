@@ -97,7 +97,7 @@ class KeyedTable:
 
     def follow(self) -> DataFrame:
         """`changes` as a stream."""
-        return self._feed.folder.watch(self._versioned_change)
+        return self._feed.follow(self._versioned_change)
 
     def start_from(self, table: Location) -> None:
         """Begin as a copy of a table with unique keys, whose files are shared and never written."""
@@ -133,12 +133,14 @@ class KeyedTable:
             require_unique_keys(incoming, keys)
             current = self.last_changes().select(*keys, values.alias("old"), "change_type")
             paired = incoming.join(restricted_to(current, incoming, keys), keys, "left")
-            if sequence:
-                new, old = (F.struct(*[F.col(s)[name] for name in sequence]) for s in ("new", "old"))
-                paired = paired.where(new >= old)
             change_type = kind_of_change(
                 F.when(_is_present(), F.col("old")), F.when(F.col("kept"), F.col("new"))
             )
+            if sequence:
+                new, old = (F.struct(*[f"{side}.{c}" for c in sequence]) for side in ("new", "old"))
+                # The delete of an absent key is recorded too, so that it outranks a late insert.
+                is_newer_delete = (new > old) & ~F.col("kept")
+                change_type = F.when(is_newer_delete, "delete").when(new >= old, change_type)
             changes = paired.select(*keys, "new.*", change_type.alias("change_type"))
             self.apply(changes.where(F.col("change_type").isNotNull()), token)
 

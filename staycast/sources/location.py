@@ -105,9 +105,9 @@ class Location:
         rows.write.parquet(self.uri, mode="append", partitionBy=list(partition_by) or None)
 
     def watch(self, schema: StructType, file_format: str = "parquet", **options: str) -> DataFrame:
-        """The files that appear here, as a stream. No file is too old to be taken."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d").options(**options)
-        return reader.load(self.create().uri, file_format, schema)
+        """The files that appear here and below, as a stream. No file is too old to be taken."""
+        reader = self.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        return reader.load(self.uri, file_format, schema, **options)
 
     def _hadoop(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

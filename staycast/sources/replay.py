@@ -9,7 +9,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.operators.joins import lookup, measured
+from staycast.operators.joins import lookup
+from staycast.operators.sizing import measured
 from staycast.sources.csv_files import CsvFolder, restore_files
 from staycast.sources.location import Location
 from staycast.sources.scratch import scratch_folder
@@ -18,7 +19,7 @@ from staycast.sources.scratch import scratch_folder
 class Replay:
     """Cuts each archive's time span into equal periods and delivers one period at a time."""
 
-    def __init__(self, spark: SparkSession, periods: int = 3) -> None:
+    def __init__(self, spark: SparkSession, periods: int = 2) -> None:
         self._folder = scratch_folder(spark, "replay")
         self._periods = periods
         self._sources: list[Location] = []
@@ -32,7 +33,7 @@ class Replay:
         if not (source / "waiting" / "period=0").exists():
             # An empty table still makes one delivery, so that the job creates its tables.
             (source / "waiting" / "period=0").write_table(rows)
-        return (source / "inbox").watch(rows.schema, recursiveFileLookup="true")
+        return (source / "inbox").watch(rows.schema)
 
     def csv_files(self, archive: DataFrame, arrived_at: str) -> CsvFolder:
         """The folder to which the archived files will be delivered, each with its last line."""
@@ -54,8 +55,10 @@ class Replay:
             yield period
 
     def _new_source(self) -> Location:
-        self._sources.append(self._folder.new_child("source"))
-        return self._sources[-1]
+        source = self._folder.new_child("source")
+        (source / "inbox").create()
+        self._sources.append(source)
+        return source
 
     def _period(self, rows: DataFrame, arrived_at: str) -> Column:
         second = F.unix_seconds(arrived_at)

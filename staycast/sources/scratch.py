@@ -13,7 +13,7 @@ from staycast.sources.location import Location
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`, which Spark's checkpoints then use too.
+    """The folder named by `spark.checkpoint.dir`.
 
     Only a session that runs on one machine may leave it unset, and gets a temporary folder.
     """
@@ -23,12 +23,18 @@ def shared_folder(spark: SparkSession) -> Location:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         local = Location(spark, f"file:{tempfile.gettempdir()}")
-        folder = local.new_child("staycast", temporary=True).uri
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(local.new_child("staycast", temporary=True).uri)
+        folder = context.getCheckpointDir()
     return Location(spark, folder)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let `checkpoint()` write to the shared folder, also if that was named after start-up."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder.uri)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder in the shared one, which lasts as long as the application."""
     return shared_folder(spark).new_child(purpose, temporary=True)

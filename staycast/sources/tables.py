@@ -38,6 +38,12 @@ class Versions:
         marks = self.folder.glob(f"{self.column}=*/_token-{safe_name(token)}")
         return self._number(marks[0].parent) if marks else None
 
+    def follow(self, schema: StructType, below: str = "") -> DataFrame:
+        """The rows of each new version, or of one subfolder of it, as a stream."""
+        rows = (self.folder / f"{self.column}=*" / below).watch(schema)
+        number = F.regexp_extract("_metadata.file_path", rf".*/{self.column}=(\d+)/", 1)
+        return rows.withColumn(self.column, number.cast("bigint"))
+
     @staticmethod
     def mark(draft: Location, token: str) -> None:
         (draft / f"_token-{safe_name(token)}").write_json(token)
@@ -133,7 +139,7 @@ class LoadTables:
 
     def follow(self, split: str) -> DataFrame:
         """The rows that `append` adds to one of the tables, as a stream of inserts."""
-        return self._loads.folder.watch(self._both).where(F.col("split") == split).drop("split")
+        return self._loads.follow(self._table, f"split={split}")
 
     def version(self, split: str) -> int:
         """The greatest load id in one of the tables, or -1 if it is empty."""

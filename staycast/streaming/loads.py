@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.bookings import PREDICTION_TABLE
-from staycast.functions.values import finite
 from staycast.jobs.feature_store import quarantine_unkeyed
 from staycast.jobs.preparation import screened
 from staycast.jobs.publishing import prediction_rows
 from staycast.ml.model import Model
-from staycast.ml.preprocessing import ONE_HOT, SCALED
+from staycast.ml.preprocessing import fitted_slots
 from staycast.operators.columns import stack, with_label
-from staycast.operators.metrics import confusion_counts, metrics_of
+from staycast.operators.metrics import metric_aggregates
 from staycast.operators.splitting import split_exactly
-from staycast.operators.statistics import by_feature, moments_of
 from staycast.operators.timeline import along_key, running_count
 from staycast.schema import BIGINT, BOOKING, BOOLEAN, PREDICTION_ROW, STRING, struct_of, types_of
 from staycast.sources.csv_files import CsvFolder
-from staycast.sources.scratch import cached
-from staycast.streaming.trigger import catch_up, keep_aggregate
+from staycast.streaming.trigger import catch_up_batches, keep_aggregate
 from staycast.warehouse import Warehouse
 
 FILED_BOOKING = struct_of(file_name=STRING, **types_of(BOOKING))
@@ -43,7 +40,7 @@ def load_arriving_files(warehouse: Warehouse, folder: CsvFolder) -> None:
             split = split_exactly(bookings, settings.test_size, settings.seed, ["file_name"])
             warehouse.loads(FILED_BOOKING).append(split, token)
 
-    catch_up(folder.arriving_lines(), load, warehouse.checkpoint("csv_files"))
+    catch_up_batches(folder.arriving_lines(), load, warehouse.checkpoint("csv_files"))
 
 
 def predict_appends(warehouse: Warehouse, train: DataFrame, test: DataFrame, model: Model) -> None:
@@ -56,7 +53,7 @@ def predict_appends(warehouse: Warehouse, train: DataFrame, test: DataFrame, mod
         warehouse.keyed(LIVE_PREDICTIONS).merge(predictions, token=token)
 
     appends = stack("split", train=train, test=test)
-    catch_up(appends, merge, warehouse.checkpoint(LIVE_PREDICTIONS.name))
+    catch_up_batches(appends, merge, warehouse.checkpoint(LIVE_PREDICTIONS.name))
 
 
 def track_hold_out(warehouse: Warehouse, test: DataFrame, model: Model) -> None:
@@ -64,10 +61,7 @@ def track_hold_out(warehouse: Warehouse, test: DataFrame, model: Model) -> None:
     per_load = (
         model.score(with_label(test, warehouse.settings.target))
         .groupBy("load_id")
-        .agg(
-            F.count_if(F.col("label").isNull()).alias("n_unlabelled"),
-            *metrics_of(*confusion_counts()),
-        )
+        .agg(F.count_if(F.isnull("label")).alias("n_unlabelled"), *metric_aggregates())
     )
     keep_aggregate(warehouse, "hold_out_metrics", per_load, ["load_id"])
 
@@ -79,43 +73,12 @@ def fit_preprocessor(warehouse: Warehouse, train: DataFrame) -> None:
     """
     settings = warehouse.settings
     settings.check_columns(train.schema)
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    observations = {
-        **{name: (F.col(name).cast("string"), no_number) for name in settings.cat_features},
-        **{name: (no_text, finite(F.col(name))) for name in settings.num_features},
-    }
-    values = {
-        name: F.struct(text.alias("category"), number.alias("number"))
-        for name, (text, number) in observations.items()
-    }
-    state = (
-        by_feature(train, values)
-        .groupBy("feature", "value.category")
-        .agg(F.count("*").alias("n_rows"), moments_of(F.col("value.number")).alias("moments"))
-    )
-    is_category = F.col("feature").isin(settings.cat_features)
-    slots = state.select(
-        "feature",
-        F.when(is_category, ONE_HOT).otherwise(SCALED).alias("kind"),
-        "category",
-        F.when(is_category, F.col("n_rows")).otherwise(F.col("moments.n_values")).alias("n_values"),
-        F.when(is_category, 0.0).otherwise(F.col("moments.mean")).alias("mean"),
-        "moments.scale",
-    )
+    slots = fitted_slots(train, settings.cat_features, settings.num_features)
 
     def save(fitted: DataFrame, token: str) -> None:
-        warehouse.snapshot("preprocessor").replace(_numbered(fitted, settings.features))
-
-    catch_up(slots, save, warehouse.checkpoint("preprocessor"), "complete", stateful=True)
+        in_vector = fitted.withColumn("vector", F.lit(0))
+        counted = along_key(in_vector, "vector", ["place"], n=running_count(F.lit(True)))
+        numbered = counted.selectExpr("int(n - 1) AS slot", "* EXCEPT (vector, place, n)")
+        warehouse.snapshot("preprocessor").replace(numbered)
 
-
-def _numbered(slots: DataFrame, features: list[str]) -> DataFrame:
-    """Add `slot`: by feature, then by category in code point order with null last."""
-    place = F.struct(
-        F.array_position(F.lit(features), F.col("feature")).alias("feature_no"),
-        F.col("category").isNull().alias("is_null"),
-        "category",
-    )
-    placed = slots.withColumns({"vector": F.lit(0), "place": place})
-    counted = along_key(placed, "vector", ["place"], position=running_count(F.lit(True)))
-    return counted.select((F.col("position") - 1).cast("int").alias("slot"), *slots.columns)
+    catch_up_batches(slots, save, warehouse.checkpoint("preprocessor"), "complete", stateful=True)

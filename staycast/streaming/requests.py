@@ -4,6 +4,10 @@ Logs are written at least once and a copy can come at any later time, so there i
 the state holds the id, and nothing else, of every request seen.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +16,26 @@ from staycast.jobs.serving import keys_to_look_up, score_requests
 from staycast.ml.model import Model
 from staycast.operators.columns import stack
 from staycast.operators.requests import with_records
-from staycast.streaming.trigger import catch_up, keep_aggregate
+from staycast.session import session_defaults
+from staycast.streaming.trigger import catch_up, catch_up_batches, keep_aggregate
 from staycast.warehouse import Warehouse
 
+# That state only grows, so it is kept on disk and a trigger uploads only what it added.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def score_arriving(warehouse: Warehouse, log: DataFrame, model: Model) -> None:
     """Append the answer to each new scoring request to the table `scoring_answers`."""
-    answers = score_requests(_first_copies(log, "body"), model)
-    name = "scoring_answers"
-    catch_up(answers, warehouse.log(name).append, warehouse.checkpoint(name), stateful=True)
+    answers = score_requests(_first_copies(log), model)
+    table = warehouse.log("scoring_answers").folder
+    writer = answers.writeStream.format("parquet").option("path", table.uri)
+    with session_defaults(warehouse.spark, _STATE_ON_DISK):
+        catch_up(writer, warehouse.checkpoint(table.name))
 
 
 def look_up_arriving(warehouse: Warehouse, log: DataFrame, spec: str) -> None:
@@ -38,17 +53,15 @@ def look_up_arriving(warehouse: Warehouse, log: DataFrame, spec: str) -> None:
         answers = features.add_to(keys, warehouse.table).withColumn("status", status)
         warehouse.log("lookup_answers").append(answers.drop("readable", "found"), token)
 
-    stream = keys_to_look_up(_first_copies(log, "body"))
-    catch_up(stream, answer, warehouse.checkpoint("lookup_answers"), stateful=True)
+    stream = keys_to_look_up(_first_copies(log))
+    with session_defaults(warehouse.spark, _STATE_ON_DISK):
+        catch_up_batches(stream, answer, warehouse.checkpoint("lookup_answers"), stateful=True)
 
 
 def track_traffic(warehouse: Warehouse, **logs: DataFrame) -> None:
     """Keep volume and response time per `endpoint` and UTC hour in the table `request_traffic`."""
-    requests = (
-        stack("endpoint", **logs)
-        .select("endpoint", "request_id", "sent_at", "elapsed_ms", "body")
-        .dropDuplicates(["endpoint", "request_id"])
-    )
+    thinned = {name: _thinned(log, "sent_at", "elapsed_ms") for name, log in logs.items()}
+    requests = stack("endpoint", **thinned).dropDuplicates(["endpoint", "request_id"])
     hourly = (
         with_records(requests)
         .withColumn("size", F.array_size("records"))
@@ -61,8 +74,24 @@ def track_traffic(warehouse: Warehouse, **logs: DataFrame) -> None:
             F.max("elapsed_ms").alias("max_ms"),
         )
     )
-    keep_aggregate(warehouse, "request_traffic", hourly, ["endpoint", "hour_start"])
+    with session_defaults(warehouse.spark, _STATE_ON_DISK):
+        keep_aggregate(warehouse, "request_traffic", hourly, ["endpoint", "hour_start"])
+
+
+def _first_copies(log: DataFrame) -> DataFrame:
+    return _thinned(log).dropDuplicates(["request_id"])
+
+
+def _thinned(log: DataFrame, *columns: str) -> DataFrame:
+    """The requests without the copies that lie close together.
+
+    Unlike a table, a stream is not combined before it is shuffled to drop duplicates, so a caller
+    that resends one request endlessly would otherwise flood a single task.
+    """
 
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
 
-def _first_copies(log: DataFrame, *columns: str) -> DataFrame:
-    return log.select("request_id", *columns).dropDuplicates(["request_id"])
+    requests = log.select("request_id", "body", *columns)
+    return requests.mapInArrow(drop_copies, requests.schema)

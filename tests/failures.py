@@ -1,0 +1,24 @@
+"""Stopping a job at a chosen write, as a crash would."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+
+from staycast.sources.location import Location
+
+
+@contextmanager
+def crash_at(path_part: str, after_write: bool = False) -> Iterator[None]:
+    """Expect the block to fail when, or just after, it publishes a folder with that in its path."""
+    move_to = Location.move_to
+
+    def failing_move(draft: Location, target: Location) -> None:
+        if after_write or path_part not in target.uri:
+            move_to(draft, target)
+        if path_part in target.uri:
+            raise OSError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(Location, "move_to", failing_move)
+        yield
