@@ -44,7 +44,9 @@ class Bins:
         values = inputs.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.cuts))
         bins = np.empty(values.shape[::-1], np.min_scalar_type(self.count))
         for number, (column, cuts) in enumerate(zip(values.T, self.cuts)):
-            bins[number] = self.starts[number] + cuts.searchsorted(column, "right") + np.isnan(column)
+            # NaN sorts above every cut, so one more step takes it to the bin for missing.
+            interval = cuts.searchsorted(column, "right") + np.isnan(column)
+            bins[number] = self.starts[number] + interval
         return bins
 
 

@@ -101,7 +101,7 @@ class Preprocessor:
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the array `inputs`, with null for a missing number and for an unseen category."""
-        require_columns(rows, [slot.feature for slot in self.inputs])
+        require_columns(rows, self.columns)
         joined, values = [], []
         for slot, codes in self.inputs.items():
             column = quoted(slot.feature)
@@ -132,15 +132,15 @@ class Preprocessor:
 
 
 def fitted_slots(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """The slots that the rows imply, with their `n_values`, from one aggregate of a table or stream.
+    """The slots that a table or stream implies, with their `n_values`, from one aggregate.
 
     They are to be ordered by `place`: by feature, then by category with null last.
     """
-    feature_no = F.array_position(array_literal([*categorical, *numeric], "string"), F.col("feature"))
+    features = array_literal([*categorical, *numeric], "string")
     is_category = f"feature_no <= {len(categorical)}"
     return (
         feature_statistics(rows, categorical, numeric)
-        .withColumn("feature_no", feature_no)
+        .withColumn("feature_no", F.array_position(features, F.col("feature")))
         .selectExpr(
             "struct(feature_no, isnull(category), category) AS place",
             "feature",

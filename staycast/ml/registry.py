@@ -60,8 +60,9 @@ class Registry:
     def load(self, model_key: str) -> Model:
         return self._assemble([self.describe(model_key)])[model_key]
 
-    def load_all(self) -> dict[str, Model]:
-        return self._assemble(self.versions().collect())
+    def load_many(self, model_keys: list[str]) -> dict[str, Model]:
+        """Those of the models that exist, by key."""
+        return self._assemble(self.versions().where(F.col("model_key").isin(model_keys)).collect())
 
     def latest_version(self, name: str) -> int:
         """The greatest version number of the name, or 0 if it has none."""

@@ -19,6 +19,15 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"unknown columns {unknown}; the table has {rows.columns}")
 
 
+def refuse_clashes(rows: DataFrame, new_names: Iterable[str]) -> None:
+    """Refuse names for new columns that are taken or repeated. Spark ignores their case."""
+    taken = {name.lower() for name in rows.columns}
+    for name in new_names:
+        if name.lower() in taken:
+            raise ValueError(f"the column name {name!r} would be used twice")
+        taken.add(name.lower())
+
+
 def drop_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Like `DataFrame.drop`, but a misspelled name is an error."""
     require_columns(rows, names)

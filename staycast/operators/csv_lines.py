@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from staycast.functions import csv_fields
 from staycast.functions.sql_text import literal, quoted
 from staycast.functions.values import array_literal
-from staycast.operators.columns import with_costly_column
+from staycast.operators.columns import refuse_clashes, with_costly_column
 from staycast.operators.joins import lookup
 from staycast.operators.sizing import spread
 
@@ -27,6 +27,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     `reason` is null for a well-formed line, else 'quoting', 'field_count' or 'bad_number'. For
     the last, `bad_column` names the leftmost column at fault. A rejected line has no values.
     """
+    refuse_clashes(lines, [*schema.names, "reason", "bad_column"])
     values, faults = [], []
     for position, field in enumerate(schema):
         text = f"get(_fields, {position})"

@@ -4,13 +4,13 @@ A `FeatureSpec` is plain data. It is saved with a model or under a name, so that
 serving derive their features in the same way.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.operators.columns import drop_columns, require_columns
+from staycast.operators.columns import drop_columns, refuse_clashes, require_columns
 from staycast.operators.joins import lookup
 
 TableByName = Callable[[str], DataFrame]
@@ -47,7 +47,7 @@ class DerivedFeature:
         if set(self.bindings) != set(parameters):
             raise ValueError(f"{self.function.name} needs bindings for exactly {list(parameters)}")
         require_columns(rows, self.bindings.values())
-        _refuse_clashes(rows, [self.output])
+        refuse_clashes(rows, [self.output])
         self.function.register(rows.sparkSession)
         arguments = [F.col(self.bindings[name]).cast(kind) for name, kind in parameters.items()]
         return rows.withColumn(self.output, F.call_function(self.function.name, *arguments))
@@ -79,7 +79,7 @@ class StoredFeatures:
 
     def add_to(self, rows: DataFrame, tables: TableByName) -> DataFrame:
         require_columns(rows, self.keys)
-        _refuse_clashes(rows, self.outputs)
+        refuse_clashes(rows, self.outputs)
         joined = lookup(rows, self.read(tables), self.keys).select(*rows.columns, *self.outputs)
         return joined.fillna({self.found: False}) if self.found else joined
 
@@ -122,11 +122,3 @@ class FeatureSpec:
             raise ValueError("a training set needs a label that is not excluded")
         require_columns(rows, [self.label])
         return drop_columns(self.add_to(rows, tables), *self.exclude)
-
-
-def _refuse_clashes(rows: DataFrame, outputs: Iterable[str]) -> None:
-    taken = {name.lower() for name in rows.columns}
-    for name in outputs:
-        if name.lower() in taken:
-            raise ValueError(f"the feature {name} clashes with a column of the same name")
-        taken.add(name.lower())

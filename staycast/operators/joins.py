@@ -10,6 +10,7 @@ from staycast.session import shuffle_partitions
 
 # The smallest share of the rows at which Spark's frequent-items sketch can find a key.
 _SMALLEST_HOT_SHARE = 1e-4
+_SALTS_PER_PARTITION = 4
 _MAX_SALTS = 4096
 
 
@@ -20,7 +21,7 @@ def restricted_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     """
     if not fits_broadcast(wanted):
         return rows
-    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "semi")
+    return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,12 +33,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     partitions = shuffle_partitions(rows.sparkSession)
-    salts = min(partitions, _MAX_SALTS)
+    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
     is_hot = _frequent_key_test(rows, keys, share=max(0.5 / partitions, _SMALLEST_HOT_SHARE))
     # The partition id separates exact copies, and is the same when a lost task is run again.
     spread = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(rows)), F.lit(salts))
     salted_rows = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-    salted_table = table.withColumn(
+    salted_table = restricted_to(table, rows, keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     )
     return salted_rows.join(salted_table, [*keys, "_salt"], "left").drop("_salt")

@@ -32,9 +32,10 @@ def lacks_key(keys: Sequence[str]) -> Column:
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise `KeyViolation` unless every row has a key of its own. Parquet enforces nothing."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    offender = counts.where((F.col("n_rows") > 1) | lacks_key(keys)).first()
-    if offender is not None:
-        raise KeyViolation(f"null or repeated key: {offender.asDict()}")
+    violations = counts.where((F.col("n_rows") > 1) | lacks_key(keys))
+    n_keys, example = violations.agg(F.count("*"), F.any_value(F.struct("*"))).first()
+    if n_keys:
+        raise KeyViolation(f"{n_keys} null or repeated keys, such as {example.asDict()}")
 
 
 def agreed_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -104,4 +104,5 @@ def quantiles_of(value: Column, shares: Sequence[float]) -> Column:
 def bin_edges(observed: DataFrame, n_bins: int) -> DataFrame:
     """Per `feature`, `n_values` and the `edges` of equally filled bins, both ends included."""
     edges = quantiles_of(F.col("number"), [edge / n_bins for edge in range(n_bins + 1)])
-    return observed.groupBy("feature").agg(F.count("number").alias("n_values"), edges.alias("edges"))
+    n_values = F.count("number").alias("n_values")
+    return observed.groupBy("feature").agg(n_values, edges.alias("edges"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staycast.session import shuffle_partitions
 
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 10_000
 _MAX_SLICES = 65_536
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32

@@ -73,7 +73,8 @@ def scoring(rows: str, *model_keys: str) -> str:
     examples AS MATERIALIZED (SELECT row_number() OVER () AS example, * FROM {rows}),
     models AS (SELECT model_key, base_margin, slots FROM model_versions WHERE {chosen}),
     model_slots AS (
-        SELECT model_key, generate_subscripts(slots, 1) - 1 AS slot, unnest(slots) AS s FROM models),
+        SELECT model_key, generate_subscripts(slots, 1) - 1 AS slot, unnest(slots) AS s
+        FROM models),
     tree_nodes AS MATERIALIZED (
         SELECT model_key, tree_no, generate_subscripts(nodes, 1) - 1 AS node,
                unnest(nodes, recursive := true)
@@ -107,6 +108,7 @@ def parsed(log: str) -> str:
     """Each request once, with `records`, a list of JSON objects that is null if unreadable.
 
     DuckDB's parser tolerates trailing commas, NaN and infinity, so these are looked for first.
+    Of equally named members it takes the first, so bodies that have such are tested without SQL.
     """
     return rf"""(
         SELECT *, CASE WHEN len(list_filter(items, lambda r: json_type(r) <> 'OBJECT')) = 0

@@ -36,6 +36,6 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types that each file's values imply, showing which would change a load's schema."""
+    """The column types that each file's values imply, showing which would alter a load."""
     archive = read_table(spark, data_dir, "export_lines")
     return infer_types(archive, archived_headers(archive), "file_name")

@@ -22,6 +22,8 @@ from staycast.schema import (
 )
 from staycast.sources.dataset import Dataset
 
+_AGREEMENTS = ("unmatched", "equal", "narrowed", "one_null", "different")
+
 
 def feature_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the feature table by the latest loaded values of each booking; return it."""
@@ -34,7 +36,8 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = upsert_features(feature_warehouse(spark, data_dir), delivery, RUN_ID)
     change = F.col("change_type")
     outcome = F.when(change == "insert", "inserted").when(change == "update", "updated")
-    return table.last_changes().select(*FEATURE_ROW.names, outcome.otherwise("kept").alias("outcome"))
+    merged = table.last_changes().withColumn("outcome", outcome.otherwise("kept"))
+    return merged.select(*FEATURE_ROW.names, "outcome")
 
 
 def feature_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +90,6 @@ def feature_store_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-_AGREEMENTS = ("unmatched", "equal", "narrowed", "one_null", "different")
-
-
 def _agreement(feature: str) -> Column:
     """The first of `_AGREEMENTS` that describes a row's own and its stored value."""
     own, stored = F.col(feature), F.col("stored")[feature]

@@ -45,7 +45,8 @@ REQUEST_FEATURE_DRIFT = f"""{_SENT}
     GROUP BY sent_day, feature"""
 
 SERVED_PREDICTION_ACCURACY = f"""{scoring(CONFORMING_RECORDS, "basic/9")}
-    SELECT {utc_day("sent_at")} AS sent_day, count(*) AS n_scored, count(label) AS n_matched, {RATES}
+    SELECT {utc_day("sent_at")} AS sent_day, count(*) AS n_scored, count(label) AS n_matched,
+           {RATES}
     FROM scored LEFT JOIN (SELECT booking_id, {LABEL} AS label FROM {CURRENT_BOOKINGS})
          USING (booking_id)
     GROUP BY sent_day"""

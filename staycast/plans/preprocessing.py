@@ -66,14 +66,15 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted preprocessor and both tables' vectors; return the test matrix, cell by cell."""
+    """Save the fitted preprocessor and both tables' vectors; return the test matrix by cell."""
     warehouse = Warehouse.fresh(spark)
     settings = warehouse.settings.with_numeric(NIGHTS)
     loaded = STAY_LENGTH.add_to(Dataset(spark, data_dir).loaded())
     settings.check_columns(loaded.schema)
     train = loaded.where(F.col("split") == "train")
     fitted = Preprocessor.fit(train, settings.cat_features, settings.num_features)
-    saved = Preprocessor.from_table(warehouse.snapshot("preprocessor").replace(fitted.to_table(spark)))
+    warehouse.snapshot("preprocessor").replace(fitted.to_table(spark))
+    saved = Preprocessor.from_table(warehouse.table("preprocessor"))
     vectors = warehouse.snapshot("feature_vectors").replace(
         saved.transform(with_label(spread(loaded), settings.target)).select(
             "split", "row_id", KEY, "label", "features"

@@ -32,7 +32,8 @@ SCALER_STATISTICS = "SELECT *, coalesce(nullif(std_dev, 0), 1) AS scale FROM " +
 )
 
 FITTED_SLOTS = f"""
-    SELECT (row_number() OVER (ORDER BY {_FEATURE_ORDER}, category NULLS LAST) - 1)::INTEGER AS slot, *
+    SELECT (row_number() OVER (ORDER BY {_FEATURE_ORDER}, category NULLS LAST) - 1)::INTEGER
+               AS slot, *
     FROM (SELECT feature, 'one_hot' AS kind, category, n_rows AS n_values, 0 AS mean, 1 AS scale
           FROM ({CATEGORY_VOCABULARY})
           UNION ALL

@@ -27,12 +27,10 @@ _ANSWER = ("request_id", "record_no", KEY, "status")
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving copy of the feature table, after the change feed has been applied to it."""
     data, warehouse, replay = Dataset(spark, data_dir), Warehouse.fresh(spark), Replay(spark)
-    copy = warehouse.keyed(sync.SERVED_FEATURES)
-    copy.start_from(data.location(FEATURE_TABLE.name))
     feed = replay.table(data.table("feature_changes"), "delivered_at")
     for _ in replay.deliveries():
-        sync.sync_features(warehouse, feed)
-    return copy.read().select(KEY, *STORED_FEATURES)
+        sync.sync_features(warehouse, data.location(FEATURE_TABLE.name), feed)
+    return warehouse.table(sync.SERVED_FEATURES.name).select(KEY, *STORED_FEATURES)
 
 
 def stream_csv_preparation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,14 +61,17 @@ def infer_schema(lines: DataFrame) -> StructType:
     """The columns of the most usual header, each with a type that fits all files that have it."""
     headers = file_headers(lines)
     usual = headers.agg(F.mode("header", deterministic=True)).first()[0]
+    if not usual:
+        raise ValueError("the files have no header to take column names from")
     types = {kind.simpleString(): kind for kind in INFERRED_TYPES}
     width = F.array_position(array_literal(types, "string"), F.col("inferred_type"))
     columns = (
         infer_types(lines, headers.where(F.col("header") == usual), "path")
         .groupBy("column_no", "column_name")
         .agg(F.max_by("inferred_type", F.struct(F.col("n_values") > 0, width)))
+        .collect()
     )
-    return StructType([StructField(name, types[kind]) for _, name, kind in sorted(columns.collect())])
+    return StructType([StructField(name, types[kind]) for _, name, kind in sorted(columns)])
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ The same files are the table's change feed, so table and feed cannot disagree. W
 have piled up they are folded into a new snapshot.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +38,7 @@ class TableDefinition:
     name: str
     schema: StructType
     keys: list[str]
-    description: str
+    description: str = field(compare=False)
     sequence: tuple[str, ...] = ()
 
     @property
@@ -92,7 +92,10 @@ class KeyedTable:
         return latest_per_key(rows, self.definition.keys, *self.definition.sequence, "version")
 
     def changes(self) -> DataFrame:
-        """The change feed: at most one row per key and `version`, with its `change_type`."""
+        """The change feed: at most one row per key and `version`, with its `change_type`.
+
+        It begins after `start_from`, and anew when the table is replaced with another schema.
+        """
         return self._feed.folder.create().read_table(self._versioned_change)
 
     def follow(self) -> DataFrame:
@@ -120,7 +123,9 @@ class KeyedTable:
             else:
                 self._write(self._snapshots[self.version() + 1], inserts)
 
-    def merge(self, rows: DataFrame, delete: Column | None = None, token: str | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, delete: Column | None = None, token: str | None = None
+    ) -> None:
         """Insert or update the rows' keys, or remove them where `delete` holds.
 
         Rows that change nothing, or are older than the table's, do not reach the feed.

@@ -88,8 +88,9 @@ class Location:
             stream.close()
 
     def write_json(self, value: Any) -> None:
+        """Write a new file; an error if there is one."""
         files, path = self._hadoop()
-        stream = files.create(path)
+        stream = files.create(path, False)
         try:
             stream.write(json.dumps(value, indent=1).encode())
         finally:

@@ -45,9 +45,7 @@ def look_up_arriving(warehouse: Warehouse, log: DataFrame, spec: str) -> None:
     or 'unreadable'.
     """
     features = warehouse.load_spec(spec)
-    status = (
-        F.when(~F.col("readable"), "unreadable").when(F.col("found"), "found").otherwise("not_found")
-    )
+    status = F.expr("if(readable, if(found, 'found', 'not_found'), 'unreadable')")
 
     def answer(keys: DataFrame, token: str) -> None:
         answers = features.add_to(keys, warehouse.table).withColumn("status", status)

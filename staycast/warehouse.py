@@ -3,6 +3,7 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.ml.registry import Registry
@@ -55,8 +56,12 @@ class Warehouse:
         raise LookupError(f"unknown table: {name}")
 
     def quarantine(self, name: str, rows: DataFrame, token: str) -> DataFrame:
-        """Set rows aside in the table `rejected_<name>`, once per token, and return them."""
-        return self.log(f"rejected_{name}").append(rows, token)
+        """Set rows aside in the table `rejected_<name>`, once per token, and return them.
+
+        The table has the token, which names a run or a delivery, in the column `rejected_in`.
+        """
+        marked = rows.withColumn("rejected_in", F.lit(token))
+        return self.log(f"rejected_{name}").append(marked, token).drop("rejected_in")
 
     def checkpoint(self, job: str) -> Location:
         return self.folder / "checkpoints" / job

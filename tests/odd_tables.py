@@ -21,10 +21,11 @@ from staycast.sources.dataset import TABLES
 HEADER = ",".join(REQUEST_NAMES.get(name, name) for name in BOOKING.names)
 
 _KEYS = [f"K{number}" for number in range(40)] + ["", " K1", "k1", "K1 "]
-_CATEGORIES = ["A", "a", " A", "", None, "é", "é", "Ｌ", "🌲", 'x,"y"', "b\\", "NULL", "z" * 2000]
+_CATEGORIES = ["A", "a", " A", "", None, "é", "e\u0301", "Ｌ", "🌲", 'x,"y"', "b\\", "NULL", "z" * 2000]
 _STATUSES = ["Canceled", "Not_Canceled"] * 4 + ["canceled", "Canceled ", "", None]
 _COUNTS = [0, 1, 2, 3] * 5 + [None, -1, 31, 2**31 - 1]
 _PRICES = [80.5, 106.68, 99.0, 0.0, -5.25, None, math.nan, math.inf]
+_ODD_NUMBERS = ["1.0", " 1", "+07", "2147483648", "1e3", "9" * 20]
 _START = datetime(2026, 1, 13, tzinfo=UTC)
 
 
@@ -109,7 +110,7 @@ def _export_lines(rng: random.Random) -> list[dict]:
     def line() -> str:
         values = list(booking(rng).values())
         if rng.random() < 0.25:
-            values[rng.randrange(19)] = rng.choice(["1.0", " 1", "+07", "2147483648", "1e3", "9" * 20])
+            values[rng.randrange(19)] = rng.choice(_ODD_NUMBERS)
         text = csv_line(values, quote_all=rng.random() < 0.2)
         return rng.choice([text] * 20 + ["", " ", HEADER, text + ",", text[:9], text + '"', ' "a"'])
 
@@ -149,7 +150,8 @@ def _lookup_record(rng: random.Random) -> dict:
 def _requests(rng: random.Random, record) -> list[dict]:
     def body() -> str | None:
         records = [record(rng) for _ in range(rng.choice([0, 1, 1, 1, 2, 5]))]
-        text = json.dumps({"trace": [1], "dataframe_records": records}, ensure_ascii=rng.random() < 0.5)
+        envelope = {"trace": [1], "dataframe_records": records}
+        text = json.dumps(envelope, ensure_ascii=rng.random() < 0.5)
         broken = [None, "", text[:-1], text + " x", f"[{text}]", text.replace('"', "'")]
         broken += [json.dumps({"dataframe_records": r}) for r in ([*records, None], [records], {})]
         return rng.choice(broken) if rng.random() < 0.2 else text
@@ -174,7 +176,7 @@ def _models(rng: random.Random) -> tuple[list[dict], list[dict]]:
         numeric = settings.num_features + [NIGHTS] * key.startswith("features")
         slots = [(name, "scaled", None, rng.choice([0.0, 1.0, 90.0]), 2.0) for name in numeric]
         for name in settings.cat_features:
-            slots += [(name, "one_hot", category, 0.0, 1.0) for category in rng.sample(_CATEGORIES, 6)]
+            slots += [(name, "one_hot", text, 0.0, 1.0) for text in rng.sample(_CATEGORIES, 6)]
         rng.shuffle(slots)
         versions.append({"model_key": key, "load_id": 5, "base_margin": -0.1, "slots": slots})
         for tree_no in range(6):

@@ -22,7 +22,8 @@ def _examples(n_rows: int, seed: int) -> pd.DataFrame:
     rows = pd.DataFrame(rng.integers(0, 12, (n_rows, 3)).astype(float), columns=["a", "b", "c"])
     rows["colour"] = rng.choice(np.array(["red", "green", "blue", None]), n_rows)
     rows.loc[rng.random(n_rows) < 0.2, "c"] = np.nan
-    margin = 3 * ((rows.a > 5) ^ (rows.b > 3)) + 2 * rows.c.isna() - 2 * (rows.colour == "red") - 1.5
+    interaction = (rows.a > 5) ^ (rows.b > 3)
+    margin = 3 * interaction + 2 * rows.c.isna() - 2 * (rows.colour == "red") - 1.5
     rows["status"] = np.where(rng.logistic(size=n_rows) < margin, "Canceled", "Not_Canceled")
     return rows.assign(true_margin=margin)
 
@@ -30,7 +31,7 @@ def _examples(n_rows: int, seed: int) -> pd.DataFrame:
 def _classical_probabilities(rows: pd.DataFrame, parameters: Parameters) -> np.ndarray:
     """Second-order boosting that tries every split on the rows themselves, one tree at a time."""
     label = (rows.status == "Canceled").to_numpy()
-    splits = [(rows.colour.fillna("") == colour).to_numpy() for colour in ("red", "green", "blue", "")]
+    splits = [rows.colour.to_numpy() == colour for colour in rows.colour.unique()]
     for values in rows[["a", "b", "c"]].to_numpy().T:
         splits += [side for cut in range(13) for side in (values < cut, values >= cut)]
 
@@ -48,7 +49,8 @@ def _classical_probabilities(rows: pd.DataFrame, parameters: Parameters) -> np.n
     margin = np.full(len(rows), np.log(label.mean() / (1 - label.mean())))
     for _ in range(parameters.n_estimators):
         p = 1 / (1 + np.exp(-margin))
-        margin += parameters.eta * tree(np.ones_like(label), parameters.max_depth, p - label, p - p * p)
+        step = tree(np.ones_like(label), parameters.max_depth, p - label, p * (1 - p))
+        margin += parameters.eta * step
     return 1 / (1 + np.exp(-margin))
 
 
@@ -73,7 +75,8 @@ def test_without_waves_the_result_is_that_of_classical_boosting(spark, monkeypat
     rows = _examples(1500, seed=2)
     table = spark.createDataFrame(rows)
     scored = Model.fit(table, SETTINGS, parameters).score(table).toPandas()
-    assert scored.probability.to_numpy() == pytest.approx(_classical_probabilities(rows, parameters))
+    expected = _classical_probabilities(rows, parameters)
+    assert scored.probability.to_numpy() == pytest.approx(expected)
 
 
 def test_waves_come_close_to_the_best_possible_loss(spark, model):
@@ -88,7 +91,7 @@ def test_waves_come_close_to_the_best_possible_loss(spark, model):
 def test_row_order_does_not_change_the_predictions(train, model):
     refitted = Model.fit(train.repartition(3).sortWithinPartitions("status"), SETTINGS)
     both = refitted.score(model.score(train, "first_"), "second_")
-    assert both.agg(F.max(F.abs(both.first_probability - both.second_probability))).first()[0] < 1e-6
+    assert both.where("abs(first_probability - second_probability) >= 1e-6").isEmpty()
 
 
 def test_deep_trees_are_scored_as_by_walking_them(spark, train):

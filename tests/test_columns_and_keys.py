@@ -65,7 +65,8 @@ def test_unseen_rows_take_null_and_nan_as_values(spark, request, large):
         request.getfixturevalue("as_if_large")
     known = [(None, 1.0), (1.0, math.nan)]
     new = [(1.0, None), (None, None)]
-    delivery, loaded = (spark.createDataFrame(r, "a double, b double") for r in (known + new * 2, known))
+    loaded = spark.createDataFrame(known, "a double, b double")
+    delivery = spark.createDataFrame(known + new * 2, loaded.schema)
     assert_same_rows(unseen_rows(delivery, loaded), new)
 
 

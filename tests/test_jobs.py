@@ -38,7 +38,7 @@ def test_a_restarted_export_is_loaded_and_quarantined_once(spark, odd_dir, wareh
         preparation.split_export(warehouse, export, "january")
     assert [preparation.split_export(warehouse, export, "january") for _ in range(2)] == [0, 0]
     assert warehouse.loads().rows().count() == sql_table(odd_dir, CSV_TYPED_SCAN).num_rows
-    rejected = f"SELECT * EXCLUDE (line_no) FROM ({CSV_REJECTED_LINES})"
+    rejected = f"SELECT * EXCLUDE (line_no), 'january' AS rejected_in FROM ({CSV_REJECTED_LINES})"
     assert_matches_sql(warehouse.table("rejected_csv_lines"), odd_dir, rejected)
 
 

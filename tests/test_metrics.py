@@ -29,7 +29,7 @@ def test_counts_accuracy_and_precision(spark, pairs, expected):
 def test_a_probability_equal_to_the_cutoff_is_not_above_it(spark):
     exact = [percent / 100 for percent in range(101)]
     values = exact + [math.nextafter(value, bound) for value in exact for bound in (0, 1)]
-    scored = spark.createDataFrame([(1, value) for value in values], "label int, probability double")
+    scored = spark.createDataFrame([(1, p) for p in values], "label int, probability double")
     assert_same_rows(
         metrics.evaluate_cutoffs(scored).select("cutoff_percent", "tp"),
         [(percent, sum(value > percent / 100 for value in values)) for percent in range(1, 100)],
@@ -42,7 +42,8 @@ def test_intervals_without_rows_are_zero(spark):
 
 
 def test_intervals_agree_with_the_normal_approximation(spark, medium_dir):
-    overall = sql_table(medium_dir, f"FROM ({SEGMENT_METRICS}) WHERE dimension = 'all'").to_pylist()[0]
+    statement = f"FROM ({SEGMENT_METRICS}) WHERE dimension = 'all'"
+    (overall,) = sql_table(medium_dir, statement).to_pylist()
     intervals = {row.metric: row for row in bootstrap_metric_intervals(spark, medium_dir).collect()}
     for metric, n_rows in (("accuracy", overall["n_rows"]), ("precision", overall["n_predicted"])):
         row, error = intervals[metric], math.sqrt(overall[metric] * (1 - overall[metric]) / n_rows)

@@ -35,7 +35,7 @@ def test_a_number_that_training_never_had_stays_missing(spark):
 
 
 @pytest.mark.parametrize("inline_limit", [1, 128])
-def test_categories_are_in_code_point_order_and_unseen_ones_are_zero(spark, monkeypatch, inline_limit):
+def test_categories_go_by_code_point_and_unseen_ones_are_zero(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(preprocessing, "MAX_INLINE_CATEGORIES", inline_limit)
     ordered = ["", "${x}'\\", "C", "a", "Ｌ", "🌲", None]
     vectors = _vectors(spark, "string", ordered[::-1] * 2, [*ordered, "z"])

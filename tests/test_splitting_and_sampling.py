@@ -2,7 +2,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from staycast.operators.sampling import sample_with_replacement
 from staycast.operators.splitting import split_by_key, split_exactly

@@ -35,11 +35,12 @@ def _run_with_crashes(replay, table, trigger):
 
 def test_feature_sync(spark, odd_dir, warehouse, replay):
     data, copy = Dataset(spark, odd_dir), warehouse.keyed(sync.SERVED_FEATURES)
-    copy.start_from(data.location("booking_features"))
+    snapshot = data.location("booking_features")
     feed = replay.table(data.table("feature_changes"), "delivered_at")
-    _run_with_crashes(replay, "served_features", lambda: sync.sync_features(warehouse, feed))
+    _run_with_crashes(replay, "/changes/", lambda: sync.sync_features(warehouse, snapshot, feed))
     assert copy.version() == 3
-    assert_matches_sql(copy.read().select(*FEATURE_ROW.names), odd_dir, streams_sql.INCREMENTAL_SYNC)
+    shown = copy.read().select(*FEATURE_ROW.names)
+    assert_matches_sql(shown, odd_dir, streams_sql.INCREMENTAL_SYNC)
 
 
 def test_file_loading(spark, odd_dir, warehouse, replay):
