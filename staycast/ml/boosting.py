@@ -19,7 +19,6 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -100,20 +99,32 @@ def fit_forest(
         raise ValueError("there are no labelled rows to learn from")
     share = min(max(share, 1e-6), 1 - 1e-6)
     base_margin = math.log(share / (1 - share))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(
+        min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS)
+    )
+    step = NewtonStep(
+        parameters.eta,
+        parameters.reg_lambda,
+        parameters.max_delta_step,
+        parameters.min_child_weight,
+        n_blocks=max(partitions, math.ceil(n_rows / BLOCK_ROWS)),
+    )
     enable_checkpoints(rows.sparkSession)
-    with cached(_shuffled_examples(rows, n_rows, preprocessor)) as examples:
+    with cached(_shuffled_examples(rows, preprocessor, partitions)) as examples:
         bins = _training_bins(examples, preprocessor, parameters.max_bins)
-        blocks = _blocks(examples, bins, base_margin)
-        trees = _Grower(bins, _candidates(bins, preprocessor), parameters).grow(blocks)
+        grower = _Grower(bins, _candidates(bins, preprocessor), step, parameters)
+        trees = grower.grow(_blocks(examples, bins, base_margin))
     return Forest(base_margin, dict(enumerate(trees))), n_rows
 
 
 class _Grower:
     """Runs the passes and keeps the trees between them."""
 
-    def __init__(self, bins: Bins, splits: list[Split], parameters: Parameters) -> None:
-        self._bins, self._splits, self._parameters = bins, splits, parameters
-        self._step = NewtonStep(parameters.eta, parameters.reg_lambda, parameters.min_child_weight)
+    def __init__(
+        self, bins: Bins, splits: list[Split], step: NewtonStep, parameters: Parameters
+    ) -> None:
+        self._bins, self._splits, self._step, self._parameters = bins, splits, step, parameters
         self._input_of_bin = np.repeat(np.arange(len(bins.cuts)), np.diff(bins.starts))
         self._input_bins = [Bins.span(*ends) for ends in zip(bins.starts, bins.starts[1:])]
         self._search = SplitSearch(self._input_of_bin, *np.array([s[:2] for s in splits]).T)
@@ -173,7 +184,8 @@ class _Grower:
             return tree, search.best(sums, searched[tree], step).tolist()
 
         reducers = min(len(saplings), blocks.getNumPartitions())
-        totals = blocks.mapPartitions(sum_partition).reduceByKey(add, reducers)
+        add_precisely = partial(np.add, dtype=complex)
+        totals = blocks.mapPartitions(sum_partition).reduceByKey(add_precisely, reducers)
         return [decision for _, decision in sorted(totals.map(decide).collect())]
 
     def _inputs_to_search(self, sapling: _Sapling) -> np.ndarray | None:
@@ -190,15 +202,11 @@ class _Grower:
                 sapling.split(leaf, split, self._input_bins[self._input_of_bin[split.start]])
 
 
-def _shuffled_examples(rows: DataFrame, n_rows: int, preprocessor: Preprocessor) -> DataFrame:
+def _shuffled_examples(rows: DataFrame, preprocessor: Preprocessor, partitions: int) -> DataFrame:
     """The distinct `inputs` with their `copies` and `positives`, in a random but fixed order.
 
     Equal rows are combined before the shuffle, so copies cannot crowd a partition.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS)
-    )
     return (
         preprocessor.with_inputs(rows)
         .groupBy(F.expr(f"xxhash64({hash_arguments(preprocessor.columns)}) AS draw"), "inputs")

@@ -135,22 +135,47 @@ class NewtonStep:
 
     eta: float
     reg_lambda: float
+    max_delta_step: float
     min_child_weight: float
+    n_blocks: int
 
     @staticmethod
-    def derivatives(copies: np.ndarray, positives: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    def derivatives(block: Block) -> np.ndarray:
+        _, copies, positives, margins = block
         probability = 0.5 + 0.5 * np.tanh(margins / 2)
         expected = copies * probability
         return (expected - positives) + 1j * (expected * (1 - probability))
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return -self.eta * sums.real / (sums.imag + self.reg_lambda)
+        bound = self.eta * self.max_delta_step
+        return self._unbounded(sums).clip(-bound, bound)
+
+    def anticipate(self, block: Block, leaves: np.ndarray, total: np.ndarray) -> Block:
+        """Add the block's sum per leaf to `total`, and return the block as the tree will leave it.
+
+        The leaf values are not known until all blocks are summed, so the block estimates them. It
+        moves its margins only as far as its own rows justify. In a leaf of which it holds few rows
+        that is too little, and many trees in a row would repeat one correction until it
+        overshoots. So the rest of the expected step is taken off the gradients directly.
+        """
+        bins, copies, positives, margins = block
+        derivatives = self.derivatives(block)
+        own = np.zeros_like(total)
+        np.add.at(own, leaves, derivatives)
+        total += own
+        justified = self.leaf_values(own)
+        rest = self._unbounded(own * self.n_blocks) - justified
+        explained = derivatives.imag * rest[leaves]
+        return bins, copies, positives - explained, margins + justified[leaves]
 
     def gains(self, parent: np.ndarray, right: np.ndarray) -> np.ndarray:
         left = parent - right
         gain = self._worth(left) + self._worth(right) - self._worth(parent)
         return np.where(np.minimum(left.imag, right.imag) >= self.min_child_weight, gain, 0.0)
 
+    def _unbounded(self, sums: np.ndarray) -> np.ndarray:
+        return -self.eta * sums.real / (sums.imag + self.reg_lambda)
+
     def _worth(self, sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + self.reg_lambda)
 
@@ -165,28 +190,25 @@ def sum_derivatives(
     """One partition's sums for each tree of the finder.
 
     A tree that `searched` gives no inputs is fully grown and gets a sum per leaf. These trees come
-    first, and each moves the margins by its estimate from the block, so that the trees after it
-    see only what it leaves unexplained. Any other gets a sum per leaf and bin of its inputs.
+    first, and those after each see only what it leaves unexplained. Any other tree gets a sum per
+    leaf and bin of its inputs.
     """
     n_bins = len(input_of_bin)
     sums = [
         np.zeros(n_leaves if inputs is None else n_leaves * n_bins, complex)
         for n_leaves, inputs in zip(finder.n_leaves, searched)
     ]
-    for bins, copies, positives, margins in blocks:
-        derivatives = step.derivatives(copies, positives, margins)
+    for block in blocks:
+        bins, derivatives = block[0], None
         for total, leaves, inputs in zip(sums, finder.all_leaves(bins), searched):
-            leaves = leaves.astype(np.intp)
             if inputs is None:
-                own = np.zeros_like(total)
-                np.add.at(own, leaves, derivatives)
-                total += own
-                margins = margins + step.leaf_values(own)[leaves]
-                derivatives = step.derivatives(copies, positives, margins)
-            else:
-                leaves *= n_bins
-                for column in compress(bins, inputs):
-                    np.add.at(total, leaves + column, derivatives)
+                block = step.anticipate(block, leaves.astype(np.intp), total)
+                continue
+            if derivatives is None:
+                derivatives = step.derivatives(block)
+            first_cells = leaves.astype(np.intp) * n_bins
+            for column in compress(bins, inputs):
+                np.add.at(total, first_cells + column, derivatives)
     for tree, (total, inputs) in enumerate(zip(sums, searched)):
         if inputs is not None:
             total = total.reshape(-1, n_bins).compress(inputs[input_of_bin], 1).astype(np.complex64)

@@ -1,13 +1,26 @@
-"""Stopping a job at a chosen write, as a crash would."""
+"""Unusual conditions for the length of a block: other session options, or a crash."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from staycast.sources.location import Location
 
 
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def crash_at(path_part: str, after_write: bool = False) -> Iterator[None]:
     """Expect the block to fail when, or just after, it publishes a folder with that in its path."""

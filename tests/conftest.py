@@ -11,6 +11,7 @@ from staycast.sources import csv_files
 from staycast.sources.location import Location
 from staycast.warehouse import Warehouse
 from tests import odd_tables
+from tests.conditions import configured
 
 
 @pytest.fixture(scope="session")
@@ -48,9 +49,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(splitting, "COPIES_PER_CHUNK", 7)
     monkeypatch.setattr(csv_files, "MIN_PIECE_LINES", 20)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture

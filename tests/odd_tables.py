@@ -21,7 +21,8 @@ from staycast.sources.dataset import TABLES
 HEADER = ",".join(REQUEST_NAMES.get(name, name) for name in BOOKING.names)
 
 _KEYS = [f"K{number}" for number in range(40)] + ["", " K1", "k1", "K1 "]
-_CATEGORIES = ["A", "a", " A", "", None, "é", "e\u0301", "Ｌ", "🌲", 'x,"y"', "b\\", "NULL", "z" * 2000]
+_CATEGORIES = ["A", "a", " A", "", None, "é", "e\u0301", "Ｌ", "🌲", 'x,"y"', "b\\", "NULL"]
+_CATEGORIES.append("long " * 400)
 _STATUSES = ["Canceled", "Not_Canceled"] * 4 + ["canceled", "Canceled ", "", None]
 _COUNTS = [0, 1, 2, 3] * 5 + [None, -1, 31, 2**31 - 1]
 _PRICES = [80.5, 106.68, 99.0, 0.0, -5.25, None, math.nan, math.inf]

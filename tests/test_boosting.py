@@ -12,18 +12,19 @@ from staycast.ml.registry import Registry
 from staycast.ml.signature import Signature
 from staycast.operators.columns import labelled
 from staycast.settings import Parameters, Settings
+from tests.conditions import configured
 
 SETTINGS = Settings("c", "s", "status", ["colour"], ["a", "b", "c"], Parameters(0.3, 60, 3))
 
 
-def _examples(n_rows: int, seed: int) -> pd.DataFrame:
+def _examples(n_rows: int, seed: int, base: float = -1.5) -> pd.DataFrame:
     """Noisy labels that depend on an interaction, a category and on whether `c` is missing."""
     rng = np.random.default_rng(seed)
     rows = pd.DataFrame(rng.integers(0, 12, (n_rows, 3)).astype(float), columns=["a", "b", "c"])
     rows["colour"] = rng.choice(np.array(["red", "green", "blue", None]), n_rows)
     rows.loc[rng.random(n_rows) < 0.2, "c"] = np.nan
     interaction = (rows.a > 5) ^ (rows.b > 3)
-    margin = 3 * interaction + 2 * rows.c.isna() - 2 * (rows.colour == "red") - 1.5
+    margin = base + 3 * interaction + 2 * rows.c.isna() - 2 * (rows.colour == "red")
     rows["status"] = np.where(rng.logistic(size=n_rows) < margin, "Canceled", "Not_Canceled")
     return rows.assign(true_margin=margin)
 
@@ -43,7 +44,7 @@ def _classical_probabilities(rows: pd.DataFrame, parameters: Parameters) -> np.n
         allowed = [pair for pair in halves if min(curvature[half].sum() for half in pair) >= 1]
         best = max(allowed, key=lambda pair: sum(map(worth, pair)), default=None)
         if best is None or sum(map(worth, best)) - worth(node) <= 1e-6:
-            return node * -gradient[node].sum() / (curvature[node].sum() + 1)
+            return node * np.clip(-gradient[node].sum() / (curvature[node].sum() + 1), -2, 2)
         return sum(tree(half, depth - 1, gradient, curvature) for half in best)
 
     margin = np.full(len(rows), np.log(label.mean() / (1 - label.mean())))
@@ -79,15 +80,41 @@ def test_without_waves_the_result_is_that_of_classical_boosting(spark, monkeypat
     assert scored.probability.to_numpy() == pytest.approx(expected)
 
 
-def test_waves_come_close_to_the_best_possible_loss(spark, model):
-    held_out = _examples(8000, seed=3)
+def _excess_loss(spark, model: Model, held_out: pd.DataFrame) -> float:
+    """How far the model's log loss lies above that of the rule which made the labels."""
     sign = np.where(held_out.status == "Canceled", -1, 1)
-    best_loss = np.logaddexp(0, sign * held_out.true_margin).mean()
     stages = model.evaluate_stages(labelled(spark.createDataFrame(held_out), "status"))
-    assert stages.where("tree_no = 59").first().log_loss < best_loss + 0.015
+    return max(stages.collect()).log_loss - np.logaddexp(0, sign * held_out.true_margin).mean()
+
+
+def test_waves_come_close_to_the_best_possible_loss(spark, model):
+    assert _excess_loss(spark, model, _examples(8000, seed=3)) < 0.015
     assert [_depth(nodes) for nodes in model.forest.trees.values()] == [3] * 60
 
 
+@pytest.mark.parametrize("base", [-1.5, -7], ids=["balanced", "rare"])
+def test_waves_stay_stable_when_a_block_holds_few_rows_of_a_leaf(spark, monkeypatch, base):
+    """That is the lot of small leaves in a very large table."""
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 10)
+    rows = spark.createDataFrame(_examples(12_000, seed=1, base=base))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        fitted = Model.fit(rows, SETTINGS, replace(SETTINGS.parameters, n_estimators=200))
+    assert _excess_loss(spark, fitted, _examples(8000, seed=3, base=base)) < 0.015
+
+
+def test_losing_all_cached_blocks_does_not_change_the_model(spark, monkeypatch, train, model):
+    context, run_pass = spark.sparkContext._jsc, boosting._Grower._run_pass
+
+    def after_losing_executors(*arguments):
+        for rdd_id in list(context.getPersistentRDDs()):
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(boosting._Grower, "_run_pass", after_losing_executors)
+    monkeypatch.setattr(boosting, "_WAVES_PER_CHECKPOINT", 1)
+    assert Model.fit(train, SETTINGS) == model
+
+
 def test_row_order_does_not_change_the_predictions(train, model):
     refitted = Model.fit(train.repartition(3).sortWithinPartitions("status"), SETTINGS)
     both = refitted.score(model.score(train, "first_"), "second_")

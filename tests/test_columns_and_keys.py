@@ -11,6 +11,7 @@ from staycast.operators.joins import lookup
 from staycast.operators.keys import KeyViolation, require_unique_keys, unseen_rows
 from staycast.schema import FLOAT, INT, struct_of
 from tests.comparison import assert_same_rows, tuples
+from tests.conditions import configured
 
 
 def test_unknown_columns_are_refused(spark):
@@ -74,11 +75,8 @@ def test_unseen_rows_take_null_and_nan_as_values(spark, request, large):
 def test_lookup_spreads_a_hot_key(spark, as_if_large, hot_key):
     rows = spark.range(30_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS k")
     table = spark.range(20_000).selectExpr("int(id) AS k", "id * 2 AS doubled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(rows, table, ["k"]).withColumn("task", F.spark_partition_id()).toPandas()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert sorted(joined.id) == list(range(30_000))
     assert joined.doubled.equals((joined.k * 2).where(joined.k < 20_000))
     assert joined.task.value_counts().max() < 0.4 * len(joined)

@@ -13,7 +13,7 @@ from staycast.plans.scoring_sql import BATCH_SCORE, REFRESH_CHANGED_PREDICTIONS
 from staycast.plans.serving_sql import CONFORM_TO_SIGNATURE
 from staycast.schema import BOOKING, KEY, PREDICTED_STATUS, REQUEST_FIELDS
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_table
-from tests.failures import crash_at
+from tests.conditions import crash_at
 
 UNSEEN = f"FROM new_bookings EXCEPT SELECT {BOOKING_COLUMNS} FROM {LOADED}"
 

@@ -16,7 +16,7 @@ from staycast.sources.dataset import Dataset
 from staycast.sources.replay import Replay
 from staycast.streaming import loads, requests, sync
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
-from tests.failures import crash_at
+from tests.conditions import crash_at
 
 
 @pytest.fixture

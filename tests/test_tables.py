@@ -13,7 +13,7 @@ from staycast.sources.keyed_table import KeyedTable, TableDefinition
 from staycast.sources.scratch import materialized, shared_folder
 from staycast.sources.tables import LoadTables, LogTable, SnapshotTable
 from tests.comparison import assert_same_rows, tuples
-from tests.failures import crash_at
+from tests.conditions import crash_at
 
 PLAIN = TableDefinition("plain", struct_of(k=STRING, v=INT), ["k"], "A value per key")
 SEQUENCED = replace(PLAIN, sequence=("v",))
