@@ -14,12 +14,11 @@ the result is that of the classical algorithm.
 The rows are held as an RDD of NumPy blocks, because their margins change in every pass.
 """
 
+import logging
 import math
-import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staycast.functions.sql_text import hash_arguments
+from staycast.ml.candidates import Split, candidate_splits
 from staycast.ml.forest import Forest, Node
 from staycast.ml.kernels import (
     Bins,
@@ -39,7 +39,6 @@ from staycast.ml.kernels import (
     sum_derivatives,
 )
 from staycast.ml.preprocessing import Preprocessor
-from staycast.operators.statistics import bin_edges
 from staycast.settings import Parameters
 from staycast.sources.scratch import cached, enable_checkpoints
 
@@ -52,15 +51,7 @@ MAX_SUMS_BYTES = 512 * 1024 * 1024
 
 _WAVES_PER_CHECKPOINT = 10
 
-
-class Split(NamedTuple):
-    """A candidate: the bins that it sends to the new leaf, and the same as a test of a slot."""
-
-    start: int
-    stop: int
-    slot: int
-    threshold: float
-    takes_missing: bool
+_log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -90,41 +81,46 @@ class _Sapling:
         return self.nodes
 
 
-def fit_forest(
-    rows: DataFrame, preprocessor: Preprocessor, parameters: Parameters
-) -> tuple[Forest, int]:
-    """Fit trees to the `label` of the rows; also return the number of rows."""
-    n_rows, share = rows.selectExpr("count(*)", "avg(label)").first()
-    if n_rows == 0:
-        raise ValueError("there are no labelled rows to learn from")
-    share = min(max(share, 1e-6), 1 - 1e-6)
+def fit_forests(
+    rows: DataFrame,
+    n_rows: int,
+    positive_share: float,
+    preprocessor: Preprocessor,
+    variants: Iterable[Parameters],
+) -> list[Forest]:
+    """Fit trees to the `label` of the rows, once for each set of parameters."""
+    share = min(max(positive_share, 1e-6), 1 - 1e-6)
     base_margin = math.log(share / (1 - share))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
         min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS)
     )
-    step = NewtonStep(
-        parameters.eta,
-        parameters.reg_lambda,
-        parameters.max_delta_step,
-        parameters.min_child_weight,
-        n_blocks=max(partitions, math.ceil(n_rows / BLOCK_ROWS)),
-    )
+    n_blocks = max(partitions, math.ceil(n_rows / BLOCK_ROWS))
     enable_checkpoints(rows.sparkSession)
+    forests = []
     with cached(_shuffled_examples(rows, preprocessor, partitions)) as examples:
-        bins = _training_bins(examples, preprocessor, parameters.max_bins)
-        grower = _Grower(bins, _candidates(bins, preprocessor), step, parameters)
-        trees = grower.grow(_blocks(examples, bins, base_margin))
-    return Forest(base_margin, dict(enumerate(trees))), n_rows
+        for parameters in variants:
+            bins, splits = candidate_splits(examples, preprocessor, parameters)
+            grower = _Grower(bins, splits, parameters, n_blocks)
+            trees = grower.grow(_blocks(examples, bins, base_margin))
+            forests.append(Forest(base_margin, dict(enumerate(trees))))
+    return forests
 
 
 class _Grower:
     """Runs the passes and keeps the trees between them."""
 
     def __init__(
-        self, bins: Bins, splits: list[Split], step: NewtonStep, parameters: Parameters
+        self, bins: Bins, splits: list[Split], parameters: Parameters, n_blocks: int
     ) -> None:
-        self._bins, self._splits, self._step, self._parameters = bins, splits, step, parameters
+        self._bins, self._splits, self._parameters = bins, splits, parameters
+        self._step = NewtonStep(
+            parameters.eta,
+            parameters.reg_lambda,
+            parameters.max_delta_step,
+            parameters.min_child_weight,
+            n_blocks,
+        )
         self._input_of_bin = np.repeat(np.arange(len(bins.cuts)), np.diff(bins.starts))
         self._input_bins = [Bins.span(*ends) for ends in zip(bins.starts, bins.starts[1:])]
         self._search = SplitSearch(self._input_of_bin, *np.array([s[:2] for s in splits]).T)
@@ -148,6 +144,7 @@ class _Grower:
                     self._deepen(sapling, chosen)
                 if grown:
                     trees += map(_Sapling.finish, grown, values)
+                    _log.info("grown %d of %d trees", len(trees), self._parameters.n_estimators)
                     wave = Scorer(self._bins, [sapling.regions for sapling in grown], values)
                     advanced = held[-1].map(wave.add_to_margins)
                     held.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
@@ -217,31 +214,6 @@ def _shuffled_examples(rows: DataFrame, preprocessor: Preprocessor, partitions:
     )
 
 
-def _training_bins(examples: DataFrame, preprocessor: Preprocessor, max_bins: int) -> Bins:
-    """A bin per category, and for a number the bins between the midpoints of its quantiles."""
-    cuts = [range(1, len(codes)) for codes in preprocessor.inputs.values()]
-    numeric = [number for number, code in preprocessor.sources if code is None]
-    observed = examples.select(F.posexplode("inputs").alias("feature", "number"))
-    for row in bin_edges(observed.where(F.col("feature").isin(numeric)), max_bins).collect():
-        edges = np.unique(row.edges or [])
-        cuts[row.feature] = edges[:-1] / 2 + edges[1:] / 2
-    return Bins(cuts)
-
-
-def _candidates(bins: Bins, preprocessor: Preprocessor) -> list[Split]:
-    """Each category against the rest, and each cut with missing values on either side."""
-    splits = []
-    for slot, (number, code) in enumerate(preprocessor.sources):
-        first, end = bins.starts[number], bins.starts[number + 1]
-        if code is not None:
-            splits.append(Split(first + code, first + code + 1, slot, 0.5, False))
-            continue
-        for start, cut in enumerate(bins.cuts[number].tolist(), first + 1):
-            splits += [Split(start, end, slot, cut, True), Split(start, end - 1, slot, cut, False)]
-        splits.append(Split(end - 1, end, slot, sys.float_info.max, True))
-    return splits
-
-
 def _blocks(examples: DataFrame, bins: Bins, base_margin: float) -> RDD:
     """The examples, binned and cut into blocks. Each block is a random share of the whole."""
     bin_type, block_rows = np.min_scalar_type(bins.count), BLOCK_ROWS

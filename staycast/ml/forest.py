@@ -61,7 +61,7 @@ def _outcomes(bins: Bins, preprocessor: Preprocessor, slot: int, threshold: floa
     """The regions in which a slot is below the threshold, is not, and is missing; 0 if nowhere."""
     number, code = preprocessor.sources[slot]
     first, end = bins.starts[number], bins.starts[number + 1]
-    at = first + int(bins.cuts[number].searchsorted(threshold if code is None else code, "right"))
+    at = bins.of(number, threshold if code is None else code)
     if code is None:
         parts = [bins.span(first, at), bins.span(at, end - 1), bins.span(end - 1, end)]
     else:

@@ -39,6 +39,10 @@ class Bins:
     def span(start: int, stop: int) -> int:
         return (1 << stop) - (1 << start)
 
+    def of(self, number: int, value: float) -> int:
+        """The bin of one value of an input."""
+        return self.starts[number] + int(self.cuts[number].searchsorted(value, "right"))
+
     def assign(self, inputs: pa.Array) -> np.ndarray:
         """The bins (input x row) of an Arrow array of input lists."""
         values = inputs.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.cuts))

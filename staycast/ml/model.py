@@ -1,6 +1,6 @@
 """Preprocessing and classifier as one unit."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.ml.boosting import fit_forest
+from staycast.ml.boosting import fit_forests
 from staycast.ml.forest import Forest
 from staycast.ml.kernels import Scorer
 from staycast.ml.preprocessing import Preprocessor
@@ -45,11 +45,21 @@ class Model:
 
         The rows are read several times, so cache them if they are costly to compute.
         """
+        return cls.fit_each(rows, settings, [parameters or settings.parameters])[0]
+
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, settings: Settings, variants: Iterable[Parameters]
+    ) -> list["Model"]:
+        """`fit` once per set of parameters, preparing the rows only once."""
         settings.check_columns(rows.schema)
-        examples = labelled(rows, settings.target).select(*settings.features, "label")
+        examples = labelled(rows, settings.target)
+        n_rows, share = examples.selectExpr("count(*)", "avg(label)").first()
+        if n_rows == 0:
+            raise ValueError("there are no labelled rows to learn from")
         preprocessor = Preprocessor.fit(examples, settings.cat_features, settings.num_features)
-        forest, n_rows = fit_forest(examples, preprocessor, parameters or settings.parameters)
-        return cls(preprocessor, forest, n_rows)
+        forests = fit_forests(examples, n_rows, share, preprocessor, variants)
+        return [cls(preprocessor, forest, n_rows) for forest in forests]
 
     @property
     def columns(self) -> list[str]:

@@ -21,7 +21,7 @@ ONE_HOT, SCALED = "one_hot", "scaled"
 # A model holds its slots in memory. More than this means that an identifier was named a category.
 MAX_SLOTS = 200_000
 
-# Longer vocabularies are matched by a hash join, shorter ones by comparing with constants.
+# Longer vocabularies are matched by a hash join, shorter ones by scanning a constant array.
 MAX_INLINE_CATEGORIES = 128
 
 
@@ -109,8 +109,8 @@ class Preprocessor:
                 values.append(f"({finite(column)} - {literal(slot.mean)}) / {literal(slot.scale)}")
                 continue
             if len(codes) <= MAX_INLINE_CATEGORIES:
-                cases = " ".join(f"WHEN {literal(text)} THEN {n}" for text, n in codes.items())
-                code = f"CASE string({column}) {cases} END"
+                known = f"array({', '.join(map(literal, codes))})"
+                code = f"nullif(array_position({known}, string({column})), 0) - 1"
             else:
                 code = f"_code_{len(joined)}"
                 joined.append(code)

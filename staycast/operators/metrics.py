@@ -51,6 +51,22 @@ def evaluate(scored: DataFrame, *per: str, weight: str = "1") -> DataFrame:
     return scored.groupBy(*per).agg(*metric_aggregates(weight=weight))
 
 
+def evaluate_answers(answers: DataFrame, outcomes: DataFrame, key: str, per: str) -> DataFrame:
+    """Per group of answers, `n_scored`, `n_matched` and the accuracy and precision of the matched.
+
+    `outcomes` has a `label` per key. Answers are counted before they meet it, which leaves even
+    the most requested key two rows per group.
+    """
+    return (
+        answers.groupBy(key, per, "prediction")
+        .count()
+        .join(outcomes, key, "left")
+        .groupBy(per)
+        .agg(F.sum("count").alias("n_scored"), *metric_aggregates(weight="count"))
+        .select(per, "n_scored", F.col("test_rows").alias("n_matched"), "accuracy", "precision")
+    )
+
+
 def evaluation_of(prediction: str) -> Column:
     """The `metric_aggregates` as one struct, so that several models can share a scan."""
     return F.struct(*metric_aggregates(prediction))

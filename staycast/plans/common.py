@@ -18,8 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Dataset(spark, data_dir).table(name)
 
 
+def stored_models(spark: SparkSession, data_dir: str) -> Registry:
+    return Registry(Dataset(spark, data_dir).folder)
+
+
 def stored_model(spark: SparkSession, data_dir: str, model_key: str) -> Model:
-    return Registry(Dataset(spark, data_dir).folder).load(model_key)
+    return stored_models(spark, data_dir).load(model_key)
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> CsvFolder:

@@ -1,13 +1,13 @@
 """The keyed feature table: filling it, updating it and training from it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.bookings import FEATURE_TABLE, MODEL_FEATURES, STAY_LENGTH, current_bookings
 from staycast.jobs.feature_store import rebuild_features, upsert_features
+from staycast.operators.audits import stored_agreement
 from staycast.operators.changes import differences
 from staycast.operators.columns import conform, drop_columns
-from staycast.operators.joins import lookup
 from staycast.plans.common import RUN_ID, feature_warehouse, loaded_warehouse, read_table
 from staycast.schema import (
     BOOKING,
@@ -22,8 +22,6 @@ from staycast.schema import (
 )
 from staycast.sources.dataset import Dataset
 
-_AGREEMENTS = ("unmatched", "equal", "narrowed", "one_null", "different")
-
 
 def feature_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the feature table by the latest loaded values of each booking; return it."""
@@ -69,34 +67,4 @@ def training_set_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stored features, which training reads, differ from the own values that testing reads."""
     data = Dataset(spark, data_dir)
-    own = data.loaded().select("split", KEY, *STORED_FEATURES)
-    stored = data.table(FEATURE_TABLE.name).select(KEY, F.struct(*STORED_FEATURES).alias("stored"))
-    counts = (
-        lookup(own, stored, [KEY])
-        .groupBy("split", *[_agreement(feature).alias(feature) for feature in STORED_FEATURES])
-        .count()
-    )
-
-    def line(split: str, feature: str) -> Column:
-        in_split = F.col("split") == split
-        classes = {f"n_{name}": in_split & (F.col(feature) == name) for name in _AGREEMENTS}
-        totals = [
-            F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0)).alias(name)
-            for name, condition in {"n_rows": in_split, **classes}.items()
-        ]
-        return F.struct(F.lit(split).alias("split"), F.lit(feature).alias("feature"), *totals)
-
-    lines = [line(split, feature) for split in ("train", "test") for feature in STORED_FEATURES]
-    return counts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-
-
-def _agreement(feature: str) -> Column:
-    """The first of `_AGREEMENTS` that describes a row's own and its stored value."""
-    own, stored = F.col(feature), F.col("stored")[feature]
-    return (
-        F.when(F.col("stored").isNull(), "unmatched")
-        .when(own.eqNullSafe(stored), "equal")
-        .when(own.cast(FEATURE_ROW[feature].dataType) == stored, "narrowed")
-        .when(own.isNull() | stored.isNull(), "one_null")
-        .otherwise("different")
-    )
+    return stored_agreement(data.loaded(), data.table(FEATURE_TABLE.name), KEY)

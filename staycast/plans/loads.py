@@ -1,15 +1,14 @@
 """Splitting deliveries, appending them, and auditing the train and test tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.bookings import PUBLISHED_VERSION
 from staycast.jobs import preparation
-from staycast.ml.registry import Registry
+from staycast.operators import audits
 from staycast.operators.columns import drop_columns, with_label
 from staycast.operators.splitting import split_by_key, split_exactly
-from staycast.operators.timeline import along_key, last_before
-from staycast.plans.common import RUN_ID, export_folder, loaded_warehouse, read_table
+from staycast.plans.common import RUN_ID, export_folder, loaded_warehouse, read_table, stored_models
 from staycast.schema import BOOKING, KEY, LOAD_COLUMNS, STATUS
 from staycast.settings import Settings
 from staycast.sources.dataset import Dataset
@@ -51,108 +50,36 @@ def append_unseen_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train table as it stood when the published model learned from it."""
-    data = Dataset(spark, data_dir)
-    logged = Registry(data.folder).describe(PUBLISHED_VERSION)
-    return as_of_load(data.table("train_set"), logged.load_id)
+    logged = stored_models(spark, data_dir).describe(PUBLISHED_VERSION)
+    return as_of_load(read_table(spark, data_dir, "train_set"), logged.load_id)
 
 
 def split_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, width, distinct keys and label balance of the two tables, even of an empty one."""
-    data, label = Dataset(spark, data_dir), F.col("label")
-    counts = {
-        "n_rows": F.count("*"),
-        "n_keys": F.max(F.col(KEY).isNotNull().cast("int")),
-        "n_canceled": F.count_if(label == 1),
-        "n_not_canceled": F.count_if(label == 0),
-        "n_unlabelled": F.count_if(label.isNull()),
-    }
-    per_key = (
-        with_label(data.loaded(), STATUS)
-        .groupBy("split", KEY)
-        .agg(*[count.alias(name) for name, count in counts.items()])
+    data = Dataset(spark, data_dir)
+    train_width, test_width = (
+        len(drop_columns(data.location(name).read_table(), *LOAD_COLUMNS).columns)
+        for name in ("train_set", "test_set")
+    )
+    return audits.split_sizes(with_label(data.loaded(), STATUS), KEY).selectExpr(
+        "split",
+        "n_rows",
+        f"if(split = 'train', {train_width}, {test_width}) AS n_columns",
+        "* EXCEPT (split, n_rows)",
     )
-
-    def shape(split: str) -> Column:
-        stored = drop_columns(data.location(f"{split}_set").read_table(), *LOAD_COLUMNS)
-        totals = {
-            name: F.coalesce(F.sum(F.when(F.col("split") == split, F.col(name))), F.lit(0))
-            for name in counts
-        }
-        n_rows = totals.pop("n_rows")
-        return F.struct(
-            F.lit(split).alias("split"),
-            n_rows.alias("n_rows"),
-            F.lit(len(stored.columns)).alias("n_columns"),
-            *[total.alias(name) for name, total in totals.items()],
-            F.try_divide(n_rows, F.sum("n_rows")).alias("share"),
-        )
-
-    shapes = per_key.agg(F.array(shape("train"), shape("test")).alias("shapes"))
-    return shapes.select(F.inline("shapes"))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys that stand between the loaded rows and a keyed table."""
-    variants = (
-        Dataset(spark, data_dir)
-        .loaded()
-        .groupBy(*BOOKING.names)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("load_id").alias("first_load_id"),
-            F.max("load_id").alias("last_load_id"),
-        )
-    )
-    keys = variants.groupBy(KEY).agg(
-        F.when(F.col(KEY).isNull(), "null_key")
-        .when(F.sum("copies") > 1, "repeated")
-        .alias("violation"),
-        F.sum("copies").alias("n_rows"),
-        F.count("*").alias("n_variants"),
-        F.min("first_load_id").alias("first_load_id"),
-        F.max("last_load_id").alias("last_load_id"),
-    )
-    return keys.where(F.col("violation").isNotNull())
+    return audits.key_violations(Dataset(spark, data_dir).loaded(), KEY, BOOKING.names)
 
 
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that are in both tables and so flatter the hold-out metrics."""
-    variants = (
-        Dataset(spark, data_dir)
-        .loaded()
-        .where(F.col(KEY).isNotNull())
-        .groupBy(*BOOKING.names)
-        .agg(*_rows_per_split())
-    )
-    copied = F.when(F.col("train_rows") > 0, F.col("test_rows")).otherwise(0)
-    return (
-        with_label(variants, STATUS)
-        .groupBy(KEY)
-        .agg(
-            F.sum("train_rows").alias("train_rows"),
-            F.sum("test_rows").alias("test_rows"),
-            F.sum(copied).alias("copied_test_rows"),
-            (~F.min("label").eqNullSafe(F.max("label"))).alias("label_conflict"),
-        )
-        .where((F.col("train_rows") > 0) & (F.col("test_rows") > 0))
-    )
+    labelled = with_label(Dataset(spark, data_dir).loaded(), STATUS)
+    return audits.split_overlap(labelled, KEY, BOOKING.names)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each load was new, resent unchanged or corrected. A repeated load stands out."""
-    booking = F.struct(*[name for name in BOOKING.names if name != KEY])
-    loaded = Dataset(spark, data_dir).loaded().withColumn("is_test", F.col("split") == "test")
-    rows = along_key(loaded, KEY, ["row_id", "is_test"], previous=last_before(booking))
-    has_key, previous = F.col(KEY).isNotNull(), F.col("previous")
-    return rows.groupBy("load_id").agg(
-        F.min("update_timestamp_utc").alias("loaded_at"),
-        *_rows_per_split(),
-        F.count_if(has_key & previous.isNull()).alias("n_new"),
-        F.count_if(has_key & (previous == booking)).alias("n_unchanged"),
-        F.count_if(has_key & (previous != booking)).alias("n_changed"),
-        F.count_if(~has_key).alias("n_unkeyed"),
-    )
-
-
-def _rows_per_split() -> list[Column]:
-    return [F.count_if(F.col("split") == side).alias(f"{side}_rows") for side in ("train", "test")]
+    return audits.resends_per_load(Dataset(spark, data_dir).loaded(), KEY, BOOKING.names)

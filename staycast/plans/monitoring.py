@@ -1,19 +1,16 @@
 """What the request logs say about the served model and its callers. Days are UTC days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.bookings import SERVED_VERSION, current_bookings
 from staycast.functions.values import utc_day
-from staycast.ml.preprocessing import ONE_HOT, SCALED
-from staycast.ml.registry import Registry
-from staycast.operators import requests
+from staycast.ml import drift
+from staycast.operators import requests, traffic
 from staycast.operators.columns import with_label
-from staycast.operators.metrics import metric_aggregates
-from staycast.operators.statistics import numeric_moments, observations, quantiles_of
-from staycast.plans.common import read_table, stored_model
+from staycast.operators.metrics import evaluate_answers
+from staycast.plans.common import read_table, stored_model, stored_models
 from staycast.schema import KEY, REQUEST_FIELDS, STATUS
-from staycast.settings import Settings
 from staycast.sources.dataset import Dataset
 
 # A key is hot from this share of all lookups on, so there are at most 500 hot keys.
@@ -21,117 +18,50 @@ HOT_KEY_SHARE = 0.002
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
-# HyperLogLog with 2^14 registers has a standard error of 0.8 percent.
-_SKETCH_BITS = 14
-
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested categories that the served model never saw and silently encodes as zeros."""
-    records, features = _conforming_records(spark, data_dir), Settings.load().cat_features
-    # As a struct the key is never null, so a slot for the null category matches too.
-    slot = F.struct("feature", "category").alias("slot")
-    return (
-        observations(records, features, [], "request_id", "sent_at")
-        .select("*", slot)
-        .join(_served_slots(spark, data_dir, ONE_HOT).select(slot), "slot", "anti")
-        .groupBy("feature", "category")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_distinct("request_id").alias("n_requests"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-        )
-    )
+    preprocessor = stored_models(spark, data_dir).preprocessor(SERVED_VERSION)
+    return drift.unseen_categories(_conforming_records(spark, data_dir), preprocessor)
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's requested numbers, with their `shift` from what the served model was fitted to."""
-    records = _conforming_records(spark, data_dir).withColumn("sent_day", _sent_day())
-    daily = numeric_moments(records, Settings.load().num_features, "sent_day").drop("scale")
-    fitted = _served_slots(spark, data_dir, SCALED).withColumnRenamed("mean", "fitted_mean")
-    shift = (F.col("mean") - F.col("fitted_mean")) / F.col("scale")
-    return daily.join(fitted, "feature", "left").select(*daily.columns, shift.alias("shift"))
+    preprocessor = stored_models(spark, data_dir).preprocessor(SERVED_VERSION)
+    return drift.numeric_shift(_conforming_records(spark, data_dir), preprocessor, "sent_day")
 
 
 def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's daily accuracy and precision, on the bookings whose outcome is known."""
     model = stored_model(spark, data_dir, SERVED_VERSION)
-    # Counting first leaves even the most requested key two rows per day for the join.
-    answers = (
-        model.score(_conforming_records(spark, data_dir))
-        .groupBy(KEY, _sent_day(), "prediction")
-        .count()
-    )
+    answers = model.score(_conforming_records(spark, data_dir))
     outcomes = current_bookings(with_label(Dataset(spark, data_dir).loaded(), STATUS), "label")
-    return (
-        answers.join(outcomes, KEY, "left")
-        .groupBy("sent_day")
-        .agg(F.sum("count").alias("n_scored"), *metric_aggregates(weight="count"))
-        .withColumnRenamed("test_rows", "n_matched")
-        .select("sent_day", "n_scored", "n_matched", "accuracy", "precision")
-    )
+    return evaluate_answers(answers, outcomes, KEY, "sent_day")
 
 
 def distinct_requested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many bookings each endpoint is asked for, per day and so far, to size its copy."""
-    log = requests.once(Dataset(spark, data_dir).requests(), "endpoint", "sent_at")
-    # The sketch would skip the empty string, so it is given the keys' hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64(KEY), _SKETCH_BITS)
-    daily = (
-        requests.requested_keys(log)
-        .where(F.col(KEY).isNotNull())
-        .groupBy("endpoint", _sent_day())
-        .agg(F.count("*").alias("n_records"), sketch.alias("sketch"))
-    )
-    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("endpoint").orderBy("sent_day"))
-    return daily.withColumns(
-        {
-            "daily_keys": F.hll_sketch_estimate("sketch"),
-            "keys_so_far": F.hll_sketch_estimate(so_far),
-        }
-    ).drop("sketch")
+    log = requests.once(_with_day(Dataset(spark, data_dir).requests()), "endpoint", "sent_day")
+    return traffic.distinct_keys_by_day(requests.requested_keys(log), KEY, "endpoint", "sent_day")
 
 
 def hot_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that draw at least `HOT_KEY_SHARE` of all lookups. The counts are exact."""
-    log = requests.once(read_table(spark, data_dir, "lookup_requests"))
-    counts = (
-        requests.requested_keys(log)
-        .where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(F.count("*").alias("estimated_records"))
-    )
-    total = counts.agg(F.sum("estimated_records")).scalar()
-    return counts.withColumn("total_records", total).where(
-        F.col("estimated_records") / F.col("total_records") >= HOT_KEY_SHARE
-    )
+    keys = requests.requested_keys(requests.once(read_table(spark, data_dir, "lookup_requests")))
+    hot = traffic.frequent_keys(keys, KEY, HOT_KEY_SHARE)
+    return hot.withColumnRenamed("n_records", "estimated_records")
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tail response times of each endpoint, per day."""
-    timed = Dataset(spark, data_dir).requests().where(F.col("elapsed_ms").isNotNull())
-    quantiles = quantiles_of(F.col("elapsed_ms"), list(LATENCY_QUANTILES.values()))
-    return (
-        timed.select("endpoint", "request_id", "sent_at", "elapsed_ms")
-        .distinct()
-        .groupBy("endpoint", _sent_day())
-        .agg(
-            F.count("*").alias("n_requests"),
-            *[quantiles[number].alias(name) for number, name in enumerate(LATENCY_QUANTILES)],
-        )
-    )
+    log = _with_day(Dataset(spark, data_dir).requests())
+    return traffic.response_times(log, LATENCY_QUANTILES, "endpoint", "sent_day")
 
 
-def _sent_day() -> Column:
-    return utc_day(F.col("sent_at")).alias("sent_day")
+def _with_day(log: DataFrame) -> DataFrame:
+    return log.withColumn("sent_day", utc_day(F.col("sent_at")))
 
 
 def _conforming_records(spark: SparkSession, data_dir: str) -> DataFrame:
     log = requests.once(read_table(spark, data_dir, "scoring_requests"), "sent_at")
-    return requests.conforming_rows(log, REQUEST_FIELDS)
-
-
-def _served_slots(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The served model's slots of a kind, broadcast: a model has at most `MAX_SLOTS` of them."""
-    preprocessor = Registry(Dataset(spark, data_dir).folder).preprocessor(SERVED_VERSION)
-    return F.broadcast(preprocessor.to_table(spark).where(F.col("kind") == kind))
+    return requests.conforming_rows(_with_day(log), REQUEST_FIELDS)

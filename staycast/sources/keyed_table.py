@@ -7,6 +7,7 @@ have piled up they are folded into a new snapshot.
 
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the latest write, or -1 before the first."""
-        return max(self._snapshots.latest(), self._feed.latest())
+        snapshot, pending = self._current_parts()
+        return max([snapshot, *pending])
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -170,8 +172,9 @@ class KeyedTable:
                 Versions.mark(draft, token)
 
     def _current_parts(self) -> tuple[int, list[int]]:
+        """The latest snapshot and the versions since. The feed before it is not even listed."""
         snapshot = self._snapshots.latest()
-        return snapshot, [version for version in self._feed.numbers() if version > snapshot]
+        return snapshot, list(takewhile(lambda n: self._feed[n].exists(), count(snapshot + 1)))
 
     def _snapshot_files(self, version: int) -> Location:
         origin = self._snapshots[version] / "_origin.json"

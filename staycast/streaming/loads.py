@@ -76,9 +76,9 @@ def fit_preprocessor(warehouse: Warehouse, train: DataFrame) -> None:
     slots = fitted_slots(train, settings.cat_features, settings.num_features)
 
     def save(fitted: DataFrame, token: str) -> None:
-        in_vector = fitted.withColumn("vector", F.lit(0))
-        counted = along_key(in_vector, "vector", ["place"], n=running_count(F.lit(True)))
+        counted = along_key(fitted, "vector", ["place"], n=running_count(F.lit(True)))
         numbered = counted.selectExpr("int(n - 1) AS slot", "* EXCEPT (vector, place, n)")
         warehouse.snapshot("preprocessor").replace(numbered)
 
-    catch_up_batches(slots, save, warehouse.checkpoint("preprocessor"), "complete", stateful=True)
+    vector = slots.withColumn("vector", F.lit(0))
+    catch_up_batches(vector, save, warehouse.checkpoint("preprocessor"), "complete", stateful=True)

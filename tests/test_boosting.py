@@ -3,9 +3,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from staycast.ml import boosting
+from staycast.ml.estimator import BoostedTreesClassifier
 from staycast.ml.forest import LEAF
 from staycast.ml.model import Model
 from staycast.ml.registry import Registry
@@ -138,6 +141,23 @@ def test_deep_trees_are_scored_as_by_walking_them(spark, train):
         assert row.probability == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_a_long_tail_of_categories_does_not_hide_the_frequent_ones(spark):
+    rows = _examples(9000, seed=5)
+    rows.loc[:2999, "colour"] = [f"shade {number}" for number in range(3000)]
+    fitted = Model.fit(spark.createDataFrame(rows), SETTINGS, Parameters(0.3, 10, 3))
+    slots = fitted.preprocessor.slots
+    tested = {slots[node.slot].category for nodes in fitted.forest.trees.values() for node in nodes}
+    assert len(slots) == 3007 and "red" in tested and tested <= {"red", "green", "blue", None}
+
+
+def test_the_classifier_is_a_spark_ml_stage(train):
+    classifier = BoostedTreesClassifier(SETTINGS)
+    fitted = Pipeline(stages=[classifier]).fit(train, {classifier.n_estimators: 20})
+    accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
+    assert len(fitted.stages[0].model.forest.trees) == 20
+    assert accuracy.evaluate(fitted.transform(labelled(train, "status"))) > 0.75
+
+
 def test_one_class_and_constant_features_still_give_a_model(spark):
     rows = spark.sql("SELECT 'x' colour, 1 a, double(NULL) b, 2 c, 'Canceled' status FROM range(9)")
     single = Model.fit(rows, SETTINGS, Parameters(0.3, 2, 2))
