@@ -50,8 +50,9 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    actual, expected = result.toArrow(), sql_table(data_dir, statement)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = sql_table(data_dir, statement)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
 

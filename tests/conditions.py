@@ -1,11 +1,14 @@
-"""Unusual conditions for the length of a block: other session options, or a crash."""
+"""Running code with other session options, as if on large tables, concurrently or into a crash."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
+from staycast.operators import splitting, timeline
+from staycast.sources import csv_files
 from staycast.sources.location import Location
 
 
@@ -21,6 +24,23 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
             spark.conf.set(key, value)
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the paths for large ones: no broadcasts, and hot groups are cut."""
+    no_broadcasts = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(timeline, "MIN_SLICE_ROWS", 1)
+        patch.setattr(splitting, "COPIES_PER_CHUNK", 7)
+        patch.setattr(csv_files, "MIN_PIECE_LINES", 20)
+        yield
+
+
+def side_by_side(run: Callable, items: Iterable) -> dict[object, Future]:
+    """The finished outcome per item. A job on small tables leaves most cores to the others."""
+    with ThreadPoolExecutor(5) as pool:
+        return {item: pool.submit(run, item) for item in items}
+
+
 @contextmanager
 def crash_at(path_part: str, after_write: bool = False) -> Iterator[None]:
     """Expect the block to fail when, or just after, it publishes a folder with that in its path."""

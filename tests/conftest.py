@@ -4,14 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from staycast.operators import splitting, timeline
 from staycast.session import build_session
 from staycast.settings import Parameters, Settings
-from staycast.sources import csv_files
 from staycast.sources.location import Location
 from staycast.warehouse import Warehouse
 from tests import odd_tables
-from tests.conditions import configured
+from tests.conditions import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +17,8 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -44,12 +44,8 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small tables down the paths for large ones: no broadcasts, and hot groups are cut."""
-    monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", 1)
-    monkeypatch.setattr(splitting, "COPIES_PER_CHUNK", 7)
-    monkeypatch.setattr(csv_files, "MIN_PIECE_LINES", 20)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with treated_as_large(spark):
         yield
 
 
