@@ -140,11 +140,12 @@ class Settings:
 
 
 def _parse(path: Path) -> dict:
-    text = path.read_text(encoding="utf-8")
-    if path.suffix == ".toml":
-        return tomllib.loads(text)
-    if path.suffix == ".json":
-        return json.loads(text)
-    _require(path.suffix in (".yml", ".yaml"), f"{path} is not a TOML, JSON or YAML file")
-    _require(yaml is not None, "YAML settings need the PyYAML package")
-    return yaml.safe_load(text)
+    parsers, errors = {".toml": tomllib.loads, ".json": json.loads}, (OSError, ValueError)
+    if yaml is not None:
+        parsers |= {".yml": yaml.safe_load, ".yaml": yaml.safe_load}
+        errors += (yaml.YAMLError,)
+    _require(path.suffix in parsers, f"{path} is not TOML, JSON or, with PyYAML installed, YAML")
+    try:
+        return parsers[path.suffix](path.read_text(encoding="utf-8"))
+    except errors as error:
+        raise SettingsError(f"cannot read {path}: {error}") from error

@@ -30,9 +30,9 @@ _ODD_NUMBERS = ["1.0", " 1", "+07", "2147483648", "1e3", "9" * 20]
 _START = datetime(2026, 1, 13, tzinfo=UTC)
 
 
-def write(folder: Path, empty: bool = False) -> str:
+def write(folder: Path, empty: bool = False, seed: int = 7) -> str:
     """Write the tables. With `empty`, only the models have rows."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     versions, trees = _models(rng)
     tables = {"model_versions": versions, "model_trees": trees}
     if not empty:
