@@ -43,7 +43,7 @@ from staycast.settings import Parameters
 from staycast.sources.scratch import cached, enable_checkpoints
 
 BLOCK_ROWS = 50_000
-MIN_PARTITION_ROWS = 5_000
+MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 20_000_000
 
 # The sums that one task holds during a pass. Waves shrink to stay below this.

@@ -22,9 +22,10 @@ from staycast.sources.location import Location
 from staycast.sources.scratch import cached, small_table
 from staycast.sources.tables import Versions
 
-# Changes are folded from the first count on if they outweigh the snapshot, and at the second
-# in any case.
+# From this many versions on, changes are folded as soon as they outweigh the snapshot.
 FOLD_FROM_VERSIONS = 8
+
+# At this many they are folded however small they are.
 FOLD_AT_VERSIONS = 256
 
 
@@ -74,12 +75,15 @@ class KeyedTable:
         snapshot, pending = self._current_parts()
         return max([snapshot, *pending])
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self.last_changes().where(_is_present()).select(*self.definition.schema.names)
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current row of each key. Keys that are not in `wanted` may be left out."""
+        return self.last_changes(wanted).where(_is_present()).select(*self.definition.schema.names)
+
+    def last_changes(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row with the `change_type` and `version` it came from, deletes included.
 
-    def last_changes(self) -> DataFrame:
-        """Each key's row with the `change_type` and `version` it came from, deletes included."""
+        Resolving the changes takes a shuffle, which a few `wanted` keys spare all other keys.
+        """
         snapshot, pending = self._current_parts()
         parts = [self._read_snapshot(snapshot)] if snapshot >= 0 else []
         if pending:
@@ -91,12 +95,16 @@ class KeyedTable:
         rows = reduce(DataFrame.unionByName, parts)
         if len(parts) == 1 and len(pending) <= 1:
             return rows
-        return latest_per_key(rows, self.definition.keys, *self.definition.sequence, "version")
+        keys = self.definition.keys
+        if wanted is not None:
+            rows = restricted_to(rows, wanted, keys)
+        return latest_per_key(rows, keys, *self.definition.sequence, "version")
 
     def changes(self) -> DataFrame:
         """The change feed: at most one row per key and `version`, with its `change_type`.
 
-        It begins after `start_from`, and anew when the table is replaced with another schema.
+        It begins after `start_from`, and anew when `replace` changes the definition or discards
+        the positions of a `sequence`.
         """
         return self._feed.folder.create().read_table(self._versioned_change)
 
@@ -120,7 +128,7 @@ class KeyedTable:
             inserts = new.withColumn("change_type", F.lit("insert"))
             if stored is None:
                 self.apply(inserts)
-            elif stored == self.definition:
+            elif stored == self.definition and not stored.sequence:
                 self.apply(differences(self.read(), new, keys).select("*", "new.*"))
             else:
                 self._write(self._snapshots[self.version() + 1], inserts)
@@ -138,7 +146,7 @@ class KeyedTable:
         is_kept = F.lit(True) if delete is None else ~delete
         with cached(typed.select(*keys, values.alias("new"), is_kept.alias("kept"))) as incoming:
             require_unique_keys(incoming, keys)
-            current = self.last_changes().select(*keys, values.alias("old"), "change_type")
+            current = self.last_changes(incoming).select(*keys, values.alias("old"), "change_type")
             paired = incoming.join(restricted_to(current, incoming, keys), keys, "left")
             change_type = kind_of_change(
                 F.when(_is_present(), F.col("old")), F.when(F.col("kept"), F.col("new"))

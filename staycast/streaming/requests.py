@@ -5,6 +5,7 @@ the state holds the id, and nothing else, of every request seen.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,9 @@ def look_up_arriving(warehouse: Warehouse, log: DataFrame, spec: str) -> None:
     status = F.expr("if(readable, if(found, 'found', 'not_found'), 'unreadable')")
 
     def answer(keys: DataFrame, token: str) -> None:
-        answers = features.add_to(keys, warehouse.table).withColumn("status", status)
-        warehouse.log("lookup_answers").append(answers.drop("readable", "found"), token)
+        found = features.add_to(keys, partial(warehouse.table, wanted=keys))
+        answers = found.withColumn("status", status).drop("readable", "found")
+        warehouse.log("lookup_answers").append(answers, token)
 
     stream = keys_to_look_up(_first_copies(log))
     with session_defaults(warehouse.spark, _STATE_ON_DISK):

@@ -16,7 +16,6 @@ from staycast.sources.scratch import shared_folder
 from staycast.sources.tables import LoadTables, LogTable, SnapshotTable, Versions
 
 _LOAD_TABLES = {"train_set": "train", "test_set": "test"}
-_TABLE_KINDS = {"keyed": KeyedTable, "logs": LogTable, "snapshots": SnapshotTable}
 
 
 class Warehouse:
@@ -46,13 +45,15 @@ class Warehouse:
     def snapshot(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.folder / "snapshots" / name)
 
-    def table(self, name: str) -> DataFrame:
-        """The current rows of any table of the namespace."""
+    def table(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows of any table. A keyed one may leave out keys that are not `wanted`."""
         if name in _LOAD_TABLES:
             return self.loads().read(_LOAD_TABLES[name])
-        for kind, table_at in _TABLE_KINDS.items():
-            if (self.folder / kind / name).exists():
-                return table_at(self.folder / kind / name).read()
+        if (self.folder / "keyed" / name).exists():
+            return KeyedTable(self.folder / "keyed" / name).read(wanted)
+        for table in (self.log(name), self.snapshot(name)):
+            if table.folder.exists():
+                return table.read()
         raise LookupError(f"unknown table: {name}")
 
     def quarantine(self, name: str, rows: DataFrame, token: str) -> DataFrame:
