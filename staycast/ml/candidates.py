@@ -1,4 +1,4 @@
-"""The splits that growing trees choose from, and the bins that rows are summed in to judge them."""
+"""The splits that growing trees choose from, and the bins in which their rows are summed."""
 
 import sys
 from typing import NamedTuple

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.sql_text import finite, literal, quoted
 from staycast.functions.values import array_literal
-from staycast.operators.columns import require_columns
+from staycast.operators.columns import refuse_clashes, require_columns
 from staycast.operators.statistics import feature_statistics
 from staycast.schema import INT, SLOT, STRING, struct_of, types_of
 from staycast.sources.scratch import small_table
@@ -102,6 +102,7 @@ class Preprocessor:
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the array `inputs`, with null for a missing number and for an unseen category."""
         require_columns(rows, self.columns)
+        refuse_clashes(rows, ["inputs"])
         joined, values = [], []
         for slot, codes in self.inputs.items():
             column = quoted(slot.feature)

@@ -20,7 +20,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def measured(summary: DataFrame) -> DataFrame:
-    """The summary with a size that `fits_broadcast` can judge.
+    """The summary with a size that `fits_broadcast` can rely on.
 
     Spark takes a filter or an aggregate to be as large as its input until it has been written.
     """

@@ -32,7 +32,7 @@ def feature_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace, table = _fresh_namespace(spark), PREDICTION_TABLE
     model = stored_model(spark, data_dir, PUBLISHED_VERSION)
     rows = prediction_rows(Dataset(spark, data_dir).loaded(), model, table)
-    namespace.create_keyed(table.name, rows, table.keys, table.description)
+    namespace.create(table.name, rows, table.keys, table.description)
     return namespace.read(table.name)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staycast.jobs.preparation import screened
 from staycast.operators.csv_lines import data_lines, infer_types, parse_lines
+from staycast.operators.sizing import spread
 from staycast.plans.common import RUN_ID, export_folder, read_table
 from staycast.schema import BOOKING
 from staycast.sources.csv_files import archived_headers, infer_schema
@@ -28,7 +29,8 @@ def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line that does not fit the booking schema, with its place and reason, for its sender."""
     archive = read_table(spark, data_dir, "export_lines")
-    parsed = parse_lines(data_lines(archive, archived_headers(archive), "file_name"), BOOKING)
+    lines = data_lines(spread(archive), archived_headers(archive), "file_name")
+    parsed = parse_lines(lines, BOOKING)
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason", "bad_column"
     )
@@ -38,4 +40,4 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each file's values imply, showing which would alter a load."""
     archive = read_table(spark, data_dir, "export_lines")
-    return infer_types(archive, archived_headers(archive), "file_name")
+    return infer_types(spread(archive), archived_headers(archive), "file_name")

@@ -52,7 +52,7 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published model's metrics at each probability cut-off, to judge the default of a half."""
+    """The published model's metrics at each probability cut-off, to weigh the default of a half."""
     return metrics.evaluate_cutoffs(_published_scores(spark, data_dir)).drop("test_rows")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from staycast.functions.sql_text import quoted
-from staycast.operators.columns import conform, require_columns
+from staycast.operators.columns import conform
 from staycast.operators.keys import require_unique_keys
 from staycast.sources.location import Location
 from staycast.sources.scratch import cached
@@ -74,11 +74,10 @@ class Namespace:
             self.replace(table, rows.schema)
         self.insert(table, rows)
 
-    def create_keyed(
-        self, table: str, rows: DataFrame, keys: Sequence[str], description: str
+    def create(
+        self, table: str, rows: DataFrame, keys: Sequence[str] = (), description: str = ""
     ) -> None:
-        """Create or replace a described, keyed table with the rows."""
-        require_columns(rows, keys)
+        """Create or replace a table with the rows."""
         self.replace(table, rows.schema, keys, description)
         self.insert(table, rows)
 

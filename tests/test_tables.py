@@ -138,7 +138,7 @@ def test_catalog_tables_are_appended_to_and_replaced(spark, folder, rows):
     assert_same_rows(spark.table("for_test.t"), [("a", 1), ("a", 1)])
 
     earlier_files = namespace.read("t").inputFiles()
-    namespace.create_keyed("t", rows(("b", 2)), ["k"], "The guest's \\ value")
+    namespace.create("t", rows(("b", 2)), ["k"], "The guest's \\ value")
     assert spark.catalog.getTable("for_test.t").description == "The guest's \\ value"
     assert spark.read.parquet(*earlier_files).count() == 2
     with pytest.raises(KeyViolation):
