@@ -1,5 +1,7 @@
 """Drawing an exact number of rows with replacement."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -7,21 +9,22 @@ from pyspark.sql import functions as F
 
 from staycast.operators.sizing import fits_broadcast
 
-_BUCKETS = 65_536
+_MAX_BUCKETS = 65_536
 
 
 def sample_with_replacement(rows: DataFrame, row_id: str, n: int, seed: int) -> DataFrame:
     """Exactly `n` independent, uniform draws, numbered from 0 in `draw_no`; none without rows.
 
-    `row_id` names a unique column. Rows are counted in a fixed number of hash buckets, which
+    `row_id` names a unique column. Rows are counted in a bounded number of hash buckets, which
     turns a drawn position into a bucket and a rank in it. Only the ids in drawn buckets are
     shuffled and ranked, and only the drawn rows are fetched.
     """
-    ids = rows.select(row_id, F.pmod(F.xxhash64(row_id), F.lit(_BUCKETS)).alias("_bucket"))
-    buckets = ids.groupBy("_bucket").count().toArrow().sort_by("_bucket")
-    if buckets.num_rows == 0:
+    n_buckets = min(math.isqrt(rows.count()), _MAX_BUCKETS)
+    if n_buckets == 0:
         return rows.select(F.lit(0).alias("draw_no"), "*")
 
+    ids = rows.select(row_id, F.pmod(F.xxhash64(row_id), F.lit(n_buckets)).alias("_bucket"))
+    buckets = ids.groupBy("_bucket").count().toArrow().sort_by("_bucket")
     ends = np.cumsum(buckets["count"].to_numpy())
     positions = np.random.default_rng(seed).integers(ends[-1], size=n)
     hit = np.searchsorted(ends, positions, side="right")

@@ -93,7 +93,8 @@ def scoring(rows: str, *model_keys: str) -> str:
         SELECT example, model_key, tree_no,
                CASE WHEN x IS NULL THEN if_missing WHEN x < threshold THEN if_less ELSE if_not END
         FROM walk JOIN tree_nodes USING (model_key, tree_no, node)
-             JOIN slot_values USING (example, model_key, slot)),
+             LEFT JOIN slot_values USING (example, model_key, slot)
+        WHERE slot <> -1),
     yields AS (
         SELECT example, model_key, tree_no, leaf
         FROM walk JOIN tree_nodes USING (model_key, tree_no, node) WHERE slot = -1),
