@@ -17,6 +17,7 @@ from staycast.operators.splitting import split_exactly
 from staycast.operators.timeline import along_key, running_count
 from staycast.schema import BIGINT, BOOKING, BOOLEAN, PREDICTION_ROW, STRING, struct_of, types_of
 from staycast.sources.csv_files import CsvFolder
+from staycast.sources.scratch import small_table
 from staycast.streaming.trigger import catch_up_batches, keep_aggregate
 from staycast.warehouse import Warehouse
 
@@ -73,12 +74,18 @@ def fit_preprocessor(warehouse: Warehouse, train: DataFrame) -> None:
     """
     settings = warehouse.settings
     settings.check_columns(train.schema)
-    slots = fitted_slots(train, settings.cat_features, settings.num_features)
 
-    def save(fitted: DataFrame, token: str) -> None:
-        counted = along_key(fitted, "vector", ["place"], n=running_count(F.lit(True)))
+    def slots_of(rows: DataFrame) -> DataFrame:
+        slots = fitted_slots(rows, settings.cat_features, settings.num_features)
+        return slots.withColumn("vector", F.lit(0))
+
+    def save(slots: DataFrame, token: str) -> None:
+        if slots.isEmpty():
+            # A stream has no groups before its first row, but the numbers have their slots.
+            slots = slots_of(small_table(warehouse.spark, [], train.schema))
+        counted = along_key(slots, "vector", ["place"], n=running_count(F.lit(True)))
         numbered = counted.selectExpr("int(n - 1) AS slot", "* EXCEPT (vector, place, n)")
         warehouse.snapshot("preprocessor").replace(numbered)
 
-    vector = slots.withColumn("vector", F.lit(0))
-    catch_up_batches(vector, save, warehouse.checkpoint("preprocessor"), "complete", stateful=True)
+    checkpoint = warehouse.checkpoint("preprocessor")
+    catch_up_batches(slots_of(train), save, checkpoint, "complete", stateful=True)
