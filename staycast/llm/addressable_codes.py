@@ -89,7 +89,8 @@ class AddressableCodes:
         for level in reversed(self.levels):
             chunks = np.empty(2 * len(level.chunks), values.dtype)
             chunks[0::2], chunks[1::2] = level.chunks & _CHUNK_MASK, level.chunks >> _CHUNK_BITS
-            continues = np.unpackbits(level.bitmap.view(np.uint8), bitorder="little").view(bool)
-            chunks[np.flatnonzero(continues)] += (values + 1) << _CHUNK_BITS
+            bits = np.unpackbits(level.bitmap.view(np.uint8), bitorder="little")
+            continuing = np.flatnonzero(bits.view(bool))
+            chunks[continuing] += (values[: len(continuing)] + 1) << _CHUNK_BITS
             values = chunks
         return self.symbols.take(values[: self.length])
