@@ -7,7 +7,8 @@
    member, so n members cost n - 1 comparisons. Every link is confirmed on the full sets.
 4. A star misses members that resemble each other but not the centre. So wherever a bucket still
    spans several components, its members become centres of stars of their own, to the members of
-   other components whose signatures are close. These stars widen until no such member is left.
+   other components that could still be links. These stars widen until no such member is left.
+   Parity bitmaps rule the others out exactly (Sandes et al., "Bitmap Filter", 2020).
 
 Nothing is capped. A link is lost only if its pair shares no band or its signatures are five
 standard deviations off: about one in a million at a similarity of 0.85, and 1 in 15,000 at 0.8.
@@ -33,9 +34,11 @@ from staycast.sources.scratch import materialized
 
 _WHITE_SPACE = folding(b" \t\n\x0b\x0c\r")
 _TOLERATED_DEVIATIONS = 5
+_BITMAP_BITS = 2048
+_PAIRS_PER_RUN = 8192
 _FIRST_STAR_WIDTH, _STAR_GROWTH = 16, 32
 
-_SKETCHES = "doc_id long, n_shingles long, set_digest binary, signature binary"
+_SKETCHES = "doc_id long, n_shingles long, set_digest binary, signature binary, bitmap binary"
 _STAR = pa.schema({"doc_id": pa.int64(), "centre": pa.int64(), "has_more": pa.bool_()})
 
 
@@ -104,6 +107,17 @@ class MinHash:
         return draws.argsort(axis=0) - np.arange(self.bins)
 
 
+def parity_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Each shingle flips one bit of its set's bitmap (set x byte).
+
+    Shared shingles cancel, so sets differ in at least as many shingles as their bitmaps in bits.
+    """
+    cells = (np.concatenate(sets) >> 8).view(np.int64) % _BITMAP_BITS
+    cells += np.repeat(np.arange(len(sets)) * _BITMAP_BITS, list(map(len, sets)))
+    flips = np.bincount(cells, minlength=len(sets) * _BITMAP_BITS).astype(np.uint8)
+    return np.packbits(flips & 1).reshape(len(sets), -1)
+
+
 def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id`, and whether it is the one `kept`.
 
@@ -134,12 +148,12 @@ def _sketches(documents: DataFrame, method: MinHash) -> DataFrame:
         for batch in batches:
             for run in runs(batch["text"]):
                 sets = method.shingle_sets(batch["text"][run])
-                offsets = np.arange(len(sets) + 1) * method.bins
                 columns = {
                     "doc_id": batch["doc_id"][run],
                     "n_shingles": list(map(len, sets)),
                     "set_digest": list(map(xxhash.xxh3_128_digest, sets)),
-                    "signature": binary_array(method.signatures(sets), offsets),
+                    "signature": _binary_rows(method.signatures(sets)),
+                    "bitmap": _binary_rows(parity_bitmaps(sets)),
                 }
                 yield pa.record_batch(columns)
 
@@ -239,28 +253,10 @@ def _further_stars(tiles: DataFrame, method: MinHash, width: int) -> DataFrame:
 
     def propose(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
-        ids, components, sizes, blocks = (
-            tile[name].to_numpy() for name in ("doc_id", "component", "n_shingles", "block")
-        )
-        signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
-        signatures = signatures.reshape(len(ids), -1)
-        within_block = key[1] == key[2]
-        partners, centres, has_more = [], [], False
-        for centre in range(len(ids) - 1):
-            later = slice(centre + 1, None)
-            is_open = components[later] != components[centre]
-            is_open &= within_block | (blocks[later] != blocks[centre])
-            is_open &= method.reaches_threshold(
-                np.minimum(sizes[later], sizes[centre]), np.maximum(sizes[later], sizes[centre])
-            )
-            others = np.flatnonzero(is_open) + centre + 1
-            equal_bins = (signatures[others] == signatures[centre]).sum(axis=1, dtype=np.int16)
-            n_close = np.count_nonzero(equal_bins >= method.fewest_equal_bins)
-            closest = others[np.argsort(-equal_bins, kind="stable")[: min(n_close, width)]]
-            partners += ids[closest].tolist()
-            centres += [ids[centre]] * len(closest)
-            has_more |= bool(n_close > width)
-        return pa.table([partners, centres, [has_more] * len(centres)], schema=_STAR)
+        centres, partners = _possible_links(tile, method, within_block=key[1] == key[2])
+        is_in_star = np.arange(len(centres)) - centres.searchsorted(centres) < width
+        ends = [tile["doc_id"].take(rows[is_in_star]) for rows in (partners, centres)]
+        return pa.table([*ends, np.full(len(ends[0]), not is_in_star.all())], schema=_STAR)
 
     return (
         tiles.groupBy("bucket", "low_block", "high_block")
@@ -268,3 +264,34 @@ def _further_stars(tiles: DataFrame, method: MinHash, width: int) -> DataFrame:
         .groupBy("doc_id", "centre")
         .agg(F.bool_or("has_more").alias("has_more"))
     )
+
+
+def _possible_links(
+    tile: pa.Table, method: MinHash, within_block: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that nothing rules out, by their first row and then the closest first."""
+    components, sizes, blocks = (tile[c].to_numpy() for c in ("component", "n_shingles", "block"))
+    differing = np.zeros((len(tile), len(tile)), np.int16)
+    for words in _byte_matrix(tile["bitmap"]).view(np.uint64).T.copy():
+        differing += np.bitwise_count(words[:, None] ^ words)
+    differing, total = np.maximum(differing, abs(sizes[:, None] - sizes)), sizes[:, None] + sizes
+    left, right = np.nonzero(method.reaches_threshold(total - differing, total + differing))
+    is_open = (left < right) & (components[left] != components[right])
+    is_open &= within_block | (blocks[left] != blocks[right])
+    left, right = left[is_open], right[is_open]
+
+    signatures, equal_bins = _byte_matrix(tile["signature"]), np.zeros(len(left), np.int64)
+    for start in range(0, len(left), _PAIRS_PER_RUN):
+        run = slice(start, start + _PAIRS_PER_RUN)
+        equal_bins[run] = (signatures[left[run]] == signatures[right[run]]).sum(axis=1)
+    order = np.lexsort((-equal_bins, left))
+    order = order[equal_bins[order] >= method.fewest_equal_bins]
+    return left[order], right[order]
+
+
+def _binary_rows(matrix: np.ndarray) -> pa.Array:
+    return binary_array(matrix, np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _byte_matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy()), np.uint8).reshape(len(column), -1)
