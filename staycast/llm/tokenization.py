@@ -1,8 +1,9 @@
 """Token ids of whole texts, from a file of the `tokenizers` library.
 
 A corpus repeats few distinct words very often. With a byte-level tokenizer no token crosses the
-point where white space begins, so texts are cut there and the library sees each distinct piece
-once. The ids are exactly those of encoding each text in one call, which other tokenizers do.
+point where letters end or white space begins, so texts are cut there and the library sees each
+distinct piece once. The ids are exactly those of encoding each text in one call, which is how all
+other tokenizers are run.
 """
 
 import json
@@ -14,16 +15,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from staycast.llm.arrays import binary_array, joined, offsets_of, runs
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 600_000
-_LONGEST_REMEMBERED_PIECE = 48
+_REMEMBERED = pa.schema({"piece": pa.binary(), "ids": pa.large_binary()})
+_REMEMBERED_BYTES = 32 << 20
 _PIECES_PER_CALL = 128
-_RUN_BYTES = 2 << 20
+_RUN_BYTES = 4 << 20
 
 # The last but one UTF-8 byte of every white space character outside ASCII.
 _BEFORE_LAST_OF_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -37,14 +39,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts and closes each with `end_id`. Null is empty. Special tokens are plain text.
 
-    Broadcast it: its size is that of the file, and each worker then keeps its pieces across tasks.
+    Its size is that of the file. As a broadcast, each worker keeps its pieces from task to task.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
         self._cuts_at_spaces = _is_plain_byte_level(json.loads(self._definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.RecordBatch.from_pylist([], _REMEMBERED)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Runs of rows, each with the ids of its texts, end to end, and their number per text."""
@@ -58,6 +60,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
+        tokenizer.post_processor = None
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -86,31 +89,30 @@ class Encoder:
             return np.empty(0, ID_TYPE), text_offsets
         cuts = _piece_offsets(np.frombuffer(data, np.uint8), text_offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = self._piece_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, ids = pa.array(encoded, pa.large_binary()).take(pieces.indices).buffers()
+        places = self._places_of(pieces.dictionary)
+        _, offsets, ids = self._remembered["ids"].take(places).take(pieces.indices).buffers()
         offsets = np.frombuffer(offsets, np.int64)[cuts.searchsorted(text_offsets)]
         offsets //= ID_TYPE.itemsize
         return np.frombuffer(ids, ID_TYPE, offsets[-1]), offsets
 
-    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The packed ids of each piece, from memory or else from the tokenizer."""
-        encoded = list(map(self._remembered.get, pieces))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        new = [pieces[place] for place in places]
-        words = list(map(bytes.decode, new))
-        calls = [words[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL)]
+    def _places_of(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of these distinct pieces is remembered, once the new ones are encoded."""
+        while self._remembered.nbytes > _REMEMBERED_BYTES:
+            # Frequent pieces turn up early, so the latest arrivals are the ones to make room.
+            self._remembered = self._remembered[: len(self._remembered) * 3 // 4]
+        places = pc.index_in(pieces, self._remembered["piece"]).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        places[is_new] = len(self._remembered) + np.arange(is_new.sum())
+        self._remembered = pa.concat_batches([self._remembered, self._learn(pieces.filter(is_new))])
+        return places
+
+    def _learn(self, pieces: pa.Array) -> pa.RecordBatch:
+        words = pieces.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [words[at : at + _PIECES_PER_CALL] for at in range(0, len(words), _PIECES_PER_CALL)]
         ids, _ = self._call(calls, is_pretokenized=True)
-        piece_offsets = offsets_of(np.fromiter(map(len, new), np.int64))
+        piece_offsets = offsets_of(pc.binary_length(pieces).to_numpy())
         bounds = offsets_of(self._token_bytes[ids]).searchsorted(piece_offsets) * ID_TYPE.itemsize
-        packed = binary_array(ids, bounds).to_numpy(zero_copy_only=False)
-        # Frequent pieces turn up early, so the latest arrivals are the ones to make room.
-        while self._remembered and len(self._remembered) + len(new) > _REMEMBERED_PIECES:
-            self._remembered.popitem()
-        for place, piece, piece_ids in zip(places, new, packed):
-            encoded[place] = piece_ids
-            if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-                self._remembered[piece] = piece_ids
-        return encoded
+        return pa.record_batch([pieces, binary_array(ids, bounds)], schema=_REMEMBERED)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -127,12 +129,14 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed after what is surely not white space."""
-    spaces = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
+    """The ends of the texts, and the points within them that no token can cross."""
     is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
     before = data[spaces - 1]
     is_cut[spaces] = before > ord(" ")
     after_wide = spaces[before >= 0x80]
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _BEFORE_LAST_OF_WIDE_SPACE)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
