@@ -3,7 +3,7 @@
 A document is cut only where it is longer than a sequence. The pieces are dealt by hash into
 batches of a few thousand, whatever their source or text, and each batch is partitioned into as
 many windows as its tokens need at least. Differencing makes the windows nearly equal; whenever
-the fullest still exceeds the capacity, the window count rises and the batch is partitioned again.
+some still exceed the capacity, the window count rises and their pieces are partitioned again.
 """
 
 import heapq
@@ -108,20 +108,16 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The item numbers in each of few, nearly equal windows, none of which exceeds the capacity."""
     if not all(0 < length <= capacity for length in lengths):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
-    full = [[item] for item, length in enumerate(lengths) if length == capacity]
-    rest = [(length, item) for item, length in enumerate(lengths) if length < capacity]
-    if not rest:
-        return full
-    n_windows = max(
-        math.ceil(sum(length for length, _ in rest) / capacity),
-        sum(2 * length > capacity for length, _ in rest),
-    )
-    while True:
-        windows = difference(rest, n_windows)
-        excess = sum(load - capacity for load, _ in windows if load > capacity)
-        if not excess:
-            return full + [items for _, items in windows]
-        n_windows += math.ceil(excess / capacity)
+    sealed = [[item] for item, length in enumerate(lengths) if length == capacity]
+    rest, overfull = [item for item, length in enumerate(lengths) if length < capacity], []
+    while rest:
+        items = [(lengths[item], item) for item in rest]
+        needed = math.ceil(sum(length for length, _ in items) / capacity)
+        windows = difference(items, max(needed, len(overfull) + 1))
+        sealed += [held for load, held in windows if load <= capacity]
+        overfull = [held for load, held in windows if load > capacity]
+        rest = [item for held in overfull for item in held]
+    return sealed
 
 
 def difference(items: Sequence[tuple[int, int]], n_windows: int) -> list[_Window]:
