@@ -20,15 +20,17 @@ _NEVER_SHOWN = tags(
 _LISTS = tags("dir menu ol ul")
 _PREFORMATTED = tags("listing pre textarea xmp")
 _INDENTED = tags("blockquote dd")
-_ON_OWN_LINE = BLOCKS | tags("caption legend optgroup option textarea")
+_ON_OWN_LINE = BLOCKS | CELLS | tags("caption legend optgroup option textarea")
 _SPACED = HEADINGS | _LISTS | tags("blockquote dl figure hr listing p pre table xmp")
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table")
 _INPUTS_WITHOUT_TEXT = tags("checkbox color file hidden image password radio range")
 
-# Limits on padding only: deeper lists stop indenting, and wider cells overflow their column.
+# Limits on padding, never on text: deeper lists stop indenting, wider cells overflow their column,
+# and tables with more columns or more levels around them show their cells one below the other.
 _MAX_INDENT = 40
 _MAX_COLUMN_WIDTH = 60
-_MAX_SPAN = 64
+_MAX_COLUMNS = 64
+_MAX_TABLE_DEPTH = 4
 _SEPARATOR = " | "
 
 _COLLAPSIBLE = re.compile(r"  +")
@@ -43,6 +45,7 @@ class _Style(NamedTuple):
     preformatted: bool = False
     in_list: bool = False
     numbers: list[int] | None = None
+    table_depth: int = 0
 
 
 class _Cell(NamedTuple):
@@ -108,7 +111,8 @@ def render(root: Element) -> str:
 def _shown(element: Element, inherited: _Style) -> tuple[_Style, int] | None:
     """The element's style and the line breaks around it, or None if it is not displayed."""
     tag, attributes, style = element.tag, element.attributes, inherited
-    if tag in _NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
+    is_closed = tag == "dialog" and "open" not in attributes
+    if tag in _NEVER_SHOWN or "hidden" in attributes or is_closed:
         return None
     is_spaced = tag in _SPACED and not (tag in _LISTS and style.in_list)
     breaks = 2 if is_spaced else int(tag in _ON_OWN_LINE)
@@ -185,6 +189,10 @@ def _indented(element: Element, page: _Page, style: _Style, width: int = 2) -> I
 
 
 def _table(table: Element, page: _Page, style: _Style) -> Iterator[Iterator]:
+    if style.table_depth == _MAX_TABLE_DEPTH:
+        yield _contents(table, page, style)
+        return
+    style = style._replace(in_list=False, numbers=None, table_depth=style.table_depth + 1)
     for caption, caption_style in _shown_children(table, style, {"caption"}):
         yield _contents(caption, page, caption_style)
         page.separate(1)
@@ -195,13 +203,12 @@ def _table(table: Element, page: _Page, style: _Style) -> Iterator[Iterator]:
             cells, column = [], 0
             for cell, cell_style in _shown_children(row, row_style, CELLS):
                 inside = _Page()
-                yield _contents(cell, inside, cell_style._replace(in_list=False, numbers=None))
+                yield _contents(cell, inside, cell_style)
                 while taken_until.get(column, 0) > row_no:
                     column += 1
-                width, height = (
-                    min(max(_integer(cell, name, 1), 1), _MAX_SPAN) for name in ("colspan", "rowspan")
-                )
-                taken_until.update(dict.fromkeys(range(column, column + width), row_no + height))
+                width = min(max(_integer(cell, "colspan", 1), 1), _MAX_COLUMNS)
+                spanned = range(column, min(column + width, _MAX_COLUMNS))
+                taken_until.update(dict.fromkeys(spanned, row_no + _integer(cell, "rowspan", 1)))
                 cells.append(_Cell(column, width, str(inside).split("\n")))
                 column += width
             if any(cell.lines != [""] for cell in cells):
@@ -212,6 +219,9 @@ def _table(table: Element, page: _Page, style: _Style) -> Iterator[Iterator]:
 def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
     """The lines of a table. Narrow cells size the columns first, and spanning ones widen them."""
     widths = [0] * max((row[-1].column + row[-1].span for row in grid), default=0)
+    if len(widths) > _MAX_COLUMNS:
+        yield from (line for row in grid for cell in row for line in cell.lines if line)
+        return
 
     def room(cell: _Cell) -> int:
         spanned = widths[cell.column : cell.column + cell.span]
