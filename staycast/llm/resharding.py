@@ -119,9 +119,9 @@ class Shards:
             ranges[source].append((target, start, start + n_bytes))
         for entry, before in self._with_totals_before("n_bytes"):
             blocks = [
-                dict(file=entry.file, target=target, from_byte=start - before, to_byte=stop - before)
-                for target, start, stop in ranges[entry.shard]
-                if start < before + entry.n_bytes and stop > before
+                dict(file=entry.file, target=target, from_byte=low - before, to_byte=high - before)
+                for target, low, high in ranges[entry.shard]
+                if low < before + entry.n_bytes and high > before
             ]
             if any(block["target"] != entry.shard for block in blocks):
                 yield from blocks

@@ -6,8 +6,10 @@ that the flow first moves the fewest bytes possible, and then the fewest between
 the network has a few arcs per shard instead of one per pair of shards.
 """
 
+import math
 from collections import defaultdict, deque
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 _SOURCE, _SINK, _BACKBONE = "source", "sink", "backbone"
@@ -47,7 +49,7 @@ def plan_transfers(
         network.add(_BACKBONE, ("in", zone), total, 0)
     network.saturate()
     transfers = [Transfer(path[1][1], path[-2][1], amount) for path, amount in network.paths()]
-    return sorted(transfers, key=lambda each: (each.source, each.target != each.source, each.target))
+    return sorted(transfers, key=lambda t: (t.source, t.target != t.source, t.target))
 
 
 class _Network:
@@ -64,39 +66,50 @@ class _Network:
         self._room[tail, head], self._room[head, tail] = capacity, 0
 
     def saturate(self) -> None:
-        while arcs := self._cheapest_path():
-            amount = min(self._room[arc] for arc in arcs)
-            for tail, head in arcs:
-                self._room[tail, head] -= amount
-                self._room[head, tail] += amount
-
-    def paths(self) -> list[tuple[list, int]]:
+        """Fill all the cheapest paths at once, and repeat while the sink can be reached."""
+        while _SINK in (distance := self._distances()):
+            onward = defaultdict(list)
+            for tail, (so_far, hops) in distance.items():
+                for head, cost in self._cost[tail].items():
+                    if distance.get(head) == (so_far + cost, hops + 1):
+                        onward[tail].append(head)
+            for path, amount in _drain(onward, self._room):
+                for tail, head in pairwise(path):
+                    self._room[head, tail] += amount
+
+    def paths(self) -> Iterator[tuple[list, int]]:
         """The flow, taken apart into paths from source to sink with their amounts."""
         flow = {(t, h): self._room[h, t] for t, heads in self._heads.items() for h in heads}
-        paths = []
-        for first in self._heads[_SOURCE]:
-            while flow[_SOURCE, first]:
-                path = [_SOURCE, first]
-                while (tail := path[-1]) != _SINK:
-                    path.append(next(head for head in self._heads[tail] if flow[tail, head]))
-                amount = min(flow[arc] for arc in zip(path, path[1:]))
-                for arc in zip(path, path[1:]):
-                    flow[arc] -= amount
-                paths.append((path, amount))
-        return paths
-
-    def _cheapest_path(self) -> list[tuple]:
-        """Bellman-Ford over the arcs with room, as undoing a flow has a negative cost."""
-        distance, previous, queue = {_SOURCE: 0}, {}, deque([_SOURCE])
-        while queue:
-            tail = queue.popleft()
-            for head, cost in self._cost[tail].items():
-                reached = distance[tail] + cost
-                if self._room[tail, head] and reached < distance.get(head, reached + 1):
-                    distance[head], previous[head] = reached, tail
-                    queue.append(head)
-        arcs, head = [], _SINK
-        while head in previous:
-            arcs.append((previous[head], head))
-            head = previous[head]
-        return arcs
+        return _drain(self._heads, flow)
+
+    def _distances(self) -> dict[Hashable, tuple[int, int]]:
+        """Cost and hops over the arcs with room, by Bellman-Ford: undoing a flow costs below 0."""
+        distance, changed = {_SOURCE: (0, 0)}, [_SOURCE]
+        while changed:
+            tails, changed = dict.fromkeys(changed), []
+            for tail in tails:
+                for head, cost in self._cost[tail].items():
+                    reached = distance[tail][0] + cost, distance[tail][1] + 1
+                    if self._room[tail, head] and reached < distance.get(head, (math.inf, 0)):
+                        distance[head] = reached
+                        changed.append(head)
+        return distance
+
+
+def _drain(heads: Mapping[Hashable, list], room: dict[tuple, int]) -> Iterator[tuple[list, int]]:
+    """Use up the room along paths from source to sink until none is left."""
+    untried, path = defaultdict(deque, {tail: deque(own) for tail, own in heads.items()}), [_SOURCE]
+    while path:
+        tail = path[-1]
+        if tail == _SINK:
+            amount = min(room[arc] for arc in pairwise(path))
+            for arc in pairwise(path):
+                room[arc] -= amount
+            yield path, amount
+            path = [_SOURCE]
+        elif not untried[tail]:
+            path.pop()
+        elif room[tail, (head := untried[tail][0])] and (head == _SINK or untried[head]):
+            path.append(head)
+        else:
+            untried[tail].popleft()
