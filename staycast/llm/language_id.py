@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,6 @@ from staycast.llm.arrays import joined, runs
 from staycast.llm.frames import share, with_fields
 from staycast.llm.linear_svm import SparseRow, fit_svm
 from staycast.llm.words import folding
-from staycast.session import session_defaults
 from staycast.sources.scratch import small_table
 
 UNDETERMINED = "und"
@@ -111,10 +110,11 @@ class LanguageModel:
         examples_per_language: int = EXAMPLES_PER_LANGUAGE,
         cost: float = 1.0,
     ) -> "LanguageModel":
-        """Learn from `text` and `lang`, using at most `examples_per_language` distinct texts each.
+        """Learn from `text` and `lang`, by a sample of about `examples_per_language` texts each.
 
-        The texts with the lowest hashes are taken, so row order does not matter. Rows without a
-        letter or a language are ignored. With none left, every text is undetermined.
+        No machine sees more than that many per side. The distinct texts with the lowest hashes are
+        taken, so row order does not matter. Rows without a letter or a language are ignored. With
+        none left, every text is undetermined.
         """
         examples = labelled.select(
             F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw")
@@ -149,7 +149,9 @@ class LanguageModel:
         return with_fields(documents, identify.asNondeterministic()("text"))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The documents, with their own columns, whose language is told with at least that score."""
     wrapped = documents.select("text", F.struct("*").alias("document"))
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
@@ -172,7 +174,7 @@ def _identify(texts: pa.Array, families: Vote, languages: Mapping[str, Vote]) ->
             language, language_scores = vote.decide(features[rows])
             names[rows] = np.array(vote.classes, object)[language]
             scores[rows] = family_scores[rows] * language_scores
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
 def _mapped(column: str, values: Mapping) -> Column:
@@ -181,18 +183,9 @@ def _mapped(column: str, values: Mapping) -> Column:
 
 
 def _draw_limits(examples: DataFrame, per_language: int) -> dict[str, int]:
-    """Each language's highest draw that is still in its sample."""
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    lowest = (
-        examples.select("lang", "draw")
-        .distinct()
-        .withColumn("rank", F.row_number().over(by_draw))
-        .where(F.col("rank") <= per_language)
-    )
-    # Up to this limit, Spark keeps only each task's lowest ranks before it shuffles by language.
-    partial_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}
-    with session_defaults(examples.sparkSession, partial_limit):
-        return dict(lowest.groupBy("lang").agg(F.max("draw")).collect())
+    """Per language, the draw up to which about that many of its distinct texts lie."""
+    counts = examples.select("lang", "draw").distinct().groupBy("lang").count().collect()
+    return {lang: (2**64 - 1) * min(per_language, n) // n - 2**63 for lang, n in counts}
 
 
 def _fit_machines(
