@@ -153,7 +153,7 @@ def _prefixes(
     frequencies = _frequencies(documents, members.select("token"), sizes)
     rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("frequency"), "token", "offset")
     return (
-        members.join(frequencies, "token", "left")
+        join_summary(members, frequencies, "token", "left")
         .withColumn("rank", F.row_number().over(rarity))
         .where("rank <= n_tokens - needs + 1")
         .drop("frequency", "rank")

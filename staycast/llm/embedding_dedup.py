@@ -21,21 +21,21 @@ from staycast.sources.scratch import materialized
 BLOCK_SIZE = 512
 VISITS_PER_PACK = 100_000
 
-_VECTORS_PER_RUN = 128
+_VECTORS_PER_RUN = 32
 _IS_COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
 
 def near_duplicate_vectors(
     vectors: DataFrame,
-    method: LatticeHash = LatticeHash(),
+    min_cosine: float,
     block_size: int = BLOCK_SIZE,
     visits_per_pack: int = VISITS_PER_PACK,
 ) -> DataFrame:
     """Per vector: `vec_id`, `n_links`, `component_id`, and whether it is the one `kept`.
 
     Two rows are linked if `label` and the length of `embedding` are equal and their cosine, in
-    double precision, reaches the method's. A component is named after its smallest id. A row links
+    double precision, reaches `min_cosine`. A component is named after its smallest id. A row links
     with nothing if its id or label is null, or its vector is null, empty, zero or has a null or
     non-finite component. Rows that share an id each come back, as one node with the largest of
     their vectors. No vectors give no rows. Other columns are ignored.
@@ -52,11 +52,14 @@ def near_duplicate_vectors(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
     members = materialized(join_summary(comparable, classes, "digest").drop("digest"), "members")
-    nodes = materialized(_with_cells(members.where("vec_id = node"), method), "nodes")
+    distinct = members.where("vec_id = node")
+    (largest_label,) = distinct.groupBy("label").count().agg(F.max("count")).first()
+    method = LatticeHash.sized_for(largest_label or 0, min_cosine)
+    nodes = materialized(_with_cells(distinct, method), "nodes")
     found = materialized(_compare(nodes, method, block_size, visits_per_pack), "found")
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("node", "root"))
-    linked = members.join(degrees.join(roots, "node", "left"), "node", "left")
+    linked = join_summary(members, degrees.join(roots, "node", "left"), "node", "left")
     return (
         vectors.join(linked, "vec_id", "left")
         .selectExpr(
@@ -146,7 +149,8 @@ class _Pack:
         slot, block, low, high = (part.to_numpy() for part in self._visits.flatten().flatten())
         tiles = np.column_stack([self._cells.reshape(len(self._ids), -1)[rows, slot], low, high])
         order = np.lexsort(tiles.T)
-        for visits in np.split(order, np.flatnonzero(np.diff(tiles[order], axis=0).any(axis=1)) + 1):
+        ends_tile = np.diff(tiles[order], axis=0).any(axis=1)
+        for visits in np.split(order, np.flatnonzero(ends_tile) + 1):
             cell, low_block, high_block = tiles[visits[0]].tolist()
             ours = theirs = rows[visits]
             if low_block != high_block:

@@ -38,13 +38,13 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key, however many rows a key has.
 
     The aggregate is written first. Spark then knows its size, and is free to split the partition
     of a hot key, which it cannot do while an aggregation feeds the join directly.
     """
-    return rows.join(materialized(summary, "summary"), key)
+    return rows.join(materialized(summary, "summary"), key, how)
 
 
 def with_tiles(members: DataFrame, block: Column, n_blocks: Column) -> DataFrame:

@@ -23,6 +23,13 @@ ROOTS = np.array(
 # The typical distance, per projected coordinate, of a pair at the threshold.
 _SPREAD_AT_THRESHOLD = 0.157
 
+# By the number of blocks, the chance that two vectors meet in one table: if they are at the
+# threshold, and if they are orthogonal while the threshold is 0.93. The first was simulated. The
+# second was simulated for two and three blocks, and goes on by the same factor.
+_CHANCES = {2: (0.575, 7e-4), 3: (0.31, 1e-5), 4: (0.153, 1.4e-7), 5: (0.074, 2e-9)}
+_MISSED_AT_THRESHOLD = 2e-4
+_UNRELATED_PER_TABLE = 500
+
 
 def nearest_points(blocks: np.ndarray) -> np.ndarray:
     """The closest lattice point to each row of eight (Conway and Sloane, 1982).
@@ -45,18 +52,25 @@ def _nearest_even(blocks: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeHash:
-    """The cosine from which vectors are near duplicates, and the tables that find them.
-
-    With the defaults a pair at the threshold meets in a table with probability 0.58, so all tables
-    together miss 1 in 6,000, and fewer of closer pairs. Orthogonal vectors meet in 1 of 2,000.
-    """
+    """The cosine from which vectors are near duplicates, and the tables that find them."""
 
-    min_cosine: float = 0.93
-    tables: int = 10
-    blocks: int = 2
+    min_cosine: float
+    tables: int
+    blocks: int
     probes: int = 4
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, n_vectors: int, min_cosine: float) -> "LatticeHash":
+        """Enough blocks to keep unrelated vectors apart, and enough tables to make up for them.
+
+        At any size 1 in 5,000 pairs at the threshold is missed, and far fewer of the closer ones.
+        """
+        for blocks, (related, unrelated) in _CHANCES.items():
+            if n_vectors * unrelated <= _UNRELATED_PER_TABLE:
+                break
+        return cls(min_cosine, math.ceil(math.log(_MISSED_AT_THRESHOLD, 1 - related)), blocks)
+
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Cell keys (vector x table x cell): first the home cell, then the probed ones."""
         random = np.random.default_rng(self.seed)

@@ -12,7 +12,6 @@ from staycast.llm.decontamination import contamination
 from staycast.llm.embedding_dedup import near_duplicate_vectors
 from staycast.llm.html_extraction import extract_text
 from staycast.llm.language_id import LanguageModel
-from staycast.llm.lattice import LatticeHash
 from staycast.llm.minhash import MinHash, near_duplicates
 from staycast.llm.packing import cut_pieces, place_pieces
 from staycast.llm.token_files import TokenFiles
@@ -79,7 +78,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of equally labelled vectors that a cosine of 0.93 links."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), LatticeHash(0.93))
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
