@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from staycast.llm.arrays import GOLDEN, hash_spans, joined, mix, runs
 from staycast.llm.frames import id_and_text, join_summary, with_fields
@@ -30,10 +31,9 @@ _HIGHEST = np.iinfo(np.uint16).max
 _LONGEST_WORD = 32
 _SPACE = re.compile(rb"\s")
 
-_RESULT = "text string, n_chunks long, removed_bytes long, spans array<struct<start:long,stop:long>>"
-_SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
-_RESULT_TYPE = pa.struct(
-    {"text": pa.string(), "n_chunks": pa.int64(), "removed_bytes": pa.int64(), "spans": pa.list_(_SPAN)}
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+_RESULT = pa.struct(
+    {"text": pa.string(), "n_chunks": pa.int64(), "removed_bytes": pa.int64(), "spans": _SPANS}
 )
 
 
@@ -57,10 +57,10 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, radius: int = 16)
                 doc_ids = batch["doc_id"][run].take(chunks.text_no[is_first])
                 yield pa.record_batch([doc_ids, chunks.digests[is_first]], ["doc_id", "digest"])
 
-    @F.arrow_udf(_RESULT)
+    @F.arrow_udf(from_arrow_type(_RESULT))
     def rewrite(texts: pa.Array, seen_earlier: pa.Array) -> pa.Array:
         parts = [
-            pa.array(_rewrite(texts[run], seen_earlier[run], radius, min_bytes), _RESULT_TYPE)
+            pa.array(_rewrite(texts[run], seen_earlier[run], radius, min_bytes), _RESULT)
             for run in runs(texts)
         ]
         return pa.concat_arrays(parts)

@@ -69,7 +69,7 @@ class Element:
 def parse(html: str) -> Element:
     """The root of the page's tree. Comments and declarations are dropped, references resolved."""
     builder, position = _TreeBuilder(), 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             builder.text(_resolved(html[position : markup.start()]))

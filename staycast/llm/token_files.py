@@ -191,4 +191,4 @@ def _with_starts(segments: DataFrame) -> DataFrame:
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:") or "://" not in uri:
         return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:").removeprefix("//")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -99,14 +99,12 @@ class UrlModel:
         labelled = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
         n_rows, block_rate = labelled.agg(F.count("*"), F.avg("label")).first()
         block_rate = block_rate or 0.0
+        smoothed = (F.sum("label") + _SMOOTHING * block_rate) / (F.count("*") + _SMOOTHING)
         suffixes = materialized(
             _parsed(labelled)
             .unpivot("label", ["host_suffix", "file_suffix"], "kind", "suffix")
             .groupBy("kind", "suffix")
-            .agg(
-                (F.count("*") / n_rows).alias("share"),
-                ((F.sum("label") + _SMOOTHING * block_rate) / (F.count("*") + _SMOOTHING)).alias("rate"),
-            )
+            .agg((F.count("*") / n_rows).alias("share"), smoothed.alias("rate"))
             .hint("rebalance"),
             "suffixes",
         )
