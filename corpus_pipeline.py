@@ -15,7 +15,7 @@ from staycast.llm.packing import cut_pieces, pack_sequences
 from staycast.llm.queries import SEQUENCE_TOKENS, TOKENIZER, read_table
 from staycast.llm.tokenization import Encoder, tokenizer_file
 from staycast.operators.sizing import spread
-from staycast.sources.scratch import materialized
+from staycast.sources.scratch import scratch_folder, scratch_scope
 
 END_ID = 1
 
@@ -39,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened document gets its new `n_chars`. All others stay as they are, null texts included.
     """
-    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    cleaned = remove_repeats(docs.select("doc_id", "text", rest))
     is_cut = F.col("removed_bytes") > 0
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("rest.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
@@ -69,8 +70,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents` and return the packed sequences."""
-    rows = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's `documents` and return the packed sequences.
+
+    Once a stage is written, its working tables and its predecessor's output are freed.
+    """
+    rows, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        rows = materialized(stage(spark, rows, sf_dir), name)
+        output = scratch_folder(spark, name)
+        with scratch_scope():
+            result = stage(spark, rows, sf_dir)
+            output.write_table(result)
+        if earlier is not None:
+            earlier.release()
+        rows, earlier = output.read_table(result.schema), output
     return rows
