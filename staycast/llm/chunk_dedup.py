@@ -80,7 +80,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, radius: int = 16)
         .agg(F.collect_set("digest").alias("spans"))
     )
     marked = documents.drop("spans").join(repeats.hint("shuffle_hash"), "doc_id", "left")
-    return with_fields(marked, rewrite("text", "spans"))
+    # Marked so, the function is not evaluated a second time for a filter on its result.
+    return with_fields(marked, rewrite.asNondeterministic()("text", "spans"))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:

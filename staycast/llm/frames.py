@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from staycast.sources.scratch import materialized
 
+_BATCH_BYTES_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 
 @dataclass(frozen=True)
 class _WithCode:
@@ -33,8 +35,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns(fields).drop(holder)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, _BATCH_BYTES)
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column can clash with a working name."""
+    """Only `doc_id` and `text`, ready for Python. No other column can clash with a working name."""
+    keep_batches_small(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.llm.arrays import joined, runs
-from staycast.llm.frames import share, with_fields
+from staycast.llm.frames import keep_batches_small, share, with_fields
 from staycast.llm.linear_svm import SparseRow, fit_svm
 from staycast.llm.words import folding
 from staycast.sources.scratch import small_table
@@ -138,6 +138,7 @@ class LanguageModel:
 
         A text that is null or has no letter is `UNDETERMINED` with score 0. Every row comes back.
         """
+        keep_batches_small(documents.sparkSession)
         shared = share(documents.sparkSession, (self.families, self.languages))
 
         @F.arrow_udf("lang_pred string, score double")
