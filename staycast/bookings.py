@@ -56,6 +56,9 @@ MODEL_FEATURES = FeatureSpec(
     exclude=["found", "update_timestamp_utc", "load_id"],
 )
 
+# The lookups of models that were registered elsewhere, by the name of the model.
+FEATURES_BY_MODEL = {FEATURE_MODEL: MODEL_FEATURES}
+
 
 def lookup_spec(table: TableDefinition) -> FeatureSpec:
     """Answers a key with `found` and all values of the table."""

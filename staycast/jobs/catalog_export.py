@@ -1,22 +1,55 @@
-"""Copying a warehouse's main tables into Spark's catalog, for those who read with SQL."""
+"""Exchanging tables and functions with Spark's catalog, under the configured names."""
 
-from staycast.bookings import FEATURE_TABLE, PREDICTION_TABLE
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staycast.bookings import FEATURE_TABLE, PREDICTION_TABLE, STAY_LENGTH, current_bookings
+from staycast.operators.columns import conform, stack
+from staycast.operators.joins import lookup
+from staycast.schema import KEY, NIGHTS, STATUS, WEEK_NIGHTS, WEEKEND_NIGHTS
 from staycast.sources.catalog import Namespace
+from staycast.sources.keyed_table import TableDefinition
 from staycast.warehouse import Warehouse
 
 
-def export_tables(warehouse: Warehouse) -> Namespace:
-    """Replace the catalog's train, test, feature and prediction tables by the current ones.
+def adopt_tables(warehouse: Warehouse) -> None:
+    """Let an empty warehouse start from the catalog's train and test tables, whoever wrote them."""
+    namespace = warehouse.namespace()
+    warehouse.loads().start_from(namespace.qualified("train_set"), namespace.qualified("test_set"))
+
 
-    They go to the configured schema: in the configured catalog if the session has one of that
-    name, else in the session's own.
-    """
-    catalog, schema = warehouse.settings.catalog_name, warehouse.settings.schema_name
-    has_catalog = warehouse.spark.conf.get(f"spark.sql.catalog.{catalog}", None) is not None
-    name = f"{catalog}.{schema}" if has_catalog else schema
-    namespace = Namespace(name, warehouse.folder / "catalog")
+def export_tables(warehouse: Warehouse) -> None:
+    """Replace the catalog's train, test, feature and prediction tables by the current ones."""
+    namespace = warehouse.namespace()
+    if warehouse.loads().starts_from_catalog():
+        raise ValueError("the catalog's train and test tables are this warehouse's own source")
     for table in ("train_set", "test_set"):
         namespace.create(table, warehouse.table(table))
     for keyed in (FEATURE_TABLE, PREDICTION_TABLE):
-        namespace.create(keyed.name, warehouse.keyed(keyed).read(), keyed.keys, keyed.description)
-    return namespace
+        export_keyed(warehouse, keyed)
+
+
+def export_keyed(warehouse: Warehouse, table: TableDefinition) -> None:
+    """Replace one keyed table in the catalog. If that fails, the earlier one stays readable."""
+    rows = warehouse.keyed(table).read()
+    warehouse.namespace().create(table.name, rows, table.keys, table.description)
+
+
+def share_features(namespace: Namespace) -> None:
+    """Publish feature table and stay length beside the namespace's train and test tables."""
+    table, function = FEATURE_TABLE, STAY_LENGTH.function
+    loaded = stack("split", train=namespace.read("train_set"), test=namespace.read("test_set"))
+    rows = conform(current_bookings(loaded, *table.values), table.schema)
+    namespace.create(table.name, rows, table.keys, table.description)
+    function.register(loaded.sparkSession, namespace.qualified(function.name))
+
+
+def assemble_by_name(spark: SparkSession, namespace: str) -> DataFrame:
+    """Model inputs from what `share_features` published. Any session on the catalog can do this."""
+    train, test, features = (
+        spark.table(f"{namespace}.{name}") for name in ("train_set", "test_set", FEATURE_TABLE.name)
+    )
+    nights = F.expr(f"{namespace}.{STAY_LENGTH.function.name}({WEEK_NIGHTS}, {WEEKEND_NIGHTS})")
+    own = ["split", "row_id", KEY, STATUS]
+    rows = stack("split", train=train, test=test).select(*own, nights.alias(NIGHTS))
+    return lookup(rows, features, [KEY]).select(*own, *FEATURE_TABLE.values, NIGHTS)

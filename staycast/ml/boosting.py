@@ -1,23 +1,16 @@
-"""Gradient-boosted trees in few passes over the data.
+"""Gradient-boosted trees on a table of any size.
 
-A pass is one Spark job. Each partition sums the derivatives of the log loss per tree, leaf and
-bin; a shuffle adds the sums up per tree; the reducers pick the splits and leaf values. Every row
-counts in every split and every leaf, and only those decisions leave the cluster.
+Equal rows are combined, binned and dealt into blocks of bounded size. Every level of every tree is
+one Spark job: each block sums its derivatives per node and bin, and a tree of reducers adds the
+sums up. When there is only one block nothing needs adding up, and its task runs all levels without
+returning in between. Either way the trees are the same, bit for bit; see `staycast.ml.growing`.
 
-Growing one tree after another takes a pass per level: 3,000 for 500 trees of depth 6. Here trees
-start in waves, and each pass deepens all unfinished waves by one level, which takes 26 passes.
-The shape of a tree is thus chosen before its nearest predecessors are finished, but its leaf
-values are fitted last, in boosting order. To keep the trees of a wave apart, all but the first
-search a random half of the features at each level. With `trees_per_wave=1` nothing overlaps, and
-the result is that of the classical algorithm.
-
-The rows are held as an RDD of NumPy blocks, because their margins change in every pass.
+The blocks are an RDD of NumPy arrays. Their margins, which change after each tree, are another.
 """
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -26,217 +19,120 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staycast.functions.sql_text import hash_arguments
 from staycast.ml.candidates import Split, candidate_splits
 from staycast.ml.forest import Forest, Node
-from staycast.ml.kernels import (
-    Bins,
-    Block,
-    LeafFinder,
-    NewtonStep,
-    Scorer,
-    SplitSearch,
-    sum_derivatives,
-)
-from staycast.ml.preprocessing import Preprocessor
+from staycast.ml.growing import NO_SPLIT, Block, Grower
+from staycast.ml.kernels import Bins
+from staycast.ml.slot_table import SlotTable
 from staycast.settings import Parameters
 from staycast.sources.scratch import cached, enable_checkpoints
 
-BLOCK_ROWS = 50_000
-MIN_PARTITION_ROWS = 2_000
-MAX_PARTITION_ROWS = 20_000_000
-
-# The sums that one task holds during a pass. Waves shrink to stay below this.
-MAX_SUMS_BYTES = 512 * 1024 * 1024
+BLOCK_ROWS = 250_000
 
-_WAVES_PER_CHECKPOINT = 10
+# The curvature of the log loss, p * (1 - p), is at most this for one row.
+_MAX_ROW_CURVATURE = 0.25
+_REDUCER_FAN_IN = 16
+_TREES_PER_CHECKPOINT = 20
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass
-class _Sapling:
-    """A tree being grown. `leaves` holds the node number and `regions` the bins of each leaf."""
-
-    searches_all: bool
-    regions: list[int]
-    leaves: list[int] = field(default_factory=lambda: [0])
-    nodes: list[Node] = field(default_factory=lambda: [Node()])
-    depth: int = 0
-
-    def split(self, leaf: int, split: Split, input_bins: int) -> None:
-        stays, moves = len(self.nodes), len(self.nodes) + 1
-        missing = moves if split.takes_missing else stays
-        self.nodes[self.leaves[leaf]] = Node(split.slot, split.threshold, stays, moves, missing)
-        self.nodes += [Node()] * 2
-        moved = Bins.span(split.start, split.stop)
-        self.regions.append(self.regions[leaf] & (moved | ~input_bins))
-        self.regions[leaf] &= ~moved
-        self.leaves.append(moves)
-        self.leaves[leaf] = stays
-
-    def finish(self, values: list[float]) -> list[Node]:
-        for number, value in zip(self.leaves, values):
-            self.nodes[number] = Node(leaf=value)
-        return self.nodes
-
-
-def fit_forests(
-    rows: DataFrame,
-    n_rows: int,
-    positive_share: float,
-    preprocessor: Preprocessor,
-    variants: Iterable[Parameters],
-) -> list[Forest]:
-    """Fit trees to the `label` of the rows, once for each set of parameters."""
+def fit_forest(
+    rows: DataFrame, positive_share: float, slots: SlotTable, parameters: Parameters
+) -> Forest:
+    """Fit trees, which test the numbered slots, to the `label` of the rows."""
     share = min(max(positive_share, 1e-6), 1 - 1e-6)
     base_margin = math.log(share / (1 - share))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS)
+    # A category with too few rows to fill a leaf can never win a split, and needs no bin.
+    categories = slots.coded_categories(parameters.min_child_weight / _MAX_ROW_CURVATURE)
+    distinct = (
+        slots.with_inputs(rows, categories)
+        .groupBy("inputs")
+        .agg(F.count("*").alias("copies"), F.sum("label").alias("positives"))
     )
-    n_blocks = max(partitions, math.ceil(n_rows / BLOCK_ROWS))
-    enable_checkpoints(rows.sparkSession)
-    forests = []
-    with cached(_shuffled_examples(rows, preprocessor, partitions)) as examples:
-        for parameters in variants:
-            bins, splits = candidate_splits(examples, preprocessor, parameters)
-            grower = _Grower(bins, splits, parameters, n_blocks)
-            trees = grower.grow(_blocks(examples, bins, base_margin))
-            forests.append(Forest(base_margin, dict(enumerate(trees))))
-    return forests
-
-
-class _Grower:
-    """Runs the passes and keeps the trees between them."""
-
-    def __init__(
-        self, bins: Bins, splits: list[Split], parameters: Parameters, n_blocks: int
-    ) -> None:
-        self._bins, self._splits, self._parameters = bins, splits, parameters
-        self._step = NewtonStep(
+    with cached(distinct) as examples:
+        bins, splits = candidate_splits(examples, slots, categories, parameters.max_bins)
+        grower = Grower(
+            bins.count,
+            *np.array([split[:3] for split in splits], np.intp).reshape(-1, 3).T,
             parameters.eta,
+            parameters.max_depth,
             parameters.reg_lambda,
-            parameters.max_delta_step,
             parameters.min_child_weight,
-            n_blocks,
-        )
-        self._input_of_bin = np.repeat(np.arange(len(bins.cuts)), np.diff(bins.starts))
-        self._input_bins = [Bins.span(*ends) for ends in zip(bins.starts, bins.starts[1:])]
-        self._search = SplitSearch(self._input_of_bin, *np.array([s[:2] for s in splits]).T)
-        self._random = np.random.default_rng(parameters.seed)
-        bytes_per_tree = 2**parameters.max_depth * bins.count * np.dtype(complex).itemsize
-        self._wave = max(1, min(parameters.trees_per_wave, MAX_SUMS_BYTES // bytes_per_tree))
-
-    def grow(self, blocks: RDD) -> list[list[Node]]:
-        trees, saplings, n_waves = [], [], 0
-        held = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        try:
-            while len(trees) < self._parameters.n_estimators:
-                saplings += self._next_wave(len(trees), len(saplings))
-                decisions = self._run_pass(held[-1], saplings)
-                if len(held) > 1:
-                    held.pop(0).unpersist()
-                n_grown = sum(s.depth == self._parameters.max_depth for s in saplings)
-                grown, saplings = saplings[:n_grown], saplings[n_grown:]
-                values, choices = decisions[:n_grown], decisions[n_grown:]
-                for sapling, chosen in zip(saplings, choices):
-                    self._deepen(sapling, chosen)
-                if grown:
-                    trees += map(_Sapling.finish, grown, values)
-                    _log.info("grown %d of %d trees", len(trees), self._parameters.n_estimators)
-                    wave = Scorer(self._bins, [sapling.regions for sapling in grown], values)
-                    advanced = held[-1].map(wave.add_to_margins)
-                    held.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
-                    n_waves += 1
-                    if n_waves % _WAVES_PER_CHECKPOINT == 0:
-                        advanced.checkpoint()
-        finally:
-            for rdd in held:
-                rdd.unpersist()
-        return trees
-
-    def _next_wave(self, n_finished: int, n_growing: int) -> list[_Sapling]:
-        if n_growing and self._parameters.trees_per_wave == 1:
-            return []
-        size = min(self._wave, self._parameters.n_estimators - n_finished - n_growing)
-        return [_Sapling(number == 0, [self._bins.everything]) for number in range(size)]
-
-    def _run_pass(self, blocks: RDD, saplings: list[_Sapling]) -> list[list]:
-        """Per tree, its leaf values if it is fully grown, else each leaf's chosen candidate."""
-        step, search = self._step, self._search
-        searched = [self._inputs_to_search(sapling) for sapling in saplings]
-        sum_partition = partial(
-            sum_derivatives,
-            finder=LeafFinder(self._bins.count, [sapling.regions for sapling in saplings]),
-            searched=searched,
-            input_of_bin=self._input_of_bin,
-            step=step,
         )
-
-        def decide(summed: tuple[int, np.ndarray]) -> tuple[int, list]:
-            tree, sums = summed
-            if searched[tree] is None:
-                return tree, step.leaf_values(sums).tolist()
-            return tree, search.best(sums, searched[tree], step).tolist()
-
-        reducers = min(len(saplings), blocks.getNumPartitions())
-        add_precisely = partial(np.add, dtype=complex)
-        totals = blocks.mapPartitions(sum_partition).reduceByKey(add_precisely, reducers)
-        return [decision for _, decision in sorted(totals.map(decide).collect())]
-
-    def _inputs_to_search(self, sapling: _Sapling) -> np.ndarray | None:
-        if sapling.depth == self._parameters.max_depth:
-            return None
-        n_inputs = len(self._bins.cuts)
-        return self._random.permutation(n_inputs) < n_inputs / (1 if sapling.searches_all else 2)
-
-    def _deepen(self, sapling: _Sapling, chosen: list[int]) -> None:
-        sapling.depth += 1
-        for leaf, candidate in enumerate(chosen):
-            if candidate >= 0:
-                split = self._splits[candidate]
-                sapling.split(leaf, split, self._input_bins[self._input_of_bin[split.start]])
-
-
-def _shuffled_examples(rows: DataFrame, preprocessor: Preprocessor, partitions: int) -> DataFrame:
-    """The distinct `inputs` with their `copies` and `positives`, in a random but fixed order.
-
-    Equal rows are combined before the shuffle, so copies cannot crowd a partition.
-    """
-    return (
-        preprocessor.with_inputs(rows)
-        .groupBy(F.expr(f"xxhash64({hash_arguments(preprocessor.columns)}) AS draw"), "inputs")
-        .agg(F.expr("float(count(*)) AS copies"), F.expr("float(sum(label)) AS positives"))
-        .repartition(partitions, "draw")
-        .sortWithinPartitions("draw")
-        .drop("draw")
-    )
-
-
-def _blocks(examples: DataFrame, bins: Bins, base_margin: float) -> RDD:
-    """The examples, binned and cut into blocks. Each block is a random share of the whole."""
-    bin_type, block_rows = np.min_scalar_type(bins.count), BLOCK_ROWS
-
-    def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        inputs, copies, positives = pa.concat_batches(batches).columns
-        arrays = [bins.assign(inputs), copies.to_numpy(), positives.to_numpy()]
-        return pa.record_batch([[a.tobytes()] for a in arrays], ["bins", "copies", "positives"])
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            pending.append(batch)
-            if sum(map(len, pending)) >= block_rows:
-                yield pack(pending)
-                pending = []
-        if pending:
-            yield pack(pending)
+        blocks, n_trees = _blocks(examples, bins), parameters.n_estimators
+        if blocks.getNumPartitions() == 1:
+            grow = partial(grower.grow_in_place, base_margin=base_margin, n_trees=n_trees)
+            trees = blocks.flatMap(grow).collect()
+        else:
+            enable_checkpoints(rows.sparkSession)
+            trees = list(_grow_across(blocks, grower, len(bins.cuts), base_margin, n_trees))
+    tested = {number for tree in trees for number in tree["candidate"].tolist()} - {NO_SPLIT}
+    slot_of = slots.numbers_of({splits[number].source for number in tested}, categories)
+    return Forest(base_margin, {n: _nodes(tree, splits, slot_of) for n, tree in enumerate(trees)})
+
+
+def _grow_across(
+    blocks: RDD, grower: Grower, n_inputs: int, base_margin: float, n_trees: int
+) -> Iterator[np.ndarray]:
+    def advanced(pair: tuple[Block, np.ndarray], tree: np.ndarray) -> np.ndarray:
+        block, margins = pair
+        return margins + tree["value"].take(block.leaves(tree))
+
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    earlier = margins = blocks.map(lambda block: np.full(len(block.bins), base_margin))
+    try:
+        for number in range(1, n_trees + 1):
+            rows = blocks.zip(margins)
+            tree = grower.grow_tree(n_inputs, partial(_sum_histograms, rows, grower.n_bins))
+            yield tree
+            earlier.unpersist()
+            earlier, margins = margins, rows.map(partial(advanced, tree=tree))
+            margins.persist(StorageLevel.MEMORY_AND_DISK)
+            if number % _TREES_PER_CHECKPOINT == 0:
+                _log.info("grown %d of %d trees", number, n_trees)
+                margins.checkpoint()
+    finally:
+        for held in (blocks, earlier, margins):
+            held.unpersist()
+
+
+def _sum_histograms(rows: RDD, n_bins: int, tree: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    def of_block(pair: tuple[Block, np.ndarray]) -> np.ndarray:
+        block, margins = pair
+        return block.histograms(block.derivatives(margins), block.leaves(tree), wanted, n_bins)
+
+    depth = max(2, math.ceil(math.log(rows.getNumPartitions(), _REDUCER_FAN_IN)))
+    return rows.map(of_block).treeReduce(np.add, depth)
+
+
+def _blocks(examples: DataFrame, bins: Bins) -> RDD:
+    """The binned examples, one block per partition."""
+    bin_type, names = np.min_scalar_type(bins.count), list(Block._fields)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [
+            (bins.assign(inputs).T, copies.to_numpy(), positives.to_numpy())
+            for inputs, copies, positives in (batch.columns for batch in batches)
+        ]
+        if parts:
+            yield pa.record_batch([[np.concatenate(part).tobytes()] for part in zip(*parts)], names)
 
     def unpack(row: Row) -> Block:
-        copies, positives = (np.frombuffer(raw, np.float32) for raw in row[1:])
-        assigned = np.frombuffer(row.bins, bin_type).reshape(-1, len(copies))
-        return assigned, copies, positives, np.full(len(copies), base_margin)
-
-    packed = examples.mapInArrow(pack_partition, "bins binary, copies binary, positives binary")
-    return packed.rdd.map(unpack)
+        copies, positives = (np.frombuffer(raw, np.int64).astype(float) for raw in row[1:])
+        return Block(np.frombuffer(row.bins, bin_type).reshape(len(copies), -1), copies, positives)
+
+    dealt = examples.repartition(math.ceil(examples.count() / BLOCK_ROWS), "inputs")
+    return dealt.mapInArrow(pack, "bins binary, copies binary, positives binary").rdd.map(unpack)
+
+
+def _nodes(tree: np.ndarray, splits: list[Split], slot_of: dict) -> list[Node]:
+    nodes = []
+    for candidate, *_, child, value in tree.tolist():
+        if candidate == NO_SPLIT:
+            nodes.append(Node(leaf=value))
+        else:
+            split = splits[candidate]
+            branches = child, child + 1, child + split.takes_missing
+            nodes.append(Node(slot_of[split.source], split.threshold, *branches))
+    return nodes

@@ -3,73 +3,79 @@
 import sys
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.ml.kernels import Bins
-from staycast.ml.preprocessing import Preprocessor, Source
-from staycast.operators.statistics import bin_edges
-from staycast.settings import Parameters
-
-# The curvature of the log loss, p * (1 - p), is at most this for one row.
-_MAX_ROW_CURVATURE = 0.25
+from staycast.ml.preprocessing import Source
+from staycast.ml.slot_table import SlotTable
+from staycast.operators.timeline import along_key, next_value, running_sum
+from staycast.sources.scratch import cached
 
 
 class Split(NamedTuple):
-    """A candidate: the bins that it sends to the new leaf, and the same as a test of a slot."""
+    """A candidate: the bins of an input that it moves, and the same as a test of a slot."""
 
+    input: int
     start: int
     stop: int
-    slot: int
     threshold: float
     takes_missing: bool
+    code: int | None = None
+
+    @property
+    def source(self) -> Source:
+        return Source(self.input, self.code)
 
 
 def candidate_splits(
-    examples: DataFrame, preprocessor: Preprocessor, parameters: Parameters
+    examples: DataFrame, slots: SlotTable, categories: DataFrame, max_bins: int
 ) -> tuple[Bins, list[Split]]:
     """Each category against the rest, and each cut of a number with missing values on either side.
 
-    The examples have `inputs` and `copies`. A number is cut midway between its quantiles.
+    The examples have `inputs` and `copies`, and `categories` are the coded ones.
     """
-    observed = examples.select("copies", F.posexplode("inputs").alias("feature", "number"))
-    is_numeric = F.col("feature").isin([s.input for s in preprocessor.sources if s.code is None])
-    categories = _useful_categories(observed.where(~is_numeric), preprocessor, parameters)
-
-    cuts = [[] for _ in preprocessor.inputs]
-    for number, code in categories:
-        cuts[number] += [code, code + 1]
-    for row in bin_edges(observed.where(is_numeric), parameters.max_bins).collect():
-        edges = np.unique(row.edges or [])
-        cuts[row.feature] = edges[:-1] / 2 + edges[1:] / 2
+    n_categorical = len(slots.categorical)
+    n_codes = dict(categories.groupBy("input").count().collect())
+    cuts = [range(1, n_codes.get(number, 0)) for number in range(n_categorical)]
+    cuts += [[] for _ in slots.numeric]
+    for number, cut in _numeric_cuts(examples, n_categorical, max_bins):
+        cuts[number].append(cut)
     bins = Bins(cuts)
 
     splits = []
-    for slot, (number, code) in enumerate(preprocessor.sources):
-        end = bins.starts[number + 1]
-        if code is None:
-            for start, cut in enumerate(bins.cuts[number].tolist(), bins.starts[number] + 1):
-                splits.append(Split(start, end, slot, cut, takes_missing=True))
-                splits.append(Split(start, end - 1, slot, cut, takes_missing=False))
-            splits.append(Split(end - 1, end, slot, sys.float_info.max, takes_missing=True))
-        elif (number, code) in categories:
-            start = bins.of(number, code)
-            splits.append(Split(start, start + 1, slot, 0.5, takes_missing=False))
+    for number, (first, end) in enumerate(zip(bins.starts, bins.starts[1:])):
+        if number < n_categorical:
+            codes = range(n_codes.get(number, 0))
+            splits += [Split(number, first + c, first + c + 1, 0.5, False, c) for c in codes]
+            continue
+        for start, cut in enumerate(bins.cuts[number].tolist(), first + 1):
+            splits.append(Split(number, start, end, cut, takes_missing=True))
+            splits.append(Split(number, start, end - 1, cut, takes_missing=False))
+        splits.append(Split(number, end - 1, end, sys.float_info.max, takes_missing=True))
     return bins, splits
 
 
-def _useful_categories(
-    observed: DataFrame, preprocessor: Preprocessor, parameters: Parameters
-) -> set[Source]:
-    """The categories, without those that have too few rows to ever fill a leaf if there are many.
+def _numeric_cuts(examples: DataFrame, first_numeric: int, max_bins: int) -> list[tuple]:
+    """The lowest value of each bin but the first, by input.
 
-    Leaving those out changes no tree. Each feature keeps its first, so that it has a candidate.
+    Values that are few enough have a bin each. Otherwise bins end at the exact quantiles of all
+    rows, copies included, so no cut depends on how the table is laid out.
     """
-    categories = {source for source in preprocessor.sources if source.code is not None}
-    if len(categories) <= parameters.max_bins:
-        return categories
-    counts = observed.groupBy("feature", "number").agg(F.sum("copies").alias("n_rows"))
-    frequent = counts.where(F.col("n_rows") * _MAX_ROW_CURVATURE >= parameters.min_child_weight)
-    useful = {Source(row.feature, int(row.number)) for row in frequent.collect()}
-    return useful | {source for source in categories if source.code == 0}
+    counts = (
+        examples.select("copies", F.posexplode("inputs").alias("input", "value"))
+        .where((F.col("input") >= first_numeric) & ~F.isnan("value") & F.isnotnull("value"))
+        .groupBy("input", "value")
+        .agg(F.sum("copies").alias("n"))
+    )
+    n, value = F.col("n"), F.col("value")
+    ends_bin = f"through * {max_bins} DIV total > (through - n) * {max_bins} DIV total"
+    with cached(counts):
+        per_input = counts.groupBy("input").agg(F.sum(n).alias("total"), F.count(n).alias("values"))
+        return (
+            along_key(counts, "input", ["value"], through=running_sum(n), cut=next_value(value))
+            .join(F.broadcast(per_input), "input")
+            .where(f"cut IS NOT NULL AND (values <= {max_bins} OR {ends_bin})")
+            .select("input", "cut")
+            .collect()
+        )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staycast.ml.preprocessing import ONE_HOT, SCALED, Preprocessor
 from staycast.operators.statistics import numeric_moments, observations
+from staycast.sources.scratch import materialized
 
 
 def unseen_categories(records: DataFrame, preprocessor: Preprocessor) -> DataFrame:
@@ -15,10 +16,12 @@ def unseen_categories(records: DataFrame, preprocessor: Preprocessor) -> DataFra
     # As a struct the key is never null, so a slot for the null category matches too.
     slot = F.struct("feature", "category").alias("slot")
     features, known = _slots(records, preprocessor, ONE_HOT)
+    # Once stored, the slots have their true size, by which Spark decides on a broadcast.
+    known = materialized(known.select(slot), "slots")
     return (
         observations(records, features, [], "request_id", "sent_at")
         .select("*", slot)
-        .join(known.select(slot), "slot", "anti")
+        .join(known, "slot", "anti")
         .groupBy("feature", "category")
         .agg(
             F.count("*").alias("n_records"),
@@ -38,7 +41,6 @@ def numeric_shift(records: DataFrame, preprocessor: Preprocessor, *per: str) ->
 
 
 def _slots(records: DataFrame, preprocessor: Preprocessor, kind: str) -> tuple[list, DataFrame]:
-    """The features of a kind and their slots, broadcast: there are at most `MAX_SLOTS`."""
+    """The features of a kind and their slots."""
     features = dict.fromkeys(slot.feature for slot in preprocessor.inputs if slot.kind == kind)
-    table = preprocessor.to_table(records.sparkSession).where(F.col("kind") == kind)
-    return list(features), F.broadcast(table)
+    return list(features), preprocessor.to_table(records.sparkSession).where(F.col("kind") == kind)

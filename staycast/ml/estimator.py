@@ -1,10 +1,12 @@
 """The classifier as a `pyspark.ml` stage, for use in a `Pipeline` or with Spark's tuning tools."""
 
+import json
 from dataclasses import replace
 
 from pyspark import ml
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,22 @@ from staycast.ml.model import Model
 from staycast.settings import Settings
 
 
-class BoostedTreesModel(ml.Model):
-    """Adds `probability` and `prediction` in MLlib's types. To save it, register its `model`."""
+class BoostedTreesModel(ml.Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds `probability` and `prediction` in MLlib's types. It is saved like any other stage."""
 
-    def __init__(self, model: Model) -> None:
+    definition = Param(Params._dummy(), "definition", "the model as JSON", TypeConverters.toString)
+
+    def __init__(self, model: Model | None = None) -> None:
         super().__init__()
-        self.model = model
+        if model is not None:
+            self._set(definition=json.dumps(model.to_json()))
+
+    @property
+    def model(self) -> Model:
+        return Model.from_json(json.loads(self.getOrDefault(self.definition)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.model.score(dataset)
+        scored = self.model.score_checked(dataset)
         per_class = array_to_vector(F.array(1 - scored["probability"], scored["probability"]))
         prediction = scored["prediction"].cast("double")
         return scored.withColumns({"probability": per_class, "prediction": prediction})

@@ -1,18 +1,18 @@
 """Boosted trees as the registry stores them, and their translation for fast scoring."""
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
-from staycast.ml.kernels import Bins, Scorer
+from staycast.ml.kernels import Bins, MaskScorer, Scorer, WalkingScorer
 from staycast.ml.preprocessing import Preprocessor
 
 LEAF = -1
 
-# A scorer is sent to every executor. The production model needs a few megabytes.
-MAX_SCORER_BYTES = 1 << 30
+# A scorer is sent to every task. Trees whose bit masks would outgrow this are walked instead.
+MAX_MASK_BYTES = 64 << 20
 
 
 class Node(NamedTuple):
@@ -36,15 +36,28 @@ class Forest:
     base_margin: float
     trees: dict[int, list[Node]]
 
+    @property
+    def tested_slots(self) -> set[int]:
+        return {node.slot for nodes in self.trees.values() for node in nodes} - {LEAF}
+
+    def with_slots(self, numbers: Iterable[int]) -> "Forest":
+        """The same trees for a preprocessor that has only these of the slots, in this order."""
+        new = {old: number for number, old in enumerate(numbers)} | {LEAF: LEAF}
+        trees = {
+            tree_no: [Node(new[node.slot], *node[1:]) for node in nodes]
+            for tree_no, nodes in self.trees.items()
+        }
+        return Forest(self.base_margin, trees)
+
     def scorer(self, preprocessor: Preprocessor) -> Scorer:
-        """The trees as regions of the preprocessor's inputs."""
+        """The trees, ready to be applied to the preprocessor's inputs."""
         bins = self._bins(preprocessor)
-        outcomes = cache(lambda slot, threshold: _outcomes(bins, preprocessor, slot, threshold))
         n_leaves = sum(node.slot == LEAF for nodes in self.trees.values() for node in nodes)
-        if bins.count * (n_leaves + 64 * len(self.trees)) // 8 > MAX_SCORER_BYTES:
-            raise ValueError("the model is too large to be sent to every executor")
+        if bins.count * (n_leaves + 64 * len(self.trees)) // 8 > MAX_MASK_BYTES:
+            return WalkingScorer(list(self.trees.values()), preprocessor.sources)
+        outcomes = cache(lambda slot, threshold: _outcomes(bins, preprocessor, slot, threshold))
         trees = [_leaves(nodes, bins.everything, outcomes) for nodes in self.trees.values()]
-        return Scorer(bins, [list(tree) for tree in trees], [list(tree.values()) for tree in trees])
+        return MaskScorer(bins, list(map(list, trees)), [list(tree.values()) for tree in trees])
 
     def _bins(self, preprocessor: Preprocessor) -> Bins:
         """The coarsest bins within which no test of the trees changes its outcome."""

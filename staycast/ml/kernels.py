@@ -1,4 +1,4 @@
-"""The NumPy steps that tasks apply to their own rows while trees are scored or grown.
+"""The NumPy steps that tasks apply to their own rows while trees are scored.
 
 This module imports nothing else from the package and travels with the tasks, so executors do not
 need the package installed.
@@ -6,8 +6,6 @@ need the package installed.
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +16,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows are processed in runs whose working arrays stay in the processor's cache.
 _RUN_BYTES = 256 * 1024
 
-# Distinct training rows: their bins (input x row), number of copies, copies labelled 1, margins.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-
 
 class Bins:
     """Numbers the intervals between the cuts of all inputs, and a last one per input for missing.
@@ -92,152 +87,55 @@ class LeafFinder:
             word_numbers = hits - np.arange(0, words.size, words.shape[1])[:, None]
             yield run, self._first_leaf[word_numbers] + np.bitwise_count(words.take(hits) - 1)
 
-    def all_leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf numbers of all rows (tree x row)."""
-        shape = len(self.n_leaves), bins.shape[1]
-        leaves = np.empty(shape, np.min_scalar_type(max(self.n_leaves)))
-        for run, found in self.leaves(bins):
-            leaves[:, run] = found.T
-        return leaves
-
 
-class Scorer:
+class MaskScorer:
     """Evaluates trees that are given as the regions and the values of their leaves."""
 
     def __init__(
         self, bins: Bins, regions: Sequence[Sequence[int]], values: Sequence[Sequence[float]]
     ) -> None:
-        self.bins = bins
+        self._bins = bins
         self._finder = LeafFinder(bins.count, regions)
         self._values = np.array([value for tree in values for value in tree], dtype=float)
         self._first_value = np.cumsum([0, *self._finder.n_leaves])[:-1]
 
-    def yields(self, bins: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    def yields(self, inputs: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         """Runs of rows, each with what the trees yield (row x tree)."""
-        for run, leaves in self._finder.leaves(bins):
+        for run, leaves in self._finder.leaves(self._bins.assign(inputs)):
             yield run, self._values.take(leaves + self._first_value)
 
-    def total(self, bins: np.ndarray) -> np.ndarray:
-        """The sum over all trees, per row."""
-        totals = np.empty(bins.shape[1])
-        for run, yields in self.yields(bins):
-            totals[run] = yields.sum(axis=1)
-        return totals
-
-    def add_to_margins(self, block: Block) -> Block:
-        bins, copies, positives, margins = block
-        return bins, copies, positives, margins + self.total(bins)
 
+class WalkingScorer:
+    """Evaluates trees node by node. This is slower, but takes no more room than the nodes.
 
-@dataclass(frozen=True)
-class NewtonStep:
-    """Second-order steps on the log loss (Chen and Guestrin, KDD 2016).
-
-    Gradient and curvature travel as the real and the imaginary part of one number, which lets
-    NumPy add up both in one sweep.
+    A node is its slot, threshold, three branches and value. A source is a slot's input and code.
     """
 
-    eta: float
-    reg_lambda: float
-    max_delta_step: float
-    min_child_weight: float
-    n_blocks: int
+    def __init__(self, trees: Sequence[Sequence[tuple]], sources: Sequence[tuple]) -> None:
+        sizes = [len(nodes) for nodes in trees]
+        table = np.array([node for nodes in trees for node in nodes], dtype=float)
+        slots = table[:, 0].astype(np.intp)
+        self._roots = np.cumsum([0, *sizes])[:-1]
+        self._thresholds, self._values = table[:, 1], table[:, 5]
+        self._branches = table[:, 2:5].astype(np.intp) + self._roots.repeat(sizes)[:, None]
+        self._branches[slots < 0] = np.flatnonzero(slots < 0)[:, None]
+        inputs, self._codes = np.array(sources, dtype=float)[slots].T
+        self._inputs = inputs.astype(np.intp)
+
+    def yields(self, inputs: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of rows, each with what the trees yield (row x tree)."""
+        rows = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), -1)
+        length = max(16, _RUN_BYTES // self._roots.nbytes)
+        for start in range(0, len(rows), length):
+            run = slice(start, start + length)
+            nodes, lower = None, np.tile(self._roots, (len(rows[run]), 1))
+            while not np.array_equal(nodes, lower):
+                nodes, codes = lower, self._codes[lower]
+                values = np.take_along_axis(rows[run], self._inputs[nodes], axis=1)
+                values = np.where(np.isnan(codes), values, values == codes)
+                branch = np.where(np.isnan(values), 2, values >= self._thresholds[nodes])
+                lower = self._branches[nodes, branch]
+            yield run, self._values[nodes]
+
 
-    @staticmethod
-    def derivatives(block: Block) -> np.ndarray:
-        _, copies, positives, margins = block
-        probability = 0.5 + 0.5 * np.tanh(margins / 2)
-        expected = copies * probability
-        return (expected - positives) + 1j * (expected * (1 - probability))
-
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        bound = self.eta * self.max_delta_step
-        return self._unbounded(sums).clip(-bound, bound)
-
-    def anticipate(self, block: Block, leaves: np.ndarray, total: np.ndarray) -> Block:
-        """Add the block's sum per leaf to `total`, and return the block as the tree will leave it.
-
-        The leaf values are not known until all blocks are summed, so the block estimates them. It
-        moves its margins only as far as its own rows justify. In a leaf of which it holds few rows
-        that is too little, and many trees in a row would repeat one correction until it
-        overshoots. So the rest of the expected step is taken off the gradients directly.
-        """
-        bins, copies, positives, margins = block
-        derivatives = self.derivatives(block)
-        own = np.zeros_like(total)
-        np.add.at(own, leaves, derivatives)
-        total += own
-        justified = self.leaf_values(own)
-        rest = self._unbounded(own * self.n_blocks) - justified
-        explained = derivatives.imag * rest[leaves]
-        return bins, copies, positives - explained, margins + justified[leaves]
-
-    def gains(self, parent: np.ndarray, right: np.ndarray) -> np.ndarray:
-        left = parent - right
-        gain = self._worth(left) + self._worth(right) - self._worth(parent)
-        return np.where(np.minimum(left.imag, right.imag) >= self.min_child_weight, gain, 0.0)
-
-    def _unbounded(self, sums: np.ndarray) -> np.ndarray:
-        return -self.eta * sums.real / (sums.imag + self.reg_lambda)
-
-    def _worth(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + self.reg_lambda)
-
-
-def sum_derivatives(
-    blocks: Iterable[Block],
-    finder: LeafFinder,
-    searched: Sequence[np.ndarray | None],
-    input_of_bin: np.ndarray,
-    step: NewtonStep,
-) -> Iterator[tuple[int, np.ndarray]]:
-    """One partition's sums for each tree of the finder.
-
-    A tree that `searched` gives no inputs is fully grown and gets a sum per leaf. These trees come
-    first, and those after each see only what it leaves unexplained. Any other tree gets a sum per
-    leaf and bin of its inputs.
-    """
-    n_bins = len(input_of_bin)
-    sums = [
-        np.zeros(n_leaves if inputs is None else n_leaves * n_bins, complex)
-        for n_leaves, inputs in zip(finder.n_leaves, searched)
-    ]
-    for block in blocks:
-        bins, derivatives = block[0], None
-        for total, leaves, inputs in zip(sums, finder.all_leaves(bins), searched):
-            if inputs is None:
-                block = step.anticipate(block, leaves.astype(np.intp), total)
-                continue
-            if derivatives is None:
-                derivatives = step.derivatives(block)
-            first_cells = leaves.astype(np.intp) * n_bins
-            for column in compress(bins, inputs):
-                np.add.at(total, first_cells + column, derivatives)
-    for tree, (total, inputs) in enumerate(zip(sums, searched)):
-        if inputs is not None:
-            total = total.reshape(-1, n_bins).compress(inputs[input_of_bin], 1).astype(np.complex64)
-        yield tree, total
-
-
-@dataclass(frozen=True)
-class SplitSearch:
-    """The candidate splits. Each sends the bins from `start` up to `stop` to a new leaf."""
-
-    input_of_bin: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-    min_gain: float = 1e-6
-
-    def best(self, sums: np.ndarray, inputs: np.ndarray, step: NewtonStep) -> np.ndarray:
-        """Each leaf's best candidate on the inputs, or -1, from its sums over all rows."""
-        usable = np.flatnonzero(inputs[self.input_of_bin[self.start]])
-        is_summed = inputs[self.input_of_bin]
-        column = np.concatenate([[0], np.cumsum(is_summed)])
-        running = np.zeros((len(sums), sums.shape[1] + 1), complex)
-        np.cumsum(sums, axis=1, dtype=complex, out=running[:, 1:])
-        edges = self.input_of_bin[is_summed].searchsorted(np.arange(len(inputs) + 1))
-        parent = np.diff(running[:, edges]).take(self.input_of_bin[self.start[usable]], 1)
-        right = running.take(column[self.stop[usable]], 1)
-        right -= running.take(column[self.start[usable]], 1)
-        gains = step.gains(parent, right)
-        return np.where(gains.max(axis=1) > self.min_gain, usable[gains.argmax(axis=1)], -1)
+Scorer = MaskScorer | WalkingScorer

@@ -1,7 +1,7 @@
 """Preprocessing and classifier as one unit."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -9,16 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.ml.boosting import fit_forests
-from staycast.ml.forest import Forest
+from staycast.ml.boosting import fit_forest
+from staycast.ml.forest import Forest, Node
 from staycast.ml.kernels import Scorer
-from staycast.ml.preprocessing import Preprocessor
+from staycast.ml.preprocessing import Preprocessor, Slot
 from staycast.ml.signature import Signature
-from staycast.operators.columns import labelled
+from staycast.ml.slot_table import SlotTable
+from staycast.operators.columns import labelled, require_columns
 from staycast.operators.features import FeatureSpec, TableByName
 from staycast.operators.metrics import pooled_aggregates
 from staycast.operators.sizing import spread
 from staycast.settings import Parameters, Settings
+from staycast.sources.location import Location
+from staycast.sources.scratch import scratch_scope
 
 _STAGE_SUMS = "tree_no int, tp bigint, fp bigint, fn bigint, tn bigint, loss double"
 
@@ -45,27 +48,65 @@ class Model:
 
         The rows are read several times, so cache them if they are costly to compute.
         """
-        return cls.fit_each(rows, settings, [parameters or settings.parameters])[0]
-
-    @classmethod
-    def fit_each(
-        cls, rows: DataFrame, settings: Settings, variants: Iterable[Parameters]
-    ) -> list["Model"]:
-        """`fit` once per set of parameters, preparing the rows only once."""
         settings.check_columns(rows.schema)
         examples = labelled(rows, settings.target)
         n_rows, share = examples.selectExpr("count(*)", "avg(label)").first()
         if n_rows == 0:
             raise ValueError("there are no labelled rows to learn from")
-        preprocessor = Preprocessor.fit(examples, settings.cat_features, settings.num_features)
-        forests = fit_forests(examples, n_rows, share, preprocessor, variants)
-        return [cls(preprocessor, forest, n_rows) for forest in forests]
+        with scratch_scope():
+            slots = SlotTable.fit(examples, settings.cat_features, settings.num_features)
+            forest = fit_forest(examples, share, slots, parameters or settings.parameters)
+            listed = slots.listed(forest.tested_slots)
+        return cls(Preprocessor(tuple(listed.values())), forest.with_slots(listed), n_rows)
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "Model":
+        trees = {tree_no: list(map(Node._make, nodes)) for tree_no, nodes in saved["trees"]}
+        preprocessor = Preprocessor(tuple(map(Slot._make, saved["slots"])))
+        return cls(preprocessor, Forest(saved["base_margin"], trees)).with_details(saved)
+
+    def to_json(self) -> dict:
+        return {
+            **self.details(),
+            "slots": self.preprocessor.slots,
+            "base_margin": self.forest.base_margin,
+            "trees": list(self.forest.trees.items()),
+        }
+
+    def details(self) -> dict:
+        """All but preprocessor and trees, as JSON."""
+        return {
+            "train_rows": self.train_rows,
+            "signature": self.signature and self.signature.to_json(),
+            "features": self.features and asdict(self.features),
+        }
+
+    def with_details(self, saved: dict) -> "Model":
+        signature = saved["signature"] and Signature.from_json(saved["signature"])
+        features = saved["features"] and FeatureSpec.from_dict(saved["features"])
+        return Model(self.preprocessor, self.forest, saved["train_rows"], signature, features)
+
+    @classmethod
+    def load(cls, folder: Location) -> "Model":
+        return cls.from_json((folder / "model.json").read_json())
+
+    def save(self, folder: Location) -> None:
+        """Write the whole model to a new folder, which is all that `load` needs."""
+        with folder.publishing() as draft:
+            (draft / "model.json").write_json(self.to_json())
 
     @property
     def columns(self) -> list[str]:
         """The columns that `score` reads."""
         return self.preprocessor.columns
 
+    @property
+    def supplied_columns(self) -> list[str]:
+        """The columns that `score_with_features` reads."""
+        features = self.features or FeatureSpec()
+        needed = dict.fromkeys([*self.columns, *features.inputs])
+        return [name for name in needed if name not in features.outputs]
+
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add the `probability` of class 1 and the `prediction`, both named with the prefix.
 
@@ -75,10 +116,13 @@ class Model:
 
         @F.arrow_udf("double")
         def margin(inputs: pa.Array) -> pa.Array:
-            return pa.array(base_margin + scorer.total(scorer.bins.assign(inputs)))
+            totals = np.empty(len(inputs))
+            for run, yields in scorer.yields(inputs):
+                totals[run] = yields.sum(axis=1)
+            return pa.array(base_margin + totals)
 
         return (
-            self.preprocessor.with_inputs(rows)
+            self.preprocessor.with_inputs(rows, self.forest.tested_slots)
             .withColumn("_margin", margin("inputs"))
             .selectExpr(
                 "* EXCEPT (inputs, _margin)",
@@ -87,12 +131,26 @@ class Model:
             )
         )
 
-    def score_with_features(self, rows: DataFrame, tables: TableByName) -> DataFrame:
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        """Add only the derived features, for rows with their own values of the stored ones."""
+        for feature in self.features.derived if self.features else ():
+            rows = feature.add_to(rows)
+        return rows
+
+    def score_with_features(self, rows: DataFrame, tables: TableByName | None) -> DataFrame:
         """`score` after fetching and deriving `features`, which replace the rows' own values."""
         if self.features is None:
             return self.score(rows)
+        if tables is None:
+            raise ValueError("this model looks features up, so it needs their tables")
         return self.score(self.features.add_to(rows.drop(*self.features.outputs), tables))
 
+    def score_checked(self, rows: DataFrame, tables: TableByName | None = None) -> DataFrame:
+        """`score_with_features`, after refusing a table that lacks an input of the signature."""
+        if self.signature is not None:
+            require_columns(rows, self.signature.schema.names)
+        return self.score_with_features(rows, tables)
+
     def evaluate_stages(self, rows: DataFrame) -> DataFrame:
         """Counts, accuracy, precision and `log_loss` of the trees up to each `tree_no`.
 
@@ -108,7 +166,7 @@ class Model:
                 is_positive = batch["label"].to_numpy() == 1
                 positives += is_positive.sum()
                 negatives += (~is_positive).sum()
-                for run, yields in scorer.yields(scorer.bins.assign(batch["inputs"])):
+                for run, yields in scorer.yields(batch["inputs"]):
                     margins = base_margin + yields.cumsum(axis=1)
                     tp += (margins[is_positive[run]] > 0).sum(axis=0)
                     fp += (margins[~is_positive[run]] > 0).sum(axis=0)
@@ -118,7 +176,7 @@ class Model:
             yield pa.record_batch({"tree_no": tree_numbers, **counts, "loss": loss})
 
         return (
-            self.preprocessor.with_inputs(spread(rows))
+            self.preprocessor.with_inputs(spread(rows), self.forest.tested_slots)
             .select("inputs", "label")
             .mapInArrow(sum_stages, _STAGE_SUMS)
             .groupBy("tree_no")

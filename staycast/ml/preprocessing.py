@@ -1,29 +1,28 @@
 """One-hot encoding and standardization, fitted by aggregates and applied as expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.sql_text import finite, literal, quoted
 from staycast.functions.values import array_literal
 from staycast.operators.columns import refuse_clashes, require_columns
+from staycast.operators.joins import lookup
 from staycast.operators.statistics import feature_statistics
 from staycast.schema import INT, SLOT, STRING, struct_of, types_of
-from staycast.sources.scratch import small_table
+from staycast.sources.scratch import materialized, small_table
 
 ONE_HOT, SCALED = "one_hot", "scaled"
 
-# A model holds its slots in memory. More than this means that an identifier was named a category.
-MAX_SLOTS = 200_000
-
 # Longer vocabularies are matched by a hash join, shorter ones by scanning a constant array.
 MAX_INLINE_CATEGORIES = 128
 
+_CODES = struct_of(category=STRING, code=INT)
+
 
 class Slot(NamedTuple):
     """One position of the feature vector."""
@@ -34,6 +33,11 @@ class Slot(NamedTuple):
     mean: float | None = 0.0
     scale: float = 1.0
 
+    @property
+    def scaled(self) -> str:
+        """SQL for the value of a scaled slot."""
+        return f"({finite(quoted(self.feature))} - {literal(self.mean)}) / {literal(self.scale)}"
+
 
 class Source(NamedTuple):
     """The input that a slot is read from and, for a one-hot slot, the code that makes it 1."""
@@ -44,34 +48,19 @@ class Source(NamedTuple):
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted preprocessing.
+    """The fitted preprocessing that a model carries. `SlotTable` fits it and makes vectors.
 
     Trees read a row in its compact form, `inputs`: one number per feature, where a categorical
-    feature is the code of its category. The one-hot vector is spelled out only by `transform`.
+    feature is the code of its category.
     """
 
     slots: tuple[Slot, ...]
 
-    def __post_init__(self) -> None:
-        if len(self.slots) > MAX_SLOTS:
-            raise ValueError(f"a model cannot have more than {MAX_SLOTS} categories")
-
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
-    ) -> "Preprocessor":
-        """A slot per category, in code point order with null last, then one per number."""
-        return cls._in_order(fitted_slots(rows, categorical, numeric), "place")
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "Preprocessor":
-        """The inverse of `to_table`."""
-        return cls._in_order(table, "slot")
-
     @classmethod
-    def _in_order(cls, slots: DataFrame, order: str) -> "Preprocessor":
-        rows = slots.select(*Slot._fields, order).take(MAX_SLOTS + 1)
-        return cls(tuple(Slot(*row[:-1]) for row in sorted(rows, key=itemgetter(order))))
+    def scaler(cls, rows: DataFrame, numeric: Sequence[str]) -> "Preprocessor":
+        """The standardization of numeric features alone."""
+        slots = fitted_slots(rows, [], numeric).select("place", *Slot._fields).collect()
+        return cls(tuple(Slot(*row[1:]) for row in sorted(slots)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         records = [{"slot": number, **slot._asdict()} for number, slot in enumerate(self.slots)]
@@ -99,38 +88,29 @@ class Preprocessor:
         placed = [(slot, *numbered[slot._replace(category=None)]) for slot in self.slots]
         return [Source(number, codes.get(slot.category)) for slot, number, codes in placed]
 
-    def with_inputs(self, rows: DataFrame) -> DataFrame:
-        """Add the array `inputs`, with null for a missing number and for an unseen category."""
+    def with_inputs(self, rows: DataFrame, tested: Collection[int] = ()) -> DataFrame:
+        """Add the array `inputs`. A missing number is null, as is an untested category."""
         require_columns(rows, self.columns)
         refuse_clashes(rows, ["inputs"])
-        joined, values = [], []
-        for slot, codes in self.inputs.items():
+        joined, values, needed = [], [], {self.sources[slot] for slot in tested}
+        for number, (slot, all_codes) in enumerate(self.inputs.items()):
             column = quoted(slot.feature)
+            codes = {value: code for value, code in all_codes.items() if (number, code) in needed}
             if slot.kind == SCALED:
-                values.append(f"({finite(column)} - {literal(slot.mean)}) / {literal(slot.scale)}")
-                continue
-            if len(codes) <= MAX_INLINE_CATEGORIES:
-                known = f"array({', '.join(map(literal, codes))})"
-                code = f"nullif(array_position({known}, string({column})), 0) - 1"
+                values.append(slot.scaled)
+            elif len(codes) <= MAX_INLINE_CATEGORIES:
+                known = f"array({', '.join(map(literal, [*codes, '']))})"
+                place = f"int(array_position({known}, string({column})))"
+                code = f"get(array({', '.join(map(literal, codes.values()))}), {place} - 1)"
+                values.append(f"double(if(isnull({column}), {literal(codes.get(None))}, {code}))")
             else:
-                code = f"_code_{len(joined)}"
-                joined.append(code)
-                rows = _join_codes(rows, column, codes, code)
-            values.append(f"double(if(isnull({column}), {literal(codes.get(None))}, {code}))")
+                joined.append(f"_code_{number}")
+                records = [{"category": value, "code": code} for value, code in codes.items()]
+                table = small_table(rows.sparkSession, records, _CODES)
+                rows = join_code(rows, column, materialized(table, "codes"), joined[-1])
+                values.append(f"double({joined[-1]})")
         return rows.withColumn("inputs", F.expr(f"array({', '.join(values)})")).drop(*joined)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the array `features`, with a value per slot. A missing number stays null."""
-
-        def slot_value(source: Column) -> Column:
-            value = F.get("inputs", source["input"])
-            is_hot = value.eqNullSafe(source["code"]).cast("double")
-            return F.when(source["code"].isNull(), value).otherwise(is_hot)
-
-        sources = array_literal([s._asdict() for s in self.sources], "struct<input:int, code:int>")
-        features = F.transform(sources, slot_value)
-        return self.with_inputs(rows).withColumn("features", features).drop("inputs")
-
 
 def fitted_slots(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """The slots that a table or stream implies, with their `n_values`, from one aggregate.
@@ -154,9 +134,9 @@ def fitted_slots(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[
     )
 
 
-def _join_codes(rows: DataFrame, column: str, codes: dict, name: str) -> DataFrame:
-    """Add the code of the column's category. There are at most `MAX_SLOTS` codes to broadcast."""
-    records = [{"_category": category, name: code} for category, code in codes.items()]
-    table = small_table(rows.sparkSession, records, struct_of(_category=STRING, **{name: INT}))
-    keyed = rows.withColumn("_category", F.expr(f"string({column})"))
-    return keyed.join(F.broadcast(table), "_category", "left").drop("_category")
+def join_code(rows: DataFrame, column: str, codes: DataFrame, name: str) -> DataFrame:
+    """Add, under the name, the `code` that a stored table has for the column as its `category`."""
+    # With a mark in front of every text the key is never null, so the null category matches too.
+    key = "coalesce('=' || string({}), '') AS _category"
+    table = codes.selectExpr(key.format("category"), f"code AS {name}")
+    return lookup(rows.selectExpr("*", key.format(column)), table, ["_category"]).drop("_category")

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from staycast.ml.forest import Forest, Node
 from staycast.ml.model import Model
 from staycast.ml.preprocessing import Preprocessor, Slot
-from staycast.ml.signature import Signature
 from staycast.operators.features import FeatureSpec
 from staycast.schema import MODEL_TREE, MODEL_VERSION
 from staycast.settings import Parameters
@@ -30,9 +29,11 @@ class Registry:
     """The two tables in a folder, together with the versions registered below it since.
 
     Each new version is a folder with its part of both tables, so it appears whole or not at all.
+    The two tables have no place for lookups, so `features` gives those of their models by name.
     """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, features: Mapping[str, FeatureSpec] | None = None) -> None:
+        self._features = features or {}
         self._folder = folder
         self._origin = folder / "_origin.json"
 
@@ -108,16 +109,11 @@ class Registry:
             {"model_key": model_key, "tree_no": tree_no, "nodes": nodes}
             for tree_no, nodes in model.forest.trees.items()
         ]
-        details = {
-            "train_rows": model.train_rows,
-            "signature": model.signature and model.signature.to_json(),
-            "features": model.features and asdict(model.features),
-        }
         spark = self._folder.spark
         with self._registered(name)[number].publishing() as draft:
             (draft / _VERSIONS).write_table(small_table(spark, [version], MODEL_VERSION))
             (draft / _TREES).write_table(small_table(spark, trees, MODEL_TREE))
-            (draft / _DETAILS).write_json(details)
+            (draft / _DETAILS).write_json(model.details())
             Versions.mark(draft, run_id)
         return model_key
 
@@ -138,26 +134,14 @@ class Registry:
         stored = self.trees().where(F.col("model_key").isin(list(trees))).toArrow()
         for model_key, tree_no, nodes in _unpacked(stored.sort_by("tree_no")):
             trees[model_key][tree_no] = nodes
-        return {
-            version.model_key: Model(
-                _preprocessor(version),
-                Forest(version.base_margin, trees[version.model_key]),
-                **self._details(version.model_key),
-            )
-            for version in versions
-        }
-
-    def _details(self, model_key: str) -> dict:
-        name, _, number = model_key.rpartition("/")
-        file = self._registered(name)[number] / _DETAILS
-        if not file.exists():
-            return {}
-        saved = file.read_json()
-        return {
-            "train_rows": saved["train_rows"],
-            "signature": saved["signature"] and Signature.from_json(saved["signature"]),
-            "features": saved["features"] and FeatureSpec.from_dict(saved["features"]),
-        }
+        return {each.model_key: self._model(each, trees[each.model_key]) for each in versions}
+
+    def _model(self, version: Row, trees: dict[int, list[Node]]) -> Model:
+        name, _, number = version.model_key.rpartition("/")
+        forest = Forest(version.base_margin, trees)
+        model = Model(_preprocessor(version), forest, features=self._features.get(name))
+        details = self._registered(name)[number] / _DETAILS
+        return model.with_details(details.read_json()) if details.exists() else model
 
 
 def _preprocessor(version: Row) -> Preprocessor:

@@ -1,4 +1,4 @@
-"""The fields that a model expects of the records it is asked to score."""
+"""The fields that a model expects of the records it is asked to score, and what it answers."""
 
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +22,7 @@ class Field(NamedTuple):
 @dataclass(frozen=True)
 class Signature:
     fields: tuple[Field, ...]
+    output: Field = Field("prediction", "int", 0)
 
     @classmethod
     def infer(cls, inputs: DataFrame) -> "Signature":
@@ -34,11 +35,11 @@ class Signature:
         return cls(tuple(Field(*column, n) for column, n in zip(inputs.dtypes, missing)))
 
     @classmethod
-    def from_json(cls, saved: list[dict]) -> "Signature":
-        return cls(tuple(Field(**field) for field in saved))
+    def from_json(cls, saved: dict) -> "Signature":
+        return cls(tuple(Field(**field) for field in saved["inputs"]), Field(**saved["output"]))
 
-    def to_json(self) -> list[dict]:
-        return [field._asdict() for field in self.fields]
+    def to_json(self) -> dict:
+        return {"inputs": [each._asdict() for each in self.fields], "output": self.output._asdict()}
 
     @property
     def schema(self) -> StructType:
@@ -47,6 +48,6 @@ class Signature:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The fields with their `field_no`. A field is `required` if it was never missing."""
-        records = [{"field_no": number, **field} for number, field in enumerate(self.to_json())]
+        records = [{"field_no": n, **field._asdict()} for n, field in enumerate(self.fields)]
         schema = struct_of(field_no=INT, field_name=STRING, field_type=STRING, n_missing=BIGINT)
         return small_table(spark, records, schema).selectExpr("*", "n_missing = 0 AS required")

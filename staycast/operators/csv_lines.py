@@ -1,8 +1,8 @@
 """Turning lines of CSV text into typed rows, or into the reason why they have none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staycast.functions import csv_fields
 from staycast.functions.sql_text import literal, quoted
@@ -20,11 +20,21 @@ def data_lines(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
     return filled.where(~F.col("line").eqNullSafe(F.col("header"))).drop("header")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def header_names(header: Column) -> Column:
+    """The header's names in lower case; null if any is wrongly quoted, empty or repeated."""
+    fields = csv_fields.split_fields(F.lower(header))
+    names = F.transform(fields, lambda name: F.replace(name, F.lit('""'), F.lit('"')))
+    return F.when(F.array_except(names, F.array(F.lit(""))) == names, names)
+
+
+def parse_lines(lines: DataFrame, schema: StructType, names: Column | None = None) -> DataFrame:
     """Add the schema's columns, read from `line` by position, and `reason` and `bad_column`.
 
     `reason` is null for a well-formed line, else 'quoting', 'field_count' or 'bad_number'. For
     the last, `bad_column` names the leftmost column at fault. A rejected line has no values.
+
+    Given the `header_names` of each line's file, columns are found by name instead, in any case.
+    One that a file lacks is null, and a file without usable names has the reason 'header'.
     """
     refuse_clashes(lines, [*schema.names, "reason", "bad_column"])
     values, faults = [], []
@@ -32,13 +42,23 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         text = f"get(_fields, {position})"
         values.append(f"{csv_fields.field_value(text, field.dataType)} AS {quoted(field.name)}")
         if not isinstance(field.dataType, StringType):
-            fits = f"{text} = '' OR {csv_fields.spelled_as(text, field.dataType)}"
+            fits = f"coalesce({text}, '') = '' OR {csv_fields.spelled_as(text, field.dataType)}"
             faults.append(f"if({fits}, NULL, {literal(field.name)})")
-    line, is_complete = F.col("line"), F.array_size("_fields") == len(schema)
+    line, width, is_plain = F.col("line"), len(schema), csv_fields.is_plain(F.col("line"), schema)
+    in_order, lacks_names = F.col("_split"), F.lit(False)
+    if names is not None:
+        wanted = F.transform(array_literal(schema.names, "string"), lambda name: F.lower(name))
+        in_order = F.transform(
+            wanted, lambda name: F.get("_split", F.array_position(names, name).cast("int") - 1)
+        )
+        width, is_plain = F.array_size(names), names.eqNullSafe(wanted) & is_plain
+        lacks_names = names.isNull()
+    is_complete = F.array_size("_split") == width
     first_fault = F.expr(f"string(get(array_compact(array({', '.join(faults)})), 0))")
     reason = (
         F.when(F.col("_plain"), None)
-        .when(F.isnull("_fields"), "quoting")
+        .when(lacks_names, "header")
+        .when(F.isnull("_split"), "quoting")
         .when(~is_complete, "field_count")
         .when(F.isnotnull("bad_column"), "bad_number")
     )
@@ -46,14 +66,15 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         F.isnull("reason"), F.expr(f"struct({', '.join(values)})")
     )
     # Only the few lines that are not plain are taken apart field by field.
-    judged = with_costly_column(lines, "_plain", csv_fields.is_plain(line, schema))
+    judged = with_costly_column(lines, "_plain", is_plain)
     fields = F.when(~F.col("_plain"), csv_fields.split_fields(line))
     return (
-        with_costly_column(judged, "_fields", fields)
+        with_costly_column(judged, "_split", fields)
+        .withColumn("_fields", F.when(F.isnotnull("_split"), in_order))
         .withColumn("bad_column", F.when(is_complete, first_fault))
         .withColumn("reason", reason)
         .withColumn("_row", row)
-        .selectExpr("* EXCEPT (_plain, _fields, _row)", "_row.*")
+        .selectExpr("* EXCEPT (_plain, _split, _fields, _row)", "_row.*")
     )
 
 
@@ -92,3 +113,23 @@ def infer_types(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
         )
         .fillna({"column_name": "", "inferred_type": "string", "n_values": 0, "n_nulls": 0})
     )
+
+
+def infer_schema(lines: DataFrame, headers: DataFrame, file: str) -> StructType:
+    """Every column that any file names, in its usual spelling and place, typed to fit all files."""
+    types = {kind.simpleString(): kind for kind in csv_fields.INFERRED_TYPES}
+    width = F.array_position(array_literal(types, "string"), F.col("inferred_type"))
+    columns = (
+        infer_types(lines, headers.where(header_names(F.col("header")).isNotNull()), file)
+        .groupBy(F.lower("column_name"))
+        .agg(
+            F.mode("column_no", deterministic=True).alias("place"),
+            F.mode("column_name", deterministic=True).alias("name"),
+            F.max_by("inferred_type", F.struct(F.col("n_values") > 0, width)).alias("kind"),
+        )
+        .select("place", "name", "kind")
+        .collect()
+    )
+    if not columns:
+        raise ValueError("the files have no header to take column names from")
+    return StructType([StructField(name, types[kind]) for _, name, kind in sorted(columns)])

@@ -25,11 +25,15 @@ class SqlFunction:
     returns: str
     body: str
 
-    def register(self, spark: SparkSession) -> None:
-        """Make it callable in the session, replacing any earlier function of that name."""
+    def register(self, spark: SparkSession, qualified_name: str | None = None) -> None:
+        """Make it callable, replacing any earlier function of that name.
+
+        Under a qualified name it is stored in the catalog; otherwise it ends with the session.
+        """
         parameters = ", ".join(f"{name} {kind}" for name, kind in self.parameters.items())
+        kind = "FUNCTION" if qualified_name else "TEMPORARY FUNCTION"
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({parameters}) "
+            f"CREATE OR REPLACE {kind} {qualified_name or self.name}({parameters}) "
             f"RETURNS {self.returns} RETURN {self.body}"
         )
 
@@ -103,6 +107,12 @@ class FeatureSpec:
         ]
         return cls(stored, derived, saved["label"], saved["exclude"])
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that the lookups and functions read."""
+        keys = [key for entry in self.stored for key in entry.keys]
+        return keys + [name for entry in self.derived for name in entry.bindings.values()]
+
     @property
     def outputs(self) -> list[str]:
         fetched = [name for entry in self.stored for name in entry.outputs]

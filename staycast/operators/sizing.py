@@ -1,6 +1,6 @@
 """Choices that depend on how large Spark estimates a table to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from staycast.sources.scratch import materialized
 
@@ -14,9 +14,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `autoBroadcastJoinThreshold`, in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `autoBroadcastJoinThreshold`."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def measured(summary: DataFrame) -> DataFrame:

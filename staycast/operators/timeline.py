@@ -9,11 +9,13 @@ cut and cost no more than a plain window. The cuts affect only the balance, neve
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staycast.session import shuffle_partitions
+from staycast.sources.scratch import cached
 
 MIN_SLICE_ROWS = 10_000
 _MAX_SLICES = 65_536
@@ -29,7 +31,6 @@ class Running:
     slice_summary: Callable[[Column], Column]
     across_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column] = F.coalesce
-    ignores_copies: bool = True
 
 
 def last_before(value: Column) -> Running:
@@ -50,17 +51,21 @@ def next_value(value: Column) -> Running:
     )
 
 
-def running_count(condition: Column) -> Running:
-    """How many of the key's rows meet the condition, up to and including this one."""
+def running_sum(value: Column) -> Running:
+    """The sum of the value, which is never null, over the key's rows up to and including this."""
     return Running(
-        lambda rows: F.count_if(condition).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
-        lambda position: F.count_if(condition),
+        lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        lambda position: F.sum(value),
         lambda summary, slices: F.sum(summary).over(_earlier(slices)),
         lambda within, carried: within + F.coalesce(carried, F.lit(0)),
-        ignores_copies=False,
     )
 
 
+def running_count(condition: Column) -> Running:
+    """How many of the key's rows meet the condition, up to and including this one."""
+    return running_sum(F.when(condition, 1).otherwise(0))
+
+
 def along_key(
     rows: DataFrame,
     key: str,
@@ -85,13 +90,12 @@ def along_key(
     if not is_cut:
         return within
 
-    slices = Window.partitionBy(key).orderBy("_slice")
+    slices = Window.partitionBy("_slice._key_no").orderBy("_slice")
     carried = F.struct(*[m.across_slices(F.col(n), slices).alias(n) for n, m in measures.items()])
-    # One row per slice of a long key: at most twice as many as there are cuts.
-    summarized = sliced if all(m.ignores_copies for m in measures.values()) else distinct
+    # One row per slice of a long key: at most twice as many as there are cuts. Short keys fall
+    # into one group instead of being filtered out, so the shuffle that drops copies is shared.
     summaries = (
-        summarized.where(F.col("_slice").isNotNull())
-        .groupBy(key, "_slice")
+        distinct.groupBy("_slice")
         .agg(*[m.slice_summary(position).alias(name) for name, m in measures.items()])
         .select("_slice", carried.alias("_carried"))
     )
@@ -106,30 +110,35 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _cuts(rows: DataFrame, key: str, position: Column) -> pa.Table | None:
+    """Each long key with the positions at which to cut it, from one pass over the rows."""
+    least_rows = max(MIN_SLICE_ROWS, _SAMPLES_PER_SLICE)
+    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    positions = rows.select(F.col(key).alias("_long_key"), position.alias("_cut"))
+    in_order = Window.partitionBy("_long_key").orderBy("_cut")
+    with cached(positions.sample(_SAMPLES_PER_SLICE / least_rows, seed=0)) as sample:
+        n_sampled = sample.count()
+        if n_sampled < _SAMPLES_PER_SLICE:
+            return None
+        # Thinned to about _SAMPLES_PER_SLICE * n_slices rows, it yields about n_slices cuts.
+        return (
+            sample.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_sampled), seed=1)
+            .withColumn("_rank", F.dense_rank().over(in_order))
+            .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
+            .groupBy("_long_key")
+            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+            .withColumn("_key_no", F.monotonically_increasing_id())
+            .toArrow()
+        )
+
+
 def _with_slices(rows: DataFrame, key: str, position: Column) -> DataFrame:
     """The rows as they are if no key is long; else with `_slice`, which is null for short keys."""
-    spark = rows.sparkSession
-    total = rows.count()
-    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
-    slice_rows = max(MIN_SLICE_ROWS, _SAMPLES_PER_SLICE, total / n_slices)
-    if total <= slice_rows:
-        return rows
-
-    # The sample holds about _SAMPLES_PER_SLICE * n_slices rows and yields about n_slices cuts.
-    cuts = (
-        rows.select(F.col(key).alias("_long_key"), position.alias("_cut"))
-        .sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
-        .withColumn("_rank", F.dense_rank().over(Window.partitionBy("_long_key").orderBy("_cut")))
-        .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
-        .groupBy("_long_key")
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-        .withColumn("_key_no", F.monotonically_increasing_id())
-        .toArrow()
-    )
-    if cuts.num_rows == 0:
+    cuts = _cuts(rows, key, position)
+    if not cuts:
         return rows
 
-    long_keys = F.broadcast(spark.createDataFrame(cuts))
+    long_keys = F.broadcast(rows.sparkSession.createDataFrame(cuts))
     searched = rows.join(long_keys, F.col(key).eqNullSafe(F.col("_long_key")), "left")
     searched = searched.withColumn("_passed", F.lit(0))
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()

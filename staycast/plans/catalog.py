@@ -1,41 +1,115 @@
-"""Making the tables available by name in Spark's catalog."""
+"""Reading and writing tables, functions and models by their names in Spark's catalog.
+
+These queries use the configured namespace and replace the external tables that they name in it.
+The files of a replaced table stay where they are.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staycast import bookings
 from staycast.bookings import FEATURE_TABLE, PREDICTION_TABLE, PUBLISHED_VERSION, current_bookings
-from staycast.jobs.publishing import prediction_rows
-from staycast.operators.columns import stack
-from staycast.plans.common import stored_model
-from staycast.sources.catalog import Namespace
+from staycast.jobs import catalog_export, publishing, training
+from staycast.ml.model import Model
+from staycast.operators.columns import stack, with_label
+from staycast.plans.common import RUN_ID, read_table, stored_model
+from staycast.schema import KEY
 from staycast.sources.dataset import Dataset
-from staycast.sources.scratch import shared_folder
+from staycast.warehouse import Warehouse
+
+# All of them work under the same names, so they take turns.
+_NAMESPACE_IN_USE = Lock()
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the train and the test rows to one new catalog table; return it, read by name."""
-    data, namespace = Dataset(spark, data_dir), _fresh_namespace(spark)
-    for split in ("train", "test"):
-        namespace.append("bookings", stack("split", **{split: data.table(f"{split}_set")}))
-    return namespace.read("bookings")
+    with _in_catalog(spark, data_dir) as warehouse:
+        namespace = warehouse.namespace()
+        namespace.detach("bookings")
+        for split in ("train", "test"):
+            rows = read_table(spark, data_dir, f"{split}_set")
+            namespace.append("bookings", stack("split", **{split: rows}))
+        return namespace.read("bookings")
 
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the feature table in the catalog, then fill it by a casting insert; return it."""
-    namespace, table = _fresh_namespace(spark), FEATURE_TABLE
-    namespace.replace(table.name, table.schema, table.keys, table.description)
-    namespace.insert(table.name, current_bookings(Dataset(spark, data_dir).loaded(), *table.values))
-    return namespace.read(table.name)
+    rows = current_bookings(Dataset(spark, data_dir).loaded(), *FEATURE_TABLE.values)
+    with _in_catalog(spark, data_dir) as warehouse:
+        namespace, table = warehouse.namespace(), FEATURE_TABLE
+        namespace.replace(table.name, table.schema, table.keys, table.description)
+        namespace.insert(table.name, rows)
+        return namespace.read(table.name)
 
 
 def feature_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a keyed, described catalog table from the published predictions; return it."""
-    namespace, table = _fresh_namespace(spark), PREDICTION_TABLE
-    model = stored_model(spark, data_dir, PUBLISHED_VERSION)
-    rows = prediction_rows(Dataset(spark, data_dir).loaded(), model, table)
-    namespace.create(table.name, rows, table.keys, table.description)
-    return namespace.read(table.name)
+    model, table = stored_model(spark, data_dir, PUBLISHED_VERSION), PREDICTION_TABLE
+    rows = publishing.prediction_rows(Dataset(spark, data_dir).loaded(), model, table)
+    with _in_catalog(spark, data_dir) as warehouse:
+        namespace = warehouse.namespace()
+        namespace.create(table.name, rows, table.keys, table.description)
+        return namespace.read(table.name)
+
+
+def share_features_through_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish feature table and stay length; return the inputs that another session assembles."""
+    with _in_catalog(spark, data_dir, "train_set", "test_set") as warehouse:
+        catalog_export.share_features(warehouse.namespace())
+        elsewhere = warehouse.in_new_session()
+        namespace = elsewhere.namespace()
+        assembled = catalog_export.assemble_by_name(elsewhere.spark, namespace.name)
+        namespace.create("model_inputs", assembled)
+        return warehouse.namespace().read("model_inputs")
+
+
+def republish_with_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving copy after a switch to the model with lookups, and which bookings `changed`."""
+    with _in_catalog(spark, data_dir, "train_set", "test_set", FEATURE_TABLE.name) as warehouse:
+        catalog_export.adopt_tables(warehouse)
+        for model_key in (PUBLISHED_VERSION, bookings.LOOKUP_VERSION):
+            model = stored_model(spark, data_dir, model_key)
+            publishing.publish_predictions(warehouse, model, RUN_ID, warehouse.namespace().read)
+            catalog_export.export_keyed(warehouse, PREDICTION_TABLE)
+            publishing.expose_predictions(warehouse)
+    copy = warehouse.keyed(bookings.SERVED_PREDICTIONS)
+    updates = copy.changes().where("change_type = 'update'").selectExpr(KEY, "true AS changed")
+    return copy.read().join(updates, KEY, "left").fillna({"changed": False})
+
+
+def hand_over_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered row, scored by a new model and by its saved copy in another session."""
+    with _in_catalog(spark, data_dir, "train_set") as warehouse:
+        train = warehouse.namespace().read("train_set")
+    model = training.fit_signed(train, warehouse.settings)
+    model.save(warehouse.folder / "saved_model")
+    delivery = with_label(read_table(spark, data_dir, "new_bookings"), warehouse.settings.target)
+    warehouse.snapshot("delivery").replace(model.score(delivery, "fitted_"))
+
+    elsewhere = warehouse.in_new_session()
+    loaded = Model.load(elsewhere.folder / "saved_model")
+    scored = loaded.score_checked(elsewhere.table("delivery")).select(
+        KEY,
+        "label",
+        "fitted_probability",
+        "probability",
+        "prediction",
+        F.lit(len(loaded.signature.fields)).alias("n_inputs"),
+        F.lit(loaded.signature.output.field_type).alias("output_type"),
+    )
+    elsewhere.snapshot("scored_delivery").replace(scored)
+    return warehouse.table("scored_delivery")
 
 
-def _fresh_namespace(spark: SparkSession) -> Namespace:
-    folder = shared_folder(spark).new_child("staycast")
-    return Namespace(folder.name.replace("-", "_"), folder)
+@contextmanager
+def _in_catalog(spark: SparkSession, data_dir: str, *tables: str) -> Iterator[Warehouse]:
+    """A fresh warehouse, with these input tables standing in its namespace as they are."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
+    with _NAMESPACE_IN_USE:
+        for name in tables:
+            warehouse.namespace().attach(name, data.location(name), data.table(name).schema)
+        yield warehouse

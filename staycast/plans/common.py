@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.bookings import FEATURE_TABLE
+from staycast.bookings import FEATURE_TABLE, FEATURES_BY_MODEL
 from staycast.ml.model import Model
 from staycast.ml.registry import Registry
 from staycast.sources.csv_files import CsvFolder, restore_files
@@ -19,17 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> Registry:
-    return Registry(Dataset(spark, data_dir).folder)
+    return Registry(Dataset(spark, data_dir).folder, FEATURES_BY_MODEL)
 
 
 def stored_model(spark: SparkSession, data_dir: str, model_key: str) -> Model:
     return stored_models(spark, data_dir).load(model_key)
 
 
-def export_folder(spark: SparkSession, data_dir: str) -> CsvFolder:
-    """The archived CSV export, restored as files."""
-    archive = read_table(spark, data_dir, "export_lines")
-    return restore_files(archive, scratch_folder(spark, "export"))
+def export_folder(spark: SparkSession, data_dir: str, archive: str = "export_lines") -> CsvFolder:
+    """Archived CSV files, restored."""
+    return restore_files(read_table(spark, data_dir, archive), scratch_folder(spark, "export"))
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

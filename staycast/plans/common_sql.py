@@ -152,11 +152,21 @@ def is_mistyped(column: str) -> str:
     return f"coalesce({member_type(column)} <> 'NULL' AND {member_value(column)} IS NULL, false)"
 
 
+def conforms(columns: list[str]) -> str:
+    return "\nAND ".join(f"{member_type(c)} IS NOT NULL AND NOT {is_mistyped(c)}" for c in columns)
+
+
+def with_stored_features(rows: str) -> str:
+    """The rows with the feature table's values in place of their own, and `found`."""
+    return f"""(
+        SELECT b.* EXCLUDE (no_of_previous_cancellations, avg_price_per_room),
+               f.* EXCLUDE (booking_id), f.booking_id IS NOT NULL AS found
+        FROM {rows} b LEFT JOIN booking_features f ON f.booking_id = b.booking_id)"""
+
+
 REQUESTED_KEY = member_value("booking_id")
 TYPED_FIELDS = ",\n".join(f"{member_value(name)} AS {name}" for name in REQUEST_FIELDS.names)
-CONFORMS = "\nAND ".join(
-    f"{member_type(name)} IS NOT NULL AND NOT {is_mistyped(name)}" for name in REQUEST_FIELDS.names
-)
+CONFORMS = conforms(REQUEST_FIELDS.names)
 
 CONFORMING_RECORDS = f"""(
     SELECT request_id, record_no, sent_at, {TYPED_FIELDS}

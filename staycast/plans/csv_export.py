@@ -8,21 +8,24 @@ from staycast.operators.csv_lines import data_lines, infer_types, parse_lines
 from staycast.operators.sizing import spread
 from staycast.plans.common import RUN_ID, export_folder, read_table
 from staycast.schema import BOOKING
-from staycast.sources.csv_files import archived_headers, infer_schema
+from staycast.sources.csv_files import CsvFolder, archived_headers
 from staycast.warehouse import Warehouse
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files without a declared schema: names from their headers, types from all values."""
-    warehouse, lines = Warehouse.fresh(spark), export_folder(spark, data_dir).lines()
-    with screened(warehouse, lines, RUN_ID, infer_schema(lines)) as rows:
-        return warehouse.snapshot("exported_rows").replace(rows)
+    return _scan_by_name(export_folder(spark, data_dir))
+
+
+def partner_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partners' CSV files as one table, however each sender orders and spells its columns."""
+    return _scan_by_name(export_folder(spark, data_dir, "partner_lines"))
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed line of the CSV files as a typed booking. The rest is quarantined."""
-    warehouse = Warehouse.fresh(spark)
-    with screened(warehouse, export_folder(spark, data_dir).lines(), RUN_ID) as bookings:
+    warehouse, export = Warehouse.fresh(spark), export_folder(spark, data_dir)
+    with screened(warehouse, export.by_position(BOOKING), RUN_ID) as bookings:
         return warehouse.snapshot("exported_bookings").replace(bookings)
 
 
@@ -41,3 +44,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each file's values imply, showing which would alter a load."""
     archive = read_table(spark, data_dir, "export_lines")
     return infer_types(spread(archive), archived_headers(archive), "file_name")
+
+
+def _scan_by_name(folder: CsvFolder) -> DataFrame:
+    warehouse = Warehouse.fresh(folder.location.spark)
+    with screened(warehouse, folder.by_name(), RUN_ID) as rows:
+        return warehouse.snapshot("exported_rows").replace(rows)

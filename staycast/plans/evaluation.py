@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from staycast.bookings import PUBLISHED_VERSION, SERVED_VERSION
 from staycast.jobs.run_log import with_logged
 from staycast.jobs.training import evaluate_registry
+from staycast.ml.importance import permutation_importance
 from staycast.operators import metrics
 from staycast.operators.columns import labelled
 from staycast.operators.statistics import observations
 from staycast.plans.common import RUN_ID, loaded_warehouse, read_table, stored_model
 from staycast.schema import BIGINT, DOUBLE, INT, STATUS
+from staycast.settings import Settings
 
 SEGMENT_DIMENSIONS = (
     "type_of_meal_plan",
@@ -68,6 +70,13 @@ def staged_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.select("tree_no", "test_rows", "accuracy", "precision", "log_loss")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much accuracy the served model loses when each feature is shuffled among the bookings."""
+    model, settings = stored_model(spark, data_dir, SERVED_VERSION), Settings.load()
+    rows = _test_rows(spark, data_dir)
+    return permutation_importance(model, rows, settings.features, "row_id", settings.seed)
+
+
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_table(spark, data_dir, "test_set"), STATUS)
 

@@ -34,8 +34,8 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = upsert_features(feature_warehouse(spark, data_dir), delivery, RUN_ID)
     change = F.col("change_type")
     outcome = F.when(change == "insert", "inserted").when(change == "update", "updated")
-    merged = table.last_changes().withColumn("outcome", outcome.otherwise("kept"))
-    return merged.select(*FEATURE_ROW.names, "outcome")
+    changed = table.changes().select(KEY, outcome.alias("outcome"))
+    return table.read().join(changed, KEY, "left").fillna({"outcome": "kept"})
 
 
 def feature_change_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.bookings import STAY_LENGTH
-from staycast.functions.values import array_literal
 from staycast.ml.preprocessing import Preprocessor
 from staycast.ml.signature import Signature
+from staycast.ml.slot_table import SlotTable
 from staycast.operators import statistics
 from staycast.operators.columns import drop_columns, with_label
 from staycast.operators.sizing import spread
@@ -60,33 +60,28 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features and the stay length of both tables, centred and scaled."""
     features = Settings.load().with_numeric(NIGHTS).num_features
     loaded = STAY_LENGTH.add_to(Dataset(spark, data_dir).loaded())
-    scaler = Preprocessor.fit(loaded.where(F.col("split") == "train"), [], features)
+    scaler = Preprocessor.scaler(loaded.where(F.col("split") == "train"), features)
     scaled = [F.get("inputs", number).alias(name) for number, name in enumerate(features)]
     return scaler.with_inputs(loaded).select("split", "row_id", *scaled)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted preprocessor and both tables' vectors; return the test matrix by cell."""
+    """Save the fitted preprocessor and both tables' sparse vectors; return all test cells."""
     warehouse = Warehouse.fresh(spark)
     settings = warehouse.settings.with_numeric(NIGHTS)
     loaded = STAY_LENGTH.add_to(Dataset(spark, data_dir).loaded())
     settings.check_columns(loaded.schema)
     train = loaded.where(F.col("split") == "train")
-    fitted = Preprocessor.fit(train, settings.cat_features, settings.num_features)
-    warehouse.snapshot("preprocessor").replace(fitted.to_table(spark))
-    saved = Preprocessor.from_table(warehouse.table("preprocessor"))
+    fitted = SlotTable.fit(train, settings.cat_features, settings.num_features)
+    stored = warehouse.snapshot("preprocessor").replace(fitted.table)
+    saved = SlotTable.read(stored, settings.cat_features)
     vectors = warehouse.snapshot("feature_vectors").replace(
         saved.transform(with_label(spread(loaded), settings.target)).select(
             "split", "row_id", KEY, "label", "features"
         ),
         "split",
     )
-    feature_of_slot = array_literal([slot.feature for slot in saved.slots], "string")
-    return (
-        vectors.where(F.col("split") == "test")
-        .select("row_id", F.posexplode("features").alias("slot", "value"))
-        .select("row_id", "slot", F.get(feature_of_slot, "slot").alias("feature"), "value")
-    )
+    return saved.cells(vectors.where(F.col("split") == "test").select("row_id", "features"))
 
 
 def model_signature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """Scoring bookings with registered models."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.bookings import (
     LOOKUP_VERSION,
-    MODEL_FEATURES,
     PUBLISHED_VERSION,
     SERVED_VERSION,
     STAY_LENGTH,
@@ -38,7 +35,7 @@ def refresh_changed_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 def score_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered row, scored by a model that fetches and derives features itself."""
     data = Dataset(spark, data_dir)
-    model = replace(stored_model(spark, data_dir, LOOKUP_VERSION), features=MODEL_FEATURES)
+    model = stored_model(spark, data_dir, LOOKUP_VERSION)
     scored = model.score_with_features(data.table("new_bookings"), data.table)
     return scored.select(KEY, "found", *STORED_FEATURES, NIGHTS, "probability", "prediction")
 

@@ -1,6 +1,13 @@
 """The results of `scoring`, in DuckDB's SQL."""
 
-from staycast.plans.common_sql import CURRENT_BOOKINGS, EFFECTIVE_CHANGES, LABEL, NIGHTS, scoring
+from staycast.plans.common_sql import (
+    CURRENT_BOOKINGS,
+    EFFECTIVE_CHANGES,
+    LABEL,
+    NIGHTS,
+    scoring,
+    with_stored_features,
+)
 
 _STORED = "no_of_previous_cancellations, avg_price_per_room"
 
@@ -27,11 +34,7 @@ REFRESH_CHANGED_PREDICTIONS = f"""{scoring(_BEFORE_AND_AFTER, "basic/3")}
     FROM scored o JOIN scored n ON n.booking_id = o.booking_id
     WHERE o.change_type IS NULL AND n.change_type IS NOT NULL"""
 
-_LOOKED_UP = f"""(
-    SELECT b.* EXCLUDE ({_STORED}), f.* EXCLUDE (booking_id), f.booking_id IS NOT NULL AS found
-    FROM new_bookings b LEFT JOIN booking_features f ON f.booking_id = b.booking_id)"""
-
-SCORE_WITH_FEATURES = f"""{scoring(_LOOKED_UP, "features/1")}
+SCORE_WITH_FEATURES = f"""{scoring(with_stored_features("new_bookings"), "features/1")}
     SELECT booking_id, found, {_STORED}, {NIGHTS} AS no_of_nights, probability, prediction
     FROM scored"""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.bookings import (
     FEATURE_TABLE,
+    LOOKUP_VERSION,
     PREDICTION_TABLE,
     PUBLISHED_VERSION,
     SERVED_VERSION,
@@ -83,6 +84,17 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("scoring_answers").select(*_ANSWER, "prediction")
 
 
+def serve_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arriving scoring request, answered by a model that fetches and derives features."""
+    warehouse, replay = feature_warehouse(spark, data_dir), Replay(spark)
+    model = stored_model(spark, data_dir, LOOKUP_VERSION)
+    log = replay.table(read_table(spark, data_dir, "scoring_requests"), "logged_at")
+    for _ in replay.deliveries():
+        requests.score_arriving(warehouse, log, model)
+    answers = warehouse.table("scoring_answers")
+    return answers.select(*_ANSWER, *model.features.outputs, "probability", "prediction")
+
+
 def stream_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored features for every arriving lookup request."""
     warehouse, replay = feature_warehouse(spark, data_dir), Replay(spark)

@@ -7,15 +7,19 @@ from staycast.plans.common_sql import (
     CURRENT_BOOKINGS,
     EFFECTIVE_CHANGES,
     LABEL,
+    NIGHTS,
     RATES,
     TYPED_FIELDS,
+    conforms,
     features_after,
     parsed,
     records_of,
     scoring,
+    with_stored_features,
 )
 from staycast.plans.preprocessing_sql import FITTED_SLOTS
 from staycast.plans.serving_sql import LOOKUP_BY_KEYS
+from staycast.schema import REQUEST_FIELDS, STORED_FEATURES
 
 
 def _unreadable(log: str) -> str:
@@ -47,6 +51,21 @@ STREAM_SCORING = f"""{scoring(_CHECKED_RECORDS, "basic/9")}
     FROM scored
     UNION ALL BY NAME {_unreadable("scoring_requests")}"""
 
+_OWED = [name for name in REQUEST_FIELDS.names if name not in STORED_FEATURES]
+
+_RECORDS_WITHOUT_FEATURES = f"""(
+    SELECT request_id, record_no, {conforms(_OWED)} AS conforms, {TYPED_FIELDS}
+    FROM {records_of("scoring_requests")})"""
+
+SERVE_FEATURE_MODEL = f"""{scoring(with_stored_features(_RECORDS_WITHOUT_FEATURES), "features/1")}
+    SELECT request_id, record_no, booking_id, 'scored' AS status, found,
+           no_of_previous_cancellations, avg_price_per_room, {NIGHTS} AS no_of_nights,
+           probability, prediction
+    FROM scored WHERE conforms
+    UNION ALL BY NAME
+    SELECT request_id, record_no, booking_id, 'rejected' AS status FROM scored WHERE NOT conforms
+    UNION ALL BY NAME {_unreadable("scoring_requests")}"""
+
 STREAM_LOOKUP = f"""
     SELECT request_id, record_no, booking_id, if(found, 'found', 'not_found') AS status,
            no_of_previous_cancellations, avg_price_per_room

@@ -39,29 +39,23 @@ def _are_names(values: object) -> bool:
 class Parameters:
     """What the boosted-tree classifier is trained with.
 
-    `eta` is the learning rate, `reg_lambda` the L2 penalty on leaf values, `max_delta_step` their
-    bound before the rate is applied, and `min_child_weight` the least curvature a leaf must hold.
-    `trees_per_wave` trades passes over the data against the freshness of the gradients; see
-    `staycast.ml.boosting`.
+    `eta` is the learning rate, `reg_lambda` the L2 penalty on leaf values, `min_child_weight` the
+    least curvature a leaf must hold, and `max_bins` the most intervals a number is cut into.
     """
 
     eta: float
     n_estimators: int
     max_depth: int
     reg_lambda: float = 1.0
-    max_delta_step: float = 2.0
     min_child_weight: float = 1.0
     max_bins: int = 256
-    trees_per_wave: int = 25
-    seed: int = 42
 
     def __post_init__(self) -> None:
         _require(_is_number(self.eta) and 0 < self.eta <= 1, "eta must be above 0 and at most 1")
-        _require(type(self.seed) is int and self.seed >= 0, "seed must be a natural number")
-        for name in ("n_estimators", "max_depth", "max_bins", "trees_per_wave"):
+        for name in ("n_estimators", "max_depth", "max_bins"):
             value = getattr(self, name)
             _require(type(value) is int and value > 0, f"{name} must be a positive integer")
-        for name in ("reg_lambda", "max_delta_step", "min_child_weight"):
+        for name in ("reg_lambda", "min_child_weight"):
             value = getattr(self, name)
             _require(_is_number(value) and value > 0, f"{name} must be a positive number")
 

@@ -22,15 +22,17 @@ class Namespace:
     """A `schema` or `catalog.schema`, created if need be, whose tables lie in a folder."""
 
     def __init__(self, name: str, folder: Location) -> None:
-        self._name = ".".join(map(quoted, name.split(".")))
+        self.name = ".".join(map(quoted, name.split(".")))
         self._folder = folder
         self._spark = folder.spark
-        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._name} LOCATION {_text(folder.uri)}")
+        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_text(folder.uri)}")
 
     def qualified(self, table: str) -> str:
-        return f"{self._name}.{quoted(table)}"
+        return f"{self.name}.{quoted(table)}"
 
     def read(self, table: str) -> DataFrame:
+        """The table as it is now, also if another session has replaced it. Unknown is an error."""
+        self._spark.catalog.refreshTable(self.qualified(table))
         return self._spark.table(self.qualified(table))
 
     def keys(self, table: str) -> list[str]:
@@ -38,22 +40,39 @@ class Namespace:
         properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
         return [key for key in properties.get(_KEY_PROPERTY, "").split(",") if key]
 
-    def replace(
-        self, table: str, schema: StructType, keys: Sequence[str] = (), description: str = ""
+    def attach(
+        self,
+        table: str,
+        files: Location,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        description: str = "",
     ) -> None:
-        """Create an empty table, in place of any earlier external table of that name."""
-        name, catalog = self.qualified(table), self._spark.catalog
+        """Give Parquet files the name, in place of any earlier external table that had it."""
+        name = self.qualified(table)
         if not set(keys) <= set(schema.names):
             raise ValueError(f"the key {list(keys)} is not among the columns of {name}")
-        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not external; replacing it would delete its files")
-        self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.detach(table)
         self._spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"LOCATION {_text(self._folder.new_child(table).uri)} COMMENT {_text(description)} "
+            f"LOCATION {_text(files.qualified_uri())} COMMENT {_text(description)} "
             f"TBLPROPERTIES ({_KEY_PROPERTY} = {_text(','.join(keys))})"
         )
 
+    def detach(self, table: str) -> None:
+        """Free the name, if an external table has it. Its files stay."""
+        name, catalog = self.qualified(table), self._spark.catalog
+        if catalog.tableExists(name):
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not external; replacing it would delete its files")
+            self._spark.sql(f"DROP TABLE {name}")
+
+    def replace(
+        self, table: str, schema: StructType, keys: Sequence[str] = (), description: str = ""
+    ) -> None:
+        """Create an empty table, in place of any earlier external table of that name."""
+        self.attach(table, self._folder.new_child(table), schema, keys, description)
+
     def insert(self, table: str, rows: DataFrame) -> None:
         """Add the rows' columns of the same names, cast to the table's types.
 
@@ -77,9 +96,12 @@ class Namespace:
     def create(
         self, table: str, rows: DataFrame, keys: Sequence[str] = (), description: str = ""
     ) -> None:
-        """Create or replace a table with the rows."""
-        self.replace(table, rows.schema, keys, description)
-        self.insert(table, rows)
+        """Create or replace a table. The name moves only once the rows are written and checked."""
+        files = self._folder.new_child(table)
+        files.write_table(rows)
+        if keys:
+            require_unique_keys(files.read_table(rows.schema), keys)
+        self.attach(table, files, rows.schema, keys, description)
 
 
 def _text(value: str) -> str:

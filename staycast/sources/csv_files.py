@@ -1,18 +1,21 @@
 """CSV files with headers, read from a folder or restored from an archive of their lines."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from staycast.functions.csv_fields import INFERRED_TYPES
-from staycast.functions.values import array_literal
-from staycast.operators.csv_lines import data_lines, infer_types, parse_lines
+from staycast.functions.sql_text import quoted
+from staycast.operators.csv_lines import data_lines, header_names, infer_schema, parse_lines
+from staycast.operators.joins import lookup
 from staycast.operators.sizing import measured
 from staycast.schema import STRING, struct_of
 from staycast.session import shuffle_partitions
 from staycast.sources.location import Location
+from staycast.sources.scratch import cached, materialized
 
 MIN_PIECE_LINES = 10_000
 MAX_PIECE_LINES = 1_000_000
@@ -20,13 +23,19 @@ MAX_PIECE_LINES = 1_000_000
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The CSV files in and below a folder. By default any of CR, LF and CRLF ends a line."""
+    """The CSV files in and below a folder. By default any of CR, LF and CRLF ends a line.
+
+    Both ways of parsing yield, for the length of a block, each data line's `file_name` and what
+    `parse_lines` adds. Only rejected lines keep their text. `archived_names` has the `file_name`
+    of each `archived_file` that `restore_files` wrote.
+    """
 
     location: Location
     line_separator: str | None = None
+    archived_names: DataFrame | None = None
 
     def lines(self) -> DataFrame:
-        """All lines, as `parse_files` takes them. Large files are split over many tasks."""
+        """All lines. Large files are split over many tasks."""
         reader = self.location.spark.read.options(recursiveFileLookup=True, **self._options)
         return _located(reader.text(self.location.uri))
 
@@ -34,46 +43,53 @@ class CsvFolder:
         """`lines` as a stream, in which a micro-batch holds whole files."""
         return _located(self.location.watch(struct_of(value=STRING), "text", **self._options))
 
+    @contextmanager
+    def by_position(
+        self, schema: StructType, lines: DataFrame | None = None
+    ) -> Iterator[DataFrame]:
+        """Parse the files, or a batch of their lines, as the schema's columns in that order.
+
+        The text is read once. Headers are parsed like all lines, and then dropped by their hash.
+        """
+        lines = _numbered(self.lines() if lines is None else lines)
+        parsed = parse_lines(lines.withColumn("_hash", F.xxhash64("line")), schema)
+        with cached(_without_accepted_text(parsed)) as kept:
+            headed = lookup(kept, self._headers(kept, "_hash"), ["_path"])
+            yield headed.where("_hash NOT IN (header, xxhash64(''))").select(
+                "file_name", "line", "bad_column", "reason", *map(quoted, schema.names)
+            )
+
+    @contextmanager
+    def by_name(self) -> Iterator[DataFrame]:
+        """Parse each file by its own header, into the schema that all files' values imply."""
+        lines = self.lines()
+        headers = self._headers(_numbered(lines), "line")
+        schema = infer_schema(lines, headers, "_path")
+        named = headers.withColumn("_names", header_names(F.col("header")))
+        data = data_lines(lines, named, "_path").select("file_name", "line", "_names")
+        parsed = parse_lines(data, schema, F.col("_names")).drop("_names")
+        with cached(_without_accepted_text(parsed)) as kept:
+            yield kept
+
+    def _headers(self, lines: DataFrame, column: str) -> DataFrame:
+        """Per `_path`, the `file_name`, and as `header` the column's value for the first line."""
+        files = (
+            lines.where("_in_first_block")
+            .groupBy("_path")
+            .agg(F.min_by(column, "_position").alias("header"))
+        )
+        if self.archived_names is None:
+            last_part = F.replace(F.substring_index("_path", "/", -1), F.lit("+"), F.lit("%2B"))
+            return materialized(files.withColumn("file_name", F.url_decode(last_part)), "headers")
+        archived_file = F.regexp_extract("_path", "/archived_file=([0-9a-f]+)/", 1)
+        named = files.join(self.archived_names, archived_file == F.col("archived_file"), "left")
+        return materialized(named.drop("archived_file"), "headers")
+
     @property
     def _options(self) -> dict[str, str]:
         return {"lineSep": self.line_separator} if self.line_separator else {}
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """The `header` and the `file_name` of each `path` among the lines of a `CsvFolder`."""
-    return measured(
-        lines.where("in_first_block")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("line", "position").alias("header"))
-        .withColumn("file_name", _file_name(F.col("path")))
-    )
-
-
-def parse_files(lines: DataFrame, schema: StructType) -> DataFrame:
-    """`parse_lines` for the data lines of a `CsvFolder`. Only rejected lines keep their text."""
-    data = data_lines(lines, file_headers(lines), "path").select("file_name", "line")
-    is_rejected = F.col("reason").isNotNull()
-    return parse_lines(data, schema).withColumn("line", F.when(is_rejected, F.col("line")))
-
-
-def infer_schema(lines: DataFrame) -> StructType:
-    """The columns of the most usual header, each with a type that fits all files that have it."""
-    headers = file_headers(lines)
-    usual = headers.agg(F.mode("header", deterministic=True)).first()[0]
-    if not usual:
-        raise ValueError("the files have no header to take column names from")
-    types = {kind.simpleString(): kind for kind in INFERRED_TYPES}
-    width = F.array_position(array_literal(types, "string"), F.col("inferred_type"))
-    columns = (
-        infer_types(lines, headers.where(F.col("header") == usual), "path")
-        .groupBy("column_no", "column_name")
-        .agg(F.max_by("inferred_type", F.struct(F.col("n_values") > 0, width)))
-        .collect()
-    )
-    return StructType([StructField(name, types[kind]) for _, name, kind in sorted(columns)])
-
-
 def archived_headers(archive: DataFrame) -> DataFrame:
     """The `header` of each `file_name` in a table of `file_name`, `line_no` and `line`."""
     first_lines = archive.where(F.col("line_no") == 1)
@@ -91,7 +107,7 @@ def restore_files(archive: DataFrame, folder: Location, *subfolders: str) -> Csv
     piece = [*subfolders, "archived_file", "piece"]
     placed = archive.withColumns(
         {
-            "archived_file": F.concat(F.lit("x"), F.hex("file_name")),
+            "archived_file": F.sha2("file_name", 256),
             "piece": F.floor(F.col("line_no") / piece_lines),
         }
     )
@@ -112,19 +128,21 @@ def restore_files(archive: DataFrame, folder: Location, *subfolders: str) -> Csv
         .mode("append")
         .text(folder.create().uri)
     )
-    return CsvFolder(folder, line_separator="\n")
+    names = materialized(placed.select("archived_file", "file_name").distinct(), "names")
+    return CsvFolder(folder, "\n", names)
 
 
 def _located(text: DataFrame) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.col("_metadata.file_path").alias("_path"),
+        (F.col("_metadata.file_block_start") == 0).alias("_in_first_block"),
         F.col("value").alias("line"),
     )
 
 
-def _file_name(path: Column) -> Column:
-    """The name that `restore_files` put into the path in hex, else the last part of the path."""
-    archived = F.unhex(F.regexp_extract(path, r"/archived_file=x([0-9A-F]*)/", 1)).cast("string")
-    last_part = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.when(path.contains("/archived_file=x"), archived).otherwise(F.url_decode(last_part))
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_position", F.monotonically_increasing_id())
+
+
+def _without_accepted_text(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))

@@ -8,6 +8,7 @@ from staycast.sources.location import Location
 
 TABLES = {
     "export_lines": schema.EXPORT_LINE,
+    "partner_lines": schema.EXPORT_LINE,
     "new_bookings": schema.BOOKING,
     "train_set": schema.LOADED_BOOKING,
     "test_set": schema.LOADED_BOOKING,

@@ -1,40 +1,37 @@
-"""Tables with one row per key, kept as a snapshot and the feed of changes since.
+"""Tables with one row per key, as Parquet files in buckets by the hash of the key.
 
-An update writes only the rows that changed, so its cost follows the change and not the table.
-The same files are the table's change feed, so table and feed cannot disagree. When many changes
-have piled up they are folded into a new snapshot.
+A write joins its changes to the buckets that they touch and rewrites only those. One rename
+publishes the new buckets, the list of where every bucket lies, and the changes as the table's feed.
+Reading is a plain scan of the listed files.
 """
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import count, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.operators.changes import differences, kind_of_change
-from staycast.operators.columns import cast_columns, conform
-from staycast.operators.joins import restricted_to
-from staycast.operators.keys import latest_per_key, require_unique_keys
+from staycast.operators.columns import cast_columns, conform, stack
+from staycast.operators.keys import require_unique_keys
 from staycast.schema import BIGINT, STRING, struct_of, types_of
 from staycast.sources.location import Location
 from staycast.sources.scratch import cached, small_table
 from staycast.sources.tables import Versions
 
-# From this many versions on, changes are folded as soon as they outweigh the snapshot.
-FOLD_FROM_VERSIONS = 8
-
-# At this many they are folded however small they are.
-FOLD_AT_VERSIONS = 256
+BUCKET_ROWS = 2_000_000
+MIN_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class TableDefinition:
     """What a keyed table holds.
 
-    If `sequence` names columns, a key's row is replaced only by one that is not less in them.
-    Changes may then be applied in any order.
+    If `sequence` names columns, a key's row is replaced only by one that is not less in them, and
+    a side table keeps those columns for deleted keys. Changes may then be applied in any order.
     """
 
     name: str
@@ -57,13 +54,26 @@ class TableDefinition:
         return cls(**{**saved, "schema": schema, "sequence": sequence})
 
 
+class _Layout(NamedTuple):
+    """Per bucket, the folder of its `rows` and of its `deleted` keys, where it has any.
+
+    `n_rows` counts every row that was ever inserted, and decides when more buckets are needed.
+    """
+
+    n_rows: int
+    rows: list[str | None]
+    deleted: list[str | None]
+
+
+_EMPTY = _Layout(0, [None], [None])
+
+
 class KeyedTable:
     """A keyed table in a folder. Without a definition, the stored one is used."""
 
     def __init__(self, folder: Location, definition: TableDefinition | None = None) -> None:
         self._spark = folder.spark
-        self._snapshots = Versions(folder / "snapshots")
-        self._feed = Versions(folder / "changes")
+        self._versions = Versions(folder)
         self.definition = definition or self._stored_definition()
         if self.definition is None:
             raise LookupError(f"there is no keyed table at {folder.uri}")
@@ -72,33 +82,12 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the latest write, or -1 before the first."""
-        snapshot, pending = self._current_parts()
-        return max([snapshot, *pending])
+        return self._versions.latest()
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current row of each key. Keys that are not in `wanted` may be left out."""
-        return self.last_changes(wanted).where(_is_present()).select(*self.definition.schema.names)
-
-    def last_changes(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Each key's row with the `change_type` and `version` it came from, deletes included.
-
-        Resolving the changes takes a shuffle, which a few `wanted` keys spare all other keys.
-        """
-        snapshot, pending = self._current_parts()
-        parts = [self._read_snapshot(snapshot)] if snapshot >= 0 else []
-        if pending:
-            reader = self._spark.read.schema(self._versioned_change)
-            folders = [self._feed[version].uri for version in pending]
-            parts.append(reader.option("basePath", self._feed.folder.uri).parquet(*folders))
-        if not parts:
-            return small_table(self._spark, [], self._versioned_change)
-        rows = reduce(DataFrame.unionByName, parts)
-        if len(parts) == 1 and len(pending) <= 1:
-            return rows
-        keys = self.definition.keys
-        if wanted is not None:
-            rows = restricted_to(rows, wanted, keys)
-        return latest_per_key(rows, keys, *self.definition.sequence, "version")
+        """The current rows. Buckets without any of the keys in `wanted` are not opened."""
+        layout = self._layout()
+        return self._scan(layout.rows[bucket] for bucket in self._buckets_of(wanted, layout))
 
     def changes(self) -> DataFrame:
         """The change feed: at most one row per key and `version`, with its `change_type`.
@@ -106,50 +95,56 @@ class KeyedTable:
         It begins after `start_from`, and anew when `replace` changes the definition or discards
         the positions of a `sequence`.
         """
-        return self._feed.folder.create().read_table(self._versioned_change)
+        folder = self._versions.folder
+        parts = [part.uri for part in folder.glob("version=*/part=changes")]
+        reader = self._spark.read.schema(self._versioned_change).option("basePath", folder.uri)
+        if not parts:
+            return small_table(self._spark, [], self._versioned_change)
+        return reader.parquet(*parts).select(*self._versioned_change.names)
 
     def follow(self) -> DataFrame:
         """`changes` as a stream."""
-        return self._feed.follow(self._versioned_change)
+        return self._versions.follow(self._versioned_change, "part=changes")
 
     def start_from(self, table: Location) -> None:
         """Begin as a copy of a table with unique keys, whose files are shared and never written."""
         if self.version() >= 0:
             raise FileExistsError(f"{self.definition.name} already exists")
-        with self._snapshots[0].publishing() as draft:
-            (draft / "_origin.json").write_json(table.uri)
-            self.definition.save(draft)
+        with self._versions[0].publishing() as draft:
+            self._describe(draft, _Layout(self._scan([table.uri]).count(), [table.uri], [None]))
 
     def replace(self, rows: DataFrame) -> None:
         """Create or replace the table, casting the rows to its types and checking their keys."""
-        keys, stored = self.definition.keys, self._stored_definition()
+        keys = self.definition.keys
         with cached(conform(rows, self.definition.schema)) as new:
             require_unique_keys(new, keys)
-            inserts = new.withColumn("change_type", F.lit("insert"))
-            if stored is None:
-                self.apply(inserts)
-            elif stored == self.definition and not stored.sequence:
-                self.apply(differences(self.read(), new, keys).select("*", "new.*"))
+            if self._stored_definition() == self.definition and not self.definition.sequence:
+                changes = differences(self.read(), new, keys).select("*", "new.*")
+                self._write(changes, self._layout())
             else:
-                self._write(self._snapshots[self.version() + 1], inserts)
+                self._write(new.withColumn("change_type", F.lit("insert")), _EMPTY)
 
     def merge(
         self, rows: DataFrame, delete: Column | None = None, token: str | None = None
     ) -> None:
-        """Insert or update the rows' keys, or remove them where `delete` holds.
+        """Insert or update the rows' keys, or remove them where `delete` holds; once per token.
 
         Rows that change nothing, or are older than the table's, do not reach the feed.
         """
-        keys, sequence = self.definition.keys, self.definition.sequence
+        if token is not None and self._versions.find(token) is not None:
+            return
+        if self._stored_definition() not in (None, self.definition):
+            raise ValueError(f"{self.definition.name} is stored with another definition")
+        keys, sequence, layout = self.definition.keys, self.definition.sequence, self._layout()
         values = F.struct(*self.definition.values)
         typed = cast_columns(rows, types_of(self.definition.schema))
         is_kept = F.lit(True) if delete is None else ~delete
         with cached(typed.select(*keys, values.alias("new"), is_kept.alias("kept"))) as incoming:
             require_unique_keys(incoming, keys)
-            current = self.last_changes(incoming).select(*keys, values.alias("old"), "change_type")
-            paired = incoming.join(restricted_to(current, incoming, keys), keys, "left")
+            stored = self._stored(layout, self._buckets_of(incoming, layout))
+            paired = incoming.join(stored.select(*keys, values.alias("old"), "part"), keys, "left")
             change_type = kind_of_change(
-                F.when(_is_present(), F.col("old")), F.when(F.col("kept"), F.col("new"))
+                F.when(F.col("part") == "rows", F.col("old")), F.when(F.col("kept"), F.col("new"))
             )
             if sequence:
                 new, old = (F.struct(*[f"{side}.{c}" for c in sequence]) for side in ("new", "old"))
@@ -157,56 +152,76 @@ class KeyedTable:
                 is_newer_delete = (new > old) & ~F.col("kept")
                 change_type = F.when(is_newer_delete, "delete").when(new >= old, change_type)
             changes = paired.select(*keys, "new.*", change_type.alias("change_type"))
-            self.apply(changes.where(F.col("change_type").isNotNull()), token)
-
-    def apply(self, changes: DataFrame, token: str | None = None) -> None:
-        """Record changes, at most one per key, without reading the table.
-
-        A `change_type` of 'delete' removes the key and any other sets its values.
-        """
-        if token is not None and self._feed.find(token) is not None:
-            return
-        if self._stored_definition() not in (None, self.definition):
-            raise ValueError(f"{self.definition.name} is stored with another definition")
-        self._write(self._feed[self.version() + 1], changes, token)
-        if self._is_due_for_folding():
-            self._write(self._snapshots[self.version()], self.last_changes())
+            self._write(changes.where(F.col("change_type").isNotNull()), layout, token)
 
-    def _write(self, version: Location, changes: DataFrame, token: str | None = None) -> None:
+    def _write(self, changes: DataFrame, old: _Layout, token: str | None = None) -> None:
+        """Publish the next version. A table that has outgrown its buckets is dealt out anew."""
+        version = self._versions[self.version() + 1]
         with version.publishing() as draft:
-            draft.write_table(conform(changes, self._change))
-            self.definition.save(draft)
+            (draft / "part=changes").write_table(conform(changes, self._change))
+            changes = (draft / "part=changes").read_table(self._change)
+            n_inserts, touched = changes.agg(
+                F.count_if(F.col("change_type") == "insert"),
+                F.collect_set(self._bucket(len(old.rows))),
+            ).first()
+            new = _Layout(old.n_rows + n_inserts, list(old.rows), list(old.deleted))
+            if len(old.rows) < max(MIN_BUCKETS, new.n_rows / BUCKET_ROWS):
+                n_buckets = max(MIN_BUCKETS, 2 * math.ceil(new.n_rows / BUCKET_ROWS))
+                new = _Layout(new.n_rows, [None] * n_buckets, [None] * n_buckets)
+                touched = range(len(old.rows))
+
+            part = F.expr("if(change_type = 'delete', 'deleted', 'rows')")
+            changed = changes.withColumn("part", part).drop("change_type")
+            if not self.definition.sequence:
+                changed = changed.where("part = 'rows'")
+            rewritten = (
+                self._stored(old, touched)
+                .join(changes, self.definition.keys, "anti")
+                .unionByName(changed)
+                .withColumn("bucket", self._bucket(len(new.rows)))
+            )
+            draft.write_table(rewritten.repartition(len(new.rows), "bucket"), "part", "bucket")
+            for name, folders in (("rows", new.rows), ("deleted", new.deleted)):
+                for bucket in touched:
+                    folders[bucket] = None
+                for bucket in Versions(draft / f"part={name}", "bucket").numbers():
+                    folders[bucket] = (version / f"part={name}" / f"bucket={bucket}").uri
+            self._describe(draft, new)
             if token is not None:
                 Versions.mark(draft, token)
 
-    def _current_parts(self) -> tuple[int, list[int]]:
-        """The latest snapshot and the versions since. The feed before it is not even listed."""
-        snapshot = self._snapshots.latest()
-        return snapshot, list(takewhile(lambda n: self._feed[n].exists(), count(snapshot + 1)))
-
-    def _snapshot_files(self, version: int) -> Location:
-        origin = self._snapshots[version] / "_origin.json"
-        return Location(self._spark, origin.read_json()) if origin.exists() else origin.parent
-
-    def _read_snapshot(self, version: int) -> DataFrame:
-        rows = self._snapshot_files(version).read_table(self._change)
-        return rows.withColumn("version", F.lit(version).cast("bigint"))
+    def _bucket(self, n_buckets: int) -> Column:
+        schema = self.definition.schema
+        keys = [F.col(key).try_cast(schema[key].dataType) for key in self.definition.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+
+    def _buckets_of(self, rows: DataFrame | None, layout: _Layout) -> Iterable[int]:
+        if rows is None or len(layout.rows) == 1:
+            return range(len(layout.rows))
+        return rows.agg(F.collect_set(self._bucket(len(layout.rows)))).first()[0]
+
+    def _stored(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+        """The buckets' rows and deleted keys, told apart by `part`."""
+        return stack(
+            "part",
+            rows=self._scan(layout.rows[bucket] for bucket in buckets),
+            deleted=self._scan(layout.deleted[bucket] for bucket in buckets),
+        )
+
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame:
+        if present := list(filter(None, folders)):
+            return self._spark.read.schema(self.definition.schema).parquet(*present)
+        return small_table(self._spark, [], self.definition.schema)
+
+    def _describe(self, draft: Location, layout: _Layout) -> None:
+        self.definition.save(draft)
+        (draft / "_layout.json").write_json(layout._asdict())
+
+    def _layout(self) -> _Layout:
+        if (version := self.version()) < 0:
+            return _EMPTY
+        return _Layout(**(self._versions[version] / "_layout.json").read_json())
 
     def _stored_definition(self) -> TableDefinition | None:
-        snapshot, pending = self._current_parts()
-        if pending:
-            return TableDefinition.load(self._feed[pending[-1]])
-        return TableDefinition.load(self._snapshots[snapshot]) if snapshot >= 0 else None
-
-    def _is_due_for_folding(self) -> bool:
-        snapshot, pending = self._current_parts()
-        if len(pending) < FOLD_FROM_VERSIONS:
-            return False
-        if len(pending) >= FOLD_AT_VERSIONS or snapshot < 0:
-            return True
-        files = self._snapshot_files(snapshot)
-        return sum(self._feed[version].size() for version in pending) >= files.size()
-
-
-def _is_present() -> Column:
-    return ~F.col("change_type").eqNullSafe("delete")
+        version = self.version()
+        return TableDefinition.load(self._versions[version]) if version >= 0 else None

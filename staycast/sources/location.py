@@ -11,6 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A stream works a backlog off in batches of whole files, oldest first, of about this size.
+MAX_BATCH_BYTES = 32 << 30
+
 
 def safe_name(token: str) -> str:
     """A file name that stands for arbitrary text."""
@@ -35,14 +38,14 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self.uri.rstrip("/").rpartition("/")[0] or ".")
 
-    def exists(self) -> bool:
+    def qualified_uri(self) -> str:
+        """The absolute path, with its file system."""
         files, path = self._hadoop()
-        return files.exists(path)
+        return files.makeQualified(path).toString()
 
-    def size(self) -> int:
-        """The bytes in all files here and below."""
+    def exists(self) -> bool:
         files, path = self._hadoop()
-        return files.getContentSummary(path).getLength()
+        return files.exists(path)
 
     def create(self) -> "Location":
         files, path = self._hadoop()
@@ -57,6 +60,12 @@ class Location:
             files.deleteOnExit(path)
         return child
 
+    def release(self) -> None:
+        """Remove a temporary child now. Any folder that this run did not make so is left alone."""
+        files, path = self._hadoop()
+        if files.cancelDeleteOnExit(path):
+            files.delete(path, True)
+
     def glob(self, pattern: str) -> list["Location"]:
         files, path = (self / pattern)._hadoop()
         matches = files.globStatus(path) or []
@@ -92,7 +101,7 @@ class Location:
         files, path = self._hadoop()
         stream = files.create(path, False)
         try:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(json.dumps(value).encode())
         finally:
             stream.close()
 
@@ -107,7 +116,9 @@ class Location:
 
     def watch(self, schema: StructType, file_format: str = "parquet", **options: str) -> DataFrame:
         """The files that appear here and below, as a stream. No file is too old to be taken."""
-        reader = self.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        reader = self.spark.readStream.options(
+            maxFileAge="36500d", recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES
+        )
         return reader.load(self.uri, file_format, schema, **options)
 
     def _hadoop(self) -> tuple[Any, Any]:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ _MERGE_SMALL_CACHED_PARTITIONS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
 }
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`.
@@ -42,8 +45,23 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder in the shared one, which lasts as long as the application."""
-    return shared_folder(spark).new_child(purpose, temporary=True)
+    """A new folder in the shared one. It ends with its `scratch_scope` or the application."""
+    folder = shared_folder(spark).new_child(purpose, temporary=True)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that the block makes. Nothing may read them after it."""
+    made: list[Location] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.release()
 
 
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:

@@ -67,8 +67,10 @@ class LogTable:
                 draft.write_table(rows)
         return part.read_table(rows.schema)
 
-    def read(self) -> DataFrame:
-        return self.folder.spark.read.parquet(self.folder.uri, recursiveFileLookup=True)
+    def read(self, token: str | None = None) -> DataFrame:
+        """All rows, or those that were appended with the token."""
+        part = self.folder if token is None else self._part(token)
+        return part.spark.read.parquet(part.uri, recursiveFileLookup=True)
 
     def _part(self, token: str) -> Location:
         return self.folder / f"part-{safe_name(token)}"
@@ -111,22 +113,27 @@ class LoadTables:
         )
         self._both = struct_of(**types_of(self._table), split=STRING)
 
-    def start_from(self, train: Location, test: Location) -> None:
-        """Begin as a copy of two existing tables, whose files are shared and never written."""
+    def start_from(self, train: Location | str, test: Location | str) -> None:
+        """Begin from two existing tables, given as folders or catalog names, and never written."""
         if self._origin.exists() or self._loads.numbers():
             raise FileExistsError(f"{self._loads.folder.uri} already holds tables")
-        self._origin.write_json({"train": train.uri, "test": test.uri})
+        origins = {
+            split: {"name": table} if isinstance(table, str) else {"uri": table.uri}
+            for split, table in (("train", train), ("test", test))
+        }
+        self._inherited(origins)
+        self._origin.write_json(origins)
+
+    def starts_from_catalog(self) -> bool:
+        origins = self._origin.read_json() if self._origin.exists() else {}
+        return any("name" in origin for origin in origins.values())
 
     def rows(self) -> DataFrame:
         """Both tables, told apart by `split`."""
         own = self._loads.folder.create().read_table(self._both)
         if not self._origin.exists():
             return own
-        inherited = {
-            split: Location(own.sparkSession, uri).read_table(self._table)
-            for split, uri in self._origin.read_json().items()
-        }
-        return own.unionByName(stack("split", **inherited))
+        return own.unionByName(self._inherited(self._origin.read_json()))
 
     def read(self, split: str, version: int | None = None) -> DataFrame:
         """One of the tables, now or as it stood after the load `version`."""
@@ -166,6 +173,16 @@ class LoadTables:
             Versions.mark(draft, delivery)
         return last_load + 1
 
+    def _inherited(self, origins: dict[str, dict]) -> DataFrame:
+        """The tables that these began from; an error if one is unknown or lacks a column."""
+
+        def read(name: str | None = None, uri: str | None = None) -> DataFrame:
+            if name is None:
+                return Location(self._origin.spark, uri).read_table(self._table)
+            return conform(self._origin.spark.table(name), self._table)
+
+        return stack("split", **{split: read(**origin) for split, origin in origins.items()})
+
     def _last_ids(self) -> tuple[int, int]:
         """The greatest load id and row id, read from the newest load that has rows."""
         own = self._loads.numbers()

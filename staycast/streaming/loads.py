@@ -11,10 +11,10 @@ from staycast.jobs.preparation import screened
 from staycast.jobs.publishing import prediction_rows
 from staycast.ml.model import Model
 from staycast.ml.preprocessing import fitted_slots
+from staycast.ml.slot_table import numbered
 from staycast.operators.columns import stack, with_label
 from staycast.operators.metrics import metric_aggregates
 from staycast.operators.splitting import split_exactly
-from staycast.operators.timeline import along_key, running_count
 from staycast.schema import BIGINT, BOOKING, BOOLEAN, PREDICTION_ROW, STRING, struct_of, types_of
 from staycast.sources.csv_files import CsvFolder
 from staycast.sources.scratch import small_table
@@ -37,7 +37,7 @@ def load_arriving_files(warehouse: Warehouse, folder: CsvFolder) -> None:
     settings = warehouse.settings
 
     def load(lines: DataFrame, token: str) -> None:
-        with screened(warehouse, lines, token) as bookings:
+        with screened(warehouse, folder.by_position(BOOKING, lines), token) as bookings:
             split = split_exactly(bookings, settings.test_size, settings.seed, ["file_name"])
             warehouse.loads(FILED_BOOKING).append(split, token)
 
@@ -50,7 +50,7 @@ def predict_appends(warehouse: Warehouse, train: DataFrame, test: DataFrame, mod
     def merge(appended: DataFrame, token: str) -> None:
         quarantine_unkeyed(warehouse, appended, token)
         ranked = appended.withColumn("is_test", F.col("split") == "test")
-        predictions = prediction_rows(ranked, model, LIVE_PREDICTIONS)
+        predictions = prediction_rows(ranked, model, LIVE_PREDICTIONS, warehouse.table)
         warehouse.keyed(LIVE_PREDICTIONS).merge(predictions, token=token)
 
     appends = stack("split", train=train, test=test)
@@ -58,9 +58,12 @@ def predict_appends(warehouse: Warehouse, train: DataFrame, test: DataFrame, mod
 
 
 def track_hold_out(warehouse: Warehouse, test: DataFrame, model: Model) -> None:
-    """Keep the model's metrics per `load_id` of the test table in the table `hold_out_metrics`."""
+    """Keep the model's metrics per `load_id` of the test table in the table `hold_out_metrics`.
+
+    Test rows keep their own values in place of stored features, as when the model was trained.
+    """
     per_load = (
-        model.score(with_label(test, warehouse.settings.target))
+        model.score(with_label(model.with_derived(test), warehouse.settings.target))
         .groupBy("load_id")
         .agg(F.count_if(F.isnull("label")).alias("n_unlabelled"), *metric_aggregates())
     )
@@ -68,7 +71,7 @@ def track_hold_out(warehouse: Warehouse, test: DataFrame, model: Model) -> None:
 
 
 def fit_preprocessor(warehouse: Warehouse, train: DataFrame) -> None:
-    """Keep the table `preprocessor`, which `Preprocessor.from_table` reads, fitted to the stream.
+    """Keep the table `preprocessor`, which `SlotTable.read` reads, fitted to the stream.
 
     The state is a count per category and a few moments per number, so no load is read twice.
     """
@@ -76,16 +79,13 @@ def fit_preprocessor(warehouse: Warehouse, train: DataFrame) -> None:
     settings.check_columns(train.schema)
 
     def slots_of(rows: DataFrame) -> DataFrame:
-        slots = fitted_slots(rows, settings.cat_features, settings.num_features)
-        return slots.withColumn("vector", F.lit(0))
+        return fitted_slots(rows, settings.cat_features, settings.num_features)
 
     def save(slots: DataFrame, token: str) -> None:
         if slots.isEmpty():
             # A stream has no groups before its first row, but the numbers have their slots.
             slots = slots_of(small_table(warehouse.spark, [], train.schema))
-        counted = along_key(slots, "vector", ["place"], n=running_count(F.lit(True)))
-        numbered = counted.selectExpr("int(n - 1) AS slot", "* EXCEPT (vector, place, n)")
-        warehouse.snapshot("preprocessor").replace(numbered)
+        warehouse.snapshot("preprocessor").replace(numbered(slots))
 
     checkpoint = warehouse.checkpoint("preprocessor")
     catch_up_batches(slots_of(train), save, checkpoint, "complete", stateful=True)

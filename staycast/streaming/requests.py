@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.values import utc_hour
-from staycast.jobs.serving import keys_to_look_up, score_requests
+from staycast.jobs.serving import checked_records, keys_to_look_up, score_records
 from staycast.ml.model import Model
 from staycast.operators.columns import stack
 from staycast.operators.requests import with_records
 from staycast.session import session_defaults
-from staycast.streaming.trigger import catch_up, catch_up_batches, keep_aggregate
+from staycast.streaming.trigger import catch_up_batches, keep_aggregate
 from staycast.warehouse import Warehouse
 
 # That state only grows, so it is kept on disk and a trigger uploads only what it added.
@@ -32,11 +32,15 @@ _STATE_ON_DISK = {
 
 def score_arriving(warehouse: Warehouse, log: DataFrame, model: Model) -> None:
     """Append the answer to each new scoring request to the table `scoring_answers`."""
-    answers = score_requests(_first_copies(log), model)
-    table = warehouse.log("scoring_answers").folder
-    writer = answers.writeStream.format("parquet").option("path", table.uri)
+
+    def answer(records: DataFrame, token: str) -> None:
+        tables = partial(warehouse.table, wanted=records)
+        answers = score_records(records, model, tables, "request_id", "body")
+        warehouse.log("scoring_answers").append(answers, token)
+
+    stream = checked_records(_first_copies(log), model)
     with session_defaults(warehouse.spark, _STATE_ON_DISK):
-        catch_up(writer, warehouse.checkpoint(table.name))
+        catch_up_batches(stream, answer, warehouse.checkpoint("scoring_answers"), stateful=True)
 
 
 def look_up_arriving(warehouse: Warehouse, log: DataFrame, spec: str) -> None:

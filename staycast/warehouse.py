@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staycast.bookings import FEATURES_BY_MODEL
 from staycast.ml.registry import Registry
 from staycast.operators.features import FeatureSpec
 from staycast.schema import BOOKING
+from staycast.session import shuffle_partitions
 from staycast.settings import Settings
+from staycast.sources.catalog import Namespace
 from staycast.sources.keyed_table import KeyedTable, TableDefinition
 from staycast.sources.location import Location
 from staycast.sources.scratch import shared_folder
@@ -24,8 +27,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
+        self._root = root
         self.folder = Location(spark, root) / settings.catalog_name / settings.schema_name
-        self.registry = Registry(self.folder / "models")
+        self.registry = Registry(self.folder / "models", FEATURES_BY_MODEL)
 
     @classmethod
     def fresh(cls, spark: SparkSession, settings: Settings | None = None) -> "Warehouse":
@@ -33,6 +37,18 @@ class Warehouse:
         root = shared_folder(spark).new_child("warehouse")
         return cls(spark, root.uri, settings or Settings.load())
 
+    def in_new_session(self) -> "Warehouse":
+        """The same warehouse, seen from a session that shares only the cluster and the catalog."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(self.spark))
+        return Warehouse(session, self._root, self.settings)
+
+    def namespace(self) -> Namespace:
+        """The configured schema, in the configured catalog or, without one, in the session's."""
+        catalog, schema = self.settings.catalog_name, self.settings.schema_name
+        has_catalog = self.spark.conf.get(f"spark.sql.catalog.{catalog}", None) is not None
+        return Namespace(f"{catalog}.{schema}" if has_catalog else schema, self.folder / "catalog")
+
     def loads(self, columns: StructType = BOOKING) -> LoadTables:
         return LoadTables(self.folder / "loads", columns)
 

@@ -54,7 +54,7 @@ def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def quick_settings() -> Settings:
     """For tests of what happens around a fit. The quality of the defaults is tested elsewhere."""
     return replace(Settings.load(), parameters=Parameters(eta=0.3, n_estimators=4, max_depth=2))
@@ -63,3 +63,10 @@ def quick_settings() -> Settings:
 @pytest.fixture
 def warehouse(spark, tmp_path, quick_settings) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), quick_settings)
+
+
+@pytest.fixture
+def fresh_warehouse(warehouse, monkeypatch) -> Warehouse:
+    """The warehouse that the next ready-made query writes to, so that a test can look into it."""
+    monkeypatch.setattr(Warehouse, "fresh", lambda spark: warehouse)
+    return warehouse

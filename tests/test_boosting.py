@@ -3,19 +3,22 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from staycast.ml import boosting
+from staycast.ml import boosting, forest, slot_table
 from staycast.ml.estimator import BoostedTreesClassifier
 from staycast.ml.forest import LEAF
 from staycast.ml.model import Model
 from staycast.ml.registry import Registry
 from staycast.ml.signature import Signature
+from staycast.ml.slot_table import SlotTable
 from staycast.operators.columns import labelled
 from staycast.settings import Parameters, Settings
-from tests.conditions import configured
+from tests.comparison import assert_same_rows
+from tests.conditions import treated_as_large
 
 SETTINGS = Settings("c", "s", "status", ["colour"], ["a", "b", "c"], Parameters(0.3, 60, 3))
 
@@ -47,7 +50,7 @@ def _classical_probabilities(rows: pd.DataFrame, parameters: Parameters) -> np.n
         allowed = [pair for pair in halves if min(curvature[half].sum() for half in pair) >= 1]
         best = max(allowed, key=lambda pair: sum(map(worth, pair)), default=None)
         if best is None or sum(map(worth, best)) - worth(node) <= 1e-6:
-            return node * np.clip(-gradient[node].sum() / (curvature[node].sum() + 1), -2, 2)
+            return node * -gradient[node].sum() / (curvature[node].sum() + 1)
         return sum(tree(half, depth - 1, gradient, curvature) for half in best)
 
     margin = np.full(len(rows), np.log(label.mean() / (1 - label.mean())))
@@ -73,9 +76,10 @@ def model(train):
     return Model.fit(train, SETTINGS)
 
 
-def test_without_waves_the_result_is_that_of_classical_boosting(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "MIN_PARTITION_ROWS", 300)
-    parameters = Parameters(0.3, n_estimators=5, max_depth=3, trees_per_wave=1)
+@pytest.mark.parametrize("block_rows", [boosting.BLOCK_ROWS, 400], ids=["one block", "four"])
+def test_the_result_is_that_of_classical_boosting(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", block_rows)
+    parameters = Parameters(0.3, n_estimators=5, max_depth=3)
     rows = _examples(1500, seed=2)
     table = spark.createDataFrame(rows)
     scored = Model.fit(table, SETTINGS, parameters).score(table).toPandas()
@@ -90,32 +94,63 @@ def _excess_loss(spark, model: Model, held_out: pd.DataFrame) -> float:
     return max(stages.collect()).log_loss - np.logaddexp(0, sign * held_out.true_margin).mean()
 
 
-def test_waves_come_close_to_the_best_possible_loss(spark, model):
-    assert _excess_loss(spark, model, _examples(8000, seed=3)) < 0.015
+def test_sixty_trees_still_equal_classical_boosting(train, model):
+    expected = _classical_probabilities(_examples(12_000, seed=1), SETTINGS.parameters)
+    assert model.score(train).toPandas().probability.to_numpy() == pytest.approx(expected)
     assert [_depth(nodes) for nodes in model.forest.trees.values()] == [3] * 60
 
 
 @pytest.mark.parametrize("base", [-1.5, -7], ids=["balanced", "rare"])
-def test_waves_stay_stable_when_a_block_holds_few_rows_of_a_leaf(spark, monkeypatch, base):
-    """That is the lot of small leaves in a very large table."""
-    monkeypatch.setattr(boosting, "BLOCK_ROWS", 10)
+def test_a_long_fit_comes_close_to_the_best_possible_loss(spark, base):
     rows = spark.createDataFrame(_examples(12_000, seed=1, base=base))
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        fitted = Model.fit(rows, SETTINGS, replace(SETTINGS.parameters, n_estimators=200))
+    fitted = Model.fit(rows, SETTINGS, replace(SETTINGS.parameters, n_estimators=200))
     assert _excess_loss(spark, fitted, _examples(8000, seed=3, base=base)) < 0.015
 
 
-def test_losing_all_cached_blocks_does_not_change_the_model(spark, monkeypatch, train, model):
-    context, run_pass = spark.sparkContext._jsc, boosting._Grower._run_pass
+@pytest.fixture(scope="module")
+def fine_grained(spark):
+    """4,000 distinct rows, some with copies, and a number with far more values than bins."""
+    rows = _examples(4000, seed=6)
+    rows["a"] += np.random.default_rng(6).random(4000)
+    return spark.createDataFrame(pd.concat([rows, *[rows[:200]] * 5]))
+
+
+@pytest.fixture(scope="module")
+def from_one_block(fine_grained):
+    return Model.fit(fine_grained, SETTINGS, Parameters(0.3, 5, 4))
+
+
+@pytest.mark.parametrize("n_blocks", [2, 4])
+def test_the_number_of_blocks_changes_no_bit(monkeypatch, fine_grained, from_one_block, n_blocks):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 4000 // n_blocks)
+    assert Model.fit(fine_grained, SETTINGS, Parameters(0.3, 5, 4)) == from_one_block
+
+
+def test_losing_all_cached_blocks_does_not_change_the_model(
+    spark, monkeypatch, fine_grained, from_one_block
+):
+    context, sum_histograms = spark.sparkContext._jsc, boosting._sum_histograms
 
     def after_losing_executors(*arguments):
         for rdd_id in list(context.getPersistentRDDs()):
             context.sc().env().blockManager().master().removeRdd(rdd_id, True)
-        return run_pass(*arguments)
+        return sum_histograms(*arguments)
+
+    monkeypatch.setattr(boosting, "_sum_histograms", after_losing_executors)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 500)
+    assert Model.fit(fine_grained, SETTINGS, Parameters(0.3, 5, 4)) == from_one_block
+
 
-    monkeypatch.setattr(boosting._Grower, "_run_pass", after_losing_executors)
-    monkeypatch.setattr(boosting, "_WAVES_PER_CHECKPOINT", 1)
-    assert Model.fit(train, SETTINGS) == model
+def test_cuts_count_copies_and_ignore_the_layout(spark):
+    rows = spark.range(1600).selectExpr("'x' colour", "if(id < 800, id, id % 100) a", "0 b", "0 c")
+    status = F.expr("if(a < 44 OR a BETWEEN 89 AND 399, 'Canceled', 'Not_Canceled')")
+    rows = rows.withColumn("status", status)
+    with treated_as_large(spark):
+        fitted = Model.fit(rows.repartition(5), SETTINGS, Parameters(0.3, 3, 3, max_bins=4))
+    slot = fitted.preprocessor.slots[1]
+    tests = [node for nodes in fitted.forest.trees.values() for node in nodes if node.slot == 1]
+    assert {round(node.threshold * slot.scale + slot.mean) for node in tests} == {45, 89, 400}
 
 
 def test_row_order_does_not_change_the_predictions(train, model):
@@ -124,17 +159,20 @@ def test_row_order_does_not_change_the_predictions(train, model):
     assert both.where("abs(first_probability - second_probability) >= 1e-6").isEmpty()
 
 
-def test_deep_trees_are_scored_as_by_walking_them(spark, train):
+@pytest.mark.parametrize("mask_bytes", [0, forest.MAX_MASK_BYTES], ids=["nodes", "masks"])
+def test_deep_trees_are_scored_as_by_walking_them(spark, monkeypatch, train, mask_bytes):
+    monkeypatch.setattr(forest, "MAX_MASK_BYTES", mask_bytes)
+    slots = SlotTable.fit(train, SETTINGS.cat_features, SETTINGS.num_features)
     parameters = Parameters(0.3, n_estimators=3, max_depth=9, min_child_weight=0.01)
     deep = Model.fit(train, SETTINGS, parameters)
     assert len(deep.forest.trees[0]) > 2 * 64
     odd = _examples(300, seed=4).replace({"blue": "unseen", 11.0: np.inf, 0.0: -50.0})
-    for row in deep.score(deep.preprocessor.transform(spark.createDataFrame(odd))).collect():
+    for row in deep.score(slots.transform(spark.createDataFrame(odd))).collect():
         margin = deep.forest.base_margin
         for nodes in deep.forest.trees.values():
             node = nodes[0]
             while node.slot != LEAF:
-                value = row.features[node.slot]
+                value = row.features.get(node.slot, 0.0)
                 branch = 2 if value is None else int(value >= node.threshold)
                 node = nodes[(node.if_less, node.if_not, node.if_missing)[branch]]
             margin += node.leaf
@@ -150,12 +188,37 @@ def test_a_long_tail_of_categories_does_not_hide_the_frequent_ones(spark):
     assert len(slots) == 3007 and "red" in tested and tested <= {"red", "green", "blue", None}
 
 
-def test_the_classifier_is_a_spark_ml_stage(train):
+def test_a_huge_vocabulary_stays_out_of_the_model(spark, train):
+    status = "if(id % 5 = 0, 'Canceled', 'Not_Canceled') status"
+    tail = spark.range(210_000).selectExpr("'shade ' || id colour", "0 a", "0 b", "0 c", status)
+    rows = train.drop("true_margin").unionByName(tail)
+    fitted = Model.fit(rows, SETTINGS, Parameters(0.3, 10, 4))
+    slots = fitted.preprocessor.slots
+    assert len(slots) <= slot_table.LISTED_CATEGORIES + 10
+    assert "red" in {slots[slot].category for slot in fitted.forest.tested_slots}
+    assert fitted.score(rows).where("probability BETWEEN 0 AND 1").count() == 222_000
+
+
+def test_the_classifier_is_a_spark_ml_stage_that_can_be_saved(train, tmp_path):
     classifier = BoostedTreesClassifier(SETTINGS)
-    fitted = Pipeline(stages=[classifier]).fit(train, {classifier.n_estimators: 20})
+    other = SQLTransformer(statement="SELECT *, prediction = 1 AS at_risk FROM __THIS__")
+    fitted = Pipeline(stages=[classifier, other]).fit(train, {classifier.n_estimators: 20})
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
     assert len(fitted.stages[0].model.forest.trees) == 20
     assert accuracy.evaluate(fitted.transform(labelled(train, "status"))) > 0.75
+    fitted.save(str(tmp_path / "pipeline"))
+    loaded = PipelineModel.load(str(tmp_path / "pipeline"))
+    assert loaded.stages[0].model == fitted.stages[0].model
+    assert_same_rows(*(each.transform(train).drop("probability") for each in (loaded, fitted)))
+
+
+def test_a_saved_model_keeps_its_signature_and_refuses_other_tables(folder, train, model):
+    signed = replace(model, signature=Signature.infer(train.drop("status")))
+    signed.save(folder / "model")
+    loaded = Model.load(folder / "model")
+    assert loaded == signed and loaded.signature.output[:2] == ("prediction", "int")
+    with pytest.raises(ValueError, match="true_margin"):
+        loaded.score_checked(train.drop("true_margin"))
 
 
 def test_one_class_and_constant_features_still_give_a_model(spark):

@@ -52,7 +52,7 @@ def test_a_resent_delivery_appends_nothing(spark, odd_dir, warehouse):
 def test_an_upsert_quarantines_conflicts_and_can_be_repeated(spark, odd_dir):
     warehouse = common.feature_warehouse(spark, odd_dir)
     delivery = common.read_table(spark, odd_dir, "new_bookings")
-    with crash_at("changes/version="):
+    with crash_at("booking_features/version="):
         feature_store.upsert_features(warehouse, delivery, "first")
     assert_matches_sql(warehouse.table(FEATURE_TABLE.name), odd_dir, "FROM booking_features")
 

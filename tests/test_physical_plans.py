@@ -7,11 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 
 from staycast.cli import find_queries
-from staycast.operators.joins import lookup
-from staycast.schema import BIGINT, struct_of
+from staycast.operators.changes import ChangeLog
+from staycast.schema import BIGINT, KEY, struct_of
+from staycast.sources.dataset import Dataset
 from staycast.sources.keyed_table import KeyedTable, TableDefinition
 from staycast.sources.tables import LoadTables
-from tests.conditions import configured
 
 
 def _plan(rows) -> str:
@@ -58,12 +58,15 @@ def test_an_earlier_version_opens_only_its_own_folders(spark, folder):
     assert "<= 0" in filters and "= train" in filters
 
 
-def test_a_few_keys_are_picked_out_before_a_large_table_is_shuffled(spark, folder):
+def test_reading_an_updated_keyed_table_is_a_plain_scan(spark, folder):
     table = KeyedTable(folder, TableDefinition("t", struct_of(id=BIGINT, v=BIGINT), ["id"], ""))
-    for _ in range(2):
-        table.apply(spark.range(50_000).selectExpr("id", "hash(id) v", "'upsert' change_type"))
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
-        few = spark.range(5)
-        operators = _operators(lookup(few, table.read(wanted=few), ["id"]))
-    after_scan = operators[operators.index("Scan") :]
-    assert after_scan.index("BroadcastHashJoin") < after_scan.index("SortAggregate")
+    for n_rows in (5000, 3):
+        table.merge(spark.range(n_rows).selectExpr("id", f"{n_rows} AS v"))
+    assert _operators(table.read()) == ["Scan", "ColumnarToRow"]
+
+
+def test_the_summaries_of_a_timeline_reuse_its_shuffle(spark, medium_dir, as_if_large):
+    data = Dataset(spark, medium_dir)
+    history = ChangeLog(*map(data.table, ("booking_features", "feature_changes")), KEY).history()
+    history.collect()
+    assert "ReusedExchange" in _plan(history)

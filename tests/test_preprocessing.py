@@ -4,10 +4,14 @@ import numpy as np
 import pytest
 
 from staycast.ml import preprocessing
-from staycast.ml.preprocessing import Preprocessor
-from staycast.plans.preprocessing import feature_quantiles
+from staycast.ml.preprocessing import ONE_HOT, Preprocessor, Slot
+from staycast.ml.slot_table import SlotTable
+from staycast.plans.common_sql import LABEL, LOADED
+from staycast.plans.preprocessing import feature_quantiles, feature_vectors
 from staycast.settings import Settings
-from tests.comparison import sql_table
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_table
+
+ORDERED = ["", "${x}'\\", "C", "a", "Ｌ", "🌲", None]
 
 
 def _vectors(spark, kind, fitted_on, values):
@@ -15,9 +19,10 @@ def _vectors(spark, kind, fitted_on, values):
         return spark.createDataFrame([(cell,) for cell in cells], f"x {kind}")
 
     roles = (["x"], []) if kind == "string" else ([], ["x"])
-    fitted = Preprocessor.fit(table(fitted_on), *roles)
-    assert Preprocessor.from_table(fitted.to_table(spark)) == fitted
-    return [row.features for row in fitted.transform(table(values)).collect()]
+    slots = SlotTable.fit(table(fitted_on), *roles)
+    vectors = {repr(row.x): row.features for row in slots.transform(table(values)).collect()}
+    numbers = range(slots.table.count())
+    return [[vectors[repr(value)].get(slot, 0) for slot in numbers] for value in values]
 
 
 def test_numbers_are_scaled_by_the_population_deviation(spark):
@@ -34,19 +39,37 @@ def test_a_number_that_training_never_had_stays_missing(spark):
     assert _vectors(spark, "double", [None], [2.0]) == [[None]]
 
 
-@pytest.mark.parametrize("inline_limit", [1, 128])
-def test_categories_go_by_code_point_and_unseen_ones_are_zero(spark, monkeypatch, inline_limit):
-    monkeypatch.setattr(preprocessing, "MAX_INLINE_CATEGORIES", inline_limit)
-    ordered = ["", "${x}'\\", "C", "a", "Ｌ", "🌲", None]
-    vectors = _vectors(spark, "string", ordered[::-1] * 2, [*ordered, "z"])
+def test_categories_go_by_code_point_and_unseen_ones_are_zero(spark):
+    vectors = _vectors(spark, "string", ORDERED[::-1] * 2, [*ORDERED, "z"])
     assert vectors == np.eye(8, 7).tolist()
     assert _vectors(spark, "string", ["a", "b"], [None]) == [[0, 0]]
 
 
-def test_an_identifier_is_refused_as_a_category(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_SLOTS", 10)
-    with pytest.raises(ValueError, match="categories"):
-        Preprocessor.fit(spark.range(11), ["id"], [])
+@pytest.mark.parametrize("inline_limit", [1, 128])
+def test_a_model_codes_only_the_categories_that_it_tests(spark, monkeypatch, inline_limit):
+    monkeypatch.setattr(preprocessing, "MAX_INLINE_CATEGORIES", inline_limit)
+    fitted = Preprocessor(tuple(Slot("x", ONE_HOT, category) for category in ORDERED))
+    rows = spark.createDataFrame(zip([*ORDERED, "z"]), "x string")
+    for tested in ([1, 2, 5, 6], [0, 3], []):
+        codes = {row.x: row.inputs[0] for row in fitted.with_inputs(rows, tested).collect()}
+        assert codes == dict.fromkeys([*ORDERED, "z"]) | {ORDERED[slot]: slot for slot in tested}
+
+
+def test_a_quarter_of_a_million_categories_give_sparse_vectors(spark, as_if_large):
+    rows = spark.range(250_000).selectExpr("id", "lpad(id, 6, '0') AS name")
+    vectors = SlotTable.fit(rows, ["name"], ["id"]).transform(rows)
+    assert vectors.where("map_keys(features) = array(int(id), 250000)").count() == 250_000
+
+
+def test_the_vectors_of_both_sets_are_stored_with_key_and_label(spark, odd_dir, fresh_warehouse):
+    feature_vectors(spark, odd_dir)
+    stored = fresh_warehouse.table("feature_vectors")
+    keys = f"SELECT split, row_id, booking_id, {LABEL} AS label FROM {LOADED}"
+    assert_matches_sql(stored.drop("features"), odd_dir, keys)
+    train = stored.where("split = 'train'").selectExpr("explode(features) AS (slot, value)")
+    sums = "if(kind = 'one_hot', n_values, 0.0D)"
+    expected = fresh_warehouse.table("preprocessor").selectExpr("slot", sums)
+    assert_same_rows(train.groupBy("slot").sum("value"), expected)
 
 
 def test_cuts_lie_close_to_the_true_quantiles(spark, medium_dir):

@@ -82,12 +82,14 @@ def _request_of(row: dict) -> dict:
     return {"dataframe_records": [record]}
 
 
-def test_encoded_rows_decode_to_themselves(spark, odd_dir):
+def test_encoded_rows_decode_to_themselves(spark, odd_dir, fresh_warehouse):
     train = {row["row_id"]: row for row in sql_table(odd_dir, "FROM train_set").to_pylist()}
     encoded = encode_requests(spark, odd_dir)
     bodies = {row_id: json.loads(body) for row_id, _, body in tuples(encoded)}
     assert bodies == {row_id: _request_of(row) for row_id, row in train.items()}
     assert requests.conforming_rows(encoded.select("body"), REQUEST_FIELDS).count() == len(train)
+    written = spark.read.text((fresh_warehouse.folder / "request_bodies").uri)
+    assert_same_rows(written, encoded.select("body"))
 
 
 def test_sampled_requests_are_scored_like_their_rows(spark, odd_dir):

@@ -6,7 +6,9 @@ import pytest
 from staycast.operators.sampling import sample_with_replacement
 from staycast.operators.splitting import split_by_key, split_exactly
 from staycast.plans.loads import stable_key_split, train_test_split
+from staycast.settings import Settings
 from tests.comparison import assert_same_rows, multiset, sql_table, tuples
+from tests.conditions import treated_as_large
 
 
 @pytest.mark.parametrize(("n_rows", "n_test"), [(0, 0), (1, 1), (11, 3), (35, 7)])
@@ -21,6 +23,8 @@ def test_only_content_and_seed_decide_the_sides(spark):
     sides = multiset(split_exactly(rows, 0.2, 42))
     assert multiset(split_exactly(rows.repartition(5).sortWithinPartitions("b"), 0.2, 42)) == sides
     assert multiset(split_exactly(rows, 0.2, 43)) != sides
+    with treated_as_large(spark):
+        assert multiset(split_exactly(rows, 0.2, 42)) == sides
 
 
 def test_copies_of_a_row_are_split_like_other_rows(spark, as_if_large):
@@ -56,6 +60,19 @@ def test_the_delivery_is_split_without_changing_a_row(spark, odd_dir):
     assert split["split"].to_pylist().count("test") == math.ceil(split.num_rows / 5)
 
 
+def test_no_category_month_or_label_is_favoured(spark, medium_dir):
+    split = train_test_split(spark, medium_dir).toPandas()
+    for column in (*Settings.load().cat_features, "arrival_month", "booking_status"):
+        groups = (split["split"] == "test").groupby(split[column], dropna=False)
+        assert (abs(groups.mean() - 0.2) <= 3 / groups.size() ** 0.5).all()
+
+
+def test_low_and_high_keys_are_held_out_alike(spark, medium_dir):
+    sides = [side for *_, side in sorted(tuples(stable_key_split(spark, medium_dir).dropna()))]
+    for part in (sides, sides[: len(sides) // 2], sides[len(sides) // 2 :]):
+        assert abs(part.count("test") / len(part) - 0.2) <= 2 / math.sqrt(len(part))
+
+
 def test_each_delivered_key_has_one_side(spark, odd_dir):
     keys = sql_table(odd_dir, "SELECT booking_id, count(*) FROM new_bookings GROUP BY ALL")
     assert_same_rows(stable_key_split(spark, odd_dir).drop("split"), keys)

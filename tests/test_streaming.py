@@ -6,12 +6,13 @@ from collections import Counter
 import pytest
 
 from staycast.bookings import FEATURE_TABLE, PREDICTION_TABLE, lookup_spec
-from staycast.ml.preprocessing import Preprocessor
+from staycast.ml.slot_table import SlotTable
 from staycast.plans import streams_sql
 from staycast.plans.common import feature_warehouse, read_table, stored_model
 from staycast.plans.csv_export_sql import CSV_TYPED_SCAN
 from staycast.plans.streams import stream_csv_preparation
 from staycast.schema import BOOKING, FEATURE_ROW, KEY, STORED_FEATURES
+from staycast.sources import location
 from staycast.sources.dataset import Dataset
 from staycast.sources.replay import Replay
 from staycast.streaming import loads, requests, sync
@@ -37,7 +38,8 @@ def test_feature_sync(spark, odd_dir, warehouse, replay):
     data, copy = Dataset(spark, odd_dir), warehouse.keyed(sync.SERVED_FEATURES)
     snapshot = data.location("booking_features")
     feed = replay.table(data.table("feature_changes"), "delivered_at")
-    _run_with_crashes(replay, "/changes/", lambda: sync.sync_features(warehouse, snapshot, feed))
+    copy.start_from(snapshot)
+    _run_with_crashes(replay, "/version=", lambda: sync.sync_features(warehouse, snapshot, feed))
     assert copy.version() == 3
     shown = copy.read().select(*FEATURE_ROW.names)
     assert_matches_sql(shown, odd_dir, streams_sql.INCREMENTAL_SYNC)
@@ -76,9 +78,35 @@ def test_preprocessor(spark, odd_dir, warehouse, replay):
     train, settings = read_table(spark, odd_dir, "train_set"), warehouse.settings
     appends = replay.table(train, "update_timestamp_utc")
     _run_with_crashes(replay, "preprocessor/", lambda: loads.fit_preprocessor(warehouse, appends))
-    at_once = Preprocessor.fit(train, settings.cat_features, settings.num_features)
-    streamed = Preprocessor.from_table(warehouse.table("preprocessor"))
-    assert_same_rows(streamed.to_table(spark), at_once.to_table(spark))
+    at_once = SlotTable.fit(train, settings.cat_features, settings.num_features)
+    assert_same_rows(warehouse.table("preprocessor"), at_once.table)
+
+
+def test_hold_out_metrics(spark, odd_dir, warehouse, replay):
+    model = stored_model(spark, odd_dir, "basic/9")
+    test = replay.table(read_table(spark, odd_dir, "test_set"), "update_timestamp_utc")
+    _run_with_crashes(replay, "/version=", lambda: loads.track_hold_out(warehouse, test, model))
+    shown = warehouse.table("hold_out_metrics").drop("test_rows")
+    assert_matches_sql(shown, odd_dir, streams_sql.STREAM_HOLDOUT_METRICS)
+
+
+def test_scoring(spark, odd_dir, warehouse, replay):
+    model = stored_model(spark, odd_dir, "basic/9")
+    log = replay.table(read_table(spark, odd_dir, "scoring_requests"), "logged_at")
+    _run_with_crashes(replay, "_answers/", lambda: requests.score_arriving(warehouse, log, model))
+    shown = warehouse.table("scoring_answers").drop("body", "probability")
+    assert_matches_sql(shown, odd_dir, streams_sql.STREAM_SCORING)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, warehouse, replay, monkeypatch):
+    monkeypatch.setattr(location, "MAX_BATCH_BYTES", 1)
+    data, copy = Dataset(spark, odd_dir), warehouse.keyed(sync.SERVED_FEATURES)
+    feed = replay.table(data.table("feature_changes"), "delivered_at")
+    n_files = len(list(replay.deliveries()))
+    sync.sync_features(warehouse, data.location("booking_features"), feed)
+    assert copy.version() == n_files
+    shown = copy.read().select(*FEATURE_ROW.names)
+    assert_matches_sql(shown, odd_dir, streams_sql.INCREMENTAL_SYNC)
 
 
 def test_lookups(spark, odd_dir, replay):

@@ -10,7 +10,7 @@ from staycast.schema import FLOAT, INT, STRING, struct_of
 from staycast.sources import keyed_table
 from staycast.sources.catalog import Namespace
 from staycast.sources.keyed_table import KeyedTable, TableDefinition
-from staycast.sources.scratch import materialized, shared_folder
+from staycast.sources.scratch import materialized, scratch_folder, scratch_scope, shared_folder
 from staycast.sources.tables import LoadTables, LogTable, SnapshotTable
 from tests.comparison import assert_same_rows, tuples
 from tests.conditions import crash_at
@@ -29,6 +29,14 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_its_own_scratch_and_nothing_else(spark, folder):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope():
+        inner = scratch_folder(spark, "inner")
+    folder.release()
+    assert outer.exists() and folder.exists() and not inner.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -93,7 +101,7 @@ def test_a_table_can_be_replaced_by_one_of_another_schema(spark, folder, rows):
     KeyedTable(folder, PLAIN).replace(rows(("a", 1)))
     other = KeyedTable(folder, replace(PLAIN, schema=struct_of(k=STRING, v=FLOAT)))
     with pytest.raises(ValueError, match="another definition"):
-        other.apply(rows(("b", 2)).withColumn("change_type", F.lit("insert")))
+        other.merge(rows(("b", 2)))
     other.replace(rows(("b", 2)))
     assert tuples(KeyedTable(folder).read()) == [("b", 2.0)]
 
@@ -119,18 +127,41 @@ def test_merging_skips_what_is_old_or_unchanged(folder, rows):
     assert_same_rows(changed, [("new", "update"), ("gone", "delete")])
 
 
-def test_changes_in_any_order_survive_folding(spark, folder, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLD_FROM_VERSIONS", 2)
+def test_changes_in_any_order_survive_a_growing_number_of_buckets(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_ROWS", 1)
+    monkeypatch.setattr(keyed_table, "MIN_BUCKETS", 2)
     rng, table, applied = random.Random(5), KeyedTable(folder, SEQUENCED), []
     for position in rng.sample(range(7), 7):
         batch = [(k, position, rng.choice(["upsert", "delete"])) for k in rng.sample("abcdefgh", 4)]
-        table.apply(spark.createDataFrame(batch, "k string, v int, change_type string"))
+        changes = spark.createDataFrame(batch, "k string, v int, kind string")
+        table.merge(changes, delete=F.col("kind") == "delete")
         applied += batch
     last = {change[0]: change for change in sorted(applied)}
-    assert folder.glob("snapshots/version=*")
+    assert folder.glob("version=*/part=deleted")
     assert_same_rows(table.read(), [c[:2] for c in last.values() if c[2] != "delete"])
 
 
+def test_a_merge_rewrites_only_its_buckets_and_stores_each_key_once(spark, folder, rows):
+    table = KeyedTable(folder, SEQUENCED)
+    table.merge(rows(*[(str(number), 0) for number in range(200)]))
+    before = set(table.read().inputFiles())
+    table.merge(rows(("7", 1), ("8", 1), ("9", -1)), delete=F.col("k") == "8")
+    after = table.read().inputFiles()
+    assert len(before) == keyed_table.MIN_BUCKETS and 1 <= len(before - set(after)) <= 2
+    expected = [(str(number), int(number == 7)) for number in range(200) if number != 8]
+    assert_same_rows(spark.read.parquet(*after), expected)
+    assert len(table.read(wanted=rows(("7", None))).inputFiles()) == 1
+
+
+@pytest.mark.parametrize("key", ["a", None])
+def test_a_refused_replacement_leaves_the_catalog_table_readable(folder, rows, key):
+    namespace = Namespace("for_test", folder)
+    namespace.create("kept", rows(("a", 1), ("b", 2)), ["k"])
+    with pytest.raises(KeyViolation):
+        namespace.create("kept", rows(("a", 3), (key, 4)), ["k"])
+    assert_same_rows(namespace.read("kept"), [("a", 1), ("b", 2)])
+
+
 def test_catalog_tables_are_appended_to_and_replaced(spark, folder, rows):
     namespace = Namespace("for_test", folder)
     namespace.append("t", rows(("a", 1)))
