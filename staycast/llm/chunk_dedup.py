@@ -37,8 +37,8 @@ _RESULT = pa.struct(
 )
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 100, radius: int = 16) -> DataFrame:
-    """The documents with runs of at least `min_bytes` of repeated chunks cut out of `text`.
+def remove_repeats(documents: DataFrame, min_bytes: int = 160, radius: int = 16) -> DataFrame:
+    """The documents with repeated passages of at least `min_bytes` cut out of `text`.
 
     Adds, or replaces, `n_chunks`, `removed_bytes` and `spans`, the removed byte ranges of the
     original UTF-8. Chunks average twice the radius. A passage made of whole lines goes entirely;
@@ -139,21 +139,31 @@ def _cuts(data: np.ndarray, radius: int) -> np.ndarray:
     while width < radius:
         step = min(width, radius - width)
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-    is_last = (hashes < lowest[: len(data)]) & (hashes <= lowest[radius + 1 :])
+    # Equal minima all cut, so a stuttering text falls into its periods. A run of one byte does not.
+    is_last = hashes <= np.minimum(lowest[: len(data)], lowest[radius + 1 :])
+    is_last[1:] &= hashes[1:] != hashes[:-1]
     is_last[line_ends] = True
     return np.append(0, np.flatnonzero(is_last) + 1)
 
 
-def _rewrite(texts: pa.Array, seen_earlier: pa.Array, radius: int, min_bytes: int) -> list[tuple]:
-    chunks = Chunks.of(texts, radius)
-    data, offsets = chunks.data, chunks.text_offsets.tolist()
-    is_repeat = chunks.repeats_within_text() | chunks.are_listed(seen_earlier)
+def _passages(chunks: Chunks, is_repeat: np.ndarray, radius: int, min_bytes: int) -> list[list]:
+    """The text number, start and stop of each run of repeats that is long enough."""
     goes_on = is_repeat[:-1] & is_repeat[1:] & (np.diff(chunks.text_no) == 0)
     firsts = np.flatnonzero(is_repeat & ~np.append(False, goes_on))
     lasts = np.flatnonzero(is_repeat & ~np.append(goes_on, False))
     repeats = np.column_stack([chunks.text_no[firsts], chunks.cuts[firsts], chunks.cuts[lasts + 1]])
+    # A cut within a line recurs because the bytes around it do, so these count to the passage.
+    inner_cuts = (np.frombuffer(chunks.data, np.uint8)[repeats[:, 1:] - 1] != ord("\n")).sum(axis=1)
+    lengths = repeats[:, 2] - repeats[:, 1] + inner_cuts * (_WINDOW + radius)
+    return repeats[lengths >= min_bytes].tolist()
+
+
+def _rewrite(texts: pa.Array, seen_earlier: pa.Array, radius: int, min_bytes: int) -> list[tuple]:
+    chunks = Chunks.of(texts, radius)
+    data, offsets = chunks.data, chunks.text_offsets.tolist()
+    is_repeat = chunks.repeats_within_text() | chunks.are_listed(seen_earlier)
     spans = [[] for _ in range(len(texts))]
-    for text_no, start, stop in repeats[repeats[:, 2] - repeats[:, 1] >= min_bytes].tolist():
+    for text_no, start, stop in _passages(chunks, is_repeat, radius, min_bytes):
         start, stop = _whole_words(data, start, stop)
         stop = min(stop, offsets[text_no + 1] - 1)
         if start < stop:

@@ -59,12 +59,14 @@ def test_passages_are_found_at_any_offset_within_a_line(spark, as_if_large):
 
 
 def test_short_common_lines_stay(spark):
-    texts = [f"All rights reserved by the authors of this page.\n{prose(n, 40)}" for n in range(9)]
+    notices = "All rights reserved by the authors of this page.\nSign up for our weekly letter "
+    texts = [f"{notices}to hear about new articles first.\n{prose(n, 40)}" for n in range(9)]
     assert [row.text for _, row in sorted(_cleaned(spark, texts).items())] == texts
 
 
 def test_a_document_loses_what_it_repeats_itself(spark):
     assert _cleaned(spark, [f"{PASSAGE}\n{PASSAGE}\nend"])[0].text == f"{PASSAGE}\nend"
+    assert 0 < len(_cleaned(spark, ["of " * 500])[0].text) < 80
 
 
 def test_odd_texts_and_their_copies(spark):
@@ -98,6 +100,6 @@ def test_the_query_removes_only_what_came_before(spark, medium_dir):
             chunk = (data + b"\n")[start:stop]
             assert chunk in seen_chunks or not is_removed[start:stop].any()
             seen_chunks.add(chunk)
-        assert not {line for line in row.text.split("\n") if len(line) >= 100} & seen_lines
+        assert not {line for line in row.text.split("\n") if len(line) >= 160} & seen_lines
         seen_lines.update(text.split("\n"))
     assert 0 < sum(row.has_repeats for row in cleaned.values()) < len(cleaned) / 2
