@@ -23,6 +23,7 @@ from staycast.llm.arrays import offsets_of, ranges, runs
 from staycast.llm.frames import id_and_text, join_summary, share
 from staycast.llm.hash_filter import HashFilter
 from staycast.llm.words import Words, folding
+from staycast.operators.columns import with_costly_column
 from staycast.sources.scratch import materialized
 
 _NOT_ALPHANUMERIC = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
@@ -65,7 +66,8 @@ def contamination(
     that share an `item_id` are one item. Every document row comes back and is judged by its own
     text, also if its id is null or repeated. Either table may be empty. Other columns are ignored.
     """
-    documents = id_and_text(documents).withColumn("row_key", _row_key())
+    # The key tells apart different texts under one id.
+    documents = id_and_text(documents).withColumn("row_key", F.xxhash64("text"))
     windows = materialized(_windows(benchmark, overlap), "windows")
     distinct = windows.select("words", "tokens", "shingle_words").distinct()
     sizes = [row[0] for row in windows.select("shingle_words").distinct().collect()]
@@ -102,11 +104,6 @@ def drop_contaminated(
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "anti")
 
 
-def _row_key() -> Column:
-    """Tells apart different texts under one id."""
-    return F.xxhash64("text")
-
-
 def _union(name: str) -> Column:
     return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
@@ -210,13 +207,11 @@ def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
         int(least(position, {overlap.reach})) - offset + 1, size(words))"""
     shared = """size(filter(sequence(1, n_tokens),
         i -> slice(stretch, i, shingle_words) = slice(words, i, shingle_words)))"""
-    return (
+    fitting = (
         candidates.where("n_words >= size(words)")
         .withColumn("start", F.col("position") - F.col("offset"))
-        .withColumn("fits", F.expr("start BETWEEN 0 AND n_words - size(words)"))
-        .withColumn("stretch", F.when(F.col("fits"), F.expr(stretch)))
-        .where(f"fits AND {shared} >= needs")
-        .selectExpr(
-            "doc_id", "row_key", "words", "sequence(start, start + size(words) - 1) AS hit_words"
-        )
+        .where("start BETWEEN 0 AND n_words - size(words)")
     )
+    contained = with_costly_column(fitting, "stretch", F.expr(stretch)).where(f"{shared} >= needs")
+    hit_words = "sequence(start, start + size(words) - 1) AS hit_words"
+    return contained.selectExpr("doc_id", "row_key", "words", hit_words)
