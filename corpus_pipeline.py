@@ -4,6 +4,8 @@ Each stage takes the documents that its predecessor kept and is written to the s
 the next one starts, so the loss of an executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from staycast.llm.packing import cut_pieces, pack_sequences
 from staycast.llm.queries import SEQUENCE_TOKENS, TOKENIZER, read_table
 from staycast.llm.tokenization import Encoder, tokenizer_file
 from staycast.operators.sizing import spread
+from staycast.session import build_session
 from staycast.sources.scratch import scratch_folder, scratch_scope
 
 END_ID = 1
@@ -84,3 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.release()
         rows, earlier = output.read_table(result.schema), output
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
