@@ -4,8 +4,9 @@
    from others (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
 2. Documents with the same set of shingles are represented by one of them from here on.
 3. Bands of bins name buckets. A bucket proposes a star, its smallest id against each other
-   member, so n members cost n - 1 comparisons. Every link is confirmed on the full sets.
-4. A star misses members that resemble each other but not the centre. So wherever a bucket still
+   member, so n members cost n - 1 comparisons. Buckets with the same centre make one star.
+   Every link is confirmed on the full sets.
+4. A star misses members that resemble each other but not the centre. So wherever a star still
    spans several components, its members become centres of stars of their own, to the members of
    other components that could still be links. These stars widen until no such member is left.
    Parity bitmaps rule the others out exactly (Sandes et al., "Bitmap Filter", 2020).
@@ -28,18 +29,18 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import binary_array, mix, runs
 from staycast.llm.components import connected_components
-from staycast.llm.frames import id_and_text, join_summary, with_tiles
+from staycast.llm.frames import id_and_text, join_summary
+from staycast.llm.tiles import open_tiles
 from staycast.llm.words import Words, folding
 from staycast.sources.scratch import materialized
 
 _WHITE_SPACE = folding(b" \t\n\x0b\x0c\r")
 _TOLERATED_DEVIATIONS = 5
 _BITMAP_BITS = 2048
-_PAIRS_PER_RUN = 8192
+_PAIRS_PER_RUN = 4096
 _FIRST_STAR_WIDTH, _STAR_GROWTH = 16, 32
 
 _SKETCHES = "doc_id long, n_shingles long, set_digest binary, signature binary, bitmap binary"
-_STAR = pa.schema({"doc_id": pa.int64(), "centre": pa.int64(), "has_more": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class MinHash:
     threshold: float = 0.8
     bands: int = 32
     bins_per_band: int = 6
-    block_size: int = 1024
+    block_size: int = 512
 
     @property
     def bins(self) -> int:
@@ -161,35 +162,41 @@ def _sketches(documents: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _components(sketches: DataFrame, documents: DataFrame, method: MinHash) -> DataFrame:
-    copies = _with_centres(sketches.select("set_digest", "doc_id"), "set_digest")
-    copies = copies.where("doc_id != centre").select("doc_id", "centre")
-    members = _with_centres(_buckets(sketches.join(copies, "doc_id", "anti"), method), "bucket")
-    # The only shuffle of all texts. Every round of stars reads just those that share a bucket.
-    crowded = members.select("doc_id").distinct().hint("shuffle_hash")
+    copies = _stars(sketches, "set_digest").where("doc_id != centre")
+    stars = _stars(_buckets(sketches.join(copies, "doc_id", "anti"), method), "bucket")
+    # The only shuffle of all texts. Every later step reads just those that share a bucket.
+    crowded = stars.select("doc_id").distinct().hint("shuffle_hash")
     texts = materialized(documents.join(crowded, "doc_id", "semi"), "texts")
+    links = _confirmed(stars.where("doc_id != centre"), texts, method)
+    roots = connected_components(links.union(copies))
 
-    stars = members.where("doc_id != centre").select("doc_id", "centre").distinct()
-    roots = connected_components(_confirmed(stars, texts, method).union(copies))
-    width, has_more = _FIRST_STAR_WIDTH, True
-    while has_more:
-        tiles = _open_tiles(members, roots, method).join(sketches.drop("set_digest"), "doc_id")
-        stars = materialized(_further_stars(tiles, method, width), "stars")
-        n_pairs, has_more = stars.agg(F.count("*"), F.bool_or("has_more")).first()
+    unsettled, width = stars.withColumnRenamed("centre", "star"), _FIRST_STAR_WIDTH
+    while True:
+        grouped = unsettled.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
+            "star", "doc_id", F.coalesce("root", "doc_id").alias("group")
+        )
+        tiles = open_tiles(grouped, "star", "doc_id", method.block_size).join(sketches, "doc_id")
+        further = materialized(_further_stars(tiles.drop("set_digest"), method, width), "stars")
+        n_pairs, has_more = further.agg(F.count("*"), F.bool_or("has_more")).first()
         if n_pairs:
-            roots = connected_components(roots.union(_confirmed(stars, texts, method)))
-        width *= _STAR_GROWTH
-    return roots
+            links = _confirmed(further.select("doc_id", "centre").distinct(), texts, method)
+            roots = connected_components(roots.union(links))
+        if not has_more:
+            return roots
+        too_narrow = further.where("has_more").select("star").distinct()
+        unsettled, width = join_summary(unsettled, too_narrow, "star"), width * _STAR_GROWTH
 
 
-def _with_centres(members: DataFrame, key: str) -> DataFrame:
-    """The rows whose key has several documents, each with the smallest of them as `centre`."""
+def _stars(members: DataFrame, key: str) -> DataFrame:
+    """For each key with several documents: every `doc_id`, and as `centre` the smallest."""
     centres = (
         members.groupBy(key)
         .agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
         .where("centre < last")
         .drop("last")
     )
-    return materialized(join_summary(members, centres, key), "members")
+    rays = join_summary(members, centres, key).select("doc_id", "centre")
+    return materialized(rays.distinct(), "stars")
 
 
 def _buckets(sketches: DataFrame, method: MinHash) -> DataFrame:
@@ -219,66 +226,39 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame
     return materialized(paired.mapInArrow(confirm, "doc_id long, centre long"), "links")
 
 
-def _open_tiles(members: DataFrame, roots: DataFrame, method: MinHash) -> DataFrame:
-    """The members of buckets that span several components, dealt out to tiles of bounded size.
-
-    A bucket's main component has the last blocks to itself. They never need to meet each other,
-    so a huge group of near copies is only repeated once per block of strays.
-    """
-    labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("root", "doc_id").alias("component")
-    )
-    open_buckets = (
-        labelled.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
-        .agg(
-            F.expr("max(struct(n, component)).component AS main"),
-            F.expr(f"int(ceil(max(n) / {method.block_size})) AS main_blocks"),
-            F.expr(f"int(ceil((sum(n) - max(n)) / {method.block_size})) AS stray_blocks"),
-        )
-        .where("stray_blocks > 0")
-    )
-    is_stray, draw = F.col("component") != F.col("main"), F.hash("doc_id")
-    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
-    return with_tiles(
-        join_summary(labelled, open_buckets, "bucket"),
-        block=F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains)),
-        n_blocks=F.when(is_stray, strays + mains).otherwise(strays),
-    ).drop("main", "main_blocks", "stray_blocks")
-
-
 def _further_stars(tiles: DataFrame, method: MinHash, width: int) -> DataFrame:
     """Each member's `width` closest partners in other components, and whether it `has_more`."""
 
-    def propose(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        centres, partners = _possible_links(tile, method, within_block=key[1] == key[2])
+    def propose(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
+        centres, partners = _possible_links(tile, method)
         is_in_star = np.arange(len(centres)) - centres.searchsorted(centres) < width
-        ends = [tile["doc_id"].take(rows[is_in_star]) for rows in (partners, centres)]
-        return pa.table([*ends, np.full(len(ends[0]), not is_in_star.all())], schema=_STAR)
-
-    return (
-        tiles.groupBy("bucket", "low_block", "high_block")
-        .applyInArrow(propose, "doc_id long, centre long, has_more boolean")
-        .groupBy("doc_id", "centre")
-        .agg(F.bool_or("has_more").alias("has_more"))
-    )
+        rays = tile.select(["star", "doc_id"]).take(partners[is_in_star])
+        rays = rays.append_column("centre", tile["doc_id"].take(centres[is_in_star]))
+        return rays.append_column("has_more", pa.repeat(not is_in_star.all(), len(rays)))
 
+    schema = "star long, doc_id long, centre long, has_more boolean"
+    return tiles.groupBy("star", "low_block", "high_block").applyInArrow(propose, schema)
 
-def _possible_links(
-    tile: pa.Table, method: MinHash, within_block: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that nothing rules out, by their first row and then the closest first."""
-    components, sizes, blocks = (tile[c].to_numpy() for c in ("component", "n_shingles", "block"))
-    differing = np.zeros((len(tile), len(tile)), np.int16)
-    for words in _byte_matrix(tile["bitmap"]).view(np.uint64).T.copy():
-        differing += np.bitwise_count(words[:, None] ^ words)
-    differing, total = np.maximum(differing, abs(sizes[:, None] - sizes)), sizes[:, None] + sizes
-    left, right = np.nonzero(method.reaches_threshold(total - differing, total + differing))
-    is_open = (left < right) & (components[left] != components[right])
-    is_open &= within_block | (blocks[left] != blocks[right])
-    left, right = left[is_open], right[is_open]
+
+def _possible_links(tile: pa.Table, method: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that nothing rules out, by their first row and then the closest first.
+
+    The tile's first block meets its last, which may be the same.
+    """
+    components, sizes, blocks = (tile[c].to_numpy() for c in ("group", "n_shingles", "block"))
+    ours = np.flatnonzero(blocks == blocks[0])[:, None]
+    theirs = np.flatnonzero(blocks == blocks[-1])
+    bitmaps = _byte_matrix(tile["bitmap"]).view(np.uint64).T
+    differing, total = np.zeros((len(ours), len(theirs)), np.int16), sizes[ours] + sizes[theirs]
+    for words in np.array_split(bitmaps, min(len(bitmaps), 1 + differing.size // _PAIRS_PER_RUN)):
+        flipped = words.take(ours, axis=1) ^ words.take(theirs[None], axis=1)
+        differing += np.bitwise_count(flipped).sum(axis=0, dtype=np.int16)
+    differing = np.maximum(differing, abs(sizes[ours] - sizes[theirs]))
+    is_open = (ours < theirs) & (components[ours] != components[theirs])
+    is_open &= method.reaches_threshold(total - differing, total + differing)
+    left, right = np.nonzero(is_open)
+    right = theirs[right]
 
     signatures, equal_bins = _byte_matrix(tile["signature"]), np.zeros(len(left), np.int64)
     for start in range(0, len(left), _PAIRS_PER_RUN):
