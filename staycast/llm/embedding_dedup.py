@@ -1,11 +1,15 @@
 """Near-duplicate embeddings: lattice cells propose pairs, and the exact cosine decides.
 
-Equal vectors are combined first. A crowded cell is split into tiles, so that no task holds it
-whole. The tiles of a label are dealt into packs of bounded size, and a vector travels once to each
-pack that needs it rather than once per cell. A pair may meet in many cells but counts only in the
+Equal vectors are combined first. In a crowded cell, the vectors within half the allowed angle of
+their mean are all linked to each other, so such a clique is counted rather than compared. What is
+left of a cell is split into tiles, so that no task holds it whole.
+
+The tiles of a label are dealt into packs of bounded size, and a vector travels once to each pack
+that needs it rather than once per cell. A pair may meet in many cells but counts only in the
 first, so tasks emit a count and a spanning link per vector and never the pairs themselves.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,14 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.components import connected_components, smallest_reachable
-from staycast.llm.frames import join_summary, with_tiles
+from staycast.llm.frames import join_summary
 from staycast.llm.lattice import LatticeHash
+from staycast.llm.tiles import open_tiles
 from staycast.sources.scratch import materialized
 
 BLOCK_SIZE = 512
 VISITS_PER_PACK = 100_000
 
 _VECTORS_PER_RUN = 32
+_CROWD_SAMPLING = 8
+_ROUNDING_MARGIN = 1e-9
 _IS_COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -56,7 +63,11 @@ def near_duplicate_vectors(
     (largest_label,) = distinct.groupBy("label").count().agg(F.max("count")).first()
     method = LatticeHash.sized_for(largest_label or 0, min_cosine)
     nodes = materialized(_with_cells(distinct, method), "nodes")
-    found = materialized(_compare(nodes, method, block_size, visits_per_pack), "found")
+    cliques = materialized(_cliques(nodes, method, block_size), "cliques")
+    grouped = nodes.join(cliques, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    visits = materialized(_shared_visits(grouped, method), "visits")
+    tiles = materialized(open_tiles(visits, "site", "node", block_size), "tiles")
+    found = materialized(_compare(tiles, nodes, method, visits_per_pack), "found").union(cliques)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("node", "root"))
     linked = join_summary(members, degrees.join(roots, "node", "left"), "node", "left")
@@ -72,7 +83,7 @@ def near_duplicate_vectors(
 
 
 def _with_cells(nodes: DataFrame, method: LatticeHash) -> DataFrame:
-    """Add `cells`, and `space`, which is equal for the vectors that may be compared."""
+    """Add `cells`, and `space` with its hash, which is equal for vectors that may be compared."""
 
     @F.arrow_udf("array<long>")
     def cells(embeddings: pa.Array) -> pa.Array:
@@ -84,29 +95,69 @@ def _with_cells(nodes: DataFrame, method: LatticeHash) -> DataFrame:
                 keys[run] = method.cells(_unit_rows(embeddings.take(run)))
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys[0].size, keys.ravel())
 
-    space = F.struct("label", F.size("embedding").alias("length")).alias("space")
-    return nodes.select("node", "copies", "embedding", space, cells("embedding").alias("cells"))
+    space = F.struct("label", F.size("embedding").alias("length"))
+    added = {"space": space, "space_key": F.xxhash64(space), "cells": cells("embedding")}
+    return nodes.withColumns(added).select("node", "copies", "embedding", *added)
 
 
-def _compare(
-    nodes: DataFrame, method: LatticeHash, block_size: int, visits_per_pack: int
-) -> DataFrame:
-    """Per pack and linked `node`: the `n_links` counted there, and the `root` they lead to."""
-    visits = nodes.select("space", "node", F.posexplode("cells").alias("slot", "cell"))
-    shared_cells = materialized(
-        visits.groupBy("space", "cell")
-        .agg(F.count("*").alias("n"), F.min(F.col("slot") % (method.probes + 1)).alias("nearest"))
-        .where("n > 1 AND nearest = 0")
-        .selectExpr("space", "cell", "n", f"int(ceil(n / {block_size})) AS n_blocks"),
-        "cells",
+def _visits(nodes: DataFrame) -> DataFrame:
+    """A row per node and `slot` of its `cells`. A `site` is one cell of one space."""
+    visits = nodes.select("*", F.posexplode("cells").alias("slot", "cell"))
+    return visits.withColumn("site", F.xxhash64("space_key", "cell"))
+
+
+def _shared_visits(nodes: DataFrame, method: LatticeHash) -> DataFrame:
+    """The visits to those sites that are home to a node and are visited by several groups."""
+    visits = _visits(nodes).select("site", "space_key", "node", "group", "slot")
+    is_shared = f"min(group) < max(group) AND min(slot % {method.probes + 1}) = 0"
+    shared = visits.groupBy("site").agg(F.expr(is_shared).alias("is_shared")).where("is_shared")
+    return join_summary(visits, shared.select("site"), "site")
+
+
+def _cliques(nodes: DataFrame, method: LatticeHash, block_size: int) -> DataFrame:
+    """Per `node` in a clique: its `n_links` there, and as `root` the clique's smallest node.
+
+    Each node tries the most crowded site that it visits, of those that overflow a block. A sample
+    tells which these are. It only decides which links are counted and which are compared.
+    """
+
+    def dot(left: str, right: str) -> str:
+        return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (s, x) -> s + x)"
+
+    sampled = _visits(nodes.where(F.xxhash64("node") % _CROWD_SAMPLING == 0))
+    crowded = sampled.groupBy("site").agg((F.count("*") * _CROWD_SAMPLING).alias("n"))
+    gathered = materialized(
+        join_summary(_visits(nodes), crowded.where(F.col("n") > block_size), "site")
+        .groupBy("node")
+        .agg(F.max(F.struct("n", "site"))["site"].alias("site"))
+        .join(nodes.withColumn("norm", F.sqrt(F.expr(dot("embedding", "embedding")))), "node")
+        .where("norm BETWEEN 1e-100 AND 1e100")
+        .selectExpr("site", "node", "copies", "transform(embedding, x -> x / norm) AS unit"),
+        "gathered",
+    )
+    means = (
+        gathered.select("site", F.posexplode("unit"))
+        .groupBy("site", "pos")
+        .agg(F.avg("col").alias("x"))
+        .groupBy("site")
+        .agg(F.expr("sort_array(collect_list(struct(pos, x))).x AS mean"))
+    )
+    half_angle_cosine = math.sqrt((1 + method.min_cosine) / 2) + _ROUNDING_MARGIN
+    inside = join_summary(gathered, means, "site").where(
+        f"{dot('unit', 'mean')} > {half_angle_cosine!r}D * sqrt({dot('mean', 'mean')})"
     )
-    n_packs = F.ceil(F.sum(F.col("n") * F.col("n_blocks")) / visits_per_pack).alias("n_packs")
-    visits = visits.join(shared_cells, ["space", "cell"])
-    visits = join_summary(visits, shared_cells.groupBy("space").agg(n_packs), "space")
-    pack = F.pmod(F.xxhash64("cell", "low_block", "high_block"), "n_packs").alias("pack")
+    totals = inside.groupBy("site").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    members = join_summary(inside, totals, "site")
+    return members.selectExpr("node", "total - copies AS n_links", "root")
+
+
+def _compare(tiles: DataFrame, nodes: DataFrame, method: LatticeHash, per_pack: int) -> DataFrame:
+    """Per pack and linked `node`: the `n_links` counted there, and the `root` they lead to."""
+    n_packs = tiles.groupBy("space_key").agg(F.ceil(F.count("*") / per_pack).alias("n_packs"))
+    pack = F.pmod(F.xxhash64("site", "low_block", "high_block"), "n_packs").alias("pack")
     routes = (
-        with_tiles(visits, F.pmod(F.hash("node"), "n_blocks"), F.col("n_blocks"))
-        .groupBy("node", pack)
+        join_summary(tiles, n_packs, "space_key")
+        .groupBy("node", "group", pack)
         .agg(F.collect_list(F.struct("slot", "block", "low_block", "high_block")).alias("visits"))
     )
 
@@ -126,7 +177,7 @@ class _Pack:
         self._ids, self._copies = members["node"].to_numpy(), members["copies"].to_numpy()
         self._units = _unit_rows(members["embedding"])
         self._cells = members["cells"].flatten().to_numpy().reshape(len(members), method.tables, -1)
-        self._visits = members["visits"]
+        self._visits, self._groups = members["visits"], members["group"].to_numpy()
 
     def links(self) -> pa.Table:
         n_links, roots = np.zeros(len(self._ids), np.int64), np.arange(len(self._ids))
@@ -144,7 +195,7 @@ class _Pack:
         return found.filter(n_links > 0)
 
     def _close_pairs(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per tile, its cell and its pairs of rows, the lower first, that reach the cosine."""
+        """Per tile, its cell and the linked rows, the lower first, that share no clique."""
         rows = self._visits.value_parent_indices().to_numpy()
         slot, block, low, high = (part.to_numpy() for part in self._visits.flatten().flatten())
         tiles = np.column_stack([self._cells.reshape(len(self._ids), -1)[rows, slot], low, high])
@@ -155,7 +206,8 @@ class _Pack:
             ours = theirs = rows[visits]
             if low_block != high_block:
                 ours, theirs = ours[block[visits] == low_block], ours[block[visits] == high_block]
-            i, j = np.nonzero(self._units[ours] @ self._units[theirs].T >= self._min_cosine)
+            is_close = self._units[ours] @ self._units[theirs].T >= self._min_cosine
+            i, j = np.nonzero(is_close & (self._groups[ours, None] != self._groups[theirs]))
             if low_block == high_block:
                 i, j = i[i < j], j[i < j]
             if len(i):

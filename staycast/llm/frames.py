@@ -54,18 +54,3 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     of a hot key, which it cannot do while an aggregation feeds the join directly.
     """
     return rows.join(materialized(summary, "summary"), key, how)
-
-
-def with_tiles(members: DataFrame, block: Column, n_blocks: Column) -> DataFrame:
-    """Repeat each member of a split group for every tile, a pair of blocks, that its block is in.
-
-    Two members of different blocks then meet in one tile, and no tile holds over two blocks.
-    Adds `block`, `low_block` and `high_block`.
-    """
-    return (
-        members.withColumn("block", block)
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumn("low_block", F.least("block", "other_block"))
-        .withColumn("high_block", F.greatest("block", "other_block"))
-        .drop("other_block")
-    )

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staycast.llm import embedding_dedup
 from staycast.llm.embedding_dedup import near_duplicate_vectors
 from staycast.llm.lattice import ROOTS, LatticeHash, nearest_points
 from staycast.llm.queries import near_duplicate_embeddings
@@ -63,6 +64,21 @@ def test_clusters_copies_and_labels_as_by_all_pairs(spark, sizes):
     assert_same_rows(found, _by_all_pairs(rows))
 
 
+def test_a_huge_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, compare = [], embedding_dedup._compare
+
+    def counting(tiles, *arguments):
+        compared.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", counting)
+    points = 1 + np.random.default_rng(3).normal(scale=0.01, size=(6000, 16))
+    rows = [(n, point, 0) for n, point in enumerate(points.tolist())]
+    found = near_duplicate_vectors(_vectors(spark, rows), 0.93)
+    assert_same_rows(found, [(n, 5999, 0, n == 0) for n in range(6000)])
+    assert compared == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 0) for n, vector in enumerate(odd * 2)]
