@@ -11,21 +11,24 @@ def open_tiles(members: DataFrame, bucket: str, member_id: str, block_size: int)
 
     A bucket is dealt into blocks of about `block_size`, and a tile is a pair of blocks. This adds a
     member's `block` and the tile's `low_block` and `high_block`. Any two members of different
-    groups meet in exactly one tile. The bucket's largest group has blocks of its own, which never
-    meet each other, so a huge group is only repeated once per block of strays.
+    groups meet in exactly one tile. Where a bucket needs several blocks, its largest group has its
+    own, which never meet each other. A huge group is thus only repeated once per block of strays.
     """
     mixed = (
         members.groupBy(bucket, "group")
         .agg(F.count("*").alias("n"))
         .groupBy(bucket)
-        .agg(
-            F.max(F.struct("n", "group"))["group"].alias("main"),
-            F.expr(f"int(ceil(max(n) / {block_size})) AS main_blocks"),
-            F.expr(f"int(ceil((sum(n) - max(n)) / {block_size})) AS stray_blocks"),
+        .agg(F.max(F.struct("n", "group")).alias("largest"), F.sum("n").alias("total"))
+        .where("largest.n < total")
+        .withColumn("set_apart", F.when(F.col("total") > block_size, F.col("largest")))
+        .selectExpr(
+            bucket,
+            "set_apart.group AS main",
+            f"int(ceil(coalesce(set_apart.n, 0) / {block_size})) AS main_blocks",
+            f"int(ceil((total - coalesce(set_apart.n, 0)) / {block_size})) AS stray_blocks",
         )
-        .where("stray_blocks > 0")
     )
-    is_stray, draw = F.col("group") != F.col("main"), F.hash(member_id)
+    is_stray, draw = ~F.col("group").eqNullSafe(F.col("main")), F.hash(member_id)
     strays, mains = F.col("stray_blocks"), F.col("main_blocks")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     blocks_to_meet = F.when(is_stray, strays + mains).otherwise(strays)
