@@ -46,7 +46,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 160, radius: int = 16)
 
     Every row comes back, with its other columns. Null and empty texts stay as they are. The
     smallest `doc_id` keeps a passage. Rows that share an id take nothing from each other, and a
-    row without an id only loses what it repeats itself.
+    row without an id only loses what it repeats itself. No documents give no rows.
     """
 
     def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add, or replace, `text`: the `visible_text` of each whole `html`.
 
     Null gives null, and a page without visible text the empty string. Broken or cut-off markup is
-    never an error. Every row comes back, with its other columns.
+    never an error. Every row comes back, with its other columns, so no pages give no rows.
     """
 
     @F.arrow_udf("string")

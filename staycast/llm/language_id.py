@@ -136,7 +136,8 @@ class LanguageModel:
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add, or replace, `lang_pred` and a `score` from 0 to 1, both from the whole `text` alone.
 
-        A text that is null or has no letter is `UNDETERMINED` with score 0. Every row comes back.
+        A text that is null or has no letter is `UNDETERMINED` with score 0. Every row comes back,
+        also a repeated one, with its other columns. No documents give no rows.
         """
         keep_batches_small(documents.sparkSession)
         shared = share(documents.sparkSession, (self.families, self.languages))

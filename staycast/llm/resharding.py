@@ -28,6 +28,8 @@ _PLACES = "file string, shard int, first_slot long"
 
 
 class ShardFile(NamedTuple):
+    """`file` is percent-encoded, as Spark reports it for a row."""
+
     shard: int
     file: str
     n_rows: int
@@ -75,7 +77,7 @@ class Shards:
             for entry, before in self._with_totals_before("n_rows")
         ]
         return (
-            self._scan([entry.file for entry in self.files])
+            self._scan([unquote(entry.file) for entry in self.files])
             .join(self._table(places, _PLACES), "file")
             .selectExpr("document.*", "shard", "first_slot + row_no AS slot")
         )
@@ -93,7 +95,7 @@ class Shards:
         """
         blocks = list(self._blocks(plan_transfers(self.sizes(), capacities, zones)))
         affected = {block["file"] for block in blocks}
-        stored = self._scan(sorted(affected))
+        stored = self._scan(sorted(map(unquote, affected)))
         # Byte ranges become row ranges from the sizes alone, so no text is sorted.
         through = F.sum("document.size").over(Window.partitionBy("file").orderBy("row_no"))
         row_ranges = (
@@ -146,7 +148,7 @@ class Shards:
             schema = StructType.fromDDL("file string, row_no long").add("document", self.schema)
             return small_table(self.folder.spark, [], schema)
         reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*map(unquote, paths))
+        rows = reader.parquet(*paths)
         metadata = rows.metadataColumn("_metadata")
         return rows.select(
             metadata["file_path"].alias("file"),

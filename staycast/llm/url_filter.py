@@ -121,7 +121,7 @@ def judge_urls(
 
     The longest rule that fits decides, and the earlier of two equally long ones. Without one,
     `rule` is null and a score above `max_score` blocks. A null URL is scored as the empty one.
-    Every row comes back, with its other columns.
+    Every row comes back, also a repeated one, with its other columns. No pages give no rows.
     """
     added = ("host", "path", "rule", "verdict", "score")
     wrapped = pages.drop(*added).select("url", F.struct("*").alias("page"))

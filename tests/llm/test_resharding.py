@@ -20,7 +20,7 @@ def old(spark, folder):
     rows = documents(spark, ROWS, "file", "row_no", "document", "size", "slot", "_metadata")
     sharded = rows.withColumn("shard", F.expr("if(doc_id % 2 = 0, 0, doc_id % 3 + 1)"))
     with configured(spark, {"spark.sql.files.maxRecordsPerFile": "40"}):
-        return Shards.write(sharded, folder / "old layout")
+        return Shards.write(sharded, folder / "old %41 layout")
 
 
 @pytest.mark.parametrize("seed", range(20))
