@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.ml.model import Model
+from staycast.ml.signature import Signature
 from staycast.settings import Settings
 
 
@@ -49,4 +50,6 @@ class BoostedTreesClassifier(ml.Estimator):
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         overrides = {param.name: value for param, value in self.extractParamMap().items()}
         parameters = replace(self._settings.parameters, **overrides)
-        return BoostedTreesModel(Model.fit(dataset, self._settings, parameters))
+        model = Model.fit(dataset, self._settings, parameters)
+        signature = Signature.infer(dataset.select(*self._settings.features))
+        return BoostedTreesModel(replace(model, signature=signature))

@@ -116,20 +116,25 @@ def infer_types(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame, headers: DataFrame, file: str) -> StructType:
-    """Every column that any file names, in its usual spelling and place, typed to fit all files."""
+    """Every column that any file names, in its usual spelling and place, typed to fit all files.
+
+    Columns that few files have come last.
+    """
     types = {kind.simpleString(): kind for kind in csv_fields.INFERRED_TYPES}
     width = F.array_position(array_literal(types, "string"), F.col("inferred_type"))
     columns = (
         infer_types(lines, headers.where(header_names(F.col("header")).isNotNull()), file)
         .groupBy(F.lower("column_name"))
         .agg(
+            F.count("*").alias("n_files"),
             F.mode("column_no", deterministic=True).alias("place"),
             F.mode("column_name", deterministic=True).alias("name"),
             F.max_by("inferred_type", F.struct(F.col("n_values") > 0, width)).alias("kind"),
         )
-        .select("place", "name", "kind")
         .collect()
     )
     if not columns:
         raise ValueError("the files have no header to take column names from")
-    return StructType([StructField(name, types[kind]) for _, name, kind in sorted(columns)])
+    most = max(column.n_files for column in columns)
+    columns.sort(key=lambda column: (2 * column.n_files <= most, column.place, column.name))
+    return StructType([StructField(column.name, types[column.kind]) for column in columns])

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,12 +111,12 @@ def restore_files(archive: DataFrame, folder: Location, *subfolders: str) -> Csv
             "piece": F.floor(F.col("line_no") / piece_lines),
         }
     )
-    headers = (
-        placed.select("file_name", *piece)
-        .distinct()
-        .join(archived_headers(archive), "file_name", "left")
-        .select(*piece, F.coalesce("header", F.lit("")).alias("line"))
+    pieces = materialized(
+        placed.groupBy("file_name", *piece).agg(F.expr("max(if(line_no = 1, line, NULL)) AS line")),
+        "pieces",
     )
+    header = F.coalesce(F.max("line").over(Window.partitionBy("file_name")), F.lit(""))
+    headers = pieces.select(*piece, header.alias("line"))
     (
         placed.where(F.col("line_no") != 1)
         .select(*piece, "line_no", "line")
@@ -128,8 +128,7 @@ def restore_files(archive: DataFrame, folder: Location, *subfolders: str) -> Csv
         .mode("append")
         .text(folder.create().uri)
     )
-    names = materialized(placed.select("archived_file", "file_name").distinct(), "names")
-    return CsvFolder(folder, "\n", names)
+    return CsvFolder(folder, "\n", pieces.select("archived_file", "file_name").distinct())
 
 
 def _located(text: DataFrame) -> DataFrame:

@@ -209,6 +209,7 @@ def test_the_classifier_is_a_spark_ml_stage_that_can_be_saved(train, tmp_path):
     fitted.save(str(tmp_path / "pipeline"))
     loaded = PipelineModel.load(str(tmp_path / "pipeline"))
     assert loaded.stages[0].model == fitted.stages[0].model
+    assert loaded.stages[0].model.signature.schema.names == SETTINGS.features
     assert_same_rows(*(each.transform(train).drop("probability") for each in (loaded, fitted)))
 
 

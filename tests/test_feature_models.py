@@ -72,6 +72,12 @@ def test_predictions_are_published_and_refreshed(spark, small_dir, trained):
     assert not publishing.refresh_predictions(trained, model, feed).isEmpty()
 
 
+def test_a_feature_model_can_be_challenged(trained):
+    metrics = training.challenge(trained, "features/1", "trial").first().metrics
+    logged = trained.table("runs").where("experiment = 'features'").first().metrics
+    assert metrics["served_accuracy"] == logged["accuracy"]
+
+
 def test_an_ab_test_records_which_version_answered_and_how_well(spark, small_dir, trained):
     answers = ab_test.run_ab_test(trained, read_table(spark, small_dir, "scoring_requests"), "ab")
     logged = trained.table("runs").where("experiment = 'ab_test'")

@@ -5,9 +5,11 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from staycast.cli import find_queries
 from staycast.operators.changes import ChangeLog
+from staycast.operators.splitting import split_exactly
 from staycast.schema import BIGINT, KEY, struct_of
 from staycast.sources.dataset import Dataset
 from staycast.sources.keyed_table import KeyedTable, TableDefinition
@@ -58,6 +60,12 @@ def test_an_earlier_version_opens_only_its_own_folders(spark, folder):
     assert "<= 0" in filters and "= train" in filters
 
 
+def test_rows_without_copies_are_split_without_a_shuffle(spark):
+    rows = spark.range(0, 3000, numPartitions=3).withColumn("task", F.spark_partition_id())
+    split = split_exactly(rows, 0.2, 42).withColumn("now", F.spark_partition_id()).collect()
+    assert all(row.task == row.now for row in split) and len(split) == 3000
+
+
 def test_reading_an_updated_keyed_table_is_a_plain_scan(spark, folder):
     table = KeyedTable(folder, TableDefinition("t", struct_of(id=BIGINT, v=BIGINT), ["id"], ""))
     for n_rows in (5000, 3):
