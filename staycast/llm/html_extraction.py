@@ -4,7 +4,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.frames import keep_batches_small
 from staycast.llm.html_layout import render
 from staycast.llm.html_tree import parse
 
@@ -30,5 +29,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
         texts = (visible_text(html.as_py()) if html.is_valid else None for html in htmls)
         return pa.array(texts, pa.string())
 
-    keep_batches_small(pages.sparkSession)
     return pages.withColumn("text", extract("html"))
