@@ -54,6 +54,8 @@ class Encoder:
         for run in runs(texts, _RUN_BYTES):
             ids, offsets = encode_run(texts[run])
             yield run, np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
+        # Workers are reused, and would otherwise carry this step's peak into all later ones.
+        pa.default_memory_pool().release_unused()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
