@@ -14,14 +14,17 @@ from staycast.llm.html_extraction import extract_text
 from staycast.llm.language_id import LanguageModel
 from staycast.llm.minhash import MinHash, near_duplicates
 from staycast.llm.packing import cut_pieces, place_pieces
+from staycast.llm.resharding import Shards
 from staycast.llm.token_files import TokenFiles
 from staycast.llm.tokenization import Encoder, tokenizer_file
+from staycast.llm.transfers import even_capacities
 from staycast.operators.sizing import spread
 from staycast.sources.location import Location
 from staycast.sources.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
+N_SHARDS = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +39,23 @@ def addressable_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the table's files into eight shards of equal bytes, and give each document's place."""
+    table = Location(spark, data_dir) / "documents.parquet"
+    old = Shards.adopt(table, scratch_folder(spark, "old-shards"))
+    capacities = even_capacities(sum(old.sizes().values()), N_SHARDS)
+    new = old.reshard(capacities, scratch_folder(spark, "new-shards"))
+    return new.read().selectExpr(
+        "doc_id",
+        "size",
+        "crc32(binary(coalesce(text, ''))) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that came before, and what was removed."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -6,13 +6,14 @@ blocks that leave from the end of their shard, and rewrites only the files that
 The new manifest lists all other files where they are, and the old layout stays readable.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +24,12 @@ from staycast.sources.scratch import materialized, small_table
 # Rows that come without a shard are kept here until a resharding gives them one.
 UNASSIGNED = -1
 
+ROWS_PER_STRETCH = 4096
+
+_DERIVED = ("size", "shard", "slot")
 _BLOCKS = "file string, target int, from_byte long, to_byte long"
 _PLACES = "file string, shard int, first_slot long"
+_SHARD_IN_PATH = re.compile(r"shard=(-?\d+)/[^/]*$")
 
 
 class ShardFile(NamedTuple):
@@ -48,14 +53,23 @@ class Shards:
     def write(cls, documents: DataFrame, folder: Location) -> "Shards":
         """Store documents, with all their columns, in the shards that their `shard` names.
 
-        `size` is added or replaced: the UTF-8 bytes of `text` plus 1, so 1 for a null or empty
-        text. A null shard is `UNASSIGNED`. Ids play no part; repeated rows all stay. No documents
-        give no files.
+        A null shard is `UNASSIGNED`. Ids play no part; repeated rows all stay. No documents give
+        no files.
         """
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
         shard = F.coalesce(F.col("shard").cast("int"), F.lit(UNASSIGNED))
-        rows = documents.withColumns({"size": size, "shard": shard}).drop("slot")
-        return cls(folder, rows.drop("shard").schema, [])._publish(rows)
+        rows = documents.withColumn("shard", shard).drop("size", "slot")
+        return cls(folder, rows.drop("shard").schema, [])._extended(rows)
+
+    @classmethod
+    def adopt(cls, table: Location, folder: Location) -> "Shards":
+        """Take each file of a Parquet table as a shard, numbered in the order of their paths.
+
+        Only the manifest is written; the table is neither copied nor changed. Files without rows
+        are no shards, and folder names give no columns.
+        """
+        empty = cls(folder, _file_reader(table).parquet(table.uri).drop(*_DERIVED).schema, [])
+        counts = empty._count_files([table.uri])
+        return empty._published([ShardFile(shard, *entry) for shard, entry in enumerate(counts)])
 
     @classmethod
     def open(cls, folder: Location) -> "Shards":
@@ -71,7 +85,11 @@ class Shards:
         return dict(sizes)
 
     def read(self) -> DataFrame:
-        """The documents with their `shard` and their `slot` in it, which is gapless from 0."""
+        """The documents with their `size`, their `shard` and their `slot` in it, gapless from 0.
+
+        These replace columns of the same names. The size is the UTF-8 bytes of `text` plus 1, so
+        1 for a null or empty text.
+        """
         places = [
             {"file": entry.file, "shard": entry.shard, "first_slot": before}
             for entry, before in self._with_totals_before("n_rows")
@@ -79,7 +97,7 @@ class Shards:
         return (
             self._scan([unquote(entry.file) for entry in self.files])
             .join(self._table(places, _PLACES), "file")
-            .selectExpr("document.*", "shard", "first_slot + row_no AS slot")
+            .selectExpr("document.*", "size", "shard", "first_slot + row_no AS slot")
         )
 
     def reshard(
@@ -87,6 +105,7 @@ class Shards:
         capacities: Mapping[int, int],
         folder: Location,
         zones: Mapping[int, str] | None = None,
+        rows_per_stretch: int = ROWS_PER_STRETCH,
     ) -> "Shards":
         """A new layout with the given bytes per shard. Moves within a zone are preferred.
 
@@ -97,9 +116,8 @@ class Shards:
         affected = {block["file"] for block in blocks}
         stored = self._scan(sorted(map(unquote, affected)))
         # Byte ranges become row ranges from the sizes alone, so no text is sorted.
-        through = F.sum("document.size").over(Window.partitionBy("file").orderBy("row_no"))
         row_ranges = (
-            stored.select("file", "row_no", (2 * through - F.col("document.size")).alias("middle"))
+            _middles(stored, rows_per_stretch)
             .join(self._table(blocks, _BLOCKS), "file")
             .where("middle >= 2 * from_byte AND middle < 2 * to_byte")
             .groupBy("file", "target", "from_byte")
@@ -111,7 +129,7 @@ class Shards:
             .selectExpr("document.*", "target AS shard")
         )
         untouched = [entry for entry in self.files if entry.file not in affected]
-        return Shards(folder, self.schema, untouched)._publish(rewritten)
+        return Shards(folder, self.schema, untouched)._extended(rewritten)
 
     def _blocks(self, transfers: Sequence[Transfer]) -> Iterator[dict]:
         """For each file that loses bytes, the byte ranges that go to each shard."""
@@ -128,31 +146,35 @@ class Shards:
             if any(block["target"] != entry.shard for block in blocks):
                 yield from blocks
 
-    def _publish(self, rows: DataFrame) -> "Shards":
+    def _extended(self, rows: DataFrame) -> "Shards":
         """Write the rows as further files, and then the manifest that makes them visible."""
         data = self.folder.new_child("data")
         data.write_table(rows, "shard")
-        counts = (
-            self._scan([part.uri for part in data.glob("shard=*")])
-            .groupBy(F.regexp_extract("file", r"shard=(-?\d+)/[^/]*$", 1).cast("int"), "file")
-            .agg(F.count("*"), F.sum("document.size"))
-        )
-        files = self.files + sorted(ShardFile(*row) for row in counts.collect())
+        counts = self._count_files([part.uri for part in data.glob("shard=*")])
+        added = [ShardFile(int(_SHARD_IN_PATH.search(entry[0])[1]), *entry) for entry in counts]
+        return self._published(self.files + sorted(added))
+
+    def _count_files(self, paths: Sequence[str]) -> list[tuple[str, int, int]]:
+        """Each file with its rows and bytes, in the order of the paths."""
+        counts = self._scan(paths).groupBy("file").agg(F.count("*"), F.sum("size"))
+        return sorted(map(tuple, counts.collect()))
+
+    def _published(self, files: list[ShardFile]) -> "Shards":
         manifest = {"schema": self.schema.jsonValue(), "files": files}
         (self.folder / "manifest.json").write_json(manifest)
         return Shards(self.folder, self.schema, files)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        """`file`, `row_no`, and the stored columns out of harm's way in `document`."""
+        """`file`, `row_no`, `size`, and the stored columns out of harm's way in `document`."""
         if not paths:
-            schema = StructType.fromDDL("file string, row_no long").add("document", self.schema)
-            return small_table(self.folder.spark, [], schema)
-        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*paths)
+            schema = StructType.fromDDL("file string, row_no long, size long")
+            return small_table(self.folder.spark, [], schema.add("document", self.schema))
+        rows = _file_reader(self.folder).schema(self.schema).parquet(*paths)
         metadata = rows.metadataColumn("_metadata")
         return rows.select(
             metadata["file_path"].alias("file"),
             metadata["row_index"].alias("row_no"),
+            (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
             F.struct("*").alias("document"),
         )
 
@@ -164,3 +186,26 @@ class Shards:
 
     def _table(self, records: Sequence[Mapping], schema: str) -> DataFrame:
         return small_table(self.folder.spark, records, StructType.fromDDL(schema))
+
+
+def _file_reader(folder: Location) -> DataFrameReader:
+    return folder.spark.read.option("recursiveFileLookup", True)
+
+
+def _middles(stored: DataFrame, rows_per_stretch: int) -> DataFrame:
+    """`file`, `row_no`, and as `middle` twice the byte offset of the row's middle in its file.
+
+    Sizes are added up within stretches of rows and then over the stretches' totals, so a table
+    that is one huge file does not pass through one task.
+    """
+    stretch = f"row_no DIV {rows_per_stretch} AS stretch"
+    rows = stored.selectExpr("file", "row_no", "size", stretch).repartition("file", "stretch")
+    in_file = Window.partitionBy("file").orderBy("first_row")
+    starts = (
+        rows.groupBy("file", "stretch")
+        .agg(F.min("row_no").alias("first_row"), F.sum("size").alias("n_bytes"))
+        .withColumn("before", F.sum("n_bytes").over(in_file) - F.col("n_bytes"))
+    )
+    in_stretch = Window.partitionBy("file", "stretch").orderBy("row_no")
+    middle = 2 * (F.col("before") + F.sum("size").over(in_stretch)) - F.col("size")
+    return rows.join(starts, ["file", "stretch"]).select("file", "row_no", middle.alias("middle"))

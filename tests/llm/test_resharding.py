@@ -1,14 +1,16 @@
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from staycast.llm.queries import resharded_documents
 from staycast.llm.resharding import Shards
 from staycast.llm.transfers import Transfer, even_capacities, plan_transfers
 from tests.comparison import assert_same_rows
 from tests.conditions import configured
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
 TEXTS = [*ODD_TEXTS[:8], *(prose(n, 5 + n % 30) for n in range(900))]
 ROWS = [*enumerate(TEXTS), (None, "no id"), (7, "twice"), (7, "twice")]
@@ -79,6 +81,52 @@ def test_only_files_that_lose_bytes_are_rewritten(old, folder):
     assert new.reshard(new.sizes(), folder / "same").files == new.files
 
 
+def test_an_adopted_table_keeps_the_files_that_need_not_move(spark, folder):
+    table = folder / "a table"
+    table.write_table(documents(spark, ROWS, "file", "size", "shard", "slot").repartition(6))
+    old = Shards.adopt(table, folder / "old")
+    assert [entry.shard for entry in old.files] == list(range(6))
+    assert [each.name for each in (folder / "old").glob("*")] == ["manifest.json"]
+    capacities = even_capacities(sum(old.sizes().values()), 3)
+    new = old.reshard(capacities, folder / "new")
+    rows = new.read().collect()
+    assert new.files[:3] == old.files[:3]
+    assert new.sizes() == pytest.approx(capacities, abs=2 * max(row.size for row in rows))
+    assert_same_rows([(row.doc_id, row.text) for row in rows], ROWS)
+    assert_same_rows(table.read_table().select("doc_id", "text"), ROWS)
+
+
+def test_a_file_of_many_stretches_is_cut_where_the_running_total_says(spark, folder):
+    (folder / "table").write_table(documents(spark, ROWS).coalesce(1))
+    old = Shards.adopt(folder / "table", folder / "old")
+    staying, total = old.sizes()[0] // 3, old.sizes()[0]
+    new = old.reshard({0: staying, 1: total - staying}, folder / "new", rows_per_stretch=7)
+    expected, before = [], 0
+    for row in old.read().orderBy("slot").collect():
+        expected.append((row.doc_id, int(before + row.size / 2 >= staying)))
+        before += row.size
+    assert_same_rows(new.read().select("doc_id", "shard"), expected)
+
+
+def test_the_report_places_every_stored_document_in_one_of_eight_even_shards(spark, medium_dir):
+    rows = resharded_documents(spark, medium_dir).collect()
+    sizes, slots = Counter(), defaultdict(set)
+    texts = [(n, text.encode()) for n, text in stored(medium_dir, "documents", "doc_id", "text")]
+    expected = [(n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts]
+    assert_same_rows([row[:4] for row in rows], expected)
+    for row in rows:
+        sizes[row.shard] += row.size
+        slots[row.shard].add(row.slot)
+    assert sum(max(own) + 1 for own in slots.values()) == sum(map(len, slots.values())) == len(rows)
+    largest = max(row.size for row in rows)
+    assert all(abs(sizes[shard] - sizes.total() / 8) <= largest / 2 for shard in range(8))
+
+
+def test_an_empty_table_gives_an_empty_report(spark, folder):
+    (folder / "documents.parquet").write_table(documents(spark, []))
+    assert resharded_documents(spark, folder.uri).isEmpty()
+
+
 def test_a_document_larger_than_a_shard_stays_whole(spark, folder):
     rows = documents(spark, [(1, ODD_TEXTS[-1]), (2, None)]).withColumn("shard", F.lit(0))
     new = Shards.write(rows, folder / "old").reshard(even_capacities(70_002, 4), folder / "new")
