@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.llm.arrays import binary_array, offsets_of, ranges
-from staycast.llm.frames import id_and_text, share
+from staycast.llm.frames import id_and_text, join_summary, share
 from staycast.llm.tokenization import ID_TYPE, Encoder
 from staycast.sources.scratch import materialized
 
@@ -64,7 +64,8 @@ def place_pieces(
     """Add, or replace, each piece's `sequence_id` and its `offset` in that sequence.
 
     Pieces need `doc_id`, `start` and `length`, which also settle ties, so the result does not
-    depend on row order. Sequence ids may have gaps. No pieces give no rows.
+    depend on row order. Only if more than a batch of pieces agree in all three are these dealt
+    out by their place in the table. Sequence ids may have gaps. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
@@ -156,12 +157,24 @@ def _pack_batches(
     pieces = materialized(pieces, "pieces")
     n_batches = max(1, math.ceil(pieces.count() / pieces_per_batch))
 
-    def pack(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
+    def pack(key: tuple[pa.Scalar, ...], dealt: pa.Table) -> pa.Table:
+        batch = pa.Table.from_struct_array(dealt["piece"])
         batch = batch.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
         windows = fill_windows(batch["length"].to_pylist(), capacity)
         sequence_ids = np.arange(len(windows)) * n_batches + key[0].as_py()
         bounds = offsets_of(np.fromiter(map(len, windows), np.int64))
         return finish(batch.take(np.concatenate(windows)), sequence_ids, bounds)
 
-    batch_no = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_batches))
-    return pieces.groupBy(batch_no).applyInArrow(pack, schema)
+    return _dealt(pieces, n_batches, pieces_per_batch).groupBy("batch").applyInArrow(pack, schema)
+
+
+def _dealt(pieces: DataFrame, n_batches: int, pieces_per_batch: int) -> DataFrame:
+    """Each stored `piece` with its `batch`. A crowd of like pieces is spread over all batches."""
+    draw = F.xxhash64("doc_id", "start", "length").alias("draw")
+    crowds = pieces.groupBy(draw).count().where(F.col("count") > pieces_per_batch)
+    # A task that is run again reads the same files in the same order, and gives the same places.
+    place = F.monotonically_increasing_id().alias("place")
+    drawn = pieces.select(F.struct("*").alias("piece"), draw, place)
+    salted = F.when(F.isnull("count"), F.col("draw")).otherwise(F.xxhash64("place"))
+    batch = F.pmod(salted, F.lit(n_batches)).alias("batch")
+    return join_summary(drawn, crowds, "draw", "left").select("piece", batch)

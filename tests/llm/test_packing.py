@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -84,6 +85,15 @@ def test_row_order_does_not_change_the_places(cut):
     assert multiset(first) == multiset(second) and max(_loads(first)) <= CAPACITY
 
 
+def test_a_crowd_of_repeated_rows_is_spread_over_all_batches(cut):
+    pieces = cut([(None, "again and again")] * 1000).selectExpr("*", "7 AS draw", "8 AS piece")
+    placed = place_pieces(pieces, CAPACITY, pieces_per_batch=100).collect()
+    per_batch = Counter(row.sequence_id % 10 for row in placed)
+    assert len(placed) == 1000 and max(per_batch.values()) < 150
+    assert max(_loads(placed)) <= CAPACITY
+    assert {(row.draw, row.piece) for row in placed} == {(7, 8)}
+
+
 def test_no_documents_give_no_sequences(cut):
     assert place_pieces(cut([]), CAPACITY).isEmpty()
     assert pack_sequences(cut([]), CAPACITY, pad_id=0).isEmpty()
