@@ -107,23 +107,26 @@ class Model:
         needed = dict.fromkeys([*self.columns, *features.inputs])
         return [name for name in needed if name not in features.outputs]
 
-    def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+    def score(self, rows: DataFrame, prefix: str = "", only: str = "true") -> DataFrame:
         """Add the `probability` of class 1 and the `prediction`, both named with the prefix.
 
+        Rows for which the SQL condition `only` does not hold get nulls without visiting a tree.
         This is a projection: it does not shuffle, and it works on streams.
         """
         scorer, base_margin = self._scorer, self.forest.base_margin
 
         @F.arrow_udf("double")
         def margin(inputs: pa.Array) -> pa.Array:
-            totals = np.empty(len(inputs))
-            for run, yields in scorer.yields(inputs):
-                totals[run] = yields.sum(axis=1)
-            return pa.array(base_margin + totals)
+            is_skipped = inputs.is_null().to_numpy(zero_copy_only=False)
+            totals, places = np.zeros(len(inputs)), np.flatnonzero(~is_skipped)
+            if len(places):
+                for run, yields in scorer.yields(inputs.drop_null()):
+                    totals[places[run]] = yields.sum(axis=1)
+            return pa.array(base_margin + totals, mask=is_skipped)
 
         return (
             self.preprocessor.with_inputs(rows, self.forest.tested_slots)
-            .withColumn("_margin", margin("inputs"))
+            .withColumn("_margin", margin(F.expr(f"if({only}, inputs, NULL)")))
             .selectExpr(
                 "* EXCEPT (inputs, _margin)",
                 f"1 / (1 + exp(-_margin)) AS {prefix}probability",
@@ -137,13 +140,15 @@ class Model:
             rows = feature.add_to(rows)
         return rows
 
-    def score_with_features(self, rows: DataFrame, tables: TableByName | None) -> DataFrame:
+    def score_with_features(
+        self, rows: DataFrame, tables: TableByName | None, only: str = "true"
+    ) -> DataFrame:
         """`score` after fetching and deriving `features`, which replace the rows' own values."""
-        if self.features is None:
-            return self.score(rows)
-        if tables is None:
-            raise ValueError("this model looks features up, so it needs their tables")
-        return self.score(self.features.add_to(rows.drop(*self.features.outputs), tables))
+        if self.features is not None:
+            if tables is None:
+                raise ValueError("this model looks features up, so it needs their tables")
+            rows = self.features.add_to(rows.drop(*self.features.outputs), tables)
+        return self.score(rows, only=only)
 
     def score_checked(self, rows: DataFrame, tables: TableByName | None = None) -> DataFrame:
         """`score_with_features`, after refusing a table that lacks an input of the signature."""
