@@ -98,9 +98,13 @@ def contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The documents, with all their columns, under whose id nothing leaks. Null is an id too."""
+    """The documents, with all their columns, under whose id nothing leaks. Null is an id too.
+
+    The leaking ids are written first, so that Spark knows their size. While they fit its broadcast
+    limit no text is shuffled; beyond it both sides are.
+    """
     report = contamination(documents, benchmark, overlap)
-    leaked = report.where("contaminated").select("doc_id").distinct().hint("shuffle_hash")
+    leaked = materialized(report.where("contaminated").select("doc_id").distinct(), "leaks")
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "anti")
 
 

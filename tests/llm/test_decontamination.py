@@ -10,6 +10,7 @@ from staycast.llm.hash_filter import HashFilter
 from staycast.llm.queries import benchmark_overlap
 from staycast.llm.queries_sql import BENCHMARK_OVERLAP
 from tests.comparison import assert_same_rows
+from tests.conditions import configured
 from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, documents, edited, prose, table
 
 ITEM = prose(-1, 25)
@@ -91,6 +92,16 @@ def test_a_leak_at_the_end_of_a_very_long_document_is_dropped(spark):
     assert_same_rows(kept.select("doc_id"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["few leaks", "too many to broadcast"])
+def test_texts_are_shuffled_only_if_the_leaks_exceed_a_broadcast(spark, limit):
+    corpus = documents(spark, [(1, ITEM), (2, "clean"), (None, ITEM)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        kept = drop_contaminated(corpus, _benchmark(spark, [(1, ITEM)]))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange hashpartitioning" in plan) == (limit == "-1")
+        assert_same_rows(kept.select("doc_id"), [(2,)])
+
+
 def test_either_table_may_be_empty(spark):
     _assert_as_by_sliding(spark, [(1, ITEM)], [])
     _assert_as_by_sliding(spark, [], [(1, ITEM)])
