@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from staycast.llm.arrays import binary_array, offsets_of, ranges
 from staycast.llm.frames import id_and_text, join_summary, share
 from staycast.llm.tokenization import ID_TYPE, Encoder
+from staycast.session import shuffle_partitions
 from staycast.sources.scratch import materialized
 
 PIECES_PER_BATCH = 4096
@@ -176,5 +177,7 @@ def _dealt(pieces: DataFrame, n_batches: int, pieces_per_batch: int) -> DataFram
     place = F.monotonically_increasing_id().alias("place")
     drawn = pieces.select(F.struct("*").alias("piece"), draw, place)
     salted = F.when(F.isnull("count"), F.col("draw")).otherwise(F.xxhash64("place"))
-    batch = F.pmod(salted, F.lit(n_batches)).alias("batch")
-    return join_summary(drawn, crowds, "draw", "left").select("piece", batch)
+    batch = F.pmod(salted, F.lit(n_batches)).cast("int").alias("batch")
+    dealt = join_summary(drawn, crowds, "draw", "left").select("piece", batch)
+    # Tasks take the batches in turn. By hash, some would get several times their share.
+    return dealt.repartitionById(min(n_batches, shuffle_partitions(pieces.sparkSession)), "batch")
