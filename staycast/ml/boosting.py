@@ -1,27 +1,31 @@
 """Gradient-boosted trees on a table of any size.
 
-Equal rows are combined, binned and dealt into blocks of bounded size. Every level of every tree is
-one Spark job: each block sums its derivatives per node and bin, and a tree of reducers adds the
-sums up. When there is only one block nothing needs adding up, and its task runs all levels without
-returning in between. Either way the trees are the same, bit for bit; see `staycast.ml.growing`.
+Equal rows are combined, binned and dealt to tasks. Every level of every tree is one Spark job: each
+task streams its blocks of rows and sums their derivatives per node and bin. The sums of a few tasks
+are added up directly, those of many by a tree of reducers. When there is only one block nothing
+needs adding up, and its task runs all levels without returning in between. Either way the trees
+are the same, bit for bit; see `staycast.ml.growing`.
 
 The blocks are an RDD of NumPy arrays. Their margins, which change after each tree, are another.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from staycast.ml import growing
 from staycast.ml.candidates import Split, candidate_splits
 from staycast.ml.forest import Forest, Node
-from staycast.ml.growing import NO_SPLIT, Block, Grower
+from staycast.ml.growing import NO_SPLIT, Block, Grower, Packing
 from staycast.ml.kernels import Bins
 from staycast.ml.slot_table import SlotTable
 from staycast.settings import Parameters
@@ -33,6 +37,10 @@ BLOCK_ROWS = 250_000
 _MAX_ROW_CURVATURE = 0.25
 _REDUCER_FAN_IN = 16
 _TREES_PER_CHECKPOINT = 20
+_MAX_TASK_ROWS = 2_000_000
+
+# A task sums a block of this size in the processor's cache while the next one is on its way.
+_STREAMED_ROWS = 65_536
 
 _log = logging.getLogger(__name__)
 
@@ -60,35 +68,42 @@ def fit_forest(
             parameters.reg_lambda,
             parameters.min_child_weight,
         )
-        blocks, n_trees = _blocks(examples, bins), parameters.n_estimators
-        if blocks.getNumPartitions() == 1:
-            grow = partial(grower.grow_in_place, base_margin=base_margin, n_trees=n_trees)
-            trees = blocks.flatMap(grow).collect()
+        n_rows, n_trees, packing = examples.count(), parameters.n_estimators, Packing(bins.starts)
+        if n_rows <= BLOCK_ROWS:
+            grow = partial(grower.grow_in_place, packing, base_margin, n_trees)
+            trees = _blocks(examples, bins, packing, 1, n_rows).flatMap(grow).collect()
         else:
             enable_checkpoints(rows.sparkSession)
-            trees = list(_grow_across(blocks, grower, len(bins.cuts), base_margin, n_trees))
+            n_tasks = _n_tasks(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+            blocks = _blocks(examples, bins, packing, n_tasks, min(BLOCK_ROWS, _STREAMED_ROWS))
+            trees = list(_grow_across(blocks, n_rows, grower, packing, base_margin, n_trees))
     tested = {number for tree in trees for number in tree["candidate"].tolist()} - {NO_SPLIT}
     slot_of = slots.numbers_of({splits[number].source for number in tested}, categories)
     return Forest(base_margin, {n: _nodes(tree, splits, slot_of) for n, tree in enumerate(trees)})
 
 
+def _n_tasks(n_rows: int, cores: int) -> int:
+    """As few rounds of a task per core as memory allows, since every task has a fixed cost."""
+    return min(math.ceil(n_rows / BLOCK_ROWS), cores * math.ceil(n_rows / cores / _MAX_TASK_ROWS))
+
+
 def _grow_across(
-    blocks: RDD, grower: Grower, n_inputs: int, base_margin: float, n_trees: int
+    blocks: RDD, n_rows: int, grower: Grower, packing: Packing, base_margin: float, n_trees: int
 ) -> Iterator[np.ndarray]:
-    def advanced(pair: tuple[Block, np.ndarray], tree: np.ndarray) -> np.ndarray:
-        block, margins = pair
-        return margins + tree["value"].take(block.leaves(tree))
-
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    earlier = margins = blocks.map(lambda block: np.full(len(block.bins), base_margin))
+    task_rows = n_rows / blocks.getNumPartitions()
+    sum_blocks = _pickled_once(partial(growing.sum_blocks, packing, task_rows))
+    advance = _pickled_once(partial(growing.advance, packing))
+    blocks = _held(blocks)
+    # The checkpoint pins the order of rows, and spares every task the plan that made the blocks.
+    blocks.checkpoint()
+    earlier = margins = _held(blocks.map(lambda block: np.full(block[0].shape[1], base_margin)))
     try:
         for number in range(1, n_trees + 1):
             rows = blocks.zip(margins)
-            tree = grower.grow_tree(n_inputs, partial(_sum_histograms, rows, grower.n_bins))
+            tree = grower.grow_tree(len(packing.bits), partial(_sum_histograms, rows, sum_blocks))
             yield tree
             earlier.unpersist()
-            earlier, margins = margins, rows.map(partial(advanced, tree=tree))
-            margins.persist(StorageLevel.MEMORY_AND_DISK)
+            earlier, margins = margins, _held(rows.mapPartitions(partial(advance, tree)))
             if number % _TREES_PER_CHECKPOINT == 0:
                 _log.info("grown %d of %d trees", number, n_trees)
                 margins.checkpoint()
@@ -97,33 +112,51 @@ def _grow_across(
             held.unpersist()
 
 
-def _sum_histograms(rows: RDD, n_bins: int, tree: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    def of_block(pair: tuple[Block, np.ndarray]) -> np.ndarray:
-        block, margins = pair
-        return block.histograms(block.derivatives(margins), block.leaves(tree), wanted, n_bins)
+def _pickled_once(function: Callable) -> Callable:
+    """The function, in a form that thousands of jobs can send without going through its code."""
+    pickled = cloudpickle.dumps(function)
+    return lambda *arguments: pickle.loads(pickled)(*arguments)
+
 
-    depth = max(2, math.ceil(math.log(rows.getNumPartitions(), _REDUCER_FAN_IN)))
-    return rows.map(of_block).treeReduce(np.add, depth)
+def _held(arrays: RDD) -> RDD:
+    """Cached one record at a time. Otherwise `zip` rewrites both its sides in every job."""
+    one_by_one = arrays._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+    return one_by_one.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _blocks(examples: DataFrame, bins: Bins) -> RDD:
-    """The binned examples, one block per partition."""
-    bin_type, names = np.min_scalar_type(bins.count), list(Block._fields)
+def _sum_histograms(
+    rows: RDD, sum_blocks: Callable, tree: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    of_task, n_tasks = partial(sum_blocks, tree, wanted), rows.getNumPartitions()
+    if n_tasks <= _REDUCER_FAN_IN:
+        return growing.added(rows.context.runJob(rows, of_task, list(range(n_tasks))))
+    parts, depth = rows.mapPartitions(of_task), math.ceil(math.log(n_tasks, _REDUCER_FAN_IN))
+    total = parts.treeReduce(lambda *pair: growing.sparse(growing.added(pair)), depth)
+    return growing.added([total])
+
+
+def _blocks(examples: DataFrame, bins: Bins, packing: Packing, n_tasks: int, n_rows: int) -> RDD:
+    """The columns of blocks of up to `n_rows` binned examples, in a partition per task."""
+    names = list(Block._fields)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [
-            (bins.assign(inputs).T, copies.to_numpy(), positives.to_numpy())
+            (packing.pack(bins.assign(inputs)), np.array(copies), np.array(positives))
             for inputs, copies, positives in (batch.columns for batch in batches)
         ]
         if parts:
-            yield pa.record_batch([[np.concatenate(part).tobytes()] for part in zip(*parts)], names)
-
-    def unpack(row: Row) -> Block:
-        copies, positives = (np.frombuffer(raw, np.int64).astype(float) for raw in row[1:])
-        return Block(np.frombuffer(row.bins, bin_type).reshape(len(copies), -1), copies, positives)
-
-    dealt = examples.repartition(math.ceil(examples.count() / BLOCK_ROWS), "inputs")
-    return dealt.mapInArrow(pack, "bins binary, copies binary, positives binary").rdd.map(unpack)
+            columns = [np.concatenate(part, axis=-1) for part in zip(*parts)]
+            n_blocks = math.ceil(len(columns[1]) / n_rows)
+            for block in zip(*(np.array_split(column, n_blocks, axis=-1) for column in columns)):
+                yield pa.record_batch([[column.tobytes()] for column in block], names)
+
+    def unpack(row: Row) -> tuple:
+        counts = np.frombuffer(row.copies + row.positives, np.int64).reshape(2, -1)
+        words = np.frombuffer(row.words, packing.word_type).reshape(-1, counts.shape[1])
+        return words, *counts.astype(np.min_scalar_type(counts.max()))
+
+    dealt = examples.repartition(n_tasks, "inputs")
+    return dealt.mapInArrow(pack, "words binary, copies binary, positives binary").rdd.map(unpack)
 
 
 def _nodes(tree: np.ndarray, splits: list[Split], slot_of: dict) -> list[Node]:

@@ -11,8 +11,10 @@ This module imports nothing else from the package and travels with the tasks.
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +24,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNIT = 2.0**-24
 _MIN_GAIN = 1e-6
-_RUN_ROWS = 4096
 _RUN_CELLS = 16_384
+_WORD_BITS = 12
+
+# Trying a split on all rows is so much cheaper than looking up each row's own split, that it pays
+# for this many of a tree's first splits. Their children's numbers fit a byte.
+_SWEPT_SPLITS = 63
 
 NO_SPLIT = -1
 
@@ -35,45 +41,160 @@ NODE = np.dtype(
 )
 
 
+class Packing:
+    """Where the bin of each input lies in a row's words. Inputs with few bins share a word."""
+
+    def __init__(self, starts: Sequence[int]) -> None:
+        self.starts = list(starts)
+        self.bits = np.array([int(size - 1).bit_length() for size in np.diff(starts)])
+        self.word, self.shift, taken = np.zeros((3, len(self.bits)), np.intp)
+        for number in np.argsort(-self.bits, kind="stable"):
+            word = np.argmax((taken == 0) | (taken + self.bits[number] <= _WORD_BITS))
+            self.word[number], self.shift[number] = word, taken[word]
+            taken[word] += self.bits[number]
+        self.word_bits = taken[taken > 0].tolist()
+        self.word_type = np.min_scalar_type((1 << max(self.word_bits)) - 1)
+
+    def pack(self, bins: np.ndarray) -> np.ndarray:
+        """The words (word x row) of bins (input x row)."""
+        words = np.zeros((len(self.word_bits), bins.shape[1]), self.word_type)
+        for column, first, word, shift in zip(bins, self.starts, self.word, self.shift):
+            words[word] |= ((column.astype(np.intp) - first) << shift).astype(self.word_type)
+        return words
+
+    def unpack(self, words: np.ndarray, number: int) -> np.ndarray:
+        """The bins of one input, counted from its first."""
+        highest = (1 << int(self.bits[number])) - 1
+        shifted = words[self.word[number]] >> int(self.shift[number])
+        return shifted.astype(np.min_scalar_type(highest), copy=False) & highest
+
+    def histograms(self, runs: Iterable[tuple], n_places: int, n_rows: float) -> np.ndarray:
+        """The sums of derivatives (place x bin) over runs of words, derivatives and places.
+
+        If the `n_rows` to be expected outnumber the values of a word, they are summed per value,
+        which takes one sweep for all its inputs, and only those sums are then divided among bins.
+        """
+        by_word = n_places << max(self.word_bits) <= n_rows
+        widths = self.word_bits if by_word else self.bits.tolist()
+        tables = [np.zeros(n_places << bits, complex) for bits in widths]
+        for words, derivatives, places in runs:
+            first_cells = {bits: places << bits for bits in set(widths)}
+            for number, (table, bits) in enumerate(zip(tables, widths)):
+                values = words[number] if by_word else self.unpack(words, number)
+                np.add.at(table, first_cells[bits] + values, derivatives)
+
+        sums = np.empty((n_places, self.starts[-1]), complex)
+        for number in np.argsort(-self.shift).tolist():
+            if by_word:
+                cube = tables[self.word[number]].reshape(n_places, 1 << self.bits[number], -1)
+                per_bin, tables[self.word[number]] = cube.sum(axis=2), cube.sum(axis=1)
+            else:
+                per_bin = tables[number].reshape(n_places, -1)
+            first, end = self.starts[number : number + 2]
+            sums[:, first:end] = per_bin[:, : end - first]
+        return sums
+
+
 class Block(NamedTuple):
-    """Distinct training rows: their bins (row x input), copies, and copies labelled 1."""
+    """Distinct training rows: their packed bins (word x row), copies, and copies labelled 1."""
 
-    bins: np.ndarray
+    words: np.ndarray
     copies: np.ndarray
     positives: np.ndarray
 
     def derivatives(self, margins: np.ndarray) -> np.ndarray:
         probability = 0.5 + 0.5 * np.tanh(margins / 2)
         expected = self.copies * probability
-        exact = (expected - self.positives) + 1j * (expected * (1 - probability))
-        return (np.rint(exact.view(float) / _UNIT) * _UNIT).view(complex)
+        parts = np.empty(2 * len(margins))
+        np.subtract(expected, self.positives, out=parts[::2])
+        np.multiply(expected, 1 - probability, out=parts[1::2])
+        parts *= 1 / _UNIT
+        np.rint(parts, out=parts)
+        parts *= _UNIT
+        return parts.view(complex)
+
+    def leaves(
+        self, packing: Packing, tree: np.ndarray, nodes: np.ndarray | None = None, n_passed: int = 0
+    ) -> np.ndarray:
+        """Each row's leaf, from the root or from its node after the first `n_passed` splits."""
+        splits = np.flatnonzero(tree["candidate"] != NO_SPLIT)
+        nodes = np.zeros(len(self.copies), np.uint8) if nodes is None else nodes.copy()
+        swept, deeper = splits[n_passed:_SWEPT_SPLITS], splits[max(n_passed, _SWEPT_SPLITS) :]
+        bins = {n: packing.unpack(self.words, n) for n in set(tree["input"][swept].tolist())}
+        for node, (_, number, start, stop, child, _) in zip(swept.tolist(), tree[swept].tolist()):
+            first, end = packing.starts[number : number + 2]
+            moves = bins[number] >= start - first
+            if stop < end:
+                moves &= bins[number] < stop - first
+            steps = moves.view(np.uint8)
+            steps += child - node
+            steps *= (nodes == node).view(np.uint8)
+            nodes += steps
+        while len(deeper):
+            nodes = self._descend(packing, tree, nodes.astype(np.intp, copy=False))
+            deeper = deeper[deeper >= tree["child"][deeper[0]]]
+        return nodes
 
-    def descend(self, tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    def take(self, rows: np.ndarray) -> "Block":
+        return Block(*(column.take(rows, axis=-1) for column in self))
+
+    def _descend(self, packing: Packing, tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Each row's node, one level further down."""
-        cells = np.arange(0, self.bins.size, self.bins.shape[1]) + tree["input"].take(nodes)
-        bins = self.bins.take(cells)
-        moves = (bins >= tree["start"].take(nodes)) & (bins < tree["stop"].take(nodes))
+        number, n_rows = tree["input"], len(nodes)
+        start = tree["start"] - np.take(packing.starts, number)
+        tests = np.array([(1 << packing.bits[number]) - 1, start, tree["stop"] - tree["start"]])
+        mask, start, length = (tests << packing.shift[number]).astype(packing.word_type)
+        words = self.words.take((packing.word[number] * n_rows).take(nodes) + np.arange(n_rows))
+        # Without a sign, a bin below the start wraps around to beyond the length.
+        moves = (words & mask.take(nodes)) - start.take(nodes) < length.take(nodes)
         return tree["child"].take(nodes) + moves
 
-    def leaves(self, tree: np.ndarray) -> np.ndarray:
-        nodes = np.zeros(len(self.bins), np.intp)
-        while not np.array_equal(lower := self.descend(tree, nodes), nodes):
-            nodes = lower
-        return nodes
 
-    def histograms(
-        self, derivatives: np.ndarray, nodes: np.ndarray, wanted: np.ndarray, n_bins: int
-    ) -> np.ndarray:
-        """The sums of derivatives (wanted node x bin)."""
-        first_cell = np.full(max(nodes.max(), wanted.max()) + 1, -1)
-        first_cell[wanted] = np.arange(len(wanted)) * n_bins
-        first_cells = first_cell.take(nodes)
-        rows, sums = np.flatnonzero(first_cells >= 0), np.zeros(len(wanted) * n_bins, complex)
-        for start in range(0, len(rows), _RUN_ROWS):
-            run = rows[start : start + _RUN_ROWS]
-            cells = self.bins.take(run, axis=0) + first_cells.take(run)[:, None]
-            np.add.at(sums, cells.ravel(), derivatives.take(run).repeat(cells.shape[1]))
-        return sums.reshape(-1, n_bins)
+def rows_in(wanted: np.ndarray, nodes: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose node is wanted, and that node's place among the wanted ones."""
+    place = np.full(n_nodes, -1)
+    place[wanted] = np.arange(len(wanted))
+    if nodes.dtype == np.uint8:
+        is_wanted = reduce(np.logical_or, (nodes == node for node in wanted.tolist()))
+    else:
+        is_wanted = (place >= 0).take(nodes)
+    rows = np.flatnonzero(is_wanted)
+    return rows, place.take(nodes.take(rows))
+
+
+def sum_blocks(
+    packing: Packing, n_rows: float, tree: np.ndarray, wanted: np.ndarray, pairs: Iterable[tuple]
+) -> Iterator[tuple]:
+    """The wanted nodes' `sparse` histograms over about `n_rows`, in blocks paired with margins."""
+
+    def run(columns: tuple, margins: np.ndarray) -> tuple:
+        block, places = Block(*columns), 0
+        if len(tree) > 1:
+            rows, places = rows_in(wanted, block.leaves(packing, tree), len(tree))
+            block, margins = block.take(rows), margins.take(rows)
+        return block.words, block.derivatives(margins), places
+
+    yield sparse(packing.histograms(starmap(run, pairs), len(wanted), n_rows))
+
+
+def sparse(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sums are not zero, and those. Deep in a tree, most bins of a node are empty."""
+    filled = sums != 0
+    return filled, sums[filled]
+
+
+def added(parts: Sequence[tuple]) -> np.ndarray:
+    """The total of `sparse` sums."""
+    total = np.zeros(parts[0][0].shape, complex)
+    for filled, sums in parts:
+        np.add.at(total.ravel(), np.flatnonzero(filled), sums)
+    return total
+
+
+def advance(packing: Packing, tree: np.ndarray, pairs: Iterable[tuple]) -> Iterator[np.ndarray]:
+    """The margins after one more tree, of blocks paired with their margins so far."""
+    for columns, margins in pairs:
+        yield margins + tree["value"].take(Block(*columns).leaves(packing, tree))
 
 
 @dataclass(frozen=True)
@@ -121,18 +242,24 @@ class Grower:
                 sums[lighter ^ 1] -= summed
         return tree
 
-    def grow_in_place(self, block: Block, base_margin: float, n_trees: int) -> Iterator[np.ndarray]:
+    def grow_in_place(
+        self, packing: Packing, base_margin: float, n_trees: int, columns: tuple
+    ) -> Iterator[np.ndarray]:
         """All trees of a table that is a single block, whose own sums are already the totals."""
-        margins = np.full(len(block.bins), base_margin)
+        block = Block(*columns)
+        margins = np.full(len(block.copies), base_margin)
 
         def histograms(tree: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            nodes[:] = block.descend(tree, nodes)
-            return block.histograms(derivatives, nodes, wanted, self.n_bins)
+            nonlocal nodes, n_passed
+            nodes, n_passed = block.leaves(packing, tree, nodes, n_passed), len(tree) // 2
+            rows, places = rows_in(wanted, nodes, len(tree))
+            run = block.words.take(rows, axis=1), derivatives.take(rows), places
+            return packing.histograms([run], len(wanted), len(rows))
 
         for _ in range(n_trees):
-            derivatives, nodes = block.derivatives(margins), np.zeros(len(margins), np.intp)
-            tree = self.grow_tree(block.bins.shape[1], histograms)
-            margins += tree["value"].take(block.descend(tree, nodes))
+            derivatives, nodes, n_passed = block.derivatives(margins), None, 0
+            tree = self.grow_tree(len(packing.bits), histograms)
+            margins += tree["value"].take(block.leaves(packing, tree, nodes, n_passed))
             yield tree
 
     def _leaves(self, numbers: np.ndarray, totals: np.ndarray) -> np.ndarray:

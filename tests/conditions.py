@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
+from staycast.ml import boosting
 from staycast.operators import splitting, timeline
 from staycast.sources import csv_files
 from staycast.sources.location import Location
@@ -35,6 +37,29 @@ def treated_as_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def tasks_per_level(spark: SparkSession, block_rows: int) -> Iterator[list[list[int]]]:
+    """Train as if on three cores; list, per level of each tree, the tasks of each Spark stage."""
+    context, sum_histograms, levels = spark.sparkContext, boosting._sum_histograms, []
+    tracker = context.statusTracker()
+
+    def counted(*arguments):
+        context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        sums = sum_histograms(*arguments)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group)))
+        tasks = [tracker.getStageInfo(stage).numCompletedTasks for stage in sorted(job.stageIds)]
+        levels.append([n for n in tasks if n])
+        return sums
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "BLOCK_ROWS", block_rows)
+        patch.setattr(boosting, "_sum_histograms", counted)
+        patch.setattr(type(context), "defaultParallelism", 3)
+        yield levels
+
+
 def side_by_side(run: Callable, items: Iterable) -> dict[object, Future]:
     """The finished outcome per item. A job on small tables leaves most cores to the others."""
     with ThreadPoolExecutor(5) as pool:

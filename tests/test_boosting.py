@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staycast.ml import boosting, forest, slot_table
 from staycast.ml.estimator import BoostedTreesClassifier
 from staycast.ml.forest import LEAF
+from staycast.ml.growing import Packing
 from staycast.ml.model import Model
 from staycast.ml.registry import Registry
 from staycast.ml.signature import Signature
@@ -18,7 +19,7 @@ from staycast.ml.slot_table import SlotTable
 from staycast.operators.columns import labelled
 from staycast.settings import Parameters, Settings
 from tests.comparison import assert_same_rows
-from tests.conditions import treated_as_large
+from tests.conditions import tasks_per_level, treated_as_large
 
 SETTINGS = Settings("c", "s", "status", ["colour"], ["a", "b", "c"], Parameters(0.3, 60, 3))
 
@@ -126,6 +127,36 @@ def test_the_number_of_blocks_changes_no_bit(monkeypatch, fine_grained, from_one
     assert Model.fit(fine_grained, SETTINGS, Parameters(0.3, 5, 4)) == from_one_block
 
 
+def test_a_level_is_one_stage_with_a_task_per_core(spark, fine_grained, from_one_block):
+    with tasks_per_level(spark, block_rows=250) as levels:
+        assert Model.fit(fine_grained, SETTINGS, Parameters(0.3, 5, 4)) == from_one_block
+    assert levels == [[3]] * 20
+
+
+def test_tasks_stay_bounded_and_many_are_added_up_by_reducers(spark, monkeypatch, fine_grained):
+    deep = Parameters(0.3, n_estimators=2, max_depth=9, min_child_weight=0.01)
+    expected = Model.fit(fine_grained, SETTINGS, deep)
+    monkeypatch.setattr(boosting, "_MAX_TASK_ROWS", 700)
+    monkeypatch.setattr(boosting, "_REDUCER_FAN_IN", 3)
+    with tasks_per_level(spark, block_rows=250) as levels:
+        assert Model.fit(fine_grained, SETTINGS, deep) == expected
+    assert levels == [[6, 2]] * 18 and len(expected.forest.trees[0]) > 2 * 64
+
+
+@pytest.mark.parametrize("n_rows", [0, np.inf], ids=["by input", "by word"])
+@pytest.mark.parametrize("sizes", [[2], [256, 2], [3, 257, 16, 2, 33, 17], [70_000, 5, 4096]])
+def test_packed_bins_give_the_plain_sums(sizes, n_rows):
+    rng, starts = np.random.default_rng(7), np.cumsum([0, *sizes])
+    bins = rng.integers(starts[:-1, None], starts[1:, None], (len(sizes), 2000))
+    places, derivatives = rng.integers(0, 3, 2000), rng.integers(-9, 9, 2000) + 1j
+    expected = np.zeros((3, starts[-1]), complex)
+    for column in bins:
+        np.add.at(expected, (places, column), derivatives)
+    packing = Packing(starts.tolist())
+    runs = [(packing.pack(bins[:, n::2]), derivatives[n::2], places[n::2]) for n in range(2)]
+    assert np.array_equal(packing.histograms(runs, 3, n_rows), expected)
+
+
 def test_losing_all_cached_blocks_does_not_change_the_model(
     spark, monkeypatch, fine_grained, from_one_block
 ):
