@@ -174,7 +174,7 @@ def _blocks(examples: DataFrame, bins: Bins, packing: Packing, n_tasks: int, n_r
         words = np.frombuffer(row.words, packing.word_type).reshape(-1, counts.shape[1])
         return words, *counts.astype(np.min_scalar_type(counts.max()))
 
-    dealt = examples.repartition(n_tasks, "inputs")
+    dealt = examples.repartition(n_tasks, "inputs") if n_tasks > 1 else examples.repartition(1)
     return dealt.mapInArrow(pack, "words binary, copies binary, positives binary").rdd.map(unpack)
 
 
