@@ -6,6 +6,9 @@ are added up directly, those of many by a tree of reducers. When there is only o
 needs adding up, and its task runs all levels without returning in between. Either way the trees
 are the same, bit for bit; see `staycast.ml.growing`.
 
+A tree's first job also sums a child of the split that the root is likely to get. If the exact sums
+then choose that split, the second level needs no job. Otherwise the extra sums are dropped.
+
 The blocks are an RDD of NumPy arrays. Their margins, which change after each tree, are another.
 """
 
@@ -13,6 +16,7 @@ import gc
 import logging
 import math
 import pickle
+from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -44,6 +48,10 @@ _MAX_TASK_ROWS = 2_000_000
 # A task sums a block of this size in the processor's cache while the next one is on its way.
 _STREAMED_ROWS = 65_536
 
+# Summing a node ahead costs about a quarter of a job, so it is done while that share is of use.
+_JUDGED_FORECASTS = 20
+_MIN_TRUE_FORECASTS = 5
+
 # Only imported libraries leave a worker more objects than this to search for garbage.
 _IMPORTED_OBJECTS = 10_000
 
@@ -97,18 +105,34 @@ def _grow_across(
 ) -> Iterator[np.ndarray]:
     task_rows = n_rows / blocks.getNumPartitions()
     sum_blocks = _pickled_once(partial(streamed.sum_blocks, packing, task_rows))
+    sum_two = _pickled_once(partial(streamed.sum_root_and_child, packing))
     advance = _pickled_once(partial(streamed.advance, packing))
     blocks = _held(blocks.map(lambda columns: tuple(GroupedBlock.of_rows(*columns))))
     # The checkpoint pins the order of rows, and spares every task the plan that made the blocks.
     blocks.checkpoint()
     sizes = blocks.map(lambda columns: GroupedBlock(*columns).sizes.sum())
     earlier = margins = _held(sizes.map(lambda size: np.full(size, base_margin)))
+    foreseen, came_true = None, deque(maxlen=_JUDGED_FORECASTS)
+
+    def histograms(tree: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        nonlocal ahead
+        masks = streamed.node_masks(packing, tree, wanted) if len(tree) > 1 else None
+        if foreseen is not None and len(tree) == 1 and sum(came_true) >= _MIN_TRUE_FORECASTS:
+            root, ahead = np.split(_sum_histograms(rows, partial(sum_two, foreseen)), 2)
+            return root
+        if foreseen is not None and len(tree) == 3:
+            came_true.append(np.array_equal(masks, foreseen))
+            if came_true[-1] and ahead is not None:
+                return ahead
+        return _sum_histograms(rows, partial(sum_blocks, masks, len(wanted)))
+
     try:
         for number in range(1, n_trees + 1):
-            rows = blocks.zip(margins)
-            histograms = partial(_sum_histograms, rows, sum_blocks, packing)
-            tree = grower.grow_tree(len(packing.bits), histograms)
+            rows, ahead, deepest = blocks.zip(margins), None, []
+            tree = grower.grow_tree(len(packing.bits), histograms, deepest)
             yield tree
+            start = grower.likely_start(packing, tree, deepest)
+            foreseen = start and streamed.node_masks(packing, *start)
             earlier.unpersist()
             add_tree = partial(advance, *streamed.leaf_masks(packing, tree))
             earlier, margins = margins, _held(rows.mapPartitions(add_tree))
@@ -141,11 +165,8 @@ def _held(arrays: RDD) -> RDD:
     return one_by_one.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _sum_histograms(
-    rows: RDD, sum_blocks: Callable, packing: Packing, tree: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    masks = streamed.node_masks(packing, tree, wanted) if len(tree) > 1 else None
-    of_task, n_tasks = partial(sum_blocks, masks, len(wanted)), rows.getNumPartitions()
+def _sum_histograms(rows: RDD, of_task: Callable) -> np.ndarray:
+    n_tasks = rows.getNumPartitions()
     if n_tasks <= _REDUCER_FAN_IN:
         return growing.added(rows.context.runJob(rows, of_task, list(range(n_tasks))))
     parts, depth = rows.mapPartitions(of_task), math.ceil(math.log(n_tasks, _REDUCER_FAN_IN))

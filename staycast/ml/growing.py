@@ -54,6 +54,9 @@ class Packing:
         self.word_bits = taken[taken > 0].tolist()
         self.word_type = np.min_scalar_type((1 << max(self.word_bits)) - 1)
 
+    def input_of_bin(self) -> np.ndarray:
+        return np.arange(len(self.bits)).repeat(np.diff(self.starts))
+
     def pack(self, bins: np.ndarray) -> np.ndarray:
         """The words (word x row) of bins (input x row)."""
         words = np.zeros((len(self.word_bits), bins.shape[1]), self.word_type)
@@ -195,12 +198,16 @@ class Grower:
     min_child_weight: float
 
     def grow_tree(
-        self, n_inputs: int, histograms: Callable[[np.ndarray, np.ndarray], np.ndarray]
+        self,
+        n_inputs: int,
+        histograms: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        deepest: list | None = None,
     ) -> np.ndarray:
         """One tree, calling `histograms(tree so far, wanted nodes)` over all rows once per level.
 
         Only the lighter child of a split is summed; its sibling is the parent minus that. Leaf
         values come from their parents' histograms, so the last level needs no call of its own.
+        The list `deepest` gets, level by level, the last nodes that have histograms, and those.
         """
         level = np.zeros(1, np.intp)
         tree = self._leaves(level, np.zeros(1, complex))
@@ -210,15 +217,15 @@ class Grower:
         for depth in range(1, self.max_depth + 1):
             chosen, moved = map(np.concatenate, zip(*self._best_splits(sums, totals)))
             splits = chosen != NO_SPLIT
+            if deepest is not None:
+                ends = ~splits if depth < self.max_depth else slice(None)
+                deepest.append((level[ends], sums[ends]))
             if not splits.any():
                 break
             parents, chosen, moved = level[splits], chosen[splits], moved[splits]
             level = len(tree) + np.arange(2 * len(parents))
             totals = np.column_stack([totals[splits] - moved, moved]).ravel()
-            tree = np.concatenate([tree, self._leaves(level, totals)])
-            tree["candidate"][parents], tree["child"][parents] = chosen, level[::2]
-            for name in ("input", "start", "stop"):
-                tree[name][parents] = getattr(self, name)[chosen]
+            tree = self._split(tree, parents, chosen, self._leaves(level, totals))
             if depth < self.max_depth:
                 lighter = np.arange(0, len(level), 2) + totals.imag.reshape(-1, 2).argmin(axis=1)
                 summed, sums = histograms(tree, level[lighter]), sums[splits].repeat(2, axis=0)
@@ -226,6 +233,28 @@ class Grower:
                 sums[lighter ^ 1] -= summed
         return tree
 
+    def likely_start(
+        self, packing: Packing, tree: np.ndarray, deepest: list
+    ) -> tuple[np.ndarray, np.ndarray] | None:
+        """The first split of the next tree and its lighter child, as far as they can be foreseen.
+
+        A leaf changes the gradient of its rows by about its value times their curvature.
+        """
+        bins, root = np.arange(self.n_bins), np.zeros((1, self.n_bins), complex)
+        for numbers, sums in deepest:
+            nodes = tree[numbers, None]
+            moves = (nodes["start"] <= bins) & (bins < nodes["stop"])
+            is_tested = nodes["input"] == packing.input_of_bin()
+            steps = np.where(is_tested, tree["value"].take(nodes["child"] + moves), nodes["value"])
+            root += sums.sum(axis=0) + (steps * sums.imag).sum(axis=0)
+        total, first = root.sum(axis=1) / len(packing.bits), np.zeros(1, np.intp)
+        chosen, moved = next(self._best_splits(root, total))
+        if chosen[0] == NO_SPLIT:
+            return None
+        children, halves = np.arange(1, 3), np.append(total - moved, moved)
+        top = self._split(self._leaves(first, total), first, chosen, self._leaves(children, halves))
+        return top, children[[halves.imag.argmin()]]
+
     def grow_in_place(
         self, packing: Packing, base_margin: float, n_trees: int, columns: tuple
     ) -> Iterator[np.ndarray]:
@@ -247,6 +276,15 @@ class Grower:
             margins += tree["value"].take(block.leaves(packing, tree, nodes, n_passed))
             yield tree
 
+    def _split(
+        self, tree: np.ndarray, parents: np.ndarray, chosen: np.ndarray, children: np.ndarray
+    ) -> np.ndarray:
+        tree = np.concatenate([tree, children])
+        tree["candidate"][parents], tree["child"][parents] = chosen, children["child"][::2]
+        for name in ("input", "start", "stop"):
+            tree[name][parents] = getattr(self, name)[chosen]
+        return tree
+
     def _leaves(self, numbers: np.ndarray, totals: np.ndarray) -> np.ndarray:
         leaves = np.zeros(len(numbers), NODE)
         leaves["candidate"], leaves["child"] = NO_SPLIT, numbers

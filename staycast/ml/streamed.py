@@ -113,7 +113,7 @@ def node_masks(packing: Packing, tree: np.ndarray, wanted: np.ndarray) -> np.nda
     splits, bins = tree[parents, None], np.arange(packing.starts[-1])
     moves = (splits["start"] <= bins) & (bins < splits["stop"])
     admits = np.ones((len(tree), len(bins)), bool)
-    admits[1::2], admits[2::2] = ~moves, moves | (splits["input"] != _input_of_bin(packing))
+    admits[1::2], admits[2::2] = ~moves, moves | (splits["input"] != packing.input_of_bin())
     above = np.append(0, parents.repeat(2))
     while above.any():
         admits &= admits[above]
@@ -147,6 +147,22 @@ def sum_blocks(
     yield sparse(packing.histograms(runs, n_nodes, n_rows))
 
 
+def sum_root_and_child(
+    packing: Packing, masks: np.ndarray, pairs: Iterable[tuple]
+) -> Iterator[tuple]:
+    """The `sparse` histograms of the root and of one masked node, from one pass over the pairs."""
+    lookups = _lookups(packing, masks)
+
+    def runs() -> Iterator[tuple]:
+        for columns, margins in pairs:
+            block = GroupedBlock(*columns)
+            yield from block.root_runs(margins)
+            for words, derivatives, _ in block.node_runs(margins, lookups):
+                yield words, derivatives, np.intp(1)
+
+    yield sparse(packing.histograms(runs(), 2, 0))
+
+
 def advance(
     packing: Packing, masks: np.ndarray, values: np.ndarray, pairs: Iterable[tuple]
 ) -> list[np.ndarray]:
@@ -164,7 +180,7 @@ def _lookups(packing: Packing, masks: np.ndarray) -> list[Lookup]:
     """The masks of bins as masks of words. Words that no path tests are left out."""
     lookups = []
     for of_bin in masks:
-        tested = _input_of_bin(packing)[of_bin != np.bitwise_or.reduce(of_bin)]
+        tested = packing.input_of_bin()[of_bin != np.bitwise_or.reduce(of_bin)]
         lookup = dict.fromkeys(packing.word[tested].tolist() or [0], ~np.zeros(1, of_bin.dtype))
         for number in np.argsort(packing.shift).tolist():
             if (word := packing.word[number]) in lookup:
@@ -174,10 +190,6 @@ def _lookups(packing: Packing, masks: np.ndarray) -> list[Lookup]:
     return lookups
 
 
-def _input_of_bin(packing: Packing) -> np.ndarray:
-    return np.arange(len(packing.bits)).repeat(np.diff(packing.starts))
-
-
 def _at(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
     """The values at indices that are known to be valid, which is quicker unchecked."""
     return values.take(indices, mode="wrap")

@@ -274,3 +274,11 @@ def test_a_registered_model_is_reloaded_unchanged(folder, train, model):
     assert registry.describe("colours/2")[1:7] == (0.3, 60, 3, "abc", None, 3)
     with pytest.raises(LookupError, match="colours/3"):
         registry.load("colours/3")
+
+
+def test_first_splits_foreseen_rightly_or_wrongly_change_no_bit(spark, fine_grained):
+    parameters = Parameters(0.3, n_estimators=30, max_depth=3)
+    expected = Model.fit(fine_grained, SETTINGS, parameters)
+    with tasks_per_level(spark, block_rows=250) as jobs:
+        assert Model.fit(fine_grained, SETTINGS, parameters) == expected
+    assert len(jobs) < sum(map(_depth, expected.forest.trees.values()))
