@@ -2,6 +2,7 @@
 
 import gc
 import pickle
+from functools import partial
 
 import numpy as np
 import pytest
@@ -69,3 +70,8 @@ def test_grouping_saves_room(skewed, share):
 def test_a_worker_does_not_search_its_libraries_for_garbage_after_each_level(spark):
     count_objects = boosting._pickled_once(lambda _: len(gc.get_objects()))
     assert spark.sparkContext.parallelize(range(4), 4).map(count_objects).max() < 15_000
+
+
+def test_a_worker_unpacks_the_code_of_a_fit_once(spark):
+    count_calls = boosting._pickled_once(partial(next, iter(range(9))))
+    assert spark.sparkContext.parallelize(range(4), 1).map(count_calls).collect() == [0, 1, 2, 3]
