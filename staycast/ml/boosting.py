@@ -97,7 +97,8 @@ def fit_forest(
 
 def _n_tasks(n_rows: int, cores: int) -> int:
     """As few rounds of a task per core as memory allows, since every task has a fixed cost."""
-    return min(math.ceil(n_rows / BLOCK_ROWS), cores * math.ceil(n_rows / cores / _MAX_TASK_ROWS))
+    n_blocks = math.ceil(n_rows / min(BLOCK_ROWS, _STREAMED_ROWS))
+    return min(n_blocks, cores * math.ceil(n_rows / cores / _MAX_TASK_ROWS))
 
 
 def _grow_across(

@@ -282,3 +282,7 @@ def test_first_splits_foreseen_rightly_or_wrongly_change_no_bit(spark, fine_grai
     with tasks_per_level(spark, block_rows=250) as jobs:
         assert Model.fit(fine_grained, SETTINGS, parameters) == expected
     assert len(jobs) < sum(map(_depth, expected.forest.trees.values()))
+
+
+def test_a_table_of_a_few_blocks_leaves_no_core_idle():
+    assert [boosting._n_tasks(750_000, cores) for cores in (2, 6, 100)] == [2, 6, 12]
