@@ -11,6 +11,7 @@ This module imports nothing else from the package and travels with the tasks.
 """
 
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -41,17 +42,24 @@ NODE = np.dtype(
 
 
 class Packing:
-    """Where the bin of each input lies in a row's words. Inputs with few bins share a word."""
+    """Where the bin of each input lies in a row's words. Inputs with few bins share a word.
 
-    def __init__(self, starts: Sequence[int]) -> None:
+    Given the `entropy` of each input, those that vary most fill the first words, so that many rows
+    agree in all the others.
+    """
+
+    def __init__(self, starts: Sequence[int], entropy: np.ndarray | None = None) -> None:
         self.starts = list(starts)
         self.bits = np.array([int(size - 1).bit_length() for size in np.diff(starts)])
         self.word, self.shift, taken = np.zeros((3, len(self.bits)), np.intp)
-        for number in np.argsort(-self.bits, kind="stable"):
+        variety = self.bits if entropy is None else np.minimum(self.bits, entropy)
+        order = np.argsort(-variety, kind="stable")
+        for number in order:
             word = np.argmax((taken == 0) | (taken + self.bits[number] <= _WORD_BITS))
             self.word[number], self.shift[number] = word, taken[word]
             taken[word] += self.bits[number]
         self.word_bits = taken[taken > 0].tolist()
+        self.inputs = [order[self.word[order] == n].tolist() for n in range(len(self.word_bits))]
         self.word_type = np.min_scalar_type((1 << max(self.word_bits)) - 1)
 
     def input_of_bin(self) -> np.ndarray:
@@ -73,31 +81,34 @@ class Packing:
     def histograms(self, runs: Iterable[tuple], n_places: int, n_rows: float) -> np.ndarray:
         """The sums of derivatives (place x bin) over runs of words, derivatives and places.
 
-        If the `n_rows` to be expected outnumber the values of a word, they are summed per value,
-        which takes one sweep for all its inputs, and only those sums are then divided among bins.
-        A run that has only some of the words gives them as a dict.
+        Once a word's rows, or the `n_rows` known to come, pay for a table of all its values, they
+        are summed per value, which takes one sweep for all its inputs, and only those sums are then
+        divided among bins. A run that has only some of the words gives them as a dict.
         """
-        by_word = n_places << max(self.word_bits) <= n_rows
-        widths = self.word_bits if by_word else self.bits.tolist()
-        tables = [np.zeros(n_places << bits, complex) for bits in widths]
-        word_of_table = range(len(widths)) if by_word else self.word.tolist()
+        tables, waiting, seen = {}, defaultdict(list), Counter()
         for words, derivatives, places in runs:
-            given = words if isinstance(words, dict) else range(len(words))
-            numbers = [number for number, word in enumerate(word_of_table) if word in given]
-            first_cells = {bits: places << bits for bits in {widths[n] for n in numbers}}
-            for number in numbers:
-                values = words[number] if by_word else self.unpack(words, number)
-                np.add.at(tables[number], first_cells[widths[number]] + values, derivatives)
-
-        sums = np.empty((n_places, self.starts[-1]), complex)
-        for number in np.argsort(-self.shift).tolist():
-            if by_word:
-                cube = tables[self.word[number]].reshape(n_places, 1 << self.bits[number], -1)
-                per_bin, tables[self.word[number]] = cube.sum(axis=2), cube.sum(axis=1)
-            else:
-                per_bin = tables[number].reshape(n_places, -1)
-            first, end = self.starts[number : number + 2]
-            sums[:, first:end] = per_bin[:, : end - first]
+            for word in words if isinstance(words, dict) else range(len(words)):
+                waiting[word].append((words, derivatives, places))
+                seen[word] += len(derivatives)
+                bits, saved_sweeps = self.word_bits[word], len(self.inputs[word]) - 1
+                if max(seen[word], n_rows) * max(saved_sweeps, 1) >= n_places << bits:
+                    if word not in tables:
+                        tables[word] = np.zeros(n_places << bits, complex)
+                    for values, summands, at in waiting.pop(word):
+                        np.add.at(tables[word], (at << bits) + values[word], summands)
+
+        sums = np.zeros((n_places, self.starts[-1]), complex)
+        for word, few in waiting.items():
+            for values, summands, at in few:
+                first_cells = at * np.intp(self.starts[-1])
+                for number in self.inputs[word]:
+                    cells = sums.ravel()[self.starts[number] :]
+                    np.add.at(cells, first_cells + self.unpack(values, number), summands)
+        for word, table in tables.items():
+            for number in reversed(self.inputs[word]):
+                first, end = self.starts[number : number + 2]
+                cube = table.reshape(n_places, 1 << self.bits[number], -1)[:, : end - first]
+                sums[:, first:end], table = cube.sum(axis=2), cube.sum(axis=1)
         return sums
 
 

@@ -75,3 +75,11 @@ def test_a_worker_does_not_search_its_libraries_for_garbage_after_each_level(spa
 def test_a_worker_unpacks_the_code_of_a_fit_once(spark):
     count_calls = boosting._pickled_once(partial(next, iter(range(9))))
     assert spark.sparkContext.parallelize(range(4), 1).map(count_calls).collect() == [0, 1, 2, 3]
+
+
+def test_a_word_is_summed_whole_once_enough_of_its_rows_have_come(monkeypatch):
+    packing, (words, copies, _) = _rows(SIZES, 20_000, skewed=False)
+    runs = [(words[:, n::10], copies[n::10] + 1j, 0) for n in range(10)]
+    expected = sum(packing.histograms([run], 2, 0) for run in runs)
+    monkeypatch.delattr(Packing, "unpack")
+    assert np.array_equal(packing.histograms(runs, 2, 0), expected)
