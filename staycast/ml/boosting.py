@@ -72,7 +72,7 @@ def fit_forest(
         .agg(F.count("*").alias("copies"), F.sum("label").alias("positives"))
     )
     with cached(distinct) as examples:
-        bins, splits = candidate_splits(examples, slots, categories, parameters.max_bins)
+        bins, splits, entropy = candidate_splits(examples, slots, categories, parameters.max_bins)
         grower = Grower(
             bins.count,
             *np.array([split[:3] for split in splits], np.intp).reshape(-1, 3).T,
@@ -81,7 +81,8 @@ def fit_forest(
             parameters.reg_lambda,
             parameters.min_child_weight,
         )
-        n_rows, n_trees, packing = examples.count(), parameters.n_estimators, Packing(bins.starts)
+        n_rows, n_trees = examples.count(), parameters.n_estimators
+        packing = Packing(bins.starts, entropy)
         if n_rows <= BLOCK_ROWS:
             grow = partial(grower.grow_in_place, packing, base_margin, n_trees)
             trees = _blocks(examples, bins, packing, 1, n_rows).flatMap(grow).collect()

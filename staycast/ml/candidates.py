@@ -30,17 +30,21 @@ class Split(NamedTuple):
 
 def candidate_splits(
     examples: DataFrame, slots: SlotTable, categories: DataFrame, max_bins: int
-) -> tuple[Bins, list[Split]]:
+) -> tuple[Bins, list[Split], list[float]]:
     """Each category against the rest, and each cut of a number with missing values on either side.
 
-    The examples have `inputs` and `copies`, and `categories` are the coded ones.
+    The examples have `inputs` and `copies`, and `categories` are the coded ones. After the bins and
+    the splits comes the entropy of each input's values, in bits.
     """
     n_categorical = len(slots.categorical)
     n_codes = dict(categories.groupBy("input").count().collect())
     cuts = [range(1, n_codes.get(number, 0)) for number in range(n_categorical)]
     cuts += [[] for _ in slots.numeric]
-    for number, cut in _numeric_cuts(examples, n_categorical, max_bins):
-        cuts[number].append(cut)
+    with cached(_value_counts(examples)) as counts:
+        for number, cut in _numeric_cuts(counts.where(F.col("input") >= n_categorical), max_bins):
+            cuts[number].append(cut)
+        bits = F.expr("log2(sum(n)) - sum(n * log2(n)) / sum(n)")
+        entropy = dict(counts.groupBy("input").agg(bits).collect())
     bins = Bins(cuts)
 
     splits = []
@@ -53,29 +57,32 @@ def candidate_splits(
             splits.append(Split(number, start, end, cut, takes_missing=True))
             splits.append(Split(number, start, end - 1, cut, takes_missing=False))
         splits.append(Split(number, end - 1, end, sys.float_info.max, takes_missing=True))
-    return bins, splits
+    return bins, splits, [entropy.get(number, 0.0) for number in range(len(cuts))]
 
 
-def _numeric_cuts(examples: DataFrame, first_numeric: int, max_bins: int) -> list[tuple]:
+def _value_counts(examples: DataFrame) -> DataFrame:
+    """How many rows, `n`, have each `value` of each `input`."""
+    return (
+        examples.select("copies", F.posexplode("inputs").alias("input", "value"))
+        .where(~F.isnan("value") & F.isnotnull("value"))
+        .groupBy("input", "value")
+        .agg(F.sum("copies").alias("n"))
+    )
+
+
+def _numeric_cuts(counts: DataFrame, max_bins: int) -> list[tuple]:
     """The lowest value of each bin but the first, by input.
 
     Values that are few enough have a bin each. Otherwise bins end at the exact quantiles of all
     rows, copies included, so no cut depends on how the table is laid out.
     """
-    counts = (
-        examples.select("copies", F.posexplode("inputs").alias("input", "value"))
-        .where((F.col("input") >= first_numeric) & ~F.isnan("value") & F.isnotnull("value"))
-        .groupBy("input", "value")
-        .agg(F.sum("copies").alias("n"))
-    )
     n, value = F.col("n"), F.col("value")
     ends_bin = f"through * {max_bins} DIV total > (through - n) * {max_bins} DIV total"
-    with cached(counts):
-        per_input = counts.groupBy("input").agg(F.sum(n).alias("total"), F.count(n).alias("values"))
-        return (
-            along_key(counts, "input", ["value"], through=running_sum(n), cut=next_value(value))
-            .join(F.broadcast(per_input), "input")
-            .where(f"cut IS NOT NULL AND (values <= {max_bins} OR {ends_bin})")
-            .select("input", "cut")
-            .collect()
-        )
+    per_input = counts.groupBy("input").agg(F.sum(n).alias("total"), F.count(n).alias("values"))
+    return (
+        along_key(counts, "input", ["value"], through=running_sum(n), cut=next_value(value))
+        .join(F.broadcast(per_input), "input")
+        .where(f"cut IS NOT NULL AND (values <= {max_bins} OR {ends_bin})")
+        .select("input", "cut")
+        .collect()
+    )

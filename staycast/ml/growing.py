@@ -48,7 +48,7 @@ class Packing:
     agree in all the others.
     """
 
-    def __init__(self, starts: Sequence[int], entropy: np.ndarray | None = None) -> None:
+    def __init__(self, starts: Sequence[int], entropy: Sequence[float] | None = None) -> None:
         self.starts = list(starts)
         self.bits = np.array([int(size - 1).bit_length() for size in np.diff(starts)])
         self.word, self.shift, taken = np.zeros((3, len(self.bits)), np.intp)

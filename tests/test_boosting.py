@@ -286,3 +286,8 @@ def test_first_splits_foreseen_rightly_or_wrongly_change_no_bit(spark, fine_grai
 
 def test_a_table_of_a_few_blocks_leaves_no_core_idle():
     assert [boosting._n_tasks(750_000, cores) for cores in (2, 6, 100)] == [2, 6, 12]
+
+
+def test_the_inputs_that_vary_most_share_a_word():
+    packing = Packing([0, 16, 272, 288, 304], entropy=[0.1, 12.0, 0.2, 3.9])
+    assert packing.word.tolist() == [1, 0, 1, 0]
