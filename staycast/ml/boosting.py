@@ -182,28 +182,30 @@ def _sum_histograms(rows: RDD, of_task: Callable) -> np.ndarray:
 
 
 def _blocks(examples: DataFrame, bins: Bins, packing: Packing, n_tasks: int, n_rows: int) -> RDD:
-    """The columns of blocks of up to `n_rows` binned examples, in a partition per task."""
+    """The columns of blocks of up to `n_rows` binned examples, in a partition per task.
+
+    The examples are packed where they lie, so that only their bins are shuffled, in whole arrays.
+    """
     names = list(Block._fields)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [
-            (packing.pack(bins.assign(inputs)), np.array(copies), np.array(positives))
-            for inputs, copies, positives in (batch.columns for batch in batches)
-        ]
-        if parts:
-            columns = [np.concatenate(part, axis=-1) for part in zip(*parts)]
-            order = alike_together(*columns)
+        for inputs, copies, positives in (batch.columns for batch in batches if len(batch)):
+            columns = packing.pack(bins.assign(inputs)).T, np.array(copies), np.array(positives)
+            firsts = range(min(n_tasks, len(inputs)))
+            shares = [[column[first::n_tasks].tobytes() for first in firsts] for column in columns]
+            yield pa.record_batch(shares, names)
+
+    def unpack(shares: Iterator[Row]) -> Iterator[tuple]:
+        if joined := [b"".join(column) for column in zip(*shares)]:
+            counts = np.frombuffer(joined[1] + joined[2], np.int64).reshape(2, -1)
+            words = np.frombuffer(joined[0], packing.word_type).reshape(counts.shape[1], -1)
+            order = alike_together(words.T, *counts.astype(np.min_scalar_type(counts.max())))
             for rows in np.array_split(order, math.ceil(len(order) / n_rows)):
-                block = [[column.take(rows, axis=-1).tobytes()] for column in columns]
-                yield pa.record_batch(block, names)
-
-    def unpack(row: Row) -> tuple:
-        counts = np.frombuffer(row.copies + row.positives, np.int64).reshape(2, -1)
-        words = np.frombuffer(row.words, packing.word_type).reshape(-1, counts.shape[1])
-        return words, *counts.astype(np.min_scalar_type(counts.max()))
+                some = counts.take(rows, axis=1)
+                yield words[rows].T.copy(), *some.astype(np.min_scalar_type(some.max()))
 
-    dealt = examples.repartition(n_tasks, "inputs") if n_tasks > 1 else examples.repartition(1)
-    return dealt.mapInArrow(pack, "words binary, copies binary, positives binary").rdd.map(unpack)
+    packed = examples.mapInArrow(pack, "words binary, copies binary, positives binary")
+    return packed.repartition(n_tasks).rdd.mapPartitions(unpack)
 
 
 def _nodes(tree: np.ndarray, splits: list[Split], slot_of: dict) -> list[Node]:

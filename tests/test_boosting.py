@@ -291,3 +291,16 @@ def test_a_table_of_a_few_blocks_leaves_no_core_idle():
 def test_the_inputs_that_vary_most_share_a_word():
     packing = Packing([0, 16, 272, 288, 304], entropy=[0.1, 12.0, 0.2, 3.9])
     assert packing.word.tolist() == [1, 0, 1, 0]
+
+
+def test_examples_are_packed_before_they_are_dealt(monkeypatch, fine_grained, from_one_block):
+    repartition, dealt = type(fine_grained).repartition, set()
+
+    def watched(table, *arguments):
+        dealt.update(table.columns)
+        return repartition(table, *arguments)
+
+    monkeypatch.setattr(type(fine_grained), "repartition", watched)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 2000)
+    assert Model.fit(fine_grained, SETTINGS, Parameters(0.3, 5, 4)) == from_one_block
+    assert "words" in dealt and "inputs" not in dealt
