@@ -55,6 +55,10 @@ _MIN_TRUE_FORECASTS = 5
 # Only imported libraries leave a worker more objects than this to search for garbage.
 _IMPORTED_OBJECTS = 10_000
 
+# Having freed an array of this size, the C library reuses the memory of smaller ones rather than
+# fetch fresh pages from the system for every block.
+_REUSED_BYTES = 30 << 20
+
 _log = logging.getLogger(__name__)
 
 
@@ -160,6 +164,7 @@ def _pickled_once(function: Callable) -> Callable:
             if len(gc.get_objects()) > _IMPORTED_OBJECTS:
                 gc.collect()
                 gc.freeze()
+            np.empty(_REUSED_BYTES, np.uint8)
             kept["function"] = pickle.loads(kept["pickled"])
         return kept["function"](*arguments)
 
