@@ -83,3 +83,11 @@ def test_a_word_is_summed_whole_once_enough_of_its_rows_have_come(monkeypatch):
     expected = sum(packing.histograms([run], 2, 0) for run in runs)
     monkeypatch.delattr(Packing, "unpack")
     assert np.array_equal(packing.histograms(runs, 2, 0), expected)
+
+
+def test_groups_that_can_reach_no_wanted_node_are_skipped():
+    words = np.array([np.arange(1000) // 100, np.arange(1000) % 100], np.uint16)
+    block = GroupedBlock.of_rows(words, *np.ones((2, 1000), np.uint8))
+    lookup = {0: (np.arange(10) == 7).view(np.uint8), 1: (np.arange(100) < 5).view(np.uint8)}
+    [(_, rows, bits)] = block.node_bits([lookup])
+    assert len(rows) == 100 and rows[bits != 0].tolist() == list(range(700, 705))
