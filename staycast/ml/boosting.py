@@ -9,7 +9,9 @@ are the same, bit for bit; see `staycast.ml.growing`.
 A tree's first job also sums a child of the split that the root is likely to get. If the exact sums
 then choose that split, the second level needs no job. Otherwise the extra sums are dropped.
 
-The blocks are an RDD of NumPy arrays. Their margins, which change after each tree, are another.
+The blocks are an RDD of NumPy arrays, and their margins are another. Setting up an RDD takes longer
+than a small task does, so all jobs on the same margins run the same RDD, and small tasks add the
+latest few trees on the fly before new margins are stored.
 """
 
 import gc
@@ -17,7 +19,7 @@ import logging
 import math
 import pickle
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,6 +36,7 @@ from staycast.ml.growing import NO_SPLIT, Block, Grower, Packing
 from staycast.ml.kernels import Bins
 from staycast.ml.slot_table import SlotTable
 from staycast.ml.streamed import GroupedBlock, alike_together
+from staycast.operators.passes import RepeatedPass
 from staycast.settings import Parameters
 from staycast.sources.scratch import cached, enable_checkpoints
 
@@ -48,6 +51,9 @@ _MAX_TASK_ROWS = 2_000_000
 # A task sums a block of this size in the processor's cache while the next one is on its way.
 _STREAMED_ROWS = 65_536
 
+# Storing new margins costs a task about as much as looking up so many rows' leaves in every job.
+_MAX_PENDING_LOOKUPS = 4 * _STREAMED_ROWS
+
 # Summing a node ahead costs about a quarter of a job, so it is done while that share is of use.
 _JUDGED_FORECASTS = 20
 _MIN_TRUE_FORECASTS = 5
@@ -115,36 +121,46 @@ def _grow_across(
         "sum_ahead": partial(streamed.sum_root_and_child, packing),
         "advance": partial(streamed.advance, packing),
     }
-    step = _pickled_once(lambda name, *arguments: steps[name](*arguments))
+
+    @_pickled_once
+    def step(name: str, arguments: tuple, trees: list[tuple], pairs: Iterator[tuple]) -> Iterable:
+        return steps[name](*arguments, streamed.with_trees(packing, trees, pairs))
+
     blocks = _held(blocks.map(lambda columns: tuple(GroupedBlock.of_rows(*columns))))
     # The checkpoint pins the order of rows, and spares every task the plan that made the blocks.
     blocks.checkpoint()
     sizes = blocks.map(lambda columns: GroupedBlock(*columns).sizes.sum())
     earlier = margins = _held(sizes.map(lambda size: np.full(size, base_margin)))
+    rows, pending = RepeatedPass(blocks.zip(margins), step), []
+    max_pending = _MAX_PENDING_LOOKUPS // max(task_rows, _STREAMED_ROWS)
     foreseen, came_true = None, deque(maxlen=_JUDGED_FORECASTS)
 
     def histograms(tree: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         nonlocal ahead
         masks = streamed.node_masks(packing, tree, wanted) if len(tree) > 1 else None
         if foreseen is not None and len(tree) == 1 and sum(came_true) >= _MIN_TRUE_FORECASTS:
-            root, ahead = np.split(_sum_histograms(rows, partial(step, "sum_ahead", foreseen)), 2)
+            root, ahead = np.split(_sum_histograms(rows, "sum_ahead", (foreseen,), pending), 2)
             return root
         if foreseen is not None and len(tree) == 3:
             came_true.append(np.array_equal(masks, foreseen))
             if came_true[-1] and ahead is not None:
                 return ahead
-        return _sum_histograms(rows, partial(step, "sum", masks, len(wanted)))
+        return _sum_histograms(rows, "sum", (masks, len(wanted)), pending)
 
     try:
         for number in range(1, n_trees + 1):
-            rows, ahead, deepest = blocks.zip(margins), None, []
+            ahead, deepest = None, []
             tree = grower.grow_tree(len(packing.bits), histograms, deepest)
             yield tree
             start = grower.likely_start(packing, tree, deepest)
             foreseen = start and streamed.node_masks(packing, *start)
+            leaves = streamed.leaf_masks(packing, tree)
+            if len(pending) < max_pending and number % _TREES_PER_CHECKPOINT:
+                pending.append(leaves)
+                continue
             earlier.unpersist()
-            add_tree = partial(step, "advance", *streamed.leaf_masks(packing, tree))
-            earlier, margins = margins, _held(rows.mapPartitions(add_tree))
+            earlier, margins = margins, _held(rows.fixed("advance", leaves, pending))
+            rows, pending = RepeatedPass(blocks.zip(margins), step), []
             if number % _TREES_PER_CHECKPOINT == 0:
                 _log.info("grown %d of %d trees", number, n_trees)
                 margins.checkpoint()
@@ -177,12 +193,12 @@ def _held(arrays: RDD) -> RDD:
     return one_by_one.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _sum_histograms(rows: RDD, of_task: Callable) -> np.ndarray:
-    n_tasks = rows.getNumPartitions()
-    if n_tasks <= _REDUCER_FAN_IN:
-        return growing.added(rows.context.runJob(rows, of_task, list(range(n_tasks))))
-    parts, depth = rows.mapPartitions(of_task), math.ceil(math.log(n_tasks, _REDUCER_FAN_IN))
-    total = parts.treeReduce(lambda *pair: growing.sparse(growing.added(pair)), depth)
+def _sum_histograms(rows: RepeatedPass, *arguments: object) -> np.ndarray:
+    with rows.given(*arguments) as parts:
+        if rows.n_tasks <= _REDUCER_FAN_IN:
+            return growing.added(parts.collect())
+        depth = math.ceil(math.log(rows.n_tasks, _REDUCER_FAN_IN))
+        total = parts.treeReduce(lambda *pair: growing.sparse(growing.added(pair)), depth)
     return growing.added([total])
 
 

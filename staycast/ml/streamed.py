@@ -187,13 +187,20 @@ def advance(
     packing: Packing, masks: np.ndarray, values: np.ndarray, pairs: Iterable[tuple]
 ) -> list[np.ndarray]:
     """The margins after the leaves of one more tree, of blocks paired with their margins so far."""
-    lookups, advanced = _lookups(packing, masks), []
+    return [margins for _, margins in with_trees(packing, [(masks, values)], pairs)]
+
+
+def with_trees(packing: Packing, trees: list[tuple], pairs: Iterable[tuple]) -> Iterator[tuple]:
+    """The pairs of blocks and margins after more trees, each given by its `leaf_masks`."""
+    lookups = [_lookups(packing, masks) for masks, _ in trees]
     for columns, margins in pairs:
-        leaves = np.zeros(len(margins), np.min_scalar_type(len(values) + _MASK_BITS))
-        for first, rows, bits in GroupedBlock(*columns).node_bits(lookups):
-            leaves[rows] += (np.bitwise_count(bits - 1) + leaves.dtype.type(first)) * (bits != 0)
-        advanced.append(margins + _at(values, leaves))
-    return advanced
+        for of_tree, (_, values) in zip(lookups, trees):
+            leaves = np.zeros(len(margins), np.min_scalar_type(len(values) + _MASK_BITS))
+            for first, rows, bits in GroupedBlock(*columns).node_bits(of_tree):
+                numbers = np.bitwise_count(bits - 1) + leaves.dtype.type(first)
+                leaves[rows] += numbers * (bits != 0)
+            margins = margins + _at(values, leaves)
+        yield columns, margins
 
 
 def _lookups(packing: Packing, masks: np.ndarray) -> list[Lookup]:

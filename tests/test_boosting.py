@@ -304,3 +304,12 @@ def test_examples_are_packed_before_they_are_dealt(monkeypatch, fine_grained, fr
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 2000)
     assert Model.fit(fine_grained, SETTINGS, Parameters(0.3, 5, 4)) == from_one_block
     assert "words" in dealt and "inputs" not in dealt
+
+
+@pytest.mark.parametrize("n_pending", [0, 2])
+def test_how_often_margins_are_stored_changes_no_bit(
+    monkeypatch, fine_grained, from_one_block, n_pending
+):
+    monkeypatch.setattr(boosting, "_MAX_PENDING_LOOKUPS", n_pending * boosting._STREAMED_ROWS)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 2000)
+    assert Model.fit(fine_grained, SETTINGS, Parameters(0.3, 5, 4)) == from_one_block
